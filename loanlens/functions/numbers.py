@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanlens.functions.text import quoted
+
 # A plain cast would also accept "12d", "0x1p3", "NaN" and "Infinity".
 DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -46,9 +48,10 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values, F.lit(0))
 
 
-def steady_mean(value: Column | str) -> Column:
-    """Aggregate to the mean, which for a constant column is exactly that constant."""
-    return F.greatest(F.min(value), F.least(F.avg(value), F.max(value)))
+def steady_mean(name: str) -> Column:
+    """Aggregate a column to its mean, which for a constant is exactly that constant."""
+    value = quoted(name)
+    return F.expr(f"greatest(min({value}), least(avg({value}), max({value})))")
 
 
 def draw(key: Column | str) -> Column:

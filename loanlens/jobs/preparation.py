@@ -1,14 +1,13 @@
 """From the CSV export to a cleaned table, its profile and its features."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import profiling
 from loanlens.operators.cleaning import merge_copies, missing_value_audit, tidy_table
 from loanlens.operators.features import FeatureModel
 from loanlens.operators.reshape import numeric_columns, text_columns
+from loanlens.runtime import concurrently, pin
 from loanlens.schema import LABEL
 from loanlens.settings import ExtractSettings, FeatureSettings
 from loanlens.sources import extract
@@ -17,14 +16,6 @@ from loanlens.sources.storage import read_json, write_json, write_table, write_t
 LINE_ID = "line_id"
 
 
-@dataclass(frozen=True)
-class Cleaned:
-    """The stored training table, and how many repeated records were dropped from it."""
-
-    loans: DataFrame
-    n_repeats: int
-
-
 def parse_labelled_export(spark: SparkSession, source: str, settings: ExtractSettings) -> DataFrame:
     """Parse an export's lines, after making sure that some file has a label."""
     lines = extract.read_lines(spark, source)
@@ -36,24 +27,32 @@ def parse_labelled_export(spark: SparkSession, source: str, settings: ExtractSet
 
 def clean_export(
     spark: SparkSession, source: str, output: str, settings: ExtractSettings = ExtractSettings()
-) -> Cleaned:
+) -> dict[str, DataFrame]:
     """Write the export's distinct, typed and labelled records as `loans`.
 
-    Malformed lines and unlabelled files go to `quarantine`, and `missing_values` audits the nulls.
+    `repeats` counts the copies dropped for each of them, `quarantine` holds malformed lines and
+    unlabelled files, and `missing_values` audits the nulls.
     """
     parsed = parse_labelled_export(spark, source, settings)
     refused = parsed.where(F.col("status").isin(extract.MALFORMED, extract.UNLABELLED))
-    repeats = Observation()
-    distinct = merge_copies(extract.records(parsed).drop("file_name"), LINE_ID).observe(
-        repeats, F.sum(F.col("n_rows") - 1).alias("n")
-    )
-    loans = write_tables(
-        output,
-        loans=tidy_table(distinct.drop("n_rows"), settings),
-        quarantine=refused.selectExpr(LINE_ID, "file_name", "line_no", "line", "status AS reason"),
-    )["loans"]
-    write_table(missing_value_audit(loans, input_columns(loans, LINE_ID)), output, "missing_values")
-    return Cleaned(loans, repeats.get["n"] or 0)
+
+    def write_loans() -> dict[str, DataFrame]:
+        distinct = merge_copies(extract.records(parsed).drop("file_name"), LINE_ID)
+        counted = pin(tidy_table(distinct, settings))
+        loans = counted.drop("n_rows")
+        return write_tables(
+            output,
+            loans=loans,
+            repeats=counted.where("n_rows > 1").selectExpr(LINE_ID, "n_rows - 1 AS n_dropped"),
+            missing_values=missing_value_audit(loans, input_columns(loans, LINE_ID)),
+        )
+
+    def write_quarantine() -> dict[str, DataFrame]:
+        lines = refused.selectExpr(LINE_ID, "file_name", "line_no", "line", "status AS reason")
+        return write_tables(output, quarantine=lines)
+
+    kept, quarantined = concurrently(spark, [write_loans, write_quarantine])
+    return kept | quarantined
 
 
 def profile_table(loans: DataFrame, output: str) -> dict[str, DataFrame]:

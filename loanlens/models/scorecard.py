@@ -12,7 +12,7 @@ from loanlens.functions.numbers import denoise, sigmoid, steady_mean
 from loanlens.functions.text import quoted, text_array
 from loanlens.runtime import collect_at_most
 from loanlens.schema import FIELDS
-from loanlens.sources.tables import read_parquet
+from loanlens.sources.tables import read_parquet, table_path
 
 MAX_TERMS = 5_000
 
@@ -161,5 +161,10 @@ class Scorecard:
         ]
 
 
+def load_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
+    """Load the linear model of a data folder."""
+    return Scorecard.load(spark, table_path(data_dir, "scorecard_terms"))
+
+
 def _doubles(expressions: list[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})").cast("array<double>")

@@ -14,6 +14,7 @@ from loanlens.models.training import BOOSTED, CANDIDATES, LOGISTIC, Classifier,
 from loanlens.operators.features import FeatureModel
 from loanlens.runtime import concurrently, pin
 from loanlens.settings import TrainingSettings
+from loanlens.sources.storage import is_parquet
 from loanlens.sources.versions import Versions
 
 CLASSIFIER_TYPES = {LOGISTIC: LogisticRegressionModel, BOOSTED: GBTClassificationModel}
@@ -97,6 +98,6 @@ class TrainedModel:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a scorecard from a `.parquet` table, or else the latest model of a store."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return Scorecard.load(spark, path)
     return TrainedModel.load(spark, path)

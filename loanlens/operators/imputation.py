@@ -1,19 +1,20 @@
 """Fill each missing number with the mean over the nearest training rows that have it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.numbers import steady_mean
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.neighbours import Points, nearest_donors
-from loanlens.runtime import broadcast_if_small, pin_and_measure, spread
+from loanlens.runtime import broadcast_if_small, pin_and_measure
 from loanlens.sources.storage import write_table
 
 _DONOR_SCHEMA = "id bigint, point array<double>"
-_FILL_SCHEMA = "id binary, slot int, donor_ids array<bigint>, mean double"
+_FILL_SCHEMA = "_key binary, slot int, donor_ids array<bigint>, mean double"
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,22 @@ class NeighbourImputer:
     @classmethod
     def fit(cls, training: DataFrame, id_column: str, columns: Sequence[str], k: int = 5) -> Self:
         """Take a table's rows as donors. Of equally near donors, the lower ids are used."""
-        averages = training.select(F.count("*"), *(F.avg(quoted(name)) for name in columns)).first()
+        averages = training.agg(F.count("*"), *map(steady_mean, columns)).collect()[0]
         means = {name: mean for name, mean in zip(columns, averages[1:]) if mean is not None}
-        points = training.select(F.col(id_column).cast("bigint").alias("id"), _point(means))
+        points = training.where(_any(means, "IS NOT NULL")).selectExpr(
+            f"bigint({quoted(id_column)}) AS id", f"{_point(means)} AS point"
+        )
         # Of a group of copies only the k lowest ids can ever be chosen. Spark applies this limit
-        # before the shuffle too.
-        copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-        useful = points.where(_has_value(means)).withColumn("copy_no", copy_no)
-        counts = ", ".join(f"count(point[{slot}])" for slot in range(len(means)))
+        # before the shuffle too. The hash comes first as it makes the sort cheap.
+        slots = [f"point[{slot}]" for slot in range(len(means))]
+        copies = f"PARTITION BY {', '.join(['xxhash64(point)', *slots])} ORDER BY id"
+        numbered = points.selectExpr("*", f"row_number() OVER ({copies}) AS copy_no")
         rows, size = pin_and_measure(
-            useful.where(F.col("copy_no") <= k).drop("copy_no"),
+            numbered.where(f"copy_no <= {k}").drop("copy_no"),
             n_rows=F.count("*"),
-            n_present=F.expr(f"array({counts})"),
+            n_present=F.expr(f"array({', '.join(f'count({slot})' for slot in slots)})"),
         )
-        return cls(means, Points(rows, size["n_rows"], list(size["n_present"])), k)
+        return cls(means, Points(rows, size.n_rows, size.n_present), k)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: Mapping) -> Self:
@@ -68,15 +71,15 @@ class NeighbourImputer:
 
         `df` is read three times, so pin it first if it is costly to compute.
         """
-        pointed = df.select("*", _point(self.means))
-        incomplete = pointed.where(_has_gap(self.means))
+        has_gap = _any(self.columns, "IS NULL")
         fills = (
-            self._search(incomplete, tolerance)
-            .groupBy(F.col("id").alias("_key"))
-            .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("_fills"))
+            self._search(df, tolerance)
+            .groupBy("_key")
+            .agg(F.expr("map_from_entries(collect_list(struct(slot, mean))) AS _fills"))
         )
-        matched = incomplete.join(broadcast_if_small(fills), _key() == F.col("_key"), "left")
-        whole = pointed.where(~_has_gap(self.means)).unionByName(matched, allowMissingColumns=True)
+        incomplete = df.where(has_gap).selectExpr("*", f"{_key(self.columns)} AS _key")
+        matched = incomplete.join(broadcast_if_small(fills), "_key", "left")
+        whole = df.where(f"NOT {has_gap}").unionByName(matched, allowMissingColumns=True)
         filled = {
             name: f"coalesce(double({quoted(name)}), _fills[{slot}], {mean!r}D) AS {quoted(name)}"
             for slot, (name, mean) in enumerate(self.means.items())
@@ -85,10 +88,11 @@ class NeighbourImputer:
 
     def explain(self, df: DataFrame, id_column: str, tolerance: float = 1.0) -> DataFrame:
         """Give one row per null cell: its `feature`, its `donor_ids` and the `imputed` value."""
-        incomplete = df.select(id_column, _point(self.means)).where(_has_gap(self.means))
-        fills = self._search(incomplete, tolerance).withColumnRenamed("id", "_key")
-        cells = incomplete.select(
-            id_column, _key().alias("_key"), F.posexplode("point").alias("slot", "value")
+        fills = self._search(df, tolerance)
+        cells = df.where(_any(self.columns, "IS NULL")).selectExpr(
+            quoted(id_column),
+            f"{_key(self.columns)} AS _key",
+            f"posexplode({_point(self.columns)}) AS (slot, value)",
         )
         names = text_array(self.columns)
         means = F.lit(list(self.means.values())).cast("array<double>")
@@ -103,32 +107,30 @@ class NeighbourImputer:
             )
         )
 
-    def _search(self, incomplete: DataFrame, tolerance: float) -> DataFrame:
-        """Search once per distinct point, however many rows share it."""
-        distinct = incomplete.where(_has_value(self.means)).select(_key().alias("id"), "point")
-        rows, size = pin_and_measure(distinct.distinct(), n_rows=F.count("*"))
-        if not size["n_rows"]:
-            return incomplete.sparkSession.createDataFrame([], _FILL_SCHEMA).limit(0)
-        return nearest_donors(Points(spread(rows), size["n_rows"]), self.donors, self.k, tolerance)
+    def _search(self, df: DataFrame, tolerance: float) -> DataFrame:
+        """Search once per distinct incomplete point, however many rows share it."""
+        partial = df.where(_any(self.columns, "IS NULL")).where(_any(self.columns, "IS NOT NULL"))
+        distinct = partial.selectExpr(*(f"double({quoted(name)})" for name in self.columns))
+        points = distinct.toDF(*self.columns).distinct()
+        rows, size = pin_and_measure(
+            points.selectExpr(f"{_key(self.columns)} AS id", f"{_point(self.columns)} AS point"),
+            n_rows=F.count("*"),
+        )
+        if not size.n_rows:
+            return df.sparkSession.createDataFrame([], _FILL_SCHEMA).limit(0)
+        found = nearest_donors(Points(rows, size.n_rows), self.donors, self.k, tolerance)
+        return found.withColumnRenamed("id", "_key")
 
 
-def _point(columns: Sequence[str]) -> Column:
+def _point(columns: Iterable[str]) -> str:
     """The numbers as an array. Adding zero turns -0.0 into 0.0, so equal points have one key."""
     values = ", ".join(f"double({quoted(name)}) + 0D" for name in columns)
-    return F.expr(f"CAST(array({values}) AS array<double>)").alias("point")
-
-
-def _key() -> Column:
-    return F.unhex(F.sha2(F.col("point").cast("string"), 256))
-
-
-def _has_gap(columns: Sequence[str]) -> Column:
-    return _any_slot(columns, "IS NULL")
+    return f"CAST(array({values}) AS array<double>)"
 
 
-def _has_value(columns: Sequence[str]) -> Column:
-    return _any_slot(columns, "IS NOT NULL")
+def _key(columns: Iterable[str]) -> str:
+    return f"unhex(sha2(string({_point(columns)}), 256))"
 
 
-def _any_slot(columns: Sequence[str], test: str) -> Column:
-    return F.expr(" OR ".join(f"point[{slot}] {test}" for slot in range(len(columns))) or "false")
+def _any(columns: Iterable[str], test: str) -> str:
+    return f"({' OR '.join(f'{quoted(name)} {test}' for name in columns) or 'false'})"

@@ -1,20 +1,49 @@
-"""A k-d tree over points with missing coordinates, for the tasks of the neighbour join.
+"""Nearest-neighbour search among one task's points, which may lack coordinates.
 
 The distance of two points is their mean squared difference over the coordinates that both have.
-A missing coordinate is NaN. It constrains nothing, so a node has a third child for the points
-that lack the coordinate it splits on.
+A missing coordinate is NaN. It constrains nothing, so a node of the tree has a third child for the
+points that lack the coordinate it splits on.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
 LOW, HIGH, ABSENT = range(3)
 NO_NODE = -1
 
-# Bounds and distances are summed in different orders, so bounds are given this much leeway.
-ROUNDING = 1 + 1e-9
+LEAF_POINTS = 256
+THINNING = 8
+BLOCK_PAIRS = 1 << 16
+
+# Bounds are computed differently from distances, so they are widened by more than rounding could.
+LEEWAY = 1 - 1e-12
+
+
+class Matches(NamedTuple):
+    """Pairs of a query and a point, by their positions, with their distances."""
+
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+
+    @classmethod
+    def best(cls, parts: list[Self], k: int) -> Self:
+        """Keep each query's k nearest points, nearest first and ties to the earlier point."""
+        query, point, distance = map(np.concatenate, zip(*parts))
+        order = np.lexsort((point, distance, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept = order[rank < k]
+        return cls(query[kept], point[kept], distance[kept])
+
+    def kth_distance(self, k: int, n_queries: int) -> np.ndarray:
+        """From `best`, give each query's k-th distance, which is infinite if it has fewer points."""
+        counts = np.bincount(self.query, minlength=n_queries)
+        distances = np.full(n_queries, np.inf)
+        distances[counts == k] = self.distance[np.cumsum(counts)[counts == k] - 1]
+        return distances
 
 
 @dataclass(frozen=True)
@@ -28,30 +57,27 @@ class KdTree:
     hi: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray, leaf_rows: float, is_sample: bool = False) -> Self:
-        """Halve the points along their widest coordinate until `leaf_rows` are left.
+    def build(cls, sample: np.ndarray, leaf_points: float, usefulness: np.ndarray) -> Self:
+        """Halve a sample until `leaf_points` are left. The tree has a leaf for any other point too.
 
-        A tree built on a sample has room for any point. Otherwise its boxes fit the points.
+        A node splits where the sample is widest, weighted by each coordinate's `usefulness`.
         """
         nodes = []
 
         def grow(block: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> int:
             number, children = len(nodes), [NO_NODE] * 3
-            axis, cut = _widest_cut(block) if len(block) > leaf_rows else (NO_NODE, 0.0)
-            box = (lo, hi) if is_sample else (block.min(axis=0), block.max(axis=0))
-            nodes.append((axis, cut, children, *box))
+            axis, cut = _cut(block, usefulness) if len(block) > leaf_points else (NO_NODE, 0.0)
+            nodes.append((axis, cut, children, lo, hi))
             if axis != NO_NODE:
                 values, on_axis = block[:, axis], np.arange(len(lo)) == axis
                 children[LOW] = grow(block[values <= cut], lo, np.where(on_axis, cut, hi))
                 children[HIGH] = grow(block[values > cut], np.where(on_axis, cut, lo), hi)
-                absent = block[np.isnan(values)]
-                is_first_cut = np.isinf(lo[axis]) and np.isinf(hi[axis])
-                if len(absent) or (is_sample and is_first_cut):
-                    children[ABSENT] = grow(absent, lo, hi)
+                if np.isinf(lo[axis]) and np.isinf(hi[axis]):
+                    children[ABSENT] = grow(block[np.isnan(values)], lo, hi)
             return number
 
-        everywhere = np.full(points.shape[1], np.inf)
-        grow(points, -everywhere, everywhere)
+        everywhere = np.full(sample.shape[1], np.inf)
+        grow(sample, -everywhere, everywhere)
         return cls(*map(np.array, zip(*nodes)))
 
     def home(self, points: np.ndarray) -> np.ndarray:
@@ -64,90 +90,102 @@ class KdTree:
             node[moving] = self.children[at, side]
         return node
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Pair each point with the leaves in its reach: arrays of point, leaf and least distance."""
-        n_known = np.maximum((~np.isnan(points)).sum(axis=1), 1)
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each point, by position, with the leaves that may hold something in its reach."""
+        budget = reach * np.maximum((~np.isnan(points)).sum(axis=1), 1)
         point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         found = []
         while not found or point.size:
             at = points[point]
             gaps = np.fmax(np.maximum(self.lo[node] - at, at - self.hi[node]), 0.0)
-            least = np.einsum("ij,ij->i", gaps, gaps) / n_known[point] / ROUNDING
-            is_near, is_leaf = least <= reach[point], self.axis[node] == NO_NODE
-            arrived, going = is_near & is_leaf, is_near & ~is_leaf
-            found.append((point[arrived], node[arrived], least[arrived]))
-            point, node = np.repeat(point[going], 3), self.children[node[going]].ravel()
+            is_near = np.einsum("ij,ij->i", gaps, gaps) * LEEWAY <= budget[point]
+            is_leaf = self.axis[node] == NO_NODE
+            found.append((point[is_near & is_leaf], node[is_near & is_leaf]))
+            point = np.repeat(point[is_near & ~is_leaf], 3)
+            node = self.children[node[is_near & ~is_leaf]].ravel()
             point, node = point[node != NO_NODE], node[node != NO_NODE]
         return tuple(map(np.concatenate, zip(*found)))
 
 
 def nearest(
-    queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray, slack: float = 1.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find the k nearest points of complete queries, ties to the earlier point.
-
-    Gives distances and indexes, nearest first; unused places have an infinite distance. Points
-    beyond a query's `reach` may be missed. With `slack`, so may those that aren't that many times
-    nearer than the k-th point found.
+    queries: np.ndarray,
+    needs: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    reach: np.ndarray,
+    slack: float = 1.0,
+) -> Matches:
+    """Find each query's k nearest points that are in its `reach` and have the coordinate it `needs`.
+
+    A query's own leaves narrow its reach, and only the leaves within that are searched. With
+    `slack`, leaves are skipped unless they could be that many times nearer.
     """
-    distances = np.full((len(queries), k), np.inf)
-    indexes = np.zeros((len(queries), k), dtype=np.int64)
-    if not len(points):
-        return distances, indexes
-
-    # Small leaves pay off only when there are many queries to share the cost of building them.
-    tree = KdTree.build(points, max(32 * (len(points) / len(queries)) ** 0.5, 8 * k))
-    members = dict(groups(tree.home(points)))
-
-    def visit(leaf: int, asking: np.ndarray) -> None:
-        block = mean_squared_differences(queries[asking], points[members[leaf]])
-        improves = block.min(axis=1) <= distances[asking, -1]
-        asking, block = asking[improves], block[improves]
-        pooled = np.hstack([distances[asking], block])
-        named = np.hstack([indexes[asking], np.broadcast_to(members[leaf], block.shape)])
-        best = np.lexsort((named, pooled))[:, :k]
-        distances[asking] = np.take_along_axis(pooled, best, axis=1)
-        indexes[asking] = np.take_along_axis(named, best, axis=1)
-
-    home = tree.home(queries)
-    for leaf, asking in groups(home):
-        visit(leaf, asking)
-    query, leaves, least = tree.within(queries, np.minimum(reach, distances[:, -1] / slack))
-    for leaf, pairs in groups(leaves):
-        asking = query[pairs]
-        asking = asking[(home[asking] != leaf) & (least[pairs] <= distances[asking, -1] / slack)]
-        if asking.size:
-            visit(leaf, asking)
-    return distances, indexes
-
-
-def mean_squared_differences(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The distances of complete queries to points, infinite where no coordinate is shared."""
-    sums = np.zeros((len(queries), len(points)))
-    is_known = ~np.isnan(points)
-    for axis, is_complete in enumerate(is_known.all(axis=0)):
-        squares = np.square(queries[:, axis, None] - points[:, axis])
-        sums += squares if is_complete else np.fmax(squares, 0.0)
-    n_shared = is_known.sum(axis=1)
-    return np.where(n_shared > 0, sums / np.maximum(n_shared, 1), np.inf)
-
-
-def groups(labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Give each distinct label with the ascending positions that hold it."""
+    # A split doubles the work of the queries that lack its coordinate.
+    usefulness = (~np.isnan(queries)).sum(axis=0) ** 4.0
+    tree = KdTree.build(points[::THINNING], LEAF_POINTS / THINNING, usefulness)
+    members = groups(tree.home(points))
+
+    def blocks(radius: np.ndarray, leeway: float) -> Iterator[tuple[np.ndarray, ...]]:
+        visitors, leaves = tree.within(queries, radius)
+        for leaf, visits in groups(leaves).items():
+            if (point := members.get(leaf)) is not None:
+                n_blocks = len(visits) * len(point) // BLOCK_PAIRS + 1
+                for query in np.array_split(visitors[visits], n_blocks):
+                    yield query, point, _bounds(queries[query], needs[query], points[point], leeway)
+
+    nearby = np.full(len(queries), np.inf)
+    for query, point, at_most in blocks(np.zeros(len(queries)), 1 / LEEWAY):
+        if len(point) >= k:
+            nearby[query] = np.fmin(nearby[query], np.partition(at_most, k - 1, axis=1)[:, k - 1])
+
+    limit = np.minimum(reach, nearby)
+    found, n_pending = [Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    for query, point, at_least in blocks(np.minimum(reach, nearby / slack), LEEWAY):
+        row, column = np.divmod(np.flatnonzero(at_least <= limit[query, None]), len(point))
+        query, point = query[row], point[column]
+        found.append(Matches(query, point, distances(queries[query], points[point])))
+        if (n_pending := n_pending + len(query)) > BLOCK_PAIRS + 4 * k * len(queries):
+            found, n_pending = [Matches.best(found, k)], 0
+    return Matches.best(found, k)
+
+
+def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Give the distance of each pair of rows, which is NaN if they share no coordinate."""
+    squares = np.square(first - second).T
+    n_shared = (~np.isnan(squares)).sum(axis=0)
+    return sum(np.fmax(squares, 0.0)) / np.where(n_shared > 0, n_shared, np.nan)
+
+
+def groups(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """Give each distinct label the ascending positions that hold it."""
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
-    return list(zip(distinct.tolist(), np.split(order, starts[1:])))
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _bounds(queries: np.ndarray, needs: np.ndarray, points: np.ndarray, leeway: float) -> np.ndarray:
+    """Bound the distances between a leaf's visitors and its points. Unfit pairs get NaN.
+
+    Expanding (q - p)^2 makes this one matrix product, which is fast but not exact.
+    """
+    has, offers = 1.0 - np.isnan(queries), 1.0 - np.isnan(points)
+    q, p = np.where(has, queries, 0.0), np.where(offers, points, 0.0)
+    sums = np.hstack([leeway * q * q, -2 * q, has]) @ np.hstack([offers, p, leeway * p * p]).T
+    n_shared = has @ offers.T
+    n_shared[(n_shared == 0) | np.isnan(points).T[needs]] = np.nan
+    return np.divide(sums, n_shared, out=sums)
 
 
-def _widest_cut(block: np.ndarray) -> tuple[int, float]:
+def _cut(block: np.ndarray, usefulness: np.ndarray) -> tuple[int, float]:
     """Choose the coordinate of the greatest mean deviation, and a median with points above it."""
     is_known = ~np.isnan(block)
-    centre = np.where(is_known, block, 0.0).sum(axis=0) / np.maximum(is_known.sum(axis=0), 1)
     highest = np.fmax.reduce(block)
-    varies = highest > np.fmin.reduce(block)
-    if not varies.any():
+    centre = np.nansum(block, axis=0) / np.maximum(is_known.sum(axis=0), 1)
+    deviation = np.nansum(np.abs(block - centre), axis=0)
+    gain = usefulness * deviation * (highest > np.fmin.reduce(block))
+    if not gain.any():
         return NO_NODE, 0.0
-    axis = int(np.argmax(np.where(varies, np.fmax(np.abs(block - centre), 0.0).sum(axis=0), -1.0)))
+    axis = int(np.argmax(gain))
     values = np.sort(block[is_known[:, axis], axis])
     n_below_highest = np.searchsorted(values, highest[axis])
     return axis, float(values[min((len(values) - 1) // 2, n_below_highest - 1)])

@@ -11,7 +11,7 @@ For each null of a recipient it finds the nearest donors that have that column:
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import draw
+from loanlens.functions.numbers import draw, steady_mean
 from loanlens.operators import kdtree
 from loanlens.operators.kdtree import KdTree, groups, nearest
 from loanlens.runtime import concurrently, share_with_tasks, ship_with_tasks
@@ -30,13 +30,15 @@ ship_with_tasks(__name__, kdtree.__name__)
 
 # What one task takes on: it holds a cell's donors and recipients in memory.
 MIN_CELL_DONORS, TASK_DONORS = 2_000, 400_000
-MIN_TASK_RECIPIENTS, TASK_RECIPIENTS = 1_000, 100_000
+MIN_TASK_RECIPIENTS, TASK_RECIPIENTS = 2_000, 50_000
 
 # Bounds on the samples, which are all that is collected and broadcast.
 SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 128, 16
 DONOR_SAMPLE_VALUES = 6_000_000
-RECIPIENT_SAMPLE_PER_TASK, RECIPIENT_SAMPLE_ROWS = 32, 65_536
-MAX_GRIDS = 8
+PROBES_PER_TASK, MAX_PROBES = 32, 65_536
+
+# Another grid costs one more copy of the donors. One search in a cell costs as much as six donors.
+MAX_GRIDS, SEARCH_COST = 8, 6
 
 
 @dataclass(frozen=True)
@@ -50,53 +52,83 @@ class Points:
 
 @dataclass(frozen=True)
 class Grid:
-    """One division of space: a tree, and the cell that each of its leaves belongs to."""
+    """One division of space: a tree that leaves some columns `ignored`, and each leaf's cell."""
 
+    ignored: np.ndarray
     tree: KdTree
     cell_of_leaf: np.ndarray
 
+    def home(self, points: np.ndarray) -> np.ndarray:
+        return self.cell_of_leaf[self.tree.home(points)]
+
 
 @dataclass(frozen=True)
-class Layout:
-    """How the join is divided among tasks.
+class Atlas:
+    """The donor sample and the grids, the first of which ignores no column.
 
     A recipient that lacks the column a grid mostly splits on would have to visit many of its cells.
-    So frequent patterns of nulls get grids of their own; the rest use the one under `b""`.
+    So frequent nulls of that kind get a grid that ignores them.
     """
 
     k: int
     slack: float
     sample: np.ndarray
-    grids: dict[bytes, Grid]
-    shards: np.ndarray | None = None
-    salts: np.ndarray | None = None
+    grids: list[Grid]
 
     @property
     def n_cells(self) -> int:
-        return max((grid.cell_of_leaf[-1] + 1 for grid in self.grids.values()), default=0)
+        return self.grids[-1].cell_of_leaf[-1] + 1
 
     def place_donors(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each donor with its cell in every grid."""
-        cells = [grid.cell_of_leaf[grid.tree.home(points)] for grid in self.grids.values()]
+        """Pair each donor, by position, with its cell in every grid."""
+        cells = [grid.home(points) for grid in self.grids]
         return np.tile(np.arange(len(points)), len(cells)), np.concatenate(cells)
 
     def place_recipients(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pair each recipient with the cells that may hold its neighbours, and give its reach."""
-        reach, visits = np.full(len(points), np.inf), []
-        for gaps, rows in _by_pattern(points):
-            grid = self.grids.get(gaps.tobytes(), self.grids[b""])
-            able = self.sample[~np.isnan(self.sample[:, gaps]).any(axis=1)]
-            distances, found = nearest(points[rows][:, ~gaps], able[:, ~gaps], self.k, reach[rows])
-            reach[rows] = distances[:, -1]
-            near, leaves, _ = grid.tree.within(points[rows], reach[rows] / self.slack)
-            visits.append(rows[near] * self.n_cells + grid.cell_of_leaf[leaves])
-            # With slack, the sampled neighbours that vouch for the reach may lie beyond it.
-            near, place = np.nonzero(np.isfinite(distances))
-            leaves = grid.tree.home(able[found[near, place]])
+        owner, slots = np.nonzero(np.isnan(points))
+        sampled = nearest(points[owner], slots, self.sample, self.k, np.full(len(owner), np.inf))
+        reach = np.zeros(len(points))
+        np.maximum.at(reach, owner, sampled.kth_distance(self.k, len(owner)))
+
+        ignored = np.array([grid.ignored for grid in self.grids])
+        is_suitable = ~(~np.isnan(points) @ ignored.T)
+        choice = np.argmax(is_suitable * ignored.sum(axis=1), axis=1)
+        visits = []
+        for grid_no, rows in groups(choice).items():
+            grid = self.grids[grid_no]
+            near, leaves = grid.tree.within(points[rows], reach[rows] / self.slack)
             visits.append(rows[near] * self.n_cells + grid.cell_of_leaf[leaves])
+            # With slack, the sampled donors that vouch for the reach may lie beyond it.
+            vouching = choice[owner[sampled.query]] == grid_no
+            cells = grid.home(self.sample[sampled.point[vouching]])
+            visits.append(owner[sampled.query[vouching]] * self.n_cells + cells)
         rows, cells = np.divmod(np.unique(np.concatenate(visits)), self.n_cells)
         return rows, cells, reach[rows]
 
+    def n_searches(self, points: np.ndarray) -> int:
+        """Count the searches that these recipients cause: one per null and cell visited."""
+        return np.isnan(points[self.place_recipients(points)[0]]).sum()
+
+
+@dataclass(frozen=True)
+class Layout:
+    """An atlas, and how many shards and salts each cell has. Each shard meets each salt in a task."""
+
+    atlas: Atlas
+    shards: np.ndarray
+    salts: np.ndarray
+
+    @property
+    def n_tasks(self) -> int:
+        return int(self.shards @ self.salts)
+
+    def task(self, cells: np.ndarray, shard: np.ndarray | int, salt: np.ndarray | int) -> np.ndarray:
+        sizes = self.shards * self.salts
+        first = (np.cumsum(sizes) - sizes)[cells]
+        offset = shard % self.shards[cells] * self.salts[cells] + salt % self.salts[cells]
+        return (first + offset).astype(np.int32)
+
 
 def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float = 1.0) -> DataFrame:
     """For each recipient `id` and null `slot` of its point, give `donor_ids` and their `mean`.
@@ -105,74 +137,73 @@ def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float
     saves work: no donor is then more than that many times as far, in Euclidean terms, as the true
     k-th nearest. Donor ids are integers and recipient ids binary.
     """
-    spark = donors.rows.sparkSession
-    plan = _plan(recipients, donors, k, tolerance**2)
-    layout = share_with_tasks(spark, plan)
-    task = ["cell", "shard", "salt"]
-    placed = "cell bigint, shard bigint, salt bigint, point array<double>"
-    placed_donors = donors.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_donors, layout), f"{placed}, id bigint"
+    layout = _lay_out(recipients, donors, k, tolerance**2)
+    shared = share_with_tasks(donors.rows.sparkSession, layout)
+    offering = donors.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        partial(_route_donors, shared), "task int, id bigint, point array<double>"
     )
-    placed_recipients = recipients.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_recipients, layout), f"{placed}, id binary, reach double"
+    # Routing a recipient takes a search of the sample, far more work than its bytes suggest.
+    routers = min(layout.n_tasks, recipients.n_rows // MIN_TASK_RECIPIENTS + 1)
+    waiting = recipients.rows.repartition(routers, "id")
+    asking = waiting.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        partial(_route_recipients, shared), "task int, id binary, point array<double>, reach double"
     )
 
-    def search(cell_recipients: pa.Table, cell_donors: pa.Table) -> pa.Table:
-        return _search_cell(cell_recipients, cell_donors, k, tolerance**2)
-
-    # The work is in computing rather than bytes, so adaptive execution must not merge the tasks.
-    n_tasks = int((plan.shards * plan.salts).sum())
-    n_partitions = min(n_tasks, max(n_tasks // 4, spark.sparkContext.defaultParallelism))
-    candidates = (
-        placed_recipients.repartition(n_partitions, *task)
-        .groupBy(*task)
-        .cogroup(placed_donors.repartition(n_partitions, *task).groupBy(*task))
-        .applyInArrow(search, "id binary, slot int, distance double, donor_id bigint, value double")
+    def search(task_recipients: pa.Table, task_donors: pa.Table) -> pa.Table:
+        return _search_cell(task_recipients, task_donors, k, tolerance**2)
+
+    # The tasks are sized already, so they are neither hashed together nor merged by their bytes.
+    asking, offering = (
+        side.repartitionById(layout.n_tasks, "task").groupBy("task") for side in (asking, offering)
     )
-    rank = F.expr("row_number() OVER (PARTITION BY id, slot ORDER BY distance, donor_id)")
+    candidates = asking.cogroup(offering).applyInArrow(
+        search, "id binary, slot int, distance double, donor_id bigint, value double"
+    )
+    rank = "row_number() OVER (PARTITION BY id, slot ORDER BY distance, donor_id) AS rank"
     return (
-        candidates.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
+        candidates.selectExpr("*", rank)
+        .where(f"rank <= {k}")
         .groupBy("id", "slot")
-        .agg(F.sort_array(F.collect_list("donor_id")).alias("donor_ids"), F.avg("value").alias("mean"))
+        .agg(
+            F.expr("sort_array(collect_list(donor_id)) AS donor_ids"),
+            steady_mean("value").alias("mean"),
+        )
     )
 
 
-def _plan(recipients: Points, donors: Points, k: int, slack: float) -> Layout:
+def _lay_out(recipients: Points, donors: Points, k: int, slack: float) -> Layout:
     """Choose grids, shards and salts from samples of both sides."""
     spark = donors.rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n_cells = donors.n_rows / np.clip(donors.n_rows / cores, MIN_CELL_DONORS, TASK_DONORS / 2)
-    n_tasks = max(n_cells, cores, recipients.n_rows / TASK_RECIPIENTS)
+    n_probes = PROBES_PER_TASK * max(n_cells, cores, recipients.n_rows / TASK_RECIPIENTS)
     (sample, weights), probes = concurrently(
-        spark, [partial(_sample_donors, donors, n_cells), partial(_probe, recipients, n_tasks)]
+        spark, [partial(_sample_donors, donors, n_cells), partial(_probe, recipients, n_probes)]
     )
     n_cells = max(min(n_cells, len(sample) / MIN_SAMPLE_PER_CELL), 1)
-    probe_weight = recipients.n_rows / len(probes)
-
-    layout = Layout(k, slack, sample, {b"": _grid(sample, weights, n_cells, first_cell=0)})
-    n_visits = np.bincount(layout.place_recipients(probes)[0]) * probe_weight
-    traffic = [(n_visits[rows].sum(), gaps) for gaps, rows in _by_pattern(probes)]
-    for n_sent, gaps in sorted(traffic, key=lambda entry: -entry[0])[: MAX_GRIDS - 1]:
-        # A grid costs one more copy of the donors, so it must replace more traffic than that.
-        if n_sent > donors.n_rows:
-            grid = _grid(np.where(gaps, np.nan, sample), weights, n_cells, layout.n_cells)
-            layout = replace(layout, grids={**layout.grids, gaps.tobytes(): grid})
-
-    rows, cells = layout.place_donors(sample)
-    cell_donors = np.bincount(cells, weights[rows], layout.n_cells)
-    hits = np.bincount(layout.place_recipients(probes)[1], minlength=layout.n_cells)
-    cell_recipients = (hits + 1) * probe_weight
+    per_probe = recipients.n_rows / len(probes)
+
+    grid = partial(_grid, sample, weights, n_cells)
+    atlas = Atlas(k, slack, sample, [grid(np.zeros(sample.shape[1], bool), first_cell=0)])
+    price = donors.n_rows / SEARCH_COST / per_probe
+    patterns, counts = np.unique(np.isnan(probes), axis=0, return_counts=True)
+    for gaps in patterns[np.argsort(-counts, kind="stable")][: MAX_GRIDS - 1]:
+        served = probes[np.isnan(probes[:, gaps]).all(axis=1)]
+        if (break_even := atlas.n_searches(served) - price) > len(served):
+            wider = Atlas(k, slack, sample, [*atlas.grids, grid(gaps, first_cell=atlas.n_cells)])
+            atlas = wider if wider.n_searches(served) < break_even else atlas
+
+    rows, cells = atlas.place_donors(sample)
+    cell_donors = np.bincount(cells, weights[rows], atlas.n_cells)
+    cell_probes = np.bincount(atlas.place_recipients(probes)[1], minlength=atlas.n_cells)
+    cell_recipients = (cell_probes + 1) * per_probe
     per_task = np.clip(cell_recipients.sum() / cores, MIN_TASK_RECIPIENTS, TASK_RECIPIENTS)
-    return replace(
-        layout,
-        shards=(cell_donors // TASK_DONORS + 1).astype(np.int64),
-        salts=(cell_recipients // per_task + 1).astype(np.int64),
-    )
+    shards, salts = cell_donors // TASK_DONORS + 1, cell_recipients // per_task + 1
+    return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64))
 
 
 def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarray]:
-    """Draw donors, and say how many each stands for. Holders of rare columns are drawn more often."""
+    """Draw donors, those with a rare column more often, and say how many each stands for."""
     width = len(donors.n_present)
     size = min(SAMPLE_PER_CELL * max(n_cells, 1), DONOR_SAMPLE_VALUES / width)
     rates = np.clip(size / width / np.array(donors.n_present), size / donors.n_rows, 1.0)
@@ -184,86 +215,69 @@ def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarr
     return sample, 1 / np.where(np.isnan(sample), 0.0, rates).max(axis=1)
 
 
-def _probe(recipients: Points, n_tasks: float) -> np.ndarray:
-    rate = min(RECIPIENT_SAMPLE_PER_TASK * n_tasks, RECIPIENT_SAMPLE_ROWS) / recipients.n_rows
-    return _matrix(recipients.rows.where(draw("id") < float(rate)).select("point").toArrow())
+def _probe(recipients: Points, n_probes: float) -> np.ndarray:
+    """Draw some recipients, never none, to see where the rest will go."""
+    drawn = recipients.rows.orderBy(draw("id")).limit(int(min(n_probes, MAX_PROBES)))
+    return _matrix(drawn.select("point").toArrow())
 
 
-def _grid(sample: np.ndarray, weights: np.ndarray, n_cells: float, first_cell: int) -> Grid:
-    """Build a tree, and pack runs of its leaves, which lie side by side, into cells."""
-    tree = KdTree.build(sample, len(sample) / n_cells / 2, is_sample=True)
+def _grid(
+    sample: np.ndarray, weights: np.ndarray, n_cells: float, ignored: np.ndarray, first_cell: int
+) -> Grid:
+    """Build a tree on the other columns, and pack runs of its adjacent leaves into cells."""
+    tree = KdTree.build(sample, len(sample) / n_cells / 2, ~ignored)
     sizes = np.bincount(tree.home(sample), weights, len(tree.axis))
     share_before = (np.cumsum(sizes) - sizes) / (sizes.sum() + 1)
-    return Grid(tree, first_cell + (share_before * np.ceil(n_cells)).astype(np.int64))
+    return Grid(ignored, tree, first_cell + (share_before * np.ceil(n_cells)).astype(np.int64))
 
 
-def _route_donors(layout: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each donor to one shard of its cell, in all that shard's salts."""
-    plan = layout.value
+def _route_donors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each donor to one shard of its cell, with every salt."""
+    layout = shared.value
     for batch in filter(len, batches):
-        rows, cells = plan.place_donors(_matrix(batch))
-        shards = batch["hash"].to_numpy()[rows] % plan.shards[cells]
-        for salt, sent in _copies(plan.salts[cells]):
-            task = {"cell": cells[sent], "shard": shards[sent], "salt": np.full(len(sent), salt)}
-            yield pa.record_batch(task | _take(batch, rows[sent]))
+        rows, cells = layout.atlas.place_donors(_matrix(batch))
+        for salt, sent in _copies(layout.salts[cells]):
+            task = layout.task(cells[sent], batch["hash"].to_numpy()[rows[sent]], salt)
+            yield pa.record_batch({"task": task} | _take(batch, rows[sent]))
 
 
 def _route_recipients(
-    layout: Broadcast, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each recipient to one salt of the cells in its reach, in all that salt's shards."""
-    plan = layout.value
+    """Send each recipient to every shard of the cells in its reach, with one salt."""
+    layout = shared.value
     for batch in filter(len, batches):
-        rows, cells, reach = plan.place_recipients(_matrix(batch))
-        salts = batch["hash"].to_numpy()[rows] % plan.salts[cells]
-        for shard, sent in _copies(plan.shards[cells]):
-            task = {"cell": cells[sent], "shard": np.full(len(sent), shard), "salt": salts[sent]}
-            yield pa.record_batch(task | _take(batch, rows[sent]) | {"reach": reach[sent]})
+        rows, cells, reach = layout.atlas.place_recipients(_matrix(batch))
+        for shard, sent in _copies(layout.shards[cells]):
+            task = layout.task(cells[sent], shard, batch["hash"].to_numpy()[rows[sent]])
+            yield pa.record_batch({"task": task} | _take(batch, rows[sent]) | {"reach": reach[sent]})
 
 
 def _search_cell(recipients: pa.Table, donors: pa.Table, k: int, slack: float) -> pa.Table:
     """Find, for each null of each recipient, the cell's k best donors within its reach."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0), np.empty(0, np.int64))]
-    donors = donors.sort_by("id")
-    offered = np.empty((0, 0))
-    if len(recipients) and len(donors):
-        wanted, offered = _matrix(recipients), _matrix(donors)
-        reach = recipients["reach"].to_numpy()
-        for gaps, rows in _by_pattern(wanted):
-            for slot in np.flatnonzero(gaps):
-                able = np.flatnonzero(~np.isnan(offered[:, slot]))
-                queries, points = wanted[np.ix_(rows, ~gaps)], offered[np.ix_(able, ~gaps)]
-                distances, indexes = nearest(queries, points, k, reach[rows], slack)
-                near = np.nonzero(np.isfinite(distances) & (distances <= reach[rows, None]))
-                slots = np.full(len(near[0]), slot, np.int32)
-                found.append((rows[near[0]], slots, distances[near], able[indexes[near]]))
-    rows, slots, distances, chosen = map(np.concatenate, zip(*found))
+    width = len((recipients if len(recipients) else donors)["point"][0])
+    donors = donors.sort_by("id") if len(recipients) else donors[:0]
+    wanted, offered = _matrix(recipients, width), _matrix(donors, width)
+    owner, slots = np.nonzero(np.isnan(wanted))
+    found = nearest(wanted[owner], slots, offered, k, recipients["reach"].to_numpy()[owner], slack)
     return pa.table(
         {
-            "id": recipients["id"].take(rows),
-            "slot": slots,
-            "distance": distances,
-            "donor_id": donors["id"].take(chosen),
-            "value": offered[chosen, slots],
+            "id": recipients["id"].take(owner[found.query]),
+            "slot": slots[found.query].astype(np.int32),
+            "distance": found.distance,
+            "donor_id": donors["id"].take(found.point),
+            "value": offered[found.point, slots[found.query]],
         }
     )
 
 
-def _by_pattern(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Group points by which coordinates they lack."""
-    is_gap = np.isnan(points)
-    packed = np.packbits(is_gap, axis=1)
-    patterns = packed.view(f"S{packed.shape[1]}").ravel()
-    return [(is_gap[rows[0]], rows) for _, rows in groups(patterns)]
-
-
 def _copies(n_copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each copy number, give the positions that need that many copies."""
+    """For each copy number, give the positions that need that copy."""
     return ((copy, np.flatnonzero(n_copies > copy)) for copy in range(n_copies.max()))
 
 
 def _take(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
-    return {name: batch[name].take(rows) for name in ("point", "id")}
+    return {name: batch[name].take(rows) for name in ("id", "point")}
 
 
 def _matrix(table: pa.Table | pa.RecordBatch, width: int = -1) -> np.ndarray:

@@ -6,7 +6,7 @@ These operators cut a group into ranges instead, so a hot group is spread over m
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanlens.runtime import pin
@@ -63,25 +63,29 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return present.groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """From `value_counts`, give each group the `quantiles` 0, 1/parts, ..., 1 as an array.
+def around_quantiles(counts: DataFrame, keys: Sequence[str], parts: int) -> GroupedData:
+    """Group, by `keys` and `k`, the one or two rows of `value_counts` around quantile k / parts.
 
-    The quantile p lies at position (n - 1) * p of the sorted values, and is interpolated between
-    its neighbours. Positions are worked out in integers, so no rounding can move them.
+    The quantile p lies at position (n - 1) * p of the sorted values, a `fraction` of the way from
+    the lower row to the upper. Positions are worked out in integers, so no rounding can move them.
     """
+    ranked = running_totals(counts, keys, ["value"], ["n"])
+    position = "(n_total - 1) * k"
+    return (
+        ranked.selectExpr("*", f"explode(sequence(0, {parts})) AS k")
+        .where(f"{position} > (n_so_far - n - 1) * {parts} AND {position} < n_so_far * {parts}")
+        .selectExpr("*", f"{position} % {parts} / {parts} AS fraction")
+        .repartition(*keys)
+        .groupBy(*keys, "n_total", "k", "fraction")
+    )
 
-    def value_at(position: str) -> str:
-        return f"min(IF(n_so_far > {position}, value, NULL))"
-
-    def quantile(k: int) -> str:
-        scaled = f"((n_total - 1) * {k})"
-        lower = value_at(f"{scaled} DIV {parts}")
-        upper = value_at(f"({scaled} + {parts - 1}) DIV {parts}")
-        return f"{lower} + ({upper} - {lower}) * (max({scaled}) % {parts} / {parts})"
 
-    quantiles = ", ".join(quantile(k) for k in range(parts + 1))
-    ranked = running_totals(counts, keys, ["value"], ["n"])
-    return ranked.groupBy(*keys).agg(F.expr(f"array({quantiles})").alias("quantiles"))
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """From `value_counts`, give each group its interpolated `quantiles` 0, 1 / parts, ..., 1."""
+    quantiles = around_quantiles(counts, keys, parts).agg(
+        F.expr("min(value) + (max(value) - min(value)) * fraction AS quantile")
+    )
+    return quantiles.groupBy(*keys).agg(F.expr("sort_array(collect_list(quantile)) AS quantiles"))
 
 
 def with_position(df: DataFrame, name: str, value: str, edges: str, max_edges: int) -> DataFrame:

@@ -8,7 +8,7 @@ from loanlens.functions.decisions import adverse_action_reasons, is_decidable, p
 from loanlens.functions.numbers import denoise, draw, sigmoid
 from loanlens.jobs import scoring
 from loanlens.models.explanation import mean_magnitude, rank_importance
-from loanlens.models.scorecard import Scorecard
+from loanlens.models.scorecard import Scorecard, load_scorecard
 from loanlens.models.trees import Explainer, TreeEnsemble
 from loanlens.operators import audits, performance
 from loanlens.runtime import scratch_folder
@@ -122,11 +122,6 @@ def production_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.backtest(scored, reports, ["month_start"])
 
 
-def load_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
-    """Load the linear model of a data folder."""
-    return Scorecard.load(spark, table_path(data_dir, "scorecard_terms"))
-
-
 def _model_and_applications(spark: SparkSession, data_dir: str) -> tuple[Scorecard, DataFrame]:
     model = load_scorecard(spark, data_dir)
     return model, read_once(spark, data_dir, "applications", *model.fields)

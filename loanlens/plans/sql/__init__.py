@@ -20,7 +20,7 @@ def statement(name: str) -> str:
     used: dict[str, str] = {}
 
     def include(text: str) -> None:
-        for word in re.findall(r"\w+", text):
+        for word in re.findall(r"\w+", re.sub("--.*", "", text)):
             if word in common and word not in used:
                 include(common[word])
                 used[word] = common[word]

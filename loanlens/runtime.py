@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -56,11 +56,10 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pin_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Pin a table, and take global aggregates of it in the same pass."""
-    seen = Observation()
-    pinned = pin(df.observe(seen, *(value.alias(name) for name, value in measures.items())))
-    return pinned, seen.get
+def pin_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Pin a table, and take global aggregates of the pinned rows."""
+    pinned = pin(df)
+    return pinned, pinned.agg(*(value.alias(name) for name, value in measures.items())).collect()[0]
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

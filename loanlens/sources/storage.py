@@ -21,6 +21,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def is_parquet(path: str) -> bool:
+    """Tell by its name whether a file or folder is a Parquet table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return the path of an input, or say plainly which input is absent."""
     if not exists(spark, path):

@@ -15,7 +15,7 @@ from loanlens.operators import drift, quality
 from loanlens.operators.reshape import long_form
 from loanlens.schema import FIELDS, NUMBERS
 from loanlens.sources.versions import publish, read_current
-from loanlens.streaming.runner import first_arrivals, start
+from loanlens.streaming.runner import first_arrivals, start, stateful
 
 WEEK = "week_start"
 
@@ -41,6 +41,7 @@ def track_weekly_drift(
     arrivals = first_arrivals(dated.where(F.col(WEEK).isNotNull()), "application_id")
     counts = drift.count_bins(long_form(arrivals, columns, [WEEK]), baseline, ["feature"], [WEEK])
 
+    @stateful
     def report(table: DataFrame, batch_id: int) -> None:
         judged = drift.with_verdict(drift.compare(table, baseline, ["feature"]))
         weeks = judged.select(WEEK, "feature", "n_current", "psi", "status")
@@ -68,6 +69,7 @@ def track_weekly_quality(
         F.count("_form").alias("n_distinct"), *quality.field_tallies(dated, columns, "_rows")
     )
 
+    @stateful
     def report(table: DataFrame, batch_id: int) -> None:
         issues = quality.list_issues(quality.verdicts(table, columns, [WEEK]), [WEEK, "n_rows"])
         shown = issues.select(WEEK, "issue_type", "column_name", "severity", "n_affected", "n_rows")

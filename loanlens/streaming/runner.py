@@ -1,7 +1,6 @@
 """What the streaming jobs share: starting, finishing, and counting each delivery once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,18 +11,21 @@ from loanlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Handler = Callable[[DataFrame, int], None]
+
 # State grows with the ids seen, so it belongs on disk. A session's own choice takes precedence.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Handler,
     checkpoint: str,
     interval: str | None = None,
     mode: str = "append",
@@ -75,10 +77,18 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several actions, so that its state is updated only once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def stateful(handle: Handler) -> Handler:
+    """Compute each micro-batch once and in full, before `handle` gets it.
+
+    State is updated by computing a batch. So that must neither be repeated for every action of the
+    handler, nor be left out when a replayed batch turns out to be written already.
+    """
+
+    def handle_computed(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().write.format("noop").mode("append").save()
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle_computed
