@@ -7,7 +7,7 @@ from loanlens.operators import profiling
 from loanlens.operators.cleaning import merge_copies, missing_value_audit, tidy_table
 from loanlens.operators.features import FeatureModel
 from loanlens.operators.reshape import numeric_columns, text_columns
-from loanlens.runtime import concurrently, pin
+from loanlens.runtime import concurrently, pin, small_table
 from loanlens.schema import LABEL
 from loanlens.settings import ExtractSettings, FeatureSettings
 from loanlens.sources import extract
@@ -87,7 +87,7 @@ def fit_features(
     spark = loans.sparkSession
     model = FeatureModel.fit(loans.drop(id_column, LABEL), settings)
     write_json(spark, f"{output}/features.json", model.state())
-    report = spark.createDataFrame(model.report(), "feature string, derived boolean, detail string")
+    report = small_table(spark, model.report(), "feature string, derived boolean, detail string")
     write_table(report, output, "report")
     return model
 

@@ -12,9 +12,9 @@ from loanlens.functions.numbers import denoise
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.encoding import category_counts
 from loanlens.operators.imputation import NeighbourImputer
-from loanlens.operators.reshape import numeric_columns, text_columns
+from loanlens.operators.reshape import long_form, numeric_columns, text_columns
 from loanlens.operators.scaling import Scaler
-from loanlens.runtime import collect_at_most, concurrently
+from loanlens.runtime import collect_at_most, concurrently, small_table
 from loanlens.sources.storage import read_json, write_json
 
 # A model has a coefficient per slot, which MLlib holds in one array and broadcasts.
@@ -100,45 +100,56 @@ class Preprocessor:
 
     def encode(self, filled: DataFrame) -> DataFrame:
         """Add the `features` vector to rows whose numbers are filled."""
-        coded, parts = self._coded(filled)
+        z_scores = self._z_scores()
+        parts = list(z_scores)
+        coded = filled.withColumns(z_scores)
+        if self.categories:
+            parts.append("_indicators")
+            coded = self._with_indicators(coded, parts[-1])
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(coded)
         return assembled.drop(*parts).withMetadata("features", {})
 
     def cells(self, filled: DataFrame, id_column: str) -> DataFrame:
         """Show what `encode` gives as rows: each number's slot, and each category's set slot."""
-        coded, parts = self._coded(filled)
-        n_numbers = len(self.imputer.columns)
-        slots = F.lit(list(range(n_numbers))).cast("array<int>")
-        if self.categories:
-            indicators = F.unwrap_udt(F.col(parts[-1]))["indices"]
-            slots = F.concat(slots, F.transform(indicators, lambda index: index + n_numbers))
-        numbers = F.array(*parts[:n_numbers]).cast("array<double>").alias("numbers")
-        return coded.select(id_column, numbers, F.explode(slots).alias("slot")).select(
+        z_scores = F.array(*self._z_scores().values()).cast("array<double>")
+        numbers = filled.select(id_column, F.posexplode(z_scores).alias("slot", "slot_value"))
+
+        known = [(name, value) for name, values in self.categories.items() for value in values]
+        numbered = [(slot, *pair) for slot, pair in enumerate(known, len(self.imputer.columns))]
+        slots = small_table(filled.sparkSession, numbered, "slot int, name string, category string")
+        indicators = (
+            long_form(filled, list(self.categories), [id_column], kind="string")
+            .join(F.broadcast(slots), F.expr("feature = name AND value <=> category"))
+            .select(id_column, "slot", F.lit(1.0))
+        )
+        return numbers.union(indicators).select(
             id_column,
             "slot",
             F.get(text_array(self.slot_names), "slot").alias("slot_name"),
-            denoise(F.coalesce(F.get("numbers", "slot"), F.lit(1.0))).alias("slot_value"),
+            denoise(F.col("slot_value")).alias("slot_value"),
         )
 
-    def _coded(self, filled: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add a standard score per number, then one sparse vector of all indicators."""
+    def _z_scores(self) -> dict[str, Column]:
         numbers = enumerate(self.imputer.columns)
-        z_scores = {f"_z{slot}": self.scaler.z_score(name) for slot, name in numbers}
-        coded = filled.withColumns(z_scores)
-        if not self.categories:
-            return coded, list(z_scores)
+        return {f"_z{slot}": self.scaler.z_score(name) for slot, name in numbers}
+
+    def _with_indicators(self, df: DataFrame, name: str) -> DataFrame:
+        """Add all indicators as one sparse vector.
 
-        # A row is a bag of "<column number>=<value>" words, with the bare number for null. Counting
-        # them against the training words is one-hot encoding that ignores unseen values.
-        words = [f"concat_ws('=', '{no}', {quoted(name)})" for no, name in enumerate(self.categories)]
+        A row is a bag of `<column number>=<value>` words, with the bare number for null. Counting
+        them against the training words is one-hot encoding that ignores unseen values.
+        """
+        words = ", ".join(
+            f"concat_ws('=', '{number}', {quoted(column)})"
+            for number, column in enumerate(self.categories)
+        )
         known = [
-            str(no) if value is None else f"{no}={value}"
-            for no, values in enumerate(self.categories.values())
+            str(number) if value is None else f"{number}={value}"
+            for number, values in enumerate(self.categories.values())
             for value in values
         ]
-        counter = CountVectorizerModel.from_vocabulary(known, "_words", "_indicators", binary=True)
-        counted = counter.transform(coded.withColumn("_words", F.expr(f"array({', '.join(words)})")))
-        return counted.drop("_words"), [*z_scores, "_indicators"]
+        counter = CountVectorizerModel.from_vocabulary(known, "_words", name, binary=True)
+        return counter.transform(df.selectExpr("*", f"array({words}) AS _words")).drop("_words")
 
 
 def _fit_categories(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:

@@ -12,7 +12,7 @@ from loanlens.models.preprocessing import Preprocessor
 from loanlens.models.scorecard import Scorecard
 from loanlens.models.training import BOOSTED, CANDIDATES, LOGISTIC, Classifier, Design, predict
 from loanlens.operators.features import FeatureModel
-from loanlens.runtime import concurrently, pin
+from loanlens.runtime import concurrently, pin, small_table
 from loanlens.settings import TrainingSettings
 from loanlens.sources.storage import is_parquet
 from loanlens.sources.versions import Versions
@@ -93,7 +93,7 @@ class TrainedModel:
         names = ["intercept", *self.preprocessor.slot_names]
         values = [self.classifier.intercept, *self.classifier.coefficients.toArray().tolist()]
         rows = list(zip(range(-1, len(names)), names, values))
-        return spark.createDataFrame(rows, "slot int, slot_name string, coefficient double")
+        return small_table(spark, rows, "slot int, slot_name string, coefficient double")
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.numbers import steady_mean
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.neighbours import Points, nearest_donors
-from loanlens.runtime import broadcast_if_small, pin_and_measure
+from loanlens.runtime import broadcast_if_small, pin_and_measure, small_table
 from loanlens.sources.storage import write_table
 
 _DONOR_SCHEMA = "id bigint, point array<double>"
@@ -117,7 +117,7 @@ class NeighbourImputer:
             n_rows=F.count("*"),
         )
         if not size.n_rows:
-            return df.sparkSession.createDataFrame([], _FILL_SCHEMA).limit(0)
+            return small_table(df.sparkSession, [], _FILL_SCHEMA)
         found = nearest_donors(Points(rows, size.n_rows), self.donors, self.k, tolerance)
         return found.withColumnRenamed("id", "_key")
 

@@ -4,13 +4,16 @@ import pickle
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -82,6 +85,13 @@ def collect_at_most(df: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Make a table of model-sized rows. Sent as Arrow, it needs no Python tasks to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a part of a scan that has too few splits. Large inputs aren't shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

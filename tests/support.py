@@ -86,6 +86,14 @@ def roc_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     return (rank_sum - n_defaults * (n_defaults + 1) / 2) / (n_defaults * n_repaid)
 
 
+def production_auc(scores: pd.DataFrame) -> float:
+    """ROC AUC of the sample applications' probabilities against their latest reports."""
+    reports = sample_table("sf0.01", "loan_outcomes").to_pandas()
+    latest = reports.sort_values(["reported_at", "report_id"]).groupby("application_id").tail(1)
+    ended = scores.merge(latest, on="application_id")
+    return roc_auc(ended["class"] == "bad", ended["probability"])
+
+
 def _header(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from loanlens.plans import features, training
 from loanlens.schema import FIELDS
 from loanlens.sources.tables import read_once, read_table
 from loanlens.sources.versions import Versions
-from tests.support import SMALL, deliver, roc_auc, sample_dir, sample_table, tuples
+from tests.support import SMALL, deliver, production_auc, roc_auc, sample_dir, sample_table, tuples
 
 
 def matrix(rows, id_column="loan_id"):
@@ -24,13 +23,6 @@ def matrix(rows, id_column="loan_id"):
     return np.array([row[0] for row in dense]), np.array([row[1] for row in dense])
 
 
-def production_auc(scores):
-    reports = sample_table("sf0.01", "loan_outcomes").to_pandas()
-    latest = reports.sort_values(["reported_at", "report_id"]).groupby("application_id").tail(1)
-    ended = scores.merge(latest, on="application_id")
-    return roc_auc(ended["class"] == "bad", ended["probability"])
-
-
 @pytest.fixture(scope="module")
 def odd_loans(spark, odd_dir):
     return read_table(spark, odd_dir, "loan_book", "loan_id", *FIELDS, "target")
