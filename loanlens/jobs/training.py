@@ -52,7 +52,7 @@ def build_matrix(
     Returns the matrix with one row per loan and input column.
     """
     inputs = input_columns(loans, id_column)
-    preprocessor, filled = Preprocessor.fit_and_fill(loans, id_column, inputs, settings.neighbours)
+    preprocessor, filled = Preprocessor.fit_and_fill(loans, id_column, inputs, settings)
     matrix = preprocessor.encode(filled).select(id_column, LABEL, "features")
     concurrently(
         loans.sparkSession,

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -15,10 +16,11 @@ from loanlens.operators.imputation import NeighbourImputer
 from loanlens.operators.reshape import long_form, numeric_columns, text_columns
 from loanlens.operators.scaling import Scaler
 from loanlens.runtime import collect_at_most, concurrently, small_table
+from loanlens.settings import TrainingSettings
 from loanlens.sources.storage import read_json, write_json
 
 # A model has a coefficient per slot, which MLlib holds in one array and broadcasts.
-MAX_SLOTS = 250_000
+MAX_SLOTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Preprocessor:
         df: DataFrame,
         id_column: str,
         inputs: Sequence[str],
-        neighbours: int = 5,
+        settings: TrainingSettings = TrainingSettings(),
         is_training: Column | None = None,
     ) -> tuple[Self, DataFrame]:
         """Fit on the training rows, and return all rows with their numbers filled.
@@ -50,14 +52,16 @@ class Preprocessor:
         is_training = F.lit(True) if is_training is None else is_training
         training = df.where(is_training)
         typed = df.select(*map(quoted, inputs))
+        numbers, texts = numeric_columns(typed), text_columns(typed)
 
         def fit_numbers() -> tuple[NeighbourImputer, Scaler, DataFrame]:
-            imputer = NeighbourImputer.fit(training, id_column, numeric_columns(typed), neighbours)
+            imputer = NeighbourImputer.fit(training, id_column, numbers, settings.neighbours)
             filled = imputer.transform(df)
             return imputer, Scaler.fit(filled.where(is_training), imputer.columns), filled
 
+        fit_texts = partial(_fit_categories, training, texts, settings.min_category_rows)
         (imputer, scaler, filled), categories = concurrently(
-            df.sparkSession, [fit_numbers, lambda: _fit_categories(training, text_columns(typed))]
+            df.sparkSession, [fit_numbers, fit_texts]
         )
         return cls(imputer, scaler, categories), filled
 
@@ -152,12 +156,16 @@ class Preprocessor:
         return counter.transform(df.selectExpr("*", f"array({words}) AS _words")).drop("_words")
 
 
-def _fit_categories(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:
+def _fit_categories(
+    training: DataFrame, columns: Sequence[str], min_rows: int
+) -> dict[str, list[str | None]]:
     categories = {name: [] for name in columns}
-    distinct = category_counts(training, columns).select("feature", "category")
-    for name, value in collect_at_most(distinct, MAX_SLOTS, "distinct category values"):
+    counts = category_counts(training, columns).where(F.col("n_loans") >= min_rows)
+    too_many = "category values; raise min_category_rows to leave out the rarest"
+    for name, value, _ in collect_at_most(counts, MAX_SLOTS, too_many):
         categories[name].append(value)
     return {
         name: sorted(values, key=lambda value: (value is None, value))
         for name, values in categories.items()
+        if values
     }

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +18,16 @@ from loanlens.runtime import pin
 from loanlens.schema import LABEL
 from loanlens.settings import TrainingSettings
 
-Classifier = LogisticRegressionModel | GBTClassificationModel
+Classifier = LogisticRegressionModel | PipelineModel
 
 LOGISTIC, BOOSTED = "LogisticRegression", "GradientBoosting"
 
 # Fits make hundreds of passes, so a partition must be worth a task yet fit a core's memory.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 500_000
 
+# The size of the sample in which MLlib looks for candidate splits.
+SPLIT_SAMPLE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Design:
@@ -51,20 +52,19 @@ class Design:
     ) -> Self:
         """Fit preprocessing on the rows that aren't `held_out`, and apply it to all rows."""
         is_training = F.lit(True) if held_out is None else ~held_out
-        sizes = {row[LABEL]: row.class_rows for row in class_balance(df.where(is_training)).collect()}
+        balance = class_balance(df.where(is_training)).select(LABEL, "class_rows")
+        sizes = dict(balance.collect())
         if len(sizes) < 2:
             raise ValueError("Training needs both repaid and defaulted loans")
         preprocessor, filled = Preprocessor.fit_and_fill(
-            df, id_column, inputs, settings.neighbours, is_training
+            df, id_column, inputs, settings, is_training
         )
         n_rows, cores = sum(sizes.values()), df.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(min(n_rows // MIN_PARTITION_ROWS, cores), n_rows // MAX_PARTITION_ROWS + 1)
+        n_parts = max(min(n_rows // MIN_PARTITION_ROWS, cores), n_rows // MAX_PARTITION_ROWS + 1)
         # Boosting subsamples rows by position, so a fixed order makes its fits repeatable.
-        rows = (
-            preprocessor.encode(filled)
-            .select(id_column, LABEL, "features", is_training.alias("is_training"))
-            .repartition(n_partitions, id_column)
-            .sortWithinPartitions(id_column)
+        ordered = filled.repartition(n_parts, id_column).sortWithinPartitions(id_column)
+        rows = preprocessor.encode(ordered).select(
+            id_column, LABEL, "features", is_training.alias("is_training")
         )
         return cls(preprocessor, pin(rows), (sizes[0], sizes[1]))
 
@@ -92,15 +92,24 @@ def fit_logistic(
         regParam=1 / (settings.c_value * n_rows),
         standardization=False,
         maxIter=settings.max_iterations,
+        tol=settings.tolerance,
     )
     return learner.fit(design.training.withColumn("weight", F.get(F.lit(weights), LABEL)))
 
 
-def fit_boosted(
-    design: Design, settings: TrainingSettings = TrainingSettings()
-) -> GBTClassificationModel:
-    """Fit gradient-boosted trees on log-loss, without class weights."""
+def fit_boosted(design: Design, settings: TrainingSettings = TrainingSettings()) -> PipelineModel:
+    """Fit gradient-boosted trees on log-loss, without class weights: a slicer, then the trees.
+
+    MLlib takes its candidate splits from a sample, so it can't count on splitting at an indicator
+    too rare to be in there. Yet it would store that indicator, densely, for every row. The slicer
+    leaves those out, so that a long tail of rare values costs nothing.
+    """
+    n_set = design.training.select(Summarizer.numNonZeros(F.col("features"))).first()[0].toArray()
+    is_usable = n_set * SPLIT_SAMPLE_ROWS >= sum(design.class_rows)
+    slots = is_usable.nonzero()[0].tolist() or [0]
+    slicer = VectorSlicer(inputCol="features", outputCol="tree_inputs", indices=slots)
     learner = GBTClassifier(
+        featuresCol="tree_inputs",
         labelCol=LABEL,
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -108,7 +117,7 @@ def fit_boosted(
         subsamplingRate=settings.subsample,
         seed=settings.seed,
     )
-    return learner.fit(design.training)
+    return Pipeline(stages=[slicer, learner]).fit(design.training)
 
 
 # In order of preference: the simpler model wins a tie.
@@ -118,7 +127,7 @@ CANDIDATES = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
 def predict(classifier: Classifier, rows: DataFrame) -> DataFrame:
     """Add the `probability` of default and its `log_odds` to rows with `features`."""
     # The margin of MLlib's boosted trees is half the log-odds.
-    scale = 2 if isinstance(classifier, GBTClassificationModel) else 1
+    scale = 2 if isinstance(classifier, PipelineModel) else 1
     return classifier.transform(rows).select(
         *rows.columns,
         vector_to_array(F.col("probability"))[1].alias("probability"),

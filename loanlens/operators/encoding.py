@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import ratio
-from loanlens.functions.text import quoted
+from loanlens.functions.text import quoted, text_array
 from loanlens.operators.ordering import row_numbers
 from loanlens.operators.reshape import long_form
 from loanlens.runtime import broadcast_if_small
@@ -23,7 +23,7 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give every training value a `slot`: by column, then in code point order with null last."""
     counts = category_counts(training, columns).withColumn(
-        "feature_no", F.array_position(F.lit(list(columns)), F.col("feature"))
+        "feature_no", F.array_position(text_array(columns), F.col("feature"))
     )
     numbered = row_numbers(counts, [], ["feature_no", F.asc_nulls_last("category")], "slot")
     return numbered.select(
@@ -42,15 +42,20 @@ def active_slots(
 
     Repeated deliveries of an id fall together in the one shuffle that this needs.
     """
-    known = broadcast_if_small(slots.select(F.col("feature").alias("known"), "category", "slot"))
-    cells = long_form(df, columns, [id_column], kind="string")
-    is_match = (F.col("feature") == F.col("known")) & F.col("value").eqNullSafe(F.col("category"))
-    active = F.sort_array(F.collect_set("slot"))
+    feature_no = F.array_position(text_array(columns), F.col("feature")).cast("int") - 1
+    known = broadcast_if_small(slots.select(feature_no.alias("feature_no"), "category", "slot"))
+    cells = df.select(id_column, F.posexplode(F.array(*map(quoted, columns))).alias("no", "value"))
+    per_column = ", ".join(f"max(IF(no = {no}, slot, NULL))" for no in range(len(columns)))
     return (
-        cells.join(known, is_match, "left")
-        .groupBy(quoted(id_column))
-        .agg(active.alias("active_slots"), (len(columns) - F.size(active)).alias("n_unseen"))
-        .withColumn("n_slots", F.lit(known.count()).cast("int"))
+        cells.join(known, F.expr("no = feature_no AND value <=> category"), "left")
+        .groupBy(id_column)
+        .agg(F.expr(f"array({per_column}) AS slots"))
+        .select(
+            id_column,
+            F.array_compact("slots").alias("active_slots"),
+            F.expr("size(slots) - size(array_compact(slots)) AS n_unseen"),
+            F.lit(known.count()).cast("int").alias("n_slots"),
+        )
     )
 
 
@@ -58,7 +63,7 @@ def unseen_categories(training: DataFrame, current: DataFrame, columns: Sequence
     """Per column, sum up the non-null values that training never saw and a model thus ignores."""
     seen = category_counts(training, columns).select("feature", "category", F.lit(1).alias("seen"))
     unused = current.sparkSession.range(1).select(
-        F.explode(F.lit(list(columns))).alias("feature"), F.lit(0).alias("n_loans")
+        F.explode(text_array(columns)).alias("feature"), F.lit(0).alias("n_loans")
     )
     counts = category_counts(current, columns).join(seen, ["feature", "category"], "left")
     is_unseen = F.col("category").isNotNull() & F.col("seen").isNull()

@@ -193,5 +193,6 @@ def _median_amounts(df: DataFrame, inputs: Mapping[str, Mapping[str, str]]) -> d
 def _skewed_columns(df: DataFrame, columns: Sequence[str], threshold: float) -> list[str]:
     if not columns:
         return []
-    selected = {row.feature for row in skew_screen(df, columns, threshold).collect() if row.is_selected}
+    screened = skew_screen(df, columns, threshold).collect()
+    selected = {row.feature for row in screened if row.is_selected}
     return [name for name in columns if name in selected]

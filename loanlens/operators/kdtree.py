@@ -39,7 +39,7 @@ class Matches(NamedTuple):
         return cls(query[kept], point[kept], distance[kept])
 
     def kth_distance(self, k: int, n_queries: int) -> np.ndarray:
-        """From `best`, give each query's k-th distance, which is infinite if it has fewer points."""
+        """From `best`, give each query's k-th distance, which is infinite if it has fewer."""
         counts = np.bincount(self.query, minlength=n_queries)
         distances = np.full(n_queries, np.inf)
         distances[counts == k] = self.distance[np.cumsum(counts)[counts == k] - 1]
@@ -115,7 +115,7 @@ def nearest(
     reach: np.ndarray,
     slack: float = 1.0,
 ) -> Matches:
-    """Find each query's k nearest points that are in its `reach` and have the coordinate it `needs`.
+    """Find each query's k nearest points in its `reach` that have the coordinate it `needs`.
 
     A query's own leaves narrow its reach, and only the leaves within that are searched. With
     `slack`, leaves are skipped unless they could be that many times nearer.
@@ -163,7 +163,9 @@ def groups(labels: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def _bounds(queries: np.ndarray, needs: np.ndarray, points: np.ndarray, leeway: float) -> np.ndarray:
+def _bounds(
+    queries: np.ndarray, needs: np.ndarray, points: np.ndarray, leeway: float
+) -> np.ndarray:
     """Bound the distances between a leaf's visitors and its points. Unfit pairs get NaN.
 
     Expanding (q - p)^2 makes this one matrix product, which is fast but not exact.

@@ -113,7 +113,7 @@ class Atlas:
 
 @dataclass(frozen=True)
 class Layout:
-    """An atlas, and how many shards and salts each cell has. Each shard meets each salt in a task."""
+    """An atlas, and each cell's numbers of shards and salts. A task has one shard and one salt."""
 
     atlas: Atlas
     shards: np.ndarray
@@ -123,7 +123,10 @@ class Layout:
     def n_tasks(self) -> int:
         return int(self.shards @ self.salts)
 
-    def task(self, cells: np.ndarray, shard: np.ndarray | int, salt: np.ndarray | int) -> np.ndarray:
+    def task(
+        self, cells: np.ndarray, shard: np.ndarray | int, salt: np.ndarray | int
+    ) -> np.ndarray:
+        """Number the tasks of these cells. Shards and salts may be given as hashes."""
         sizes = self.shards * self.salts
         first = (np.cumsum(sizes) - sizes)[cells]
         offset = shard % self.shards[cells] * self.salts[cells] + salt % self.salts[cells]
@@ -238,7 +241,7 @@ def _route_donors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         rows, cells = layout.atlas.place_donors(_matrix(batch))
         for salt, sent in _copies(layout.salts[cells]):
             task = layout.task(cells[sent], batch["hash"].to_numpy()[rows[sent]], salt)
-            yield pa.record_batch({"task": task} | _take(batch, rows[sent]))
+            yield pa.record_batch({"task": task, **_take(batch, rows[sent])})
 
 
 def _route_recipients(
@@ -250,7 +253,7 @@ def _route_recipients(
         rows, cells, reach = layout.atlas.place_recipients(_matrix(batch))
         for shard, sent in _copies(layout.shards[cells]):
             task = layout.task(cells[sent], shard, batch["hash"].to_numpy()[rows[sent]])
-            yield pa.record_batch({"task": task} | _take(batch, rows[sent]) | {"reach": reach[sent]})
+            yield pa.record_batch({"task": task, **_take(batch, rows[sent]), "reach": reach[sent]})
 
 
 def _search_cell(recipients: pa.Table, donors: pa.Table, k: int, slack: float) -> pa.Table:

@@ -104,7 +104,7 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the trees' term importance by explaining a random sample against all applications."""
+    """Estimate the trees' term importance from a random sample, explained against all rows."""
     explainer, rows = _tree_explainer(spark, data_dir)
     share = IMPORTANCE_SAMPLE_ROWS / max(explainer.n_background, 1)
     sample = rows.where(draw(ID) < share)

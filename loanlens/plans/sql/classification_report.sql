@@ -16,6 +16,7 @@ SELECT model_name, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(supp
     max(accuracy)
 FROM classes GROUP BY model_name
 UNION ALL
-SELECT model_name, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
+SELECT model_name, 'weighted avg',
+    weighted_avg("precision", support), weighted_avg(recall, support),
     weighted_avg(f1, support), sum(support)::BIGINT, max(accuracy)
 FROM classes GROUP BY model_name

@@ -12,7 +12,8 @@ WITH rounded AS (
     FROM rounded
 ), bins AS (
     SELECT study, segment, feature, unnest(range(len(edges) - 1))::INT AS bin_no,
-        unnest(edges[:-2]) AS bin_start, unnest(edges[2:]) AS bin_end, edges[1] AS lo, edges[-1] AS hi
+        unnest(edges[:-2]) AS bin_start, unnest(edges[2:]) AS bin_end,
+        edges[1] AS lo, edges[-1] AS hi
     FROM sizes WHERE n_current > 0
 ), counted AS (
     SELECT study, segment, feature, bin_no, bin_start, bin_end,

@@ -20,7 +20,8 @@ UNION ALL
 SELECT 'week', week::VARCHAR, feature, baseline, xs FROM weeks LEFT JOIN training USING (feature)
 UNION ALL
 SELECT 'week on week', this.week::VARCHAR, this.feature, prior.xs, this.xs
-FROM weeks AS this JOIN weeks AS prior ON prior.week + 7 = this.week AND prior.feature = this.feature
+FROM weeks AS this
+JOIN weeks AS prior ON prior.week + 7 = this.week AND prior.feature = this.feature
 UNION ALL
 SELECT 'score', month_start::VARCHAR, model_name,
     first(xs) OVER (PARTITION BY model_name ORDER BY month_start), xs

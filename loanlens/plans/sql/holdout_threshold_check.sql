@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT model_name, month_start, threshold, count(*) AS n_rows, sum(10 * fn + fp)::BIGINT AS cost,
+    SELECT model_name, month_start, threshold, count(*) AS n_rows,
+        sum(10 * fn + fp)::BIGINT AS cost,
         sum(if(score >= 0.35, 1 - target, 10 * target))::BIGINT AS standard_cost
     FROM case_errors GROUP BY ALL
 )

@@ -1,4 +1,5 @@
-SELECT DISTINCT feature, (dense_rank() OVER (PARTITION BY feature ORDER BY edge) - 1)::INT AS edge_no,
+SELECT DISTINCT feature,
+    (dense_rank() OVER (PARTITION BY feature ORDER BY edge) - 1)::INT AS edge_no,
     edge
 FROM (
     SELECT feature,

@@ -10,7 +10,8 @@ WITH folds AS (
     GROUP BY model_name, month_start
     HAVING n1 > 0 AND n0 > 0
 )
-SELECT model_name, count(*)::INT AS n_folds, avg(auc) AS roc_auc_mean, stddev_pop(auc) AS roc_auc_std,
+SELECT model_name, count(*)::INT AS n_folds,
+    avg(auc) AS roc_auc_mean, stddev_pop(auc) AS roc_auc_std,
     avg(recall) AS recall_mean, stddev_pop(recall) AS recall_std,
     avg(f1) AS f1_mean, stddev_pop(f1) AS f1_std,
     row_number() OVER (ORDER BY round(avg(auc), 12) DESC, model_name) = 1 AS is_best

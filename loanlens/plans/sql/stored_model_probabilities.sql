@@ -5,7 +5,8 @@ WITH RECURSIVE walks AS (
     UNION ALL
     SELECT application_id, tree_no, node_path || if(value <= threshold, 'L', 'R')
     FROM walks JOIN tree_nodes AS node USING (tree_no, node_path)
-    JOIN term_values AS given ON form_id = application_id AND entry_no = -1 AND given.term = node.term
+    JOIN term_values AS given
+        ON form_id = application_id AND entry_no = -1 AND given.term = node.term
     WHERE NOT is_leaf
 )
 SELECT application_id, p AS linear_probability, prediction AS linear_prediction, tree_probability,

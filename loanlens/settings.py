@@ -52,13 +52,18 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Imputation, cross-validation and the two candidate models."""
+    """Preprocessing, cross-validation and the two candidate models.
+
+    A category value with fewer than `min_category_rows` training rows gets no indicator.
+    """
 
     neighbours: int = 5
+    min_category_rows: int = 1
     folds: int = 5
     seed: int = 42
     c_value: float = 1.0
     max_iterations: int = 1000
+    tolerance: float = 1e-4
     balance_classes: bool = True
     trees: int = 200
     depth: int = 4

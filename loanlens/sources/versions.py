@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanlens.runtime import broadcast_if_small
 from loanlens.sources.storage import exists, list_names, read_json, write_json
 
 NOTE = "_complete.json"
@@ -93,7 +94,10 @@ class KeyedTable:
         stored = read_current(self.spark, self.root, before)
         if stored is None:
             return None
-        return self.merge(stored if keys is None else stored.join(keys, list(self.key), "left_semi"))
+        if keys is not None:
+            wanted = broadcast_if_small(keys.select(*self.key))
+            stored = stored.join(wanted, list(self.key), "left_semi")
+        return self.merge(stored)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert new keys and update known ones."""

@@ -80,5 +80,7 @@ def track_weekly_quality(
 
 def _digest(df: DataFrame) -> Column:
     """A SHA-256 of a whole row. Adding zero turns -0.0 into 0.0, which it equals."""
-    cells = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in df.dtypes]
+    cells = [
+        (F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in df.dtypes
+    ]
     return F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))

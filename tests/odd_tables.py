@@ -139,7 +139,7 @@ def _form(rng: random.Random) -> dict:
     """Fields with many ties, zeros, negatives and gaps. `residence_since` is never filled in."""
     return {
         "duration": rng.choice([None, 0, 6, 12, 12, 24, 24, 36, 37, 48]),
-        "credit_amount": rng.choice([NAN, 0.0, 1000.0, 10000.0, *[rng.expovariate(1e-3) ** 1.3] * 6]),
+        "credit_amount": rng.choice([NAN, 0.0, 1e3, 1e4, *[rng.expovariate(1e-3) ** 1.3] * 6]),
         "age": rng.choice([None, 0, 17, 18, 24, 25, 26, 35, 45, 55, 56, 100, 101]),
         "employment_since": rng.choice([None, 0.0, -0.0, 0.1, 0.3, 2.5]),
         "income": rng.choice([None, NAN, 0.0, 0.5, 20000.0, 20000.0, rng.uniform(-3e3, 9e4)]),

@@ -40,7 +40,8 @@ def test_branch_quartiles(spark, data_dir):
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for row in rows:
         values = exact[row[:2]]
-        assert (row.n_present, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_present == len(values)
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
         assert list(row[3:]) == sorted(row[3:])
         for estimate, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_near_rank(estimate, values, share, 0.01)
@@ -54,7 +55,8 @@ def test_weekly_cardinality(spark, data_dir):
     for name, estimates in rows.sort_values("week_start").groupby("column_name"):
         is_new = forms[name].loc[weeks.sort_values().index].drop_duplicates().notna()
         to_date = is_new.reindex(forms.index, fill_value=False).groupby(weeks).sum().cumsum()
-        exact = {"distinct_in_week": forms[name].groupby(weeks).nunique(), "distinct_to_date": to_date}
+        in_week = forms[name].groupby(weeks).nunique()
+        exact = {"distinct_in_week": in_week, "distinct_to_date": to_date}
         assert estimates["n_present"].tolist() == forms[name].groupby(weeks).count().tolist()
         for figure, counts in exact.items():
             np.testing.assert_allclose(estimates[figure], counts, rtol=0.05)
@@ -69,7 +71,8 @@ def test_roc_auc(spark, data_dir):
         target, score = exact[row[:2]]["target"], exact[row[:2]]["score"]
         assert (row.n_defaults, row.n_repaid) == ((target == 1).sum(), (target == 0).sum())
         has_both = target.nunique() == 2
-        assert row.roc_auc == (pytest.approx(roc_auc(target, score), abs=0.0012) if has_both else None)
+        expected = pytest.approx(roc_auc(target, score), abs=0.0012) if has_both else None
+        assert row.roc_auc == expected
 
 
 def test_precision_recall(spark, data_dir):
@@ -80,7 +83,8 @@ def test_precision_recall(spark, data_dir):
         own = cases[cases["model_name"] == name]
         defaults = own.query("target == 1")["score"]
         assert curve["recall_pct"].tolist() == list(range(1, 101))
-        assert curve["threshold"].is_monotonic_decreasing and curve["threshold"].isin(defaults).all()
+        assert curve["threshold"].is_monotonic_decreasing
+        assert curve["threshold"].isin(defaults).all()
         for point in curve.itertuples():
             assert_near_rank(-point.threshold, -defaults, point.recall_pct / 100, 0.005)
             predicted = own["target"][own["score"] >= point.threshold]

@@ -55,8 +55,9 @@ def test_a_table_without_label_is_an_error(accounts):
 
 
 def test_colliding_names_are_an_error(spark):
+    table = spark.createDataFrame([(1, 2)], ["CreditAmount", "credit amount"])
     with pytest.raises(ValueError, match="'credit_amount'"):
-        cleaning.snake_case_columns(spark.createDataFrame([(1, 2)], ["CreditAmount", "credit amount"]))
+        cleaning.snake_case_columns(table)
 
 
 def test_features_of_a_table_with_income_and_accounts(accounts):

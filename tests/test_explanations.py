@@ -43,7 +43,8 @@ def shapley_by_orderings(row, background):
 def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, many_partitions):
     model = load_scorecard(spark, odd_dir)
     rows = model.with_term_values(read_once(spark, odd_dir, "applications")).collect()
-    tested = sorted({node[0] for tree in TREES for node in tree.values() if isinstance(node, tuple)})
+    splits = [node for tree in TREES for node in tree.values() if isinstance(node, tuple)]
+    tested = sorted({term for term, _ in splits})
     inputs = {row.application_id: row.inputs for row in rows}
     values = pd.DataFrame.from_dict(inputs, "index", columns=model.names)[tested]
 

@@ -41,7 +41,12 @@ def make_points(rng, n_rows, gap_rate):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 3000), st.sampled_from([0, 0.05, 0.6]), st.integers(1, 6))
+@given(
+    seed=st.integers(0, 2**32),
+    n_points=st.integers(1, 3000),
+    gap_rate=st.sampled_from([0, 0.05, 0.6]),
+    k=st.integers(1, 6),
+)
 def test_the_search_in_a_task_is_exact(seed, n_points, gap_rate, k):
     rng = np.random.default_rng(seed)
     points, queries = make_points(rng, n_points, gap_rate), make_points(rng, 25, 0.3)
@@ -66,10 +71,16 @@ def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tol
         monkeypatch.setattr(neighbours, name, limit)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     layouts, lay_out = [], neighbours._lay_out
-    monkeypatch.setattr(neighbours, "_lay_out", lambda *a: layouts.append(lay_out(*a)) or layouts[-1])
+
+    def recording_lay_out(*arguments):
+        layouts.append(lay_out(*arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr(neighbours, "_lay_out", recording_lay_out)
 
     points = make_points(np.random.default_rng(3), 1500, 0.15)
-    table = nan_to_null(spark.createDataFrame(pd.DataFrame(points, columns=list("abcde")).reset_index()))
+    frame = pd.DataFrame(points, columns=list("abcde")).reset_index()
+    table = nan_to_null(spark.createDataFrame(frame))
     imputer = NeighbourImputer.fit(table, "index", list("abcde"))
     cells = imputer.explain(table, "index", tolerance).collect()
 
@@ -89,7 +100,8 @@ def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tol
 def test_few_donors_no_shared_number_and_empty_columns(spark):
     schema = "id int, age int, income double, unused double, point string"
     rows = [(1, 20, 100.0, None, "a"), (2, 30, 300.0, None, "b"), (3, 70, 800.0, None, "c")]
-    imputer = NeighbourImputer.fit(spark.createDataFrame(rows, schema), "id", ["age", "income", "unused"], k=2)
+    training = spark.createDataFrame(rows, schema)
+    imputer = NeighbourImputer.fit(training, "id", ["age", "income", "unused"], k=2)
     new = [(7, 21, None, None, "x"), (8, None, None, 5.0, "y"), (9, 1, 2.0, None, None)]
 
     assert imputer.columns == ["age", "income"]
@@ -98,7 +110,7 @@ def test_few_donors_no_shared_number_and_empty_columns(spark):
         (8, 40.0, 400.0, 5.0, "y"),
         (9, 1.0, 2.0, None, None),
     ]
-    assert tuples(imputer.transform(spark.createDataFrame(rows, schema))) == rows
+    assert tuples(imputer.transform(training)) == rows
     assert imputer.transform(spark.createDataFrame([], schema)).isEmpty()
 
 
@@ -114,6 +126,7 @@ def test_approximate_donors_are_within_the_tolerance(spark):
         query = forms.loc[application_id].to_numpy()
         ranked, distances = ranked_candidates(query, NUMBERS.index(feature), points)
         chosen = distances[loans.index[ranked].isin(donor_ids)]
-        assert donor_ids == sorted(donor_ids) and len(chosen) == len(donor_ids) == min(len(ranked), 5)
+        assert donor_ids == sorted(donor_ids)
+        assert len(chosen) == len(donor_ids) == min(len(ranked), 5)
         assert imputed == pytest.approx(loans.loc[donor_ids or slice(None), feature].mean())
         assert (chosen <= DONOR_TOLERANCE**2 * distances[:5].max(initial=0)).all()

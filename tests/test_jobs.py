@@ -11,6 +11,7 @@ from loanlens import cli
 from loanlens.jobs import evaluation, monitoring, preparation, stages
 from loanlens.operators import drift, metrics, quality
 from loanlens.plans import export, scoring
+from loanlens.plans.catalog import all_queries
 from loanlens.settings import Costs, Settings, load_settings
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import read_current
@@ -50,7 +51,9 @@ def test_cleaning_quarantines_with_reasons_and_a_rerun_replaces(spark, odd_dir,
     assert tables["missing_values"].where("column_name = 'age'").first().pattern == "MNAR"
 
 
-def test_a_staged_run_resumes_and_redoes_only_what_changed(spark, csv_folder, tmp_path, monkeypatch):
+def test_a_staged_run_resumes_and_redoes_only_what_changed(
+    spark, csv_folder, tmp_path, monkeypatch
+):
     source, output = str(csv_folder), f"{tmp_path}/out"
     partial = tuples(stages.run_stages(spark, source, output, SMALL, until="features"))
     before = attempts(output)
@@ -73,6 +76,7 @@ def test_a_staged_run_resumes_and_redoes_only_what_changed(spark, csv_folder, tm
     redone = stages.run_stages(spark, source, output, cheaper).orderBy("stage_no").collect()
     assert dict(finished.items() - attempts(output).items()).keys() == {"evaluate"}
     assert redone[-1].figure > summary[-1].figure
+    assert spark.read.parquet(f"{output}/evaluate/top_features").isEmpty()
 
     (csv_folder / "late.csv").write_text("age,class\n99,bad\n")
     [recleaned] = stages.run_stages(spark, source, output, SMALL, until="clean").collect()
@@ -89,7 +93,8 @@ def test_the_evaluation_report(spark, tmp_path):
     assert (rows["prediction"] == declined[costs.argmin()]).all()
     assert roc_auc(rows["target"], rows["probability"]) >= 0.72
 
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("evaluate/*/")}
+    tables = tmp_path.glob("evaluate/*/")
+    sizes = {path.name: spark.read.parquet(str(path)).count() for path in tables}
     assert sizes == {
         "comparison": 2,
         "threshold": 1,
@@ -114,7 +119,8 @@ def test_training_reports_each_fold(spark):
 
 
 def test_the_study_keeps_repeats_and_tunes_only_the_winner(spark, odd_dir):
-    loser, winner = export.study_variant_job(spark, odd_dir, settings=SMALL).sort("is_best").collect()
+    models = export.study_variant_job(spark, odd_dir, settings=SMALL)
+    loser, winner = models.orderBy("is_best").collect()
     assert loser.n_rows == winner.n_rows == 26
     assert (loser.threshold, loser.min_cost, loser.is_best) == (None, None, False)
     assert winner.is_best and winner.roc_auc >= loser.roc_auc
@@ -125,7 +131,8 @@ def test_rejected_requests_keep_their_body_and_errors(spark, odd_dir, tmp_path):
     first = scoring.score_batch_requests_job(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(scoring.score_batch_requests_job(spark, odd_dir, str(tmp_path)), first)
 
-    rejected = {row.body: row.problems for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    rejected = {row.body: row.problems for row in quarantine.collect()}
     assert len(rejected) == 7
     assert rejected[None] == rejected['{"applications": null}'] == [(None, ["body:malformed"])]
     [mixed] = (problems for problems in rejected.values() if len(problems) > 1)
@@ -225,6 +232,16 @@ def test_settings_files(tmp_path):
         load_settings(str(tmp_path / "absent.json"))
 
 
+def test_the_example_settings_are_the_defaults():
+    assert load_settings(str(Path(__file__).parents[1] / "settings.example.toml")) == Settings()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
+
+
 def test_the_command_line_fails_with_a_status_and_a_reason(spark, tmp_path, capsys):
     arguments = ["run", "--input", f"{tmp_path}/in.csv", "--output", f"{tmp_path}/out"]
     assert cli.main(arguments) == 1

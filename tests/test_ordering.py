@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def test_running_totals_continue_across_ranges(spark):
     rng = np.random.default_rng(1)
     keys = rng.choice(np.array(["hot", "cold", None]), 2000, p=[0.8, 0.1, 0.1])
-    rows = pd.DataFrame({"key": keys, "place": rng.permutation(2000), "n": rng.integers(0, 9, 2000)})
+    places, counts = rng.permutation(2000), rng.integers(0, 9, 2000)
+    rows = pd.DataFrame({"key": keys, "place": places, "n": counts})
     totals = ordering.running_totals(spark.createDataFrame(rows), ["key"], ["place"], ["n"])
 
     result = totals.toPandas().sort_values("place")
@@ -35,7 +36,8 @@ def test_quantiles_are_exact(spark, parts):
     rows = [(key, float(value)) for key, values in samples.items() for value in values]
     values = spark.createDataFrame([*rows, ("tied", None), ("empty", None)], ["key", "value"])
 
-    found = dict(tuples(ordering.exact_quantiles(ordering.value_counts(values, ["key"]), ["key"], parts)))
+    counts = ordering.value_counts(values, ["key"])
+    found = dict(tuples(ordering.exact_quantiles(counts, ["key"], parts)))
     assert found.keys() == samples.keys()
     for key, sample in samples.items():
         np.testing.assert_allclose(found[key], np.quantile(sample, np.linspace(0, 1, parts + 1)))

@@ -30,7 +30,8 @@ def odd_loans(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def logistic(odd_loans, tmp_path_factory):
-    return jobs.train_model(LOGISTIC, odd_loans, "loan_id", str(tmp_path_factory.mktemp("logistic")))
+    output = str(tmp_path_factory.mktemp("logistic"))
+    return jobs.train_model(LOGISTIC, odd_loans, "loan_id", output)
 
 
 def assert_minimizes_the_objective(coefficients, inputs, labels, c_value):
@@ -78,7 +79,8 @@ def test_one_class_is_an_error(odd_loans):
 
 
 def test_held_out_rows_teach_the_preprocessing_nothing(spark):
-    rows = [(1, 0, 1.0, 10.0, "a"), (2, 1, 3.0, 30.0, None), (3, 0, 3.0, None, "a"), (4, 1, 3.0, 9e9, "b")]
+    rows = [(1, 0, 1.0, 10.0, "a"), (2, 1, 3.0, 30.0, None), (3, 0, 3.0, None, "a")]
+    rows += [(4, 1, 3.0, 9e9, "b")]
     loans = spark.createDataFrame(rows, "loan_id int, target int, x double, y double, kind string")
     design = Design.build(loans, "loan_id", ["x", "y", "kind"], held_out=F.col("loan_id") == 4)
     assert design.preprocessor.slot_names == ["num__x", "num__y", "cat__kind_a", "cat__kind_nan"]
@@ -87,6 +89,23 @@ def test_held_out_rows_teach_the_preprocessing_nothing(spark):
     assert matrix(design.held_out)[0][0, 2:].tolist() == [0, 0]
 
 
+def test_rare_category_values_can_be_left_out(odd_loans):
+    settings = replace(SMALL.training, min_category_rows=60)
+    design = Design.build(odd_loans, "loan_id", ["housing", "foreign_worker"], settings)
+    assert [len(values) for values in design.preprocessor.categories.values()] == [1, 1]
+
+
+def test_trees_skip_indicators_too_rare_to_split_at(spark):
+    loans = spark.range(30_000).selectExpr(
+        "id", "IF(id < 500, 'a' || id, 'b' || id % 3) AS kind", "int(id % 3 = 1) AS target"
+    )
+    design = Design.build(loans, "id", ["kind"])
+    model = TrainedModel.fit(BOOSTED, design, replace(SMALL.training, trees=2, depth=1))
+    assert model.classifier.stages[0].getIndices() == [500, 501, 502]
+    [(feature, _)] = explanation.slot_importance(model, design.rows).collect()
+    assert feature == "cat__kind_b1"
+
+
 @pytest.mark.parametrize("inputs", [["age", "income"], ["housing", "purpose"]])
 def test_a_model_can_do_without_numbers_or_categories(odd_loans, tmp_path, inputs):
     loans = odd_loans.select("loan_id", *inputs, "target")
@@ -151,7 +170,7 @@ def test_the_loss_curve_falls_and_marks_its_best_point(spark):
     assert curve["train_loss"].is_monotonic_decreasing
     assert (curve["train_loss"] < curve["holdout_loss"]).all()
     assert curve["holdout_loss"].between(0.42, 0.59).all()
-    assert curve["is_best"].tolist() == (curve["holdout_loss"] == curve["holdout_loss"].min()).tolist()
+    assert curve["is_best"].equals(curve["holdout_loss"] == curve["holdout_loss"].min())
 
 
 def test_cross_validation_scores_each_loan_once_per_model(spark, tmp_path):
@@ -163,12 +182,14 @@ def test_cross_validation_scores_each_loan_once_per_model(spark, tmp_path):
 
     comparison = spark.read.parquet(f"{tmp_path}/comparison").toPandas().set_index("model_name")
     for name, rows in held_out.groupby("model_name"):
-        areas = [roc_auc(fold["target"], fold["probability"]) for _, fold in rows.groupby("fold_no")]
+        by_fold = rows.groupby("fold_no")
+        areas = [roc_auc(fold["target"], fold["probability"]) for _, fold in by_fold]
         assert 0.70 <= np.mean(areas) <= 0.85
         assert comparison.loc[name, "roc_auc_mean"] == pytest.approx(np.mean(areas))
         assert comparison.loc[name, "roc_auc_std"] == pytest.approx(np.std(areas))
         if name == LOGISTIC:
-            assert rows.groupby("target")["probability"].mean().mean() == pytest.approx(0.5, abs=0.03)
+            class_means = rows.groupby("target")["probability"].mean()
+            assert class_means.mean() == pytest.approx(0.5, abs=0.03)
         else:
             assert rows["probability"].mean() == pytest.approx(rows["target"].mean(), abs=0.03)
     assert comparison.index[comparison["is_best"]].tolist() == [comparison["roc_auc_mean"].idxmax()]
