@@ -11,7 +11,7 @@ from loanlens.functions.calendar import utc_day
 from loanlens.operators import drift, quality
 from loanlens.runtime import broadcast_if_small, collect_at_most, concurrently, pin
 from loanlens.schema import FIELDS
-from loanlens.sources.storage import list_names, write_table, write_tables
+from loanlens.sources.storage import list_names, require, write_table, write_tables
 from loanlens.sources.versions import Versions, publish, read_current
 
 DAY = "received_day"
@@ -28,6 +28,16 @@ def report_drift(training: DataFrame, current: DataFrame, output: str) -> DataFr
     return write_table(drift.ranked_drift(drift.feature_drift(training, current)), output, "drift")
 
 
+def report_drift_from_stored(baseline_folder: str, current: DataFrame, output: str) -> DataFrame:
+    """Like `report_drift`, against what `store_baseline` wrote instead of the training data."""
+    spark = current.sparkSession
+    baseline = spark.read.parquet(require(spark, f"{baseline_folder}/baseline", "drift baseline"))
+    stored = [row.feature for row in baseline.select("feature").collect()]
+    columns = [name for name in stored if name in current.columns]
+    compared = drift.drift_from_baseline(baseline, current, columns)
+    return write_table(drift.ranked_drift(compared), output, "drift")
+
+
 def report_quality(
     current: DataFrame, output: str, columns: Sequence[str] = FIELDS, as_of: datetime | None = None
 ) -> dict[str, DataFrame]:

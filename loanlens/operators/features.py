@@ -3,6 +3,7 @@
 All that depends on the data is fitted once, so a row gets the same features alone as in a batch.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -17,6 +18,8 @@ from loanlens.operators.reshape import long_form, numeric_columns, with_null_row
 from loanlens.runtime import concurrently
 from loanlens.settings import FeatureSettings, from_mapping
 
+logger = logging.getLogger(__name__)
+
 # For each feature and role, the usual column names. The first that a table has is taken.
 AMOUNT_NAMES = ("credit_amount", "loan_amount", "amount")
 DURATION_NAMES = ("duration", "term", "installment_rate")
@@ -64,6 +67,7 @@ class FeatureModel:
         for feature in settings.derive:
             roles = _find_inputs(feature, df.columns, settings)
             if obstacle := _obstacle(feature, roles):
+                logger.warning("Skipping %s: %s", feature, obstacle)
                 skipped[feature] = obstacle
             else:
                 inputs[feature] = roles

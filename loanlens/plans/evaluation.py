@@ -77,8 +77,7 @@ def precision_recall_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the point of each model's precision-recall curve nearest its least-cost threshold."""
-    cases = _closed(spark, data_dir)
-    return thresholds.operating_point(cases, thresholds.optimal_threshold(cases, MODEL), MODEL)
+    return thresholds.operating_point(_closed(spark, data_dir), MODEL)
 
 
 def branch_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

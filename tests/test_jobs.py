@@ -163,6 +163,14 @@ def test_the_monitoring_report(spark, odd_dir, tmp_path):
     ]
 
 
+def test_a_stored_baseline_gives_the_same_drift(spark, odd_dir, tmp_path):
+    loans, forms = (read_table(spark, odd_dir, name) for name in ("loan_book", "applications"))
+    loans = loans.select("age", "income", "balance")
+    monitoring.store_baseline(loans, loans.columns, f"{tmp_path}/fitted")
+    later = monitoring.report_drift_from_stored(f"{tmp_path}/fitted", forms, f"{tmp_path}/later")
+    assert_same_rows(later, monitoring.report_drift(loans, forms, f"{tmp_path}/now"))
+
+
 def test_a_redelivered_day_replaces_only_itself(spark, tmp_path):
     def gate(*rows):
         dated = [(datetime(2025, 1, day, tzinfo=UTC), age) for day, age in rows]
