@@ -13,7 +13,7 @@ from loanlens.jobs import monitoring, scoring, stages, study
 from loanlens.models.trained import load_model
 from loanlens.operators.cleaning import nan_to_null
 from loanlens.plans.catalog import all_queries
-from loanlens.runtime import session_builder
+from loanlens.runtime import get_session
 from loanlens.schema import FIELDS
 from loanlens.settings import Settings, load_settings
 from loanlens.sources.csv import read_csv
@@ -111,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("loanlens").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         settings = load_settings(args.settings) if args.settings else Settings()
-        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+        spark = SparkSession.getActiveSession() or get_session()
         args.command(spark, args, settings).show(truncate=60)
     except (FileNotFoundError, ValueError, PySparkException) as error:
         print(f"loanlens: {error}", file=sys.stderr)

@@ -4,7 +4,7 @@ import pickle
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -20,6 +20,7 @@ T = TypeVar("T")
 BROADCAST_BYTES = 64 << 20
 CONCURRENT_ACTIONS = 12
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,9 +31,14 @@ SESSION_DEFAULTS = {
 }
 
 
-def session_builder(app_name: str = "loanlens") -> SparkSession.Builder:
-    """Start a builder with the settings that suit these jobs. Any other session works too."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+def get_session(app_name: str = "loanlens", conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the settings that suit these jobs. Any other session works too."""
+    settings = SESSION_DEFAULTS | dict(conf or {})
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

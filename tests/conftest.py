@@ -3,22 +3,21 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from loanlens.runtime import session_builder
+from loanlens.runtime import get_session
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, which no result may depend on."""
-    session = (
-        session_builder("loanlens-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    conf = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("loanlens-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
