@@ -17,6 +17,7 @@ from loanlens.runtime import get_session
 from loanlens.schema import FIELDS
 from loanlens.settings import Settings, load_settings
 from loanlens.sources.csv import read_csv
+from loanlens.sources.requests import read_requests
 from loanlens.sources.storage import is_parquet, require, write_table
 from loanlens.sources.tables import read_parquet
 
@@ -37,7 +38,7 @@ def score(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Decide JSON requests or typed applications with a stored model."""
     model = load_model(spark, args.model)
     if args.requests:
-        requests = read_parquet(spark, args.requests, "scoring_requests")
+        requests = read_requests(spark, args.requests)
         return scoring.score_requests(model, requests, args.output, settings.threshold)
     applications = read_parquet(spark, args.applications, "applications")
     return scoring.score_applications(model, applications, args.output, settings.threshold)
@@ -90,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("score", score)
     options.add_argument("--model", required=True, help="model store, or a .parquet scorecard")
     source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--requests", help="Parquet table of JSON requests")
+    source.add_argument("--requests", help="JSON bodies, one per line or in a .parquet table")
     source.add_argument("--applications", help="Parquet table of typed applications")
 
     options = add("monitor", monitor)

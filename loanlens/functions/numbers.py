@@ -1,5 +1,6 @@
 """Parsing and arithmetic that give null instead of failing, with or without ANSI mode."""
 
+import json
 import math
 import operator
 from collections.abc import Iterable
@@ -48,6 +49,11 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values, F.lit(0))
 
 
+def number_array(values: Iterable[float]) -> Column:
+    """A constant array of any number of doubles, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(list(map(float, values)))), "array<double>")
+
+
 def steady_mean(name: str) -> Column:
     """Aggregate a column to its mean, which for a constant is exactly that constant."""
     value = quoted(name)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.numbers import denoise
 from loanlens.jobs.preparation import input_columns
 from loanlens.models import validation
 from loanlens.models.preprocessing import Preprocessor
@@ -58,7 +59,8 @@ def build_matrix(
         loans.sparkSession,
         [partial(write_table, matrix, output, "matrix"), partial(preprocessor.save, output)],
     )
-    return preprocessor.cells(filled, id_column)
+    cells = preprocessor.cells(filled, id_column).drop("feature")
+    return cells.withColumn("slot_value", denoise(F.col("slot_value")))
 
 
 def train_model(

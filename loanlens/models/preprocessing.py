@@ -9,7 +9,6 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import denoise
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.encoding import category_counts
 from loanlens.operators.imputation import NeighbourImputer
@@ -114,24 +113,26 @@ class Preprocessor:
         return assembled.drop(*parts).withMetadata("features", {})
 
     def cells(self, filled: DataFrame, id_column: str) -> DataFrame:
-        """Show what `encode` gives as rows: each number's slot, and each category's set slot."""
+        """Show what `encode` gives, with a row per id and input column, the `feature`.
+
+        A number has its `slot` and standard score. A category has the slot that it sets and the
+        value 1, or a null slot if it sets none.
+        """
         z_scores = F.array(*self._z_scores().values()).cast("array<double>")
         numbers = filled.select(id_column, F.posexplode(z_scores).alias("slot", "slot_value"))
+        numbers = numbers.withColumn("feature", F.get(text_array(self.imputer.columns), "slot"))
 
         known = [(name, value) for name, values in self.categories.items() for value in values]
         numbered = [(slot, *pair) for slot, pair in enumerate(known, len(self.imputer.columns))]
         slots = small_table(filled.sparkSession, numbered, "slot int, name string, category string")
         indicators = (
             long_form(filled, list(self.categories), [id_column], kind="string")
-            .join(F.broadcast(slots), F.expr("feature = name AND value <=> category"))
-            .select(id_column, "slot", F.lit(1.0))
-        )
-        return numbers.union(indicators).select(
-            id_column,
-            "slot",
-            F.get(text_array(self.slot_names), "slot").alias("slot_name"),
-            denoise(F.col("slot_value")).alias("slot_value"),
+            .join(F.broadcast(slots), F.expr("feature = name AND value <=> category"), "left")
+            .select(id_column, "slot", F.lit(1.0), "feature")
         )
+        slot_name = F.get(text_array(self.slot_names), "slot").alias("slot_name")
+        both = numbers.union(indicators)
+        return both.select(id_column, "feature", "slot", slot_name, "slot_value")
 
     def _z_scores(self) -> dict[str, Column]:
         numbers = enumerate(self.imputer.columns)

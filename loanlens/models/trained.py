@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from loanlens.settings import TrainingSettings
 from loanlens.sources.storage import is_parquet
 from loanlens.sources.versions import Versions
 
-CLASSIFIER_TYPES = {LOGISTIC: LogisticRegressionModel, BOOSTED: GBTClassificationModel}
+CLASSIFIER_TYPES = {LOGISTIC: LogisticRegressionModel, BOOSTED: PipelineModel}
 
 
 class Model(Protocol):
@@ -77,11 +78,14 @@ class TrainedModel:
         versions.complete(version, name=self.name, features=self.features and self.features.state())
         return version
 
+    def derive(self, applications: DataFrame) -> DataFrame:
+        """Add the derived features that the model was trained with."""
+        return self.features.transform(applications) if self.features else applications
+
     def encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Give rows their `features` vector, beside the kept columns as they came in."""
         kept = pin(applications).withColumn("_kept", F.struct(*keep))
-        derived = self.features.transform(kept) if self.features else kept
-        return self.preprocessor.transform(derived).select("_kept.*", "features")
+        return self.preprocessor.transform(self.derive(kept)).select("_kept.*", "features")
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add each row's `probability` of default. It doesn't depend on the other rows."""

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import steady_mean
+from loanlens.functions.numbers import number_array, steady_mean
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.neighbours import Points, nearest_donors
 from loanlens.runtime import broadcast_if_small, pin_and_measure, small_table
@@ -95,7 +95,7 @@ class NeighbourImputer:
             f"posexplode({_point(self.columns)}) AS (slot, value)",
         )
         names = text_array(self.columns)
-        means = F.lit(list(self.means.values())).cast("array<double>")
+        means = number_array(self.means.values())
         return (
             cells.where(F.col("value").isNull())
             .join(broadcast_if_small(fills), ["_key", "slot"], "left")
@@ -109,9 +109,8 @@ class NeighbourImputer:
 
     def _search(self, df: DataFrame, tolerance: float) -> DataFrame:
         """Search once per distinct incomplete point, however many rows share it."""
-        partial = df.where(_any(self.columns, "IS NULL")).where(_any(self.columns, "IS NOT NULL"))
-        distinct = partial.selectExpr(*(f"double({quoted(name)})" for name in self.columns))
-        points = distinct.toDF(*self.columns).distinct()
+        searchable = f"{_any(self.columns, 'IS NULL')} AND {_any(self.columns, 'IS NOT NULL')}"
+        points = df.where(searchable).selectExpr(*map(_as_double, self.columns)).distinct()
         rows, size = pin_and_measure(
             points.selectExpr(f"{_key(self.columns)} AS id", f"{_point(self.columns)} AS point"),
             n_rows=F.count("*"),
@@ -122,6 +121,10 @@ class NeighbourImputer:
         return found.withColumnRenamed("id", "_key")
 
 
+def _as_double(name: str) -> str:
+    return f"double({quoted(name)}) AS {quoted(name)}"
+
+
 def _point(columns: Iterable[str]) -> str:
     """The numbers as an array. Adding zero turns -0.0 into 0.0, so equal points have one key."""
     values = ", ".join(f"double({quoted(name)}) + 0D" for name in columns)
@@ -129,6 +132,7 @@ def _point(columns: Iterable[str]) -> str:
 
 
 def _key(columns: Iterable[str]) -> str:
+    """A digest of the point, by which rows find the result of its search."""
     return f"unhex(sha2(string({_point(columns)}), 256))"
 
 

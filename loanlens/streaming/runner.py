@@ -1,10 +1,12 @@
 """What the streaming jobs share: starting, finishing, and counting each delivery once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.runtime import ship_with_tasks
@@ -21,6 +23,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def start(
@@ -37,15 +40,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    unset = [name for name in STATE_ON_DISK if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, STATE_ON_DISK[name])
+    with _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            settings.unset(name)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -92,3 +88,17 @@ def stateful(handle: Handler) -> Handler:
             batch.unpersist()
 
     return handle_computed
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the state settings. A query copies them when it starts."""
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from loanlens.runtime import get_session
 from tests.odd_tables import write_odd_tables
+from tests.support import KEEP_PARTITIONS, configured
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
-    """Keep even tiny shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, KEEP_PARTITIONS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -11,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schema import TABLES
 from loanlens.settings import Settings, TrainingSettings
@@ -19,6 +20,9 @@ from loanlens.settings import Settings, TrainingSettings
 # A model that is quick to fit. What the tests assert holds for any number of trees and folds.
 SMALL = Settings(training=TrainingSettings(trees=20, folds=3))
 
+# Keeps even tiny shuffles in several partitions, as large ones would be.
+KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -29,6 +33,18 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in conf:
+            spark.conf.unset(name)
+
+
 def sample_dir(size: str) -> str:
     """The folder of the sample tables of one size, such as `sf0.01`."""
     return f"{os.environ['TEST_DATA_DIR']}/{size}"

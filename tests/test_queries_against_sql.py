@@ -1,20 +1,35 @@
 """Every query that SQL can state gives what its statement gives."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from loanlens.plans import sql
 from loanlens.plans.catalog import all_queries
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import KEEP_PARTITIONS, assert_same_rows, configured, run_sql, sample_dir
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_same_rows(all_queries()[name](spark, data_dir), run_sql(sql.statement(name), data_dir))
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request, odd_dir) -> str:
+    return odd_dir if request.param == "odd" else sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir) -> dict[str, Future]:
+    """Run the selected queries a few at a time, since each leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
+
+    def run(name):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with configured(spark, KEEP_PARTITIONS if data_dir == odd_dir else {}):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_odd_tables(spark, odd_dir, many_partitions, name):
-    expected = run_sql(sql.statement(name), odd_dir)
+def test_query_matches_its_statement(results, data_dir, name):
+    expected = run_sql(sql.statement(name), data_dir)
     assert len(expected) > 0
-    assert_same_rows(all_queries()[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)

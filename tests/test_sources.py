@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from loanlens.sources import storage
 from loanlens.sources.csv import read_csv
 from loanlens.sources.extract import read_lines
+from loanlens.sources.requests import parse_entries, read_requests
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import KeyedTable, Versions, publish, read_current
-from tests.support import tuples
+from tests.support import configured, tuples
 
 
 def test_csv_types_are_inferred_despite_missing_tokens(spark, tmp_path):
@@ -28,15 +29,24 @@ def test_lines_are_numbered_in_order_when_files_are_split(spark, tmp_path, many_
     files = {"a.csv": [f"a{n}" * (n % 7) for n in range(1, 3000)], "b b.csv": ["b1", "", "b3"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("﻿" + "\r\n".join(lines), newline="")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = tuples(read_lines(spark, str(tmp_path)).drop("file_name"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     numbered = [pair for lines in files.values() for pair in enumerate(lines, start=1)]
     assert rows == [(line_id, *pair) for line_id, pair in enumerate(numbered, start=1)]
 
 
+def test_json_lines_are_single_or_batch_requests(spark, tmp_path):
+    lines = ['{"age": 30}', "", '{"applications": [{"age": 40}, {"age": 50}]}', '{"age": 6']
+    (tmp_path / "calls.jsonl").write_text("\n".join(lines))
+    entries = parse_entries(read_requests(spark, str(tmp_path)))
+    assert tuples(entries.select("request_id", "endpoint", "entry_no", "age")) == [
+        (1, "single", 0, 30),
+        (3, "batch", 0, 40),
+        (3, "batch", 1, 50),
+        (4, "single", None, None),
+    ]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No loan_book table"):
         read_table(spark, str(tmp_path), "loan_book")

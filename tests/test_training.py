@@ -139,6 +139,21 @@ def test_a_half_written_model_is_not_used_and_a_changed_one_is_noticed(
         jobs.reload_checked(replace(logistic, store=store), odd_loans, "loan_id")
 
 
+def test_logistic_attributions_add_up_also_with_unseen_categories(spark, odd_dir, logistic):
+    forms = read_once(spark, odd_dir, "applications")
+    cells = explanation.logistic_attributions(logistic.model, forms, "application_id").toPandas()
+    log_odds = cells.groupby("application_id")["attribution"].sum() + cells["base_value"][0]
+    scored = logistic.model.score(forms).orderBy("application_id").select("probability").toPandas()
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), scored["probability"], atol=1e-8)
+
+
+def test_each_loan_has_a_centred_logistic_attribution_per_column(spark):
+    cells = training.explain_trained_logistic(spark, sample_dir("sf0.001")).toPandas()
+    table = cells.pivot(index="loan_id", columns="feature", values="attribution")
+    assert table.notna().sum().tolist() == [len(sample_table("sf0.001", "loan_book"))] * 25
+    np.testing.assert_allclose(table.mean(), 0, atol=1e-9)
+
+
 def test_linear_importance_is_the_mean_absolute_attribution(logistic):
     inputs, _ = matrix(logistic.design.rows)
     attributions = logistic.model.classifier.coefficients.toArray() * (inputs - inputs.mean(axis=0))
@@ -154,8 +169,9 @@ def test_boosted_trees_rank_production_outcomes(spark, tmp_path):
     assert TrainedModel.load(spark, jobs.model_store(str(tmp_path))).name == BOOSTED
 
 
-def test_attributions_of_trained_trees_add_up_to_their_log_odds(spark, odd_dir):
-    result = training.explain_trained_boosted(spark, odd_dir, settings=SMALL).toPandas()
+def test_attributions_of_trained_trees_add_up_to_their_log_odds(spark, odd_dir, tmp_path):
+    explained = training.explain_trained_boosted(spark, odd_dir, str(tmp_path), SMALL)
+    result = explained.toPandas()
     by_loan = result.groupby("loan_id")
     log_odds = by_loan["log_odds"].first()
     assert (by_loan["feature"].nunique() == 25).all() and len(result) == 25 * len(log_odds)
@@ -163,6 +179,13 @@ def test_attributions_of_trained_trees_add_up_to_their_log_odds(spark, odd_dir):
     np.testing.assert_allclose(by_loan["attribution"].sum() + log_odds.mean(), log_odds, atol=1e-9)
     assert (result.query("feature == 'residence_since'")["attribution"] == 0).all()
 
+    stored = TrainedModel.load(spark, jobs.model_store(str(tmp_path)))
+    rows = stored.encode(read_table(spark, odd_dir, "loan_book"), ["loan_id"])
+    recomputed = explanation.boosted_attributions(
+        stored, rows, ["loan_id"], stored.preprocessor.slot_columns, training.LOAN_INPUTS
+    )
+    assert_same_rows(recomputed.select(explained.columns), explained)
+
 
 def test_the_loss_curve_falls_and_marks_its_best_point(spark):
     curve = training.boosting_loss_curve(spark, sample_dir("sf0.01"), SMALL).toPandas()
