@@ -5,7 +5,7 @@ A missing coordinate is NaN. It constrains nothing, so a node of the tree has a
 points that lack the coordinate it splits on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -14,8 +14,8 @@ import numpy as np
 LOW, HIGH, ABSENT = range(3)
 NO_NODE = -1
 
-LEAF_POINTS = 256
-THINNING = 8
+# A tree is built on every eighth point, and is worth building for a team of this many queries.
+LEAF_POINTS, THINNING, MIN_TEAM = 256, 8, 200
 BLOCK_PAIRS = 1 << 16
 
 # Bounds are computed differently from distances, so they are widened by more than rounding could.
@@ -29,13 +29,16 @@ class Matches(NamedTuple):
     point: np.ndarray
     distance: np.ndarray
 
+    @classmethod
+    def none(cls) -> Self:
+        return cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
     @classmethod
     def best(cls, parts: list[Self], k: int) -> Self:
         """Keep each query's k nearest points, nearest first and ties to the earlier point."""
         query, point, distance = map(np.concatenate, zip(*parts))
         order = np.lexsort((point, distance, query))
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[rank < k]
+        kept = order[_is_among_first(query[order], k)]
         return cls(query[kept], point[kept], distance[kept])
 
     def kth_distance(self, k: int, n_queries: int) -> np.ndarray:
@@ -117,9 +120,55 @@ def nearest(
 ) -> Matches:
     """Find each query's k nearest points in its `reach` that have the coordinate it `needs`.
 
-    A query's own leaves narrow its reach, and only the leaves within that are searched. With
-    `slack`, leaves are skipped unless they could be that many times nearer.
+    With `slack`, points are skipped unless they could be that many times nearer than those found.
     """
+    found = [Matches.none()]
+    for team in _teams(queries, points):
+        kept = _first_of_alike(points, ~np.isnan(queries[team]).all(axis=0), k)
+        own = _search(queries[team], needs[team], points[kept], k, reach[team], slack)
+        found.append(Matches(team[own.query], kept[own.point], own.distance))
+    return Matches.best(found, k)
+
+
+def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Give the distance of each pair of rows, which is NaN if they share no coordinate."""
+    squares = np.square(first - second).T
+    n_shared = (~np.isnan(squares)).sum(axis=0)
+    return sum(np.fmax(squares, 0.0)) / np.where(n_shared > 0, n_shared, np.nan)
+
+
+def groups(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """Give each distinct label the ascending positions that hold it."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _teams(queries: np.ndarray, points: np.ndarray) -> Iterable[np.ndarray]:
+    """Group queries by which they lack of the coordinates worth splitting on. Few share a group."""
+    sketch = KdTree.build(points[::LEAF_POINTS], 4, np.ones(points.shape[1]))
+    is_split = np.isin(np.arange(points.shape[1]), sketch.axis)
+    gaps = _as_bytes(np.isnan(queries) & is_split)
+    _, kind, sizes = np.unique(gaps, return_inverse=True, return_counts=True)
+    return groups(np.where(sizes[kind] >= MIN_TEAM, kind, 0)).values()
+
+
+def _first_of_alike(points: np.ndarray, is_compared: np.ndarray, k: int) -> np.ndarray:
+    """Of points that no query can tell apart, keep the first k, since those win every tie."""
+    looks = _as_bytes(np.where(is_compared, points, np.isnan(points)))
+    order = np.argsort(looks, kind="stable")
+    return np.sort(order[_is_among_first(looks[order], k)])
+
+
+def _search(
+    queries: np.ndarray,
+    needs: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    reach: np.ndarray,
+    slack: float,
+) -> Matches:
+    """Narrow each query's reach by its own leaves, then search the leaves within that."""
     # A split doubles the work of the queries that lack its coordinate.
     usefulness = (~np.isnan(queries)).sum(axis=0) ** 4.0
     tree = KdTree.build(points[::THINNING], LEAF_POINTS / THINNING, usefulness)
@@ -139,7 +188,7 @@ def nearest(
             nearby[query] = np.fmin(nearby[query], np.partition(at_most, k - 1, axis=1)[:, k - 1])
 
     limit = np.minimum(reach, nearby)
-    found, n_pending = [Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    found, n_pending = [Matches.none()], 0
     for query, point, at_least in blocks(np.minimum(reach, nearby / slack), LEEWAY):
         row, column = np.divmod(np.flatnonzero(at_least <= limit[query, None]), len(point))
         query, point = query[row], point[column]
@@ -149,20 +198,6 @@ def nearest(
     return Matches.best(found, k)
 
 
-def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Give the distance of each pair of rows, which is NaN if they share no coordinate."""
-    squares = np.square(first - second).T
-    n_shared = (~np.isnan(squares)).sum(axis=0)
-    return sum(np.fmax(squares, 0.0)) / np.where(n_shared > 0, n_shared, np.nan)
-
-
-def groups(labels: np.ndarray) -> dict[int, np.ndarray]:
-    """Give each distinct label the ascending positions that hold it."""
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
-
 def _bounds(
     queries: np.ndarray, needs: np.ndarray, points: np.ndarray, leeway: float
 ) -> np.ndarray:
@@ -191,3 +226,15 @@ def _cut(block: np.ndarray, usefulness: np.ndarray) -> tuple[int, float]:
     values = np.sort(block[is_known[:, axis], axis])
     n_below_highest = np.searchsorted(values, highest[axis])
     return axis, float(values[min((len(values) - 1) // 2, n_below_highest - 1)])
+
+
+def _is_among_first(ordered: np.ndarray, k: int) -> np.ndarray:
+    """Mark the first k of each run of equal values."""
+    marks = np.ones(len(ordered), dtype=bool)
+    marks[k:] = ordered[k:] != ordered[:-k]
+    return marks
+
+
+def _as_bytes(rows: np.ndarray) -> np.ndarray:
+    """View each row as one value that can be sorted and compared."""
+    return np.ascontiguousarray(rows).view(f"S{rows.shape[1] * rows.itemsize}").ravel()

@@ -58,6 +58,27 @@ def test_the_search_in_a_task_is_exact(seed, n_points, gap_rate, k):
         assert found.point[found.query == query].tolist() == expected.tolist()
 
 
+def test_donors_that_differ_only_in_the_missing_column_are_not_all_compared(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(30_000, 3)) * [1000, 10, 1]
+    points[::3, 1:] = 0.0
+    queries = rng.normal(size=(900, 3)) * [1000, 0.01, 0.01]
+    slots = np.repeat([0, 2], 450)
+    queries[np.arange(900), slots] = np.nan
+
+    n_compared, distances = [], kdtree.distances
+
+    def counting_distances(first, second):
+        n_compared.append(len(first))
+        return distances(first, second)
+
+    monkeypatch.setattr(kdtree, "distances", counting_distances)
+    found = kdtree.nearest(queries, slots, points, 5, np.full(900, np.inf))
+    expected = [ranked_candidates(*asked, points)[0][:5] for asked in zip(queries, slots)]
+    assert found.point.tolist() == np.concatenate(expected).tolist()
+    assert sum(n_compared) < 20 * len(queries)
+
+
 @pytest.mark.parametrize("tolerance", [1.0, 2.0])
 def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tolerance):
     limits = {

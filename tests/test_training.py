@@ -15,7 +15,16 @@ from loanlens.plans import features, training
 from loanlens.schema import FIELDS
 from loanlens.sources.tables import read_once, read_table
 from loanlens.sources.versions import Versions
-from tests.support import SMALL, deliver, production_auc, roc_auc, sample_dir, sample_table, tuples
+from tests.support import (
+    SMALL,
+    assert_same_rows,
+    deliver,
+    production_auc,
+    roc_auc,
+    sample_dir,
+    sample_table,
+    tuples,
+)
 
 
 def matrix(rows, id_column="loan_id"):
