@@ -96,17 +96,20 @@ class KdTree:
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each point, by position, with the leaves that may hold something in its reach."""
         budget = reach * np.maximum((~np.isnan(points)).sum(axis=1), 1)
-        point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        pending = [(np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
         found = []
-        while not found or point.size:
+        while pending:
+            point, node = pending.pop()
             at = points[point]
             gaps = np.fmax(np.maximum(self.lo[node] - at, at - self.hi[node]), 0.0)
             is_near = np.einsum("ij,ij->i", gaps, gaps) * LEEWAY <= budget[point]
             is_leaf = self.axis[node] == NO_NODE
             found.append((point[is_near & is_leaf], node[is_near & is_leaf]))
-            point = np.repeat(point[is_near & ~is_leaf], 3)
-            node = self.children[node[is_near & ~is_leaf]].ravel()
-            point, node = point[node != NO_NODE], node[node != NO_NODE]
+            parent, side = np.nonzero(is_near[:, None] & (self.children[node] != NO_NODE))
+            for start in range(0, len(parent), BLOCK_PAIRS):
+                block = slice(start, start + BLOCK_PAIRS)
+                child = self.children[node[parent[block]], side[block]]
+                pending.append((point[parent[block]], child))
         return tuple(map(np.concatenate, zip(*found)))
 
 
