@@ -63,10 +63,10 @@ class TrainedModel:
             note["features"] and FeatureModel.from_state(note["features"]),
         )
 
-    def save(self, spark: SparkSession, store: str) -> int:
+    def save(self, spark: SparkSession, store: str, version: int | None = None) -> int:
         """Add the model to a store as a new version, which goes into use only once it is whole."""
         versions = Versions(spark, store)
-        version = versions.unused()
+        version = versions.unused() if version is None else version
         folder = versions.folder(version)
         concurrently(
             spark,
