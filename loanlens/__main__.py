@@ -1,5 +1,8 @@
+"""Makes `python -m loanlens` run the command line."""
+
 import sys
 
 from loanlens.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -114,7 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = load_settings(args.settings) if args.settings else Settings()
         spark = SparkSession.getActiveSession() or get_session()
         args.command(spark, args, settings).show(truncate=60)
-    except (FileNotFoundError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException) as error:
         print(f"loanlens: {error}", file=sys.stderr)
         return 1
     return 0

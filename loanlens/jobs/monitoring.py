@@ -11,7 +11,7 @@ from loanlens.functions.calendar import utc_day
 from loanlens.operators import drift, quality
 from loanlens.runtime import broadcast_if_small, collect_at_most, concurrently, pin
 from loanlens.schema import FIELDS
-from loanlens.sources.storage import list_names, require, write_table, write_tables
+from loanlens.sources.storage import claim_table, list_names, require, write_table, write_tables
 from loanlens.sources.versions import Versions, publish, read_current
 
 DAY = "received_day"
@@ -79,23 +79,24 @@ def gate_deliveries(
     Only the days in `applications` are replaced, so pass each of them whole. The versioned table
     `verdicts` has every day's latest verdict and issues. Gives those of this run.
     """
+    spark = applications.sparkSession
     dated = applications.withColumn(DAY, utc_day("received_at"))
     verdicts = broadcast_if_small(quality.check(dated, columns, [DAY]))
     passed = dict(collect_at_most(verdicts.select(DAY, "passed"), MAX_DAYS, "days in one run"))
 
     def write_rows(name: str, verdict: bool) -> None:
+        table = claim_table(spark, output, name)
         rows = dated.join(verdicts.where(F.col("passed") == verdict), DAY, "left_semi")
         # Rebalancing gives a quiet day one file, and splits a busy day among many tasks.
         writer = rows.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output}/{name}")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table)
         # A day whose verdict has turned brings no rows that would replace its old ones.
         elsewhere = {f"{DAY}={day}" for day in passed if passed[day] != verdict}
-        for turned in elsewhere.intersection(list_names(rows.sparkSession, f"{output}/{name}")):
-            write_table(applications.limit(0), f"{output}/{name}", turned)
+        for turned in elsewhere.intersection(list_names(spark, table)):
+            applications.limit(0).write.mode("overwrite").parquet(f"{table}/{turned}")
 
     concurrently(
-        applications.sparkSession,
-        [partial(write_rows, "accepted", True), partial(write_rows, "quarantine", False)],
+        spark, [partial(write_rows, "accepted", True), partial(write_rows, "quarantine", False)]
     )
     _update_verdicts(verdicts, f"{output}/verdicts")
     return verdicts

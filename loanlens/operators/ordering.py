@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.text import quoted
 from loanlens.runtime import pin
 
 
@@ -22,18 +23,19 @@ def running_totals(
     sample other boundaries.
     """
     ranged = pin(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in counts))
-
-    all_ranges = Window.partitionBy(*keys)
-    up_to_range = all_ranges.orderBy("_range")
-    seeds = subtotals.select(
-        *keys,
-        "_range",
-        F.lit(True).alias("_seed"),
-        *((F.sum(name).over(up_to_range) - F.col(name)).alias(f"_{name}") for name in counts),
-        *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in counts),
-    ).withColumnsRenamed({f"_{name}": name for name in counts})
-
+    sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+    group = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    seeds = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*sums)
+        .selectExpr(
+            *map(quoted, keys),
+            "_range",
+            "true AS _seed",
+            *(f"sum({name}) OVER ({group}) AS {name}_total" for name in counts),
+            *(f"sum({name}) OVER ({group} ORDER BY _range) - {name} AS {name}" for name in counts),
+        )
+    )
     up_to_row = (
         Window.partitionBy(*keys, "_range")
         .orderBy(F.asc_nulls_last("_seed"), *order)
@@ -44,7 +46,7 @@ def running_totals(
     return (
         ranged.unionByName(seeds, allowMissingColumns=True)
         .withColumns(so_far | totals)
-        .where(F.col("_seed").isNull())
+        .where("_seed IS NULL")
         .drop("_range", "_seed")
     )
 

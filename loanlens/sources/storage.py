@@ -80,9 +80,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def claim_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Give the path of a result table, after making sure that nobody else's files lie there.
+
+    The claim is on record before the first write, so a rerun may replace even half a table.
+    """
+    path = f"{folder}/{name}"
+    files, claim = _locate(spark, f"{folder}/_{name}.table")
+    if not files.exists(claim):
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} was not written by loanlens, so it is not replaced")
+        files.create(claim, True).close()
+    return path
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or replace one named table of an output folder, and return the stored rows."""
-    path = f"{folder}/{name}"
+    path = claim_table(df.sparkSession, folder, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -95,5 +109,5 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

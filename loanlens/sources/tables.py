@@ -16,8 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, name: str, *columns: str) -> DataFrame:
     """Read a path that holds the table `name`, with all its columns unless some are named."""
-    rows = spark.read.schema(ddl(TABLES[name])).parquet(require(spark, path, f"{name} table"))
-    return nan_to_null(rows.select(*(columns or TABLES[name])))
+    wanted = {column: TABLES[name][column] for column in columns or TABLES[name]}
+    rows = spark.read.schema(ddl(wanted)).parquet(require(spark, path, f"{name} table"))
+    return nan_to_null(rows.selectExpr(*wanted))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

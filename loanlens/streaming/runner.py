@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.runtime import ship_with_tasks
+from loanlens.sources.storage import claim_table
 
 ship_with_tasks(__name__)
 
@@ -68,8 +69,9 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
     """Add a micro-batch's rows to a table as its own partition, which a replay replaces."""
+    table = claim_table(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 

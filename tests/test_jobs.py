@@ -13,6 +13,7 @@ from loanlens.operators import drift, metrics, quality
 from loanlens.plans import export, scoring
 from loanlens.plans.catalog import all_queries
 from loanlens.settings import Costs, Settings, load_settings
+from loanlens.sources.storage import write_table
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import read_current
 from tests.support import SMALL, assert_same_rows, roc_auc, sample_dir, sample_table, tuples
@@ -60,7 +61,7 @@ def test_a_staged_run_resumes_and_redoes_only_what_changed(
     assert before.keys() == {"clean", "eda", "features"}
 
     # Files left by a training stage that died must not pass for a finished one.
-    spark.range(1).write.parquet(f"{output}/train/comparison")
+    write_table(spark.range(1), f"{output}/train", "comparison")
     summary = stages.run_stages(spark, source, output, SMALL).orderBy("stage_no").collect()
     finished = attempts(output)
     assert before.items() < finished.items() and summary[:3] == partial

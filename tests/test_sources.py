@@ -60,6 +60,18 @@ def test_state_files_can_be_replaced(spark, tmp_path):
     assert storage.list_names(spark, str(tmp_path / "deep")) == ["state.json"]
 
 
+def test_only_own_tables_are_replaced(spark, tmp_path):
+    theirs = tmp_path / "loans" / "precious.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep me")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        storage.write_table(spark.range(1), str(tmp_path), "loans")
+    assert theirs.read_text() == "keep me"
+
+    for n_rows in (3, 2):
+        assert storage.write_table(spark.range(n_rows), str(tmp_path), "ours").count() == n_rows
+
+
 def test_readers_never_see_a_half_written_version(spark, tmp_path):
     root = str(tmp_path)
     assert read_current(spark, root) is None
