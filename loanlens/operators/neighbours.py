@@ -10,8 +10,8 @@ For each null of a recipient it finds the nearest donors that have that column:
 4. A window keeps the k best of the candidates that the cells found.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -186,15 +186,9 @@ def _lay_out(recipients: Points, donors: Points, k: int, slack: float) -> Layout
     n_cells = max(min(n_cells, len(sample) / MIN_SAMPLE_PER_CELL), 1)
     per_probe = recipients.n_rows / len(probes)
 
-    grid = partial(_grid, sample, weights, n_cells)
-    atlas = Atlas(k, slack, sample, [grid(np.zeros(sample.shape[1], bool), first_cell=0)])
-    price = donors.n_rows / SEARCH_COST / per_probe
-    patterns, counts = np.unique(np.isnan(probes), axis=0, return_counts=True)
-    for gaps in patterns[np.argsort(-counts, kind="stable")][: MAX_GRIDS - 1]:
-        served = probes[np.isnan(probes[:, gaps]).all(axis=1)]
-        if (break_even := atlas.n_searches(served) - price) > len(served):
-            wider = Atlas(k, slack, sample, [*atlas.grids, grid(gaps, first_cell=atlas.n_cells)])
-            atlas = wider if wider.n_searches(served) < break_even else atlas
+    make_grid = partial(_grid, sample, weights, n_cells)
+    atlas = Atlas(k, slack, sample, [make_grid(np.zeros(sample.shape[1], bool), 0)])
+    atlas = _with_paying_grids(atlas, make_grid, probes, donors.n_rows / SEARCH_COST / per_probe)
 
     rows, cells = atlas.place_donors(sample)
     cell_donors = np.bincount(cells, weights[rows], atlas.n_cells)
@@ -205,6 +199,21 @@ def _lay_out(recipients: Points, donors: Points, k: int, slack: float) -> Layout
     return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64))
 
 
+def _with_paying_grids(
+    atlas: Atlas, make_grid: Callable[[np.ndarray, int], Grid], probes: np.ndarray, price: float
+) -> Atlas:
+    """Add a grid for each common pattern of nulls that saves the probes over `price` searches."""
+    patterns, counts = np.unique(np.isnan(probes), axis=0, return_counts=True)
+    for gaps in patterns[np.argsort(-counts, kind="stable")][: MAX_GRIDS - 1]:
+        served = probes[np.isnan(probes[:, gaps]).all(axis=1)]
+        break_even = atlas.n_searches(served) - price
+        if break_even > len(served):
+            wider = replace(atlas, grids=[*atlas.grids, make_grid(gaps, atlas.n_cells)])
+            if wider.n_searches(served) < break_even:
+                atlas = wider
+    return atlas
+
+
 def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarray]:
     """Draw donors, those with a rare column more often, and say how many each stands for."""
     width = len(donors.n_present)
@@ -219,9 +228,9 @@ def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarr
 
 
 def _probe(recipients: Points, n_probes: float) -> np.ndarray:
-    """Draw some recipients, never none, to see where the rest will go."""
-    drawn = recipients.rows.orderBy(draw("id")).limit(int(min(n_probes, MAX_PROBES)))
-    return _matrix(drawn.select("point").toArrow())
+    """Draw some recipients, to see where the rest will go."""
+    rate = float(min(n_probes, MAX_PROBES) / recipients.n_rows)
+    return _matrix(recipients.rows.where(draw("id") < rate).select("point").toArrow())
 
 
 def _grid(

@@ -106,6 +106,7 @@ def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tol
     cells = imputer.explain(table, "index", tolerance).collect()
 
     assert layouts[0].shards.max() > 1 and layouts[0].salts.max() > 1
+    assert len(layouts[0].atlas.grids) > 1
     assert len(cells) == np.isnan(points).sum()
     for row, feature, donor_ids, imputed in cells:
         slot = "abcde".index(feature)
