@@ -59,8 +59,9 @@ def build_matrix(
         loans.sparkSession,
         [partial(write_table, matrix, output, "matrix"), partial(preprocessor.save, output)],
     )
-    cells = preprocessor.cells(filled, id_column).drop("feature")
-    return cells.withColumn("slot_value", denoise(F.col("slot_value")))
+    cells = preprocessor.with_slot_names(preprocessor.cells(filled, id_column))
+    value = denoise(F.col("slot_value")).alias("slot_value")
+    return cells.select(id_column, "slot", "slot_name", value)
 
 
 def train_model(

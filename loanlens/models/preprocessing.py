@@ -1,37 +1,38 @@
 """From table rows to model inputs: imputed and standardized numbers, then one-hot categories."""
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.functions.text import quoted, text_array
-from loanlens.operators.encoding import category_counts
+from loanlens.operators.encoding import OneHotEncoder
 from loanlens.operators.imputation import NeighbourImputer
-from loanlens.operators.reshape import long_form, numeric_columns, text_columns
+from loanlens.operators.reshape import numeric_columns, text_columns
 from loanlens.operators.scaling import Scaler
-from loanlens.runtime import collect_at_most, concurrently, small_table
+from loanlens.runtime import broadcast_if_small, concurrently, small_table
 from loanlens.settings import TrainingSettings
 from loanlens.sources.storage import read_json, write_json
 
-# A model has a coefficient per slot, which MLlib holds in one array and broadcasts.
-MAX_SLOTS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """All that is fitted before a classifier. `categories` lists each column's values by slot.
+    """All that is fitted before a classifier. Numbers take the first slots, indicators the rest.
 
-    Null is a value like any other if training has it. A value that training lacks sets no slot.
+    Donors and vocabulary grow with the training data, so both stay distributed tables.
     """
 
     imputer: NeighbourImputer
     scaler: Scaler
-    categories: Mapping[str, Sequence[str | None]]
+    encoder: OneHotEncoder
+    neighbour_tolerance: float = 1.0
 
     @classmethod
     def fit_and_fill(
@@ -55,62 +56,78 @@ class Preprocessor:
 
         def fit_numbers() -> tuple[NeighbourImputer, Scaler, DataFrame]:
             imputer = NeighbourImputer.fit(training, id_column, numbers, settings.neighbours)
-            filled = imputer.transform(df)
+            filled = imputer.transform(df, settings.neighbour_tolerance)
             return imputer, Scaler.fit(filled.where(is_training), imputer.columns), filled
 
-        fit_texts = partial(_fit_categories, training, texts, settings.min_category_rows)
-        (imputer, scaler, filled), categories = concurrently(
-            df.sparkSession, [fit_numbers, fit_texts]
-        )
-        return cls(imputer, scaler, categories), filled
+        fit_texts = partial(OneHotEncoder.fit, training, texts, settings.min_category_rows)
+        (imputer, scaler, filled), encoder = concurrently(df.sparkSession, [fit_numbers, fit_texts])
+        return cls(imputer, scaler, encoder, settings.neighbour_tolerance), filled
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         state = read_json(spark, f"{folder}/preprocessing.json")
-        imputer = NeighbourImputer.load(spark, folder, state["imputer"])
-        return cls(imputer, Scaler(state["moments"]), state["categories"])
+        return cls(
+            NeighbourImputer.load(spark, folder, state["imputer"]),
+            Scaler(state["moments"]),
+            OneHotEncoder.load(spark, folder, state["encoder"]),
+            state["neighbour_tolerance"],
+        )
 
     def save(self, folder: str) -> None:
         """Store the fitted state and the slot names, for use on new data."""
+        spark = self.encoder.slots.sparkSession
+        writes = [partial(part.save, folder) for part in (self.imputer, self.encoder)]
+        imputer, encoder = concurrently(spark, writes)
         state = {
-            "slot_names": self.slot_names,
-            "imputer": self.imputer.save(folder),
+            "number_slot_names": self._number_names,
+            "imputer": imputer,
+            "neighbour_tolerance": self.neighbour_tolerance,
             "moments": self.scaler.moments,
-            "categories": self.categories,
+            "encoder": encoder,
         }
-        write_json(self.imputer.donors.rows.sparkSession, f"{folder}/preprocessing.json", state)
+        write_json(spark, f"{folder}/preprocessing.json", state)
 
     @property
-    def slot_names(self) -> list[str]:
-        """The name of each place in the feature vector."""
-        return [f"num__{name}" for name in self.imputer.columns] + [
-            f"cat__{name}_{'nan' if value is None else value}"
-            for name, values in self.categories.items()
-            for value in values
-        ]
+    def n_numbers(self) -> int:
+        """How many of the first slots hold numbers."""
+        return len(self.imputer.columns)
 
     @property
-    def slot_columns(self) -> list[str]:
-        """The input column that each place in the feature vector comes from."""
-        return self.imputer.columns + [
-            name for name, values in self.categories.items() for _ in values
-        ]
+    def n_slots(self) -> int:
+        """The length of the feature vector."""
+        return self.n_numbers + sum(self.encoder.widths.values())
+
+    def slot_names(self) -> DataFrame:
+        """Give each `slot` of the feature vector its `slot_name`."""
+        indicators = self.encoder.slots.select(F.col("slot") + self.n_numbers, "slot_name")
+        numbers = list(enumerate(self._number_names))
+        schema = "slot int, slot_name string"
+        return small_table(indicators.sparkSession, numbers, schema).union(indicators)
+
+    def column_of(self, slot: int) -> str:
+        """Name the input column that a slot comes from."""
+        widths = dict.fromkeys(self.imputer.columns, 1) | dict(self.encoder.widths)
+        return list(widths)[bisect_right(list(accumulate(widths.values())), slot)]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill new rows' numbers, and add their `features` vector."""
-        return self.encode(self.imputer.transform(df))
+        return self.encode(self.fill(df))
+
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Fill new rows' numbers from the training rows."""
+        return self.imputer.transform(df, self.neighbour_tolerance)
 
     def encode(self, filled: DataFrame) -> DataFrame:
         """Add the `features` vector to rows whose numbers are filled."""
-        z_scores = self._z_scores()
-        parts = list(z_scores)
-        coded = filled.withColumns(z_scores)
-        if self.categories:
-            parts.append("_indicators")
-            coded = self._with_indicators(coded, parts[-1])
-        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(coded)
-        return assembled.drop(*parts).withMetadata("features", {})
+        indicators = F.transform(F.array_compact("_slots"), lambda slot: slot + self.n_numbers)
+        vector = _sparse_vector(
+            self.n_slots,
+            F.concat(F.lit(list(range(self.n_numbers))).cast("array<int>"), "_slots"),
+            F.concat(self._z_scores(), F.array_repeat(F.lit(1.0), F.size("_slots"))),
+        )
+        coded = self.encoder.with_slots(filled, "_slots").withColumn("_slots", indicators)
+        return coded.withColumn("features", vector).drop("_slots")
 
     def cells(self, filled: DataFrame, id_column: str) -> DataFrame:
         """Show what `encode` gives, with a row per id and input column, the `feature`.
@@ -118,55 +135,40 @@ class Preprocessor:
         A number has its `slot` and standard score. A category has the slot that it sets and the
         value 1, or a null slot if it sets none.
         """
-        z_scores = F.array(*self._z_scores().values()).cast("array<double>")
-        numbers = filled.select(id_column, F.posexplode(z_scores).alias("slot", "slot_value"))
-        numbers = numbers.withColumn("feature", F.get(text_array(self.imputer.columns), "slot"))
-
-        known = [(name, value) for name, values in self.categories.items() for value in values]
-        numbered = [(slot, *pair) for slot, pair in enumerate(known, len(self.imputer.columns))]
-        slots = small_table(filled.sparkSession, numbered, "slot int, name string, category string")
-        indicators = (
-            long_form(filled, list(self.categories), [id_column], kind="string")
-            .join(F.broadcast(slots), F.expr("feature = name AND value <=> category"), "left")
-            .select(id_column, "slot", F.lit(1.0), "feature")
+        is_number = F.col("column_no") < self.n_numbers
+        indicator = F.get("_slots", F.col("column_no") - self.n_numbers) + self.n_numbers
+        columns = text_array([*self.imputer.columns, *self.encoder.widths])
+        return (
+            self.encoder.with_slots(filled, "_slots")
+            .select(id_column, "_slots", self._z_scores().alias("_z"))
+            .select("*", F.posexplode(columns).alias("column_no", "feature"))
+            .select(
+                id_column,
+                "feature",
+                F.when(is_number, F.col("column_no")).otherwise(indicator).alias("slot"),
+                F.when(is_number, F.get("_z", "column_no")).otherwise(1.0).alias("slot_value"),
+            )
         )
-        slot_name = F.get(text_array(self.slot_names), "slot").alias("slot_name")
-        both = numbers.union(indicators)
-        return both.select(id_column, "feature", "slot", slot_name, "slot_value")
 
-    def _z_scores(self) -> dict[str, Column]:
-        numbers = enumerate(self.imputer.columns)
-        return {f"_z{slot}": self.scaler.z_score(name) for slot, name in numbers}
+    def with_slot_names(self, df: DataFrame) -> DataFrame:
+        """Add the `slot_name` of each row's `slot`, which is null for an unknown slot."""
+        return df.join(broadcast_if_small(self.slot_names()), "slot", "left")
+
+    @property
+    def _number_names(self) -> list[str]:
+        return [f"num__{name}" for name in self.imputer.columns]
 
-    def _with_indicators(self, df: DataFrame, name: str) -> DataFrame:
-        """Add all indicators as one sparse vector.
+    def _z_scores(self) -> Column:
+        return F.array(*map(self.scaler.z_score, self.imputer.columns)).cast("array<double>")
 
-        A row is a bag of `<column number>=<value>` words, with the bare number for null. Counting
-        them against the training words is one-hot encoding that ignores unseen values.
-        """
-        words = ", ".join(
-            f"concat_ws('=', '{number}', {quoted(column)})"
-            for number, column in enumerate(self.categories)
-        )
-        known = [
-            str(number) if value is None else f"{number}={value}"
-            for number, values in enumerate(self.categories.values())
-            for value in values
-        ]
-        counter = CountVectorizerModel.from_vocabulary(known, "_words", name, binary=True)
-        return counter.transform(df.selectExpr("*", f"array({words}) AS _words")).drop("_words")
-
-
-def _fit_categories(
-    training: DataFrame, columns: Sequence[str], min_rows: int
-) -> dict[str, list[str | None]]:
-    categories = {name: [] for name in columns}
-    counts = category_counts(training, columns).where(F.col("n_loans") >= min_rows)
-    too_many = "category values; raise min_category_rows to leave out the rarest"
-    for name, value, _ in collect_at_most(counts, MAX_SLOTS, too_many):
-        categories[name].append(value)
-    return {
-        name: sorted(values, key=lambda value: (value is None, value))
-        for name, values in categories.items()
-        if values
-    }
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Build an MLlib vector from its parts.
+
+    MLlib's own encoders want every category in memory or in the schema. No cast leads from a struct
+    to a vector either, but the JSON reader accepts one, and doubles survive it exactly.
+    """
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from loanlens.settings import TrainingSettings
 from loanlens.sources.storage import is_parquet
 from loanlens.sources.versions import Versions
 
-CLASSIFIER_TYPES = {LOGISTIC: LogisticRegressionModel, BOOSTED: PipelineModel}
+CLASSIFIER_TYPES = {LOGISTIC: LogisticRegressionModel, BOOSTED: GBTClassificationModel}
 
 
 class Model(Protocol):
@@ -94,10 +93,11 @@ class TrainedModel:
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """List a logistic model's coefficient per slot, and its intercept as slot -1."""
-        names = ["intercept", *self.preprocessor.slot_names]
         values = [self.classifier.intercept, *self.classifier.coefficients.toArray().tolist()]
-        rows = list(zip(range(-1, len(names)), names, values))
-        return small_table(spark, rows, "slot int, slot_name string, coefficient double")
+        numbered = small_table(spark, list(enumerate(values, -1)), "slot int, coefficient double")
+        return self.preprocessor.with_slot_names(numbered).selectExpr(
+            "slot", "IF(slot < 0, 'intercept', slot_name) AS slot_name", "coefficient"
+        )
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

@@ -1,14 +1,17 @@
 """The two candidate classifiers, fitted by MLlib on a shared design matrix."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +21,12 @@ from loanlens.runtime import pin
 from loanlens.schema import LABEL
 from loanlens.settings import TrainingSettings
 
-Classifier = LogisticRegressionModel | PipelineModel
+Classifier = LogisticRegressionModel | GBTClassificationModel
 
 LOGISTIC, BOOSTED = "LogisticRegression", "GradientBoosting"
 
 # Fits make hundreds of passes, so a partition must be worth a task yet fit a core's memory.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 500_000
-
-# The size of the sample in which MLlib looks for candidate splits.
-SPLIT_SAMPLE_ROWS = 10_000
+TASK_OVERHEAD_ROWS, MAX_PARTITION_ROWS = 2_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,15 @@ class Design:
         preprocessor, filled = Preprocessor.fit_and_fill(
             df, id_column, inputs, settings, is_training
         )
-        n_rows, cores = sum(sizes.values()), df.sparkSession.sparkContext.defaultParallelism
-        n_parts = max(min(n_rows // MIN_PARTITION_ROWS, cores), n_rows // MAX_PARTITION_ROWS + 1)
-        # Boosting subsamples rows by position, so a fixed order makes its fits repeatable.
-        ordered = filled.repartition(n_parts, id_column).sortWithinPartitions(id_column)
-        rows = preprocessor.encode(ordered).select(
+        rows = preprocessor.encode(filled).select(
             id_column, LABEL, "features", is_training.alias("is_training")
         )
-        return cls(preprocessor, pin(rows), (sizes[0], sizes[1]))
+        # Boosting subsamples rows by position. So the layout depends on the rows alone, and a seed
+        # gives the same model on any cluster.
+        n_rows = sum(sizes.values())
+        n_parts = max(math.isqrt(n_rows // TASK_OVERHEAD_ROWS), n_rows // MAX_PARTITION_ROWS) + 1
+        ordered = rows.repartition(n_parts, id_column).sortWithinPartitions(id_column)
+        return cls(preprocessor, pin(ordered), (sizes[0], sizes[1]))
 
     @property
     def training(self) -> DataFrame:
@@ -97,19 +98,20 @@ def fit_logistic(
     return learner.fit(design.training.withColumn("weight", F.get(F.lit(weights), LABEL)))
 
 
-def fit_boosted(design: Design, settings: TrainingSettings = TrainingSettings()) -> PipelineModel:
-    """Fit gradient-boosted trees on log-loss, without class weights: a slicer, then the trees.
+def fit_boosted(
+    design: Design, settings: TrainingSettings = TrainingSettings()
+) -> GBTClassificationModel:
+    """Fit gradient-boosted trees on log-loss, without class weights, on every slot.
 
-    MLlib takes its candidate splits from a sample, so it can't count on splitting at an indicator
-    too rare to be in there. Yet it would store that indicator, densely, for every row. The slicer
-    leaves those out, so that a long tail of rare values costs nothing.
+    MLlib looks for the splits of a number in a sample, which would miss rare indicators. Declared
+    as binary, each is a candidate however few rows set it.
     """
-    n_set = design.training.select(Summarizer.numNonZeros(F.col("features"))).first()[0].toArray()
-    is_usable = n_set * SPLIT_SAMPLE_ROWS >= sum(design.class_rows)
-    slots = is_usable.nonzero()[0].tolist() or [0]
-    slicer = VectorSlicer(inputCol="features", outputCol="tree_inputs", indices=slots)
+    preprocessor = design.preprocessor
+    slots = [{"idx": slot} for slot in range(preprocessor.n_slots)]
+    kinds = {"numeric": slots[: preprocessor.n_numbers], "binary": slots[preprocessor.n_numbers :]}
+    attributes = {kind: members for kind, members in kinds.items() if members}
+    declared = {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}}
     learner = GBTClassifier(
-        featuresCol="tree_inputs",
         labelCol=LABEL,
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -117,7 +119,7 @@ def fit_boosted(design: Design, settings: TrainingSettings = TrainingSettings())
         subsamplingRate=settings.subsample,
         seed=settings.seed,
     )
-    return Pipeline(stages=[slicer, learner]).fit(design.training)
+    return learner.fit(design.training.withMetadata("features", declared))
 
 
 # In order of preference: the simpler model wins a tie.
@@ -127,7 +129,7 @@ CANDIDATES = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
 def predict(classifier: Classifier, rows: DataFrame) -> DataFrame:
     """Add the `probability` of default and its `log_odds` to rows with `features`."""
     # The margin of MLlib's boosted trees is half the log-odds.
-    scale = 2 if isinstance(classifier, PipelineModel) else 1
+    scale = 2 if isinstance(classifier, GBTClassificationModel) else 1
     return classifier.transform(rows).select(
         *rows.columns,
         vector_to_array(F.col("probability"))[1].alias("probability"),

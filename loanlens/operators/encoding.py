@@ -1,15 +1,76 @@
 """One-hot vocabularies as tables, for categories with any number of distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import ratio
 from loanlens.functions.text import quoted, text_array
 from loanlens.operators.ordering import row_numbers
 from loanlens.operators.reshape import long_form
-from loanlens.runtime import broadcast_if_small
+from loanlens.runtime import BROADCAST_BYTES, broadcast_if_small, pin
+from loanlens.sources.storage import write_table
+
+_VOCABULARY_SCHEMA = "slot int, feature string, category string, slot_name string, n_loans bigint"
+
+# The size of a lookup row, a digest and a slot, however long the value is.
+LOOKUP_ROW_BYTES = 64
+
+
+@dataclass(frozen=True)
+class OneHotEncoder:
+    """A fitted `vocabulary`, and the number of its `slots` that each column has.
+
+    Null is a value like any other if training has it. A value that training lacks sets no slot.
+    """
+
+    slots: DataFrame
+    widths: Mapping[str, int]
+
+    @classmethod
+    def fit(cls, training: DataFrame, columns: Sequence[str], min_rows: int = 1) -> Self:
+        """Give a slot to every value that has `min_rows` training rows or more."""
+        slots = pin(vocabulary(training, columns, min_rows))
+        widths = dict(slots.groupBy("feature").count().collect())
+        return cls(slots, {name: widths[name] for name in columns if name in widths})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: Mapping) -> Self:
+        """Rebuild an encoder from its folder and what `save` returned."""
+        slots = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
+        return cls(slots, state["widths"])
+
+    def save(self, folder: str) -> dict:
+        """Write the vocabulary into a folder, and return the rest as plain data."""
+        write_table(self.slots, folder, "vocabulary")
+        return {"widths": self.widths}
+
+    def with_slots(self, df: DataFrame, name: str) -> DataFrame:
+        """Add an array with the slot that each of the columns sets, or null.
+
+        The narrowest columns share one broadcast lookup, as many as fit its limit. Any other
+        column is looked up by a shuffle join, whose hot values adaptive execution splits.
+        """
+        by_width = sorted(self.widths, key=self.widths.get)
+        sizes = accumulate(self.widths[column] * LOOKUP_ROW_BYTES for column in by_width)
+        narrow = [column for column, size in zip(by_width, sizes) if size <= BROADCAST_BYTES]
+        shared = F.broadcast(self._lookup(narrow))
+        found = df
+        for number, column in enumerate(self.widths):
+            lookup = shared if column in narrow else self._lookup([column]).hint("merge")
+            key = _digest(F.lit(column), F.col(quoted(column)).cast("string"))
+            lookup = lookup.toDF(f"_key{number}", f"_slot{number}")
+            found = found.join(lookup, key == F.col(f"_key{number}"), "left")
+        slots = F.array(*(f"_slot{number}" for number in range(len(self.widths))))
+        return found.select(*map(quoted, df.columns), slots.cast("array<int>").alias(name))
+
+    def _lookup(self, columns: Sequence[str]) -> DataFrame:
+        own = self.slots.where(F.col("feature").isin(*columns))
+        return own.select(_digest(F.col("feature"), F.col("category")).alias("key"), "slot")
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,10 +81,12 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+def vocabulary(training: DataFrame, columns: Sequence[str], min_rows: int = 1) -> DataFrame:
     """Give every training value a `slot`: by column, then in code point order with null last."""
-    counts = category_counts(training, columns).withColumn(
-        "feature_no", F.array_position(text_array(columns), F.col("feature"))
+    counts = (
+        category_counts(training, columns)
+        .where(F.col("n_loans") >= min_rows)
+        .withColumn("feature_no", F.array_position(text_array(columns), F.col("feature")))
     )
     numbered = row_numbers(counts, [], ["feature_no", F.asc_nulls_last("category")], "slot")
     return numbered.select(
@@ -80,3 +143,8 @@ def unseen_categories(training: DataFrame, current: DataFrame, columns: Sequence
             F.max(n_unseen).alias("top_count"),
         )
     )
+
+
+def _digest(feature: Column, category: Column) -> Column:
+    """A key of fixed size for one value of one column."""
+    return F.unhex(F.sha2(F.concat_ws(":", F.length(feature), feature, category), 256))

@@ -54,10 +54,13 @@ class FeatureSettings:
 class TrainingSettings:
     """Preprocessing, cross-validation and the two candidate models.
 
-    A category value with fewer than `min_category_rows` training rows gets no indicator.
+    A `neighbour_tolerance` above 1 lets imputation take donors up to that many times as far as the
+    true nearest, which is faster, but a row's fill may then depend on its batch. A category value
+    with fewer than `min_category_rows` training rows gets no indicator.
     """
 
     neighbours: int = 5
+    neighbour_tolerance: float = 1.0
     min_category_rows: int = 1
     folds: int = 5
     seed: int = 42

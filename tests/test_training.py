@@ -4,13 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from loanlens.jobs import training as jobs
+from loanlens.jobs.evaluation import evaluate_model
 from loanlens.models import explanation, validation
+from loanlens.models.preprocessing import Preprocessor
 from loanlens.models.trained import TrainedModel
-from loanlens.models.training import BOOSTED, LOGISTIC, Design, fit_logistic
+from loanlens.models.training import BOOSTED, LOGISTIC, Design, fit_logistic, predict
+from loanlens.operators import encoding
 from loanlens.plans import features, training
 from loanlens.schema import FIELDS
 from loanlens.sources.tables import read_once, read_table
@@ -92,7 +96,9 @@ def test_held_out_rows_teach_the_preprocessing_nothing(spark):
     rows += [(4, 1, 3.0, 9e9, "b")]
     loans = spark.createDataFrame(rows, "loan_id int, target int, x double, y double, kind string")
     design = Design.build(loans, "loan_id", ["x", "y", "kind"], held_out=F.col("loan_id") == 4)
-    assert design.preprocessor.slot_names == ["num__x", "num__y", "cat__kind_a", "cat__kind_nan"]
+    names = ["num__x", "num__y", "cat__kind_a", "cat__kind_nan"]
+    assert tuples(design.preprocessor.slot_names()) == list(enumerate(names))
+    assert list(map(design.preprocessor.column_of, range(4))) == ["x", "y", "kind", "kind"]
     assert design.preprocessor.scaler.moments["y"] == (20.0, pytest.approx(np.std([10, 30, 20])))
     assert design.class_rows == (2, 1)
     assert matrix(design.held_out)[0][0, 2:].tolist() == [0, 0]
@@ -101,18 +107,64 @@ def test_held_out_rows_teach_the_preprocessing_nothing(spark):
 def test_rare_category_values_can_be_left_out(odd_loans):
     settings = replace(SMALL.training, min_category_rows=60)
     design = Design.build(odd_loans, "loan_id", ["housing", "foreign_worker"], settings)
-    assert [len(values) for values in design.preprocessor.categories.values()] == [1, 1]
+    assert design.preprocessor.encoder.widths == {"housing": 1, "foreign_worker": 1}
 
 
-def test_trees_skip_indicators_too_rare_to_split_at(spark):
+def test_trees_tell_rare_bad_categories_from_rare_good_ones(spark):
     loans = spark.range(30_000).selectExpr(
-        "id", "IF(id < 500, 'a' || id, 'b' || id % 3) AS kind", "int(id % 3 = 1) AS target"
+        "id",
+        "IF(id < 8, IF(id % 2 = 1, 'bad', 'good') || id, 'usual') AS kind",
+        "int(id % 2) AS target",
     )
     design = Design.build(loans, "id", ["kind"])
-    model = TrainedModel.fit(BOOSTED, design, replace(SMALL.training, trees=2, depth=1))
-    assert model.classifier.stages[0].getIndices() == [500, 501, 502]
-    [(feature, _)] = explanation.slot_importance(model, design.rows).collect()
-    assert feature == "cat__kind_b1"
+    one_tree = replace(SMALL.training, trees=1, depth=8, subsample=1)
+    model = TrainedModel.fit(BOOSTED, design, one_tree)
+    rare = predict(model.classifier, design.rows).where("id < 8").collect()
+    assert len(rare) == 8 and all(abs(row.probability - row.target) < 0.2 for row in rare)
+
+
+def test_a_seed_gives_the_same_trees_whatever_the_cores(spark, monkeypatch):
+    loans = read_table(spark, sample_dir("sf0.01"), "loan_book")
+
+    def fit(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        design = Design.build(loans.repartition(cores), "loan_id", ["age", "income", "housing"])
+        model = TrainedModel.fit(BOOSTED, design, replace(SMALL.training, trees=3))
+        return predict(model.classifier, design.rows).select("loan_id", "probability")
+
+    assert_same_rows(fit(cores=1), fit(cores=5))
+
+
+def test_a_long_tail_of_long_values_stays_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 1000)
+    loans = spark.range(9000).selectExpr(
+        "id",
+        "IF(id % 3 = 0, NULL, lpad(id, 4, '0') || repeat('x', 2000)) AS purpose",
+        "'own' AS housing",
+        "int(id % 2) AS target",
+    )
+    cells = jobs.build_matrix(loans, "id", str(tmp_path))
+    assert tuples(cells.where("id IN (3, 4)")) == [
+        (3, 6000, "cat__purpose_nan", 1.0),
+        (3, 6001, "cat__housing_own", 1.0),
+        (4, 2, "cat__purpose_0004" + "x" * 2000, 1.0),
+        (4, 6001, "cat__housing_own", 1.0),
+    ]
+    assert (tmp_path / "preprocessing.json").stat().st_size < 1000
+
+    encoded = Preprocessor.load(spark, str(tmp_path)).transform(loans).select("id", "features")
+    assert "SortMergeJoin" in encoded._jdf.queryExecution().executedPlan().toString()
+    stored = spark.read.parquet(f"{tmp_path}/matrix").select("id", "features")
+    for table in (encoded, stored):
+        slots = {number: vector.indices.tolist() for number, vector in table.collect()}
+        assert slots == {n: [n - 1 - n // 3 if n % 3 else 6000, 6001] for n in range(9000)}
+
+
+def test_a_deep_winner_gets_its_top_features(spark, logistic, tmp_path):
+    model = TrainedModel.fit(BOOSTED, logistic.design, replace(SMALL.training, trees=2, depth=10))
+    assert max(tree.depth for tree in model.classifier.trees) >= 8
+    report = evaluate_model(model, logistic.design.rows, "loan_id", spark.range(1), str(tmp_path))
+    assert report["top_features"].where("importance > 0").count() == 10
 
 
 @pytest.mark.parametrize("inputs", [["age", "income"], ["housing", "purpose"]])
@@ -166,7 +218,8 @@ def test_each_loan_has_a_centred_logistic_attribution_per_column(spark):
 def test_linear_importance_is_the_mean_absolute_attribution(logistic):
     inputs, _ = matrix(logistic.design.rows)
     attributions = logistic.model.classifier.coefficients.toArray() * (inputs - inputs.mean(axis=0))
-    found = explanation.slot_importance(logistic.model, logistic.design.rows).toPandas()
+    found = explanation.slot_importance(logistic.model, logistic.design.rows)
+    found = found.orderBy("slot").toPandas()
     np.testing.assert_allclose(found["importance"], np.abs(attributions).mean(axis=0), atol=1e-12)
 
 
@@ -191,7 +244,7 @@ def test_attributions_of_trained_trees_add_up_to_their_log_odds(spark, odd_dir,
     stored = TrainedModel.load(spark, jobs.model_store(str(tmp_path)))
     rows = stored.encode(read_table(spark, odd_dir, "loan_book"), ["loan_id"])
     recomputed = explanation.boosted_attributions(
-        stored, rows, ["loan_id"], stored.preprocessor.slot_columns, training.LOAN_INPUTS
+        stored, rows, ["loan_id"], stored.preprocessor.column_of, training.LOAN_INPUTS
     )
     assert_same_rows(recomputed.select(explained.columns), explained)
 
