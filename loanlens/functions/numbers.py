@@ -24,9 +24,19 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """Read decimal text with a whole value, such as `24.0`, as a 64-bit integer."""
-    value = parse_number(text)
-    return F.when(value == F.rint(value), text.try_cast("decimal(20,0)").try_cast("bigint"))
+    """Read decimal text with a whole value, such as `24.0`, as a 64-bit integer.
+
+    Wholeness is read off the digits, since a double would round `0.99999999999999999` to 1: the
+    exponent must bring the last digit other than 0 before the point.
+    """
+    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
+    n_significant = F.length(F.rtrim(digits, F.lit("0")))
+    n_before_point = F.length(F.regexp_extract(text, r"\A[ +-]*+([0-9]*+)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
+    is_whole = n_significant <= F.greatest(n_before_point + F.zeroifnull(exponent), F.lit(0))
+    return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("bigint")).when(
+        text.rlike(DECIMAL_TEXT) & is_whole, text.try_cast("decimal(20,0)").try_cast("bigint")
+    )
 
 
 def clip(value: Column, low: float = -math.inf, high: float = math.inf) -> Column:

@@ -95,14 +95,24 @@ def missing_value_audit(df: DataFrame, columns: Sequence[str], label: str = LABE
     """For each column with nulls, count them and compare default rates with and without them.
 
     The `pattern` is MNAR (missing not at random) if the rates differ by over five points, and
-    MCAR (missing completely at random) otherwise.
+    MCAR (missing completely at random) otherwise. A table without the label gets no rates, and a
+    pattern that says so.
     """
-    flags = df.selectExpr(label, *(f"{quoted(name)} IS NULL AS {quoted(name)}" for name in columns))
-    cells = long_form(flags, columns, [label], "column_name", "boolean")
+    labels = [label] if label in df.columns else []
+    tests = [f"{quoted(name)} IS NULL AS {quoted(name)}" for name in columns]
+    flags = df.selectExpr(*labels, *tests)
+    by_column = long_form(flags, columns, labels, "column_name", "boolean").groupBy("column_name")
     is_missing = F.col("value")
-    rates = cells.groupBy("column_name").agg(
+    counts = [
         F.count_if(is_missing).alias("n_missing"),
         (100 * F.count_if(is_missing) / F.count("*")).alias("missing_pct"),
+    ]
+    if not labels:
+        untested = F.lit("MCAR (no target to test)").alias("pattern")
+        return by_column.agg(*counts, untested).where(F.col("n_missing") > 0)
+
+    rates = by_column.agg(
+        *counts,
         F.avg(F.when(is_missing, F.col(label))).alias("rate_missing"),
         F.avg(F.when(~is_missing, F.col(label))).alias("rate_present"),
     )

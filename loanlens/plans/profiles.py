@@ -20,6 +20,12 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.missing_value_audit(loans, LOAN_NUMBERS + CATEGORIES)
 
 
+def unlabelled_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls per column of the production feed, which has no label to test them by."""
+    applications = read_once(spark, data_dir, "applications")
+    return cleaning.missing_value_audit(applications, applications.columns)
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the loan book's size, default rate, null cells and duplicate rows."""
     return profiling.overview(read_table(spark, data_dir, "loan_book").drop("loan_id"))

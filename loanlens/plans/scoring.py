@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.calendar import utc_month
 from loanlens.functions.decisions import adverse_action_reasons, is_decidable, prediction
-from loanlens.functions.numbers import denoise, draw, sigmoid
+from loanlens.functions.numbers import denoise, sigmoid
 from loanlens.jobs import scoring
-from loanlens.models.explanation import mean_magnitude, rank_importance
+from loanlens.models.explanation import estimate_importance, mean_magnitude, rank_importance
 from loanlens.models.scorecard import Scorecard, load_scorecard
 from loanlens.models.trees import Explainer, TreeEnsemble
 from loanlens.operators import audits, performance
-from loanlens.runtime import scratch_folder
+from loanlens.runtime import pin, scratch_folder
 from loanlens.sources.requests import is_batch, parse_entries
 from loanlens.sources.storage import write_table
 from loanlens.sources.tables import read_once, read_table, table_path
 
 ID = "application_id"
 
-# Explaining this many rows puts the standard error of an importance near 1% of its spread or less.
-IMPORTANCE_SAMPLE_ROWS = 30_000
+# An estimated importance may be off by this share of its true value, plus this much.
+IMPORTANCE_ERRORS = {"relative_error": 0.05, "absolute_error": 0.002}
 
 
 def parse_requests(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -37,7 +37,7 @@ def validate_applications(spark: SparkSession, data_dir: str, output: str = "")
 def request_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each branch's accepted requests, and the sound applications lost with rejected ones."""
     requests = read_once(spark, data_dir, "scoring_requests", "branch_id", "endpoint", "body")
-    entries = parse_entries(requests.where(F.col("branch_id").isNotNull()))
+    entries = parse_entries(requests.where(F.col("branch_id").isNotNull()), fields=[])
     return audits.request_acceptance(entries, ["branch_id"])
 
 
@@ -45,7 +45,8 @@ def score_batch_requests_job(spark: SparkSession, data_dir: str, output: str = "
     """Decide the accepted batch requests with the scorecard, with reasons for each application."""
     batches = read_table(spark, data_dir, "scoring_requests").where(is_batch())
     output = output or scratch_folder(spark, "decisions")
-    return scoring.score_requests(load_scorecard(spark, data_dir), batches, output)
+    decisions = scoring.score_requests(load_scorecard(spark, data_dir), batches, output)
+    return decisions.drop("probability")
 
 
 def adverse_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +79,20 @@ def linear_attributions(spark: SparkSession, data_dir: str, output: str = "") ->
     """Write an audit trail of what each scorecard term adds to each application's log-odds."""
     model, applications = _model_and_applications(spark, data_dir)
     output = output or scratch_folder(spark, "audit")
-    return write_table(model.attributions(applications, ID), output, "attributions")
+    return write_table(model.attributions(pin(applications), ID), output, "attributions")
 
 
 def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten terms that move the scorecard's log-odds most."""
     model, applications = _model_and_applications(spark, data_dir)
-    importances = mean_magnitude(model.attributions(applications, ID), "term")
+    importances = mean_magnitude(model.attributions(pin(applications), ID), "term")
     return rank_importance(importances, "term", top=10)
 
 
 def attribution_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three features that raised each declined application's risk most."""
     model, applications = _model_and_applications(spark, data_dir)
+    applications = pin(applications)
     scored = model.score(applications.where(is_decidable()))
     declined = scored.where(prediction(F.col("probability")) == 1)
     return model.main_reasons(declined, applications, ID)
@@ -104,12 +106,11 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the trees' term importance from a random sample, explained against all rows."""
+    """Estimate the trees' term importance from a sample that is sized to the allowed error."""
     explainer, rows = _tree_explainer(spark, data_dir)
-    share = IMPORTANCE_SAMPLE_ROWS / max(explainer.n_background, 1)
-    sample = rows.where(draw(ID) < share)
-    importances = mean_magnitude(explainer.attributions(sample, [], "term"), "term")
-    return rank_importance(importances, "term").select("term", "importance", "rank_no")
+    estimates = estimate_importance(explainer, rows, ID, **IMPORTANCE_ERRORS)
+    ranked = rank_importance(estimates, "player")
+    return ranked.selectExpr("player AS term", "importance", "rank_no")
 
 
 def production_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +131,5 @@ def _model_and_applications(spark: SparkSession, data_dir: str) -> tuple[Scoreca
 def _tree_explainer(spark: SparkSession, data_dir: str) -> tuple[Explainer, DataFrame]:
     model, applications = _model_and_applications(spark, data_dir)
     trees = TreeEnsemble.load(spark, table_path(data_dir, "tree_nodes"), model.names)
-    rows = model.with_term_values(applications)
+    rows = model.with_term_values(pin(applications))
     return trees.explainer(rows, {no: model.names[no] for no in trees.tested}), rows

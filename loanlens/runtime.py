@@ -3,6 +3,7 @@
 import pickle
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_CHANGING_SETTINGS = threading.RLock()
 
 
 def get_session(app_name: str = "loanlens", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,16 +46,20 @@ def get_session(app_name: str = "loanlens", conf: Mapping[str, str] | None = Non
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the caller's session for a while, and then put it back as it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    """Change a setting of the caller's session for a while, and then put it back as it was.
+
+    Threads take turns, so that none puts a setting back while another relies on it.
+    """
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

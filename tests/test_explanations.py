@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loanlens.models.explanation import estimate_importance, mean_magnitude
 from loanlens.models.scorecard import Scorecard, load_scorecard
-from loanlens.models.trees import Leaf, TreeEnsemble
+from loanlens.models.trees import Leaf, Split, TreeEnsemble
 from loanlens.plans import scoring
 from loanlens.sources.tables import read_once, read_table
 from tests.odd_tables import TREES
@@ -23,14 +24,14 @@ def walk(tree, values, path=""):
     return np.where(values[term] <= threshold, left, right)
 
 
-def shapley_by_orderings(row, background):
+def shapley_by_orderings(row, background, trees=TREES):
     """Average what each term adds over all orders in which the terms could join."""
     worths = {}
 
     def worth(terms):
         if (coalition := frozenset(terms)) not in worths:
             mixed = background.assign(**{term: row[term] for term in coalition})
-            worths[coalition] = sum(walk(tree, mixed) for tree in TREES).mean()
+            worths[coalition] = sum(walk(tree, mixed) for tree in trees).mean()
         return worths[coalition]
 
     gains = [
@@ -57,7 +58,28 @@ def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, many_partiti
         np.testing.assert_allclose(result["base_value"], base_value)
 
 
-def test_attributions_add_up_and_their_importance_can_be_sampled(spark, monkeypatch):
+def test_long_paths_have_exact_shapley_values_too(spark):
+    rng = np.random.default_rng(0)
+    values = pd.DataFrame(rng.random((40, 4)), columns=list("abcd"))
+    tree, leaves, splits = {}, [], ()
+    for depth in range(12):
+        splits += (Split(depth % 4, 0.97 - depth / 30),)
+        leaves.append(Leaf(splits, (False,) * depth + (True,), rng.normal()))
+        tree["L" * depth] = ("abcd"[depth % 4], splits[-1].threshold)
+        tree["L" * depth + "R"] = leaves[-1].value
+    tree["L" * 12] = 0.0
+
+    numbered = enumerate(values.to_numpy().tolist())
+    rows = spark.createDataFrame(numbered, "id int, inputs array<double>")
+    explainer = TreeEnsemble.from_leaves(leaves).explainer(rows, dict(enumerate("abcd")))
+    result = explainer.attributions(rows, ["id"], "term").toPandas()
+    for number, found in result.pivot(index="id", columns="term", values="attribution").iterrows():
+        expected, base_value = shapley_by_orderings(values.loc[number], values, [tree])
+        np.testing.assert_allclose(found, expected[found.index], atol=1e-12)
+        assert explainer.base_value == pytest.approx(base_value)
+
+
+def test_attributions_add_up_to_the_log_odds(spark):
     data_dir = sample_dir("sf0.01")
     exact = scoring.tree_attributions(spark, data_dir).toArrow().to_pandas()
     scores = scoring.stored_model_probabilities(spark, data_dir).toPandas()
@@ -65,12 +87,28 @@ def test_attributions_add_up_and_their_importance_can_be_sampled(spark, monkeypa
     sums = exact.groupby("application_id")["attribution"].sum() + exact["base_value"][0]
     np.testing.assert_allclose(sums, np.log(probability / (1 - probability)), atol=1e-7)
 
-    monkeypatch.setattr(scoring, "IMPORTANCE_SAMPLE_ROWS", len(scores) // 2)
+
+def test_sampled_importance_is_within_its_allowed_error(spark):
+    data_dir = sample_dir("sf0.1")
+    exact = dict(mean_magnitude(scoring.tree_attributions(spark, data_dir), "term").collect())
     estimates = scoring.tree_importance_approx(spark, data_dir).toPandas().sort_values("rank_no")
-    importance = exact["attribution"].abs().groupby(exact["term"]).mean()
-    assert estimates["rank_no"].tolist() == list(range(1, len(importance) + 1))
+    assert estimates["rank_no"].tolist() == list(range(1, len(exact) + 1))
     assert estimates["importance"].is_monotonic_decreasing
-    np.testing.assert_allclose(estimates["importance"], importance[estimates["term"]], 0.05, 0.002)
+    true = estimates["term"].map(exact)
+    np.testing.assert_allclose(estimates["importance"], true, 0.05, 0.002)
+    assert not np.allclose(estimates["importance"], true)
+
+
+def test_the_sample_grows_as_the_allowed_error_shrinks(spark):
+    rows = spark.range(200_000).selectExpr("id", "array(double(id % 10)) AS inputs")
+    trees = TreeEnsemble.from_leaves([Leaf((Split(0, 8.5),), (True,), 1.0)])
+    explainer = trees.explainer(rows, {0: "x"})
+    sizes = []
+    for error in (0.05, 0.005, 1e-6):
+        _, importance, n_explained = estimate_importance(explainer, rows, "id", 0, error).first()
+        assert importance == pytest.approx(0.18, abs=error)
+        sizes.append(n_explained)
+    assert 30 * sizes[0] < sizes[1] < sizes[2] == 200_000
 
 
 def test_a_model_of_bare_leaves_has_a_score_and_nothing_to_explain(spark):
