@@ -7,7 +7,7 @@ from loanlens.operators import profiling
 from loanlens.operators.cleaning import merge_copies, missing_value_audit, tidy_table
 from loanlens.operators.features import FeatureModel
 from loanlens.operators.reshape import numeric_columns, text_columns
-from loanlens.runtime import concurrently, pin, small_table
+from loanlens.runtime import pin, small_table
 from loanlens.schema import LABEL
 from loanlens.settings import ExtractSettings, FeatureSettings
 from loanlens.sources import extract
@@ -34,25 +34,26 @@ def clean_export(
     unlabelled files, and `missing_values` audits the nulls.
     """
     parsed = parse_labelled_export(spark, source, settings)
-    refused = parsed.where(F.col("status").isin(extract.MALFORMED, extract.UNLABELLED))
-
-    def write_loans() -> dict[str, DataFrame]:
-        distinct = merge_copies(extract.records(parsed).drop("file_name"), LINE_ID)
-        counted = pin(tidy_table(distinct, settings))
-        loans = counted.drop("n_rows")
-        return write_tables(
-            output,
-            loans=loans,
-            repeats=counted.where("n_rows > 1").selectExpr(LINE_ID, "n_rows - 1 AS n_dropped"),
-            missing_values=missing_value_audit(loans, input_columns(loans, LINE_ID)),
-        )
-
-    def write_quarantine() -> dict[str, DataFrame]:
-        lines = refused.selectExpr(LINE_ID, "file_name", "line_no", "line", "status AS reason")
-        return write_tables(output, quarantine=lines)
-
-    kept, quarantined = concurrently(spark, [write_loans, write_quarantine])
-    return kept | quarantined
+    # Refused lines go through the merge of copies too, each on its own, so that one parse does.
+    is_record = F.col("status") == extract.RECORD
+    is_refused = F.col("status").isin(extract.MALFORMED, extract.UNLABELLED)
+    refusal = F.struct(LINE_ID, "file_name", "line_no", "line", F.col("status").alias("reason"))
+    either = parsed.select(
+        LINE_ID,
+        F.when(is_record, F.col("record")).alias("record"),
+        F.when(is_refused, refusal).alias("refusal"),
+    )
+    merged = pin(merge_copies(either, LINE_ID))
+    records = merged.where("record IS NOT NULL").select(LINE_ID, "n_rows", "record.*")
+    counted = tidy_table(records, settings)
+    tables = write_tables(
+        output,
+        loans=counted.drop("n_rows"),
+        repeats=counted.where("n_rows > 1").selectExpr(LINE_ID, "n_rows - 1 AS n_dropped"),
+        quarantine=merged.where("refusal IS NOT NULL").select("refusal.*"),
+    )
+    audit = missing_value_audit(tables["loans"], input_columns(tables["loans"], LINE_ID))
+    return tables | {"missing_values": write_table(audit, output, "missing_values")}
 
 
 def profile_table(loans: DataFrame, output: str) -> dict[str, DataFrame]:

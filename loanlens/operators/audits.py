@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.lending import default_flag
@@ -59,25 +59,31 @@ def load_audit(lines: DataFrame, settings: ExtractSettings = ExtractSettings())
     labelled = extract.header_names(lines).select(
         "file_name", F.array_contains("names", settings.class_column).alias("is_labelled")
     )
-    kept = (
-        extract.records(parsed)
-        .groupBy(*settings.columns)
-        .agg(F.min_by("file_name", "line_id").alias("file_name"))
-        .select("file_name", F.lit(True).alias("is_kept"))
+    # One parse serves both counts. A record is known by a digest, and any other line by its file.
+    status = F.col("status")
+    content = F.when(status == extract.RECORD, F.to_json("record")).otherwise(F.col("file_name"))
+    alike = parsed.groupBy("file_name", "status", F.unhex(F.sha2(content, 256)).alias("digest"))
+    facts = alike.agg(F.count("*").alias("n"), F.min("line_id").alias("first")).selectExpr(
+        "file_name",
+        "status",
+        "n",
+        "row_number() OVER (PARTITION BY status, digest ORDER BY first) = 1 AS is_first",
     )
-    facts = parsed.select("file_name", "status")
-    for more in (headers, labelled, kept):
+    for more in (headers, labelled):
         facts = facts.unionByName(more, allowMissingColumns=True)
 
-    status = F.col("status")
+    def n_lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    n_kept = F.count_if((status == extract.RECORD) & F.col("is_first"))
     return facts.groupBy("file_name").agg(
         (F.count_if("is_labelled") > 0).alias("is_labelled"),
-        F.count(status).alias("n_lines"),
-        F.count_if(status == extract.BLANK).alias("n_blank"),
-        F.count_if(status == extract.MALFORMED).alias("n_malformed"),
-        F.count_if(status == extract.UNLABELLED).alias("n_unlabelled"),
-        (F.count_if(status == extract.RECORD) - F.count("is_kept")).alias("n_repeated"),
-        F.count("is_kept").alias("n_kept"),
+        n_lines(status.isNotNull()).alias("n_lines"),
+        n_lines(status == extract.BLANK).alias("n_blank"),
+        n_lines(status == extract.MALFORMED).alias("n_malformed"),
+        n_lines(status == extract.UNLABELLED).alias("n_unlabelled"),
+        (n_lines(status == extract.RECORD) - n_kept).alias("n_repeated"),
+        n_kept.alias("n_kept"),
     )
 
 
