@@ -5,14 +5,17 @@ For each null of a recipient it finds the nearest donors that have that column:
 1. A k-d tree over a bounded sample of the donors cuts space into cells of about equal size.
 2. A recipient's k-th nearest donor in that sample bounds how far its true neighbours can be. It is
    sent to just the cells within that reach, so the sample steers the work but never the result.
-3. Spark groups donors and recipients by cell, and each task searches its own cell. A cell with too
+3. Donors go to the cells that someone visits, and each task searches its own cell. A cell with too
    many donors is split into shards, and one with too many recipients into salts.
 4. A window keeps the k best of the candidates that the cells found.
+
+If there are more donors than one sample can cut into cells of a task's size, the cells are made
+regions instead, and each region is cut again with a sample of its own.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,14 @@ from pyspark.sql import functions as F
 from loanlens.functions.numbers import draw, steady_mean
 from loanlens.operators import kdtree
 from loanlens.operators.kdtree import KdTree, groups, nearest
-from loanlens.runtime import concurrently, share_with_tasks, ship_with_tasks
+from loanlens.runtime import (
+    concurrently,
+    pin,
+    scratch_folder,
+    share_with_tasks,
+    ship_with_tasks,
+    small_table,
+)
 
 ship_with_tasks(__name__, kdtree.__name__)
 
@@ -35,10 +45,13 @@ MIN_TASK_RECIPIENTS, TASK_RECIPIENTS = 2_000, 50_000
 # Bounds on the samples, which are all that is collected and broadcast.
 SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 128, 16
 DONOR_SAMPLE_VALUES = 6_000_000
-PROBES_PER_TASK, MAX_PROBES = 32, 65_536
+PROBES_PER_PATTERN, MAX_PROBES = 16, 65_536
+MAX_CELLS, MAX_GRIDS = 4096, 64
+
+# A pattern of nulls whose recipients would visit more cells than this is offered its own grid.
+FEW_VISITS = 3
 
-# Another grid costs one more copy of the donors. One search in a cell costs as much as six donors.
-MAX_GRIDS, SEARCH_COST = 8, 6
+_CANDIDATE_SCHEMA = "id binary, slot int, distance double, donor_id bigint, value double"
 
 
 @dataclass(frozen=True)
@@ -61,13 +74,19 @@ class Grid:
     def home(self, points: np.ndarray) -> np.ndarray:
         return self.cell_of_leaf[self.tree.home(points)]
 
+    def mean_visits(self, points: np.ndarray, reach: np.ndarray) -> float:
+        """How many cells lie within the reach of a point, on average."""
+        near, leaves = self.tree.within(points, reach)
+        return len(np.unique(self.cell_of_leaf[leaves] * len(points) + near)) / len(points)
+
 
 @dataclass(frozen=True)
 class Atlas:
     """The donor sample and the grids, the first of which ignores no column.
 
     A recipient that lacks the column a grid mostly splits on would have to visit many of its cells.
-    So frequent nulls of that kind get a grid that ignores them.
+    So nulls of that kind get a grid over the other columns. For a rare pattern that costs little,
+    as only the few cells that it visits get donors.
     """
 
     k: int
@@ -84,36 +103,42 @@ class Atlas:
         cells = [grid.home(points) for grid in self.grids]
         return np.tile(np.arange(len(points)), len(cells)), np.concatenate(cells)
 
-    def place_recipients(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pair each recipient with the cells that may hold its neighbours, and give its reach."""
+    def choose_grids(self, gaps: np.ndarray) -> np.ndarray:
+        """For each pattern of nulls, number the grid that ignores the most of them and no more."""
+        ignored = np.array([grid.ignored for grid in self.grids])
+        is_suitable = ~(~gaps @ ignored.T)
+        return np.argmax(is_suitable * ignored.sum(axis=1), axis=1)
+
+    def measure_reach(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give each recipient's reach, and pair it with the sampled donors that vouch for that."""
         owner, slots = np.nonzero(np.isnan(points))
         sampled = nearest(points[owner], slots, self.sample, self.k, np.full(len(owner), np.inf))
         reach = np.zeros(len(points))
         np.maximum.at(reach, owner, sampled.kth_distance(self.k, len(owner)))
+        return reach, owner[sampled.query], sampled.point
 
-        ignored = np.array([grid.ignored for grid in self.grids])
-        is_suitable = ~(~np.isnan(points) @ ignored.T)
-        choice = np.argmax(is_suitable * ignored.sum(axis=1), axis=1)
+    def place_recipients(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pair each recipient with the cells that may hold its neighbours, and give its reach."""
+        reach, vouched, vouchers = self.measure_reach(points)
+        choice = self.choose_grids(np.isnan(points))
         visits = []
         for grid_no, rows in groups(choice).items():
             grid = self.grids[grid_no]
             near, leaves = grid.tree.within(points[rows], reach[rows] / self.slack)
             visits.append(rows[near] * self.n_cells + grid.cell_of_leaf[leaves])
             # With slack, the sampled donors that vouch for the reach may lie beyond it.
-            vouching = choice[owner[sampled.query]] == grid_no
-            cells = grid.home(self.sample[sampled.point[vouching]])
-            visits.append(owner[sampled.query[vouching]] * self.n_cells + cells)
+            own = choice[vouched] == grid_no
+            visits.append(vouched[own] * self.n_cells + grid.home(self.sample[vouchers[own]]))
         rows, cells = np.divmod(np.unique(np.concatenate(visits)), self.n_cells)
         return rows, cells, reach[rows]
 
-    def n_searches(self, points: np.ndarray) -> int:
-        """Count the searches that these recipients cause: one per null and cell visited."""
-        return np.isnan(points[self.place_recipients(points)[0]]).sum()
-
 
 @dataclass(frozen=True)
 class Layout:
-    """An atlas, and each cell's numbers of shards and salts. A task has one shard and one salt."""
+    """An atlas, and each cell's numbers of shards and salts. A task has one shard and one salt.
+
+    A cell that nobody visits has no salt, and so no task.
+    """
 
     atlas: Atlas
     shards: np.ndarray
@@ -140,28 +165,7 @@ def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float
     saves work: no donor is then more than that many times as far, in Euclidean terms, as the true
     k-th nearest. Donor ids are integers and recipient ids binary.
     """
-    layout = _lay_out(recipients, donors, k, tolerance**2)
-    shared = share_with_tasks(donors.rows.sparkSession, layout)
-    offering = donors.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_donors, shared), "task int, id bigint, point array<double>"
-    )
-    # Routing a recipient takes a search of the sample, far more work than its bytes suggest.
-    routers = min(layout.n_tasks, recipients.n_rows // MIN_TASK_RECIPIENTS + 1)
-    waiting = recipients.rows.repartition(routers, "id")
-    asking = waiting.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_recipients, shared), "task int, id binary, point array<double>, reach double"
-    )
-
-    def search(task_recipients: pa.Table, task_donors: pa.Table) -> pa.Table:
-        return _search_cell(task_recipients, task_donors, k, tolerance**2)
-
-    # The tasks are sized already, so they are neither hashed together nor merged by their bytes.
-    asking, offering = (
-        side.repartitionById(layout.n_tasks, "task").groupBy("task") for side in (asking, offering)
-    )
-    candidates = asking.cogroup(offering).applyInArrow(
-        search, "id binary, slot int, distance double, donor_id bigint, value double"
-    )
+    candidates = _candidates(recipients, donors, k, tolerance**2)
     rank = "row_number() OVER (PARTITION BY id, slot ORDER BY distance, donor_id) AS rank"
     return (
         candidates.selectExpr("*", rank)
@@ -174,51 +178,129 @@ def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float
     )
 
 
-def _lay_out(recipients: Points, donors: Points, k: int, slack: float) -> Layout:
-    """Choose grids, shards and salts from samples of both sides."""
+def _candidates(
+    recipients: Points, donors: Points, k: int, slack: float, may_split: bool = True
+) -> DataFrame:
+    """Give each null of each recipient the k best donors of every cell that it visits."""
     spark = donors.rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n_cells = donors.n_rows / np.clip(donors.n_rows / cores, MIN_CELL_DONORS, TASK_DONORS / 2)
-    n_probes = PROBES_PER_TASK * max(n_cells, cores, recipients.n_rows / TASK_RECIPIENTS)
+    most_cells = min(MAX_CELLS, DONOR_SAMPLE_VALUES / len(donors.n_present) / MIN_SAMPLE_PER_CELL)
+    in_regions = may_split and n_cells > 4 * most_cells
+    n_cells = min(n_cells / most_cells if in_regions else n_cells, most_cells)
+    atlas, cell_donors = _draw_atlas(recipients, donors, n_cells, k, slack)
+
+    # Placing a recipient takes a search of the sample, far more work than its bytes suggest.
+    routers = min(cores, recipients.n_rows // MIN_TASK_RECIPIENTS + 1)
+    waiting = recipients.rows.repartition(routers + recipients.n_rows // TASK_RECIPIENTS, "id")
+    place = partial(_place_recipients, share_with_tasks(spark, atlas))
+    schema = "cell bigint, id binary, point array<double>, reach double"
+    visits = pin(waiting.mapInArrow(place, schema))
+    tally = visits.groupBy("cell").count().toArrow()
+    cell_visits = np.bincount(tally["cell"].to_numpy(), tally["count"].to_numpy(), atlas.n_cells)
+    if in_regions:
+        return _search_regions(atlas, visits, cell_visits.astype(np.int64), donors)
+    return _search_cells(_lay_out(atlas, cell_donors, cell_visits, cores), visits, donors)
+
+
+def _search_cells(layout: Layout, visits: DataFrame, donors: Points) -> DataFrame:
+    shared = share_with_tasks(visits.sparkSession, layout)
+    k, slack = layout.atlas.k, layout.atlas.slack
+    asking = visits.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        partial(_route_visits, shared), "task int, id binary, point array<double>, reach double"
+    )
+
+    def search(task_recipients: pa.Table, task_donors: pa.Table) -> pa.Table:
+        return _search_cell(task_recipients, task_donors, k, slack)
+
+    # The tasks are sized already, so they are neither hashed together nor merged by their bytes.
+    asking, offering = (
+        side.repartitionById(layout.n_tasks, "task").groupBy("task")
+        for side in (asking, _offered(shared, donors))
+    )
+    return asking.cogroup(offering).applyInArrow(search, _CANDIDATE_SCHEMA)
+
+
+def _search_regions(
+    atlas: Atlas, visits: DataFrame, n_visits: np.ndarray, donors: Points
+) -> DataFrame:
+    """Store both sides by cell, and treat each visited cell as a join of its own."""
+    spark = visits.sparkSession
+    folder = scratch_folder(spark, "regions")
+    layout = Layout(atlas, np.ones_like(n_visits), np.sign(n_visits))
+    offered = _offered(share_with_tasks(spark, layout), donors)
+    offered.write.partitionBy("task").parquet(f"{folder}/donors")
+    visits.drop("reach").write.partitionBy("cell").parquet(f"{folder}/visits")
+    present = F.array(*(F.count(F.col("point")[slot]) for slot in range(len(donors.n_present))))
+    stored = spark.read.schema(offered.schema).parquet(f"{folder}/donors")
+    sizes = stored.groupBy("task").agg(F.count("*"), present).collect()
+
+    def search(task: int, n_donors: int, n_present: list[int]) -> DataFrame:
+        cell = np.flatnonzero(n_visits)[task]
+        asking = Points(spark.read.parquet(f"{folder}/visits/cell={cell}"), int(n_visits[cell]))
+        offering = Points(spark.read.parquet(f"{folder}/donors/task={task}"), n_donors, n_present)
+        # Donors that no cut can part are left to shards.
+        has_shrunk = n_donors < 0.75 * donors.n_rows
+        return pin(_candidates(asking, offering, atlas.k, atlas.slack, has_shrunk))
+
+    found = concurrently(spark, [partial(search, *size) for size in sizes])
+    return reduce(DataFrame.union, found, small_table(spark, [], _CANDIDATE_SCHEMA))
+
+
+def _offered(layout: Broadcast, donors: Points) -> DataFrame:
+    return donors.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        partial(_route_donors, layout), "task int, id bigint, point array<double>"
+    )
+
+
+def _draw_atlas(
+    recipients: Points, donors: Points, n_cells: float, k: int, slack: float
+) -> tuple[Atlas, np.ndarray]:
+    """Choose grids from samples of both sides. Also estimates each cell's number of donors."""
     (sample, weights), probes = concurrently(
-        spark, [partial(_sample_donors, donors, n_cells), partial(_probe, recipients, n_probes)]
+        donors.rows.sparkSession,
+        [partial(_sample_donors, donors, n_cells), partial(_probe, recipients)],
     )
     n_cells = max(min(n_cells, len(sample) / MIN_SAMPLE_PER_CELL), 1)
-    per_probe = recipients.n_rows / len(probes)
-
     make_grid = partial(_grid, sample, weights, n_cells)
     atlas = Atlas(k, slack, sample, [make_grid(np.zeros(sample.shape[1], bool), 0)])
-    atlas = _with_paying_grids(atlas, make_grid, probes, donors.n_rows / SEARCH_COST / per_probe)
-
+    atlas = _with_pattern_grids(atlas, make_grid, probes)
     rows, cells = atlas.place_donors(sample)
-    cell_donors = np.bincount(cells, weights[rows], atlas.n_cells)
-    cell_probes = np.bincount(atlas.place_recipients(probes)[1], minlength=atlas.n_cells)
-    cell_recipients = (cell_probes + 1) * per_probe
-    per_task = np.clip(cell_recipients.sum() / cores, MIN_TASK_RECIPIENTS, TASK_RECIPIENTS)
-    shards, salts = cell_donors // TASK_DONORS + 1, cell_recipients // per_task + 1
-    return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64))
+    return atlas, np.bincount(cells, weights[rows], atlas.n_cells)
 
 
-def _with_paying_grids(
-    atlas: Atlas, make_grid: Callable[[np.ndarray, int], Grid], probes: np.ndarray, price: float
+def _with_pattern_grids(
+    atlas: Atlas, make_grid: Callable[[np.ndarray, int], Grid], probes: np.ndarray
 ) -> Atlas:
-    """Add a grid for each common pattern of nulls that saves the probes over `price` searches."""
-    patterns, counts = np.unique(np.isnan(probes), axis=0, return_counts=True)
-    for gaps in patterns[np.argsort(-counts, kind="stable")][: MAX_GRIDS - 1]:
-        served = probes[np.isnan(probes[:, gaps]).all(axis=1)]
-        break_even = atlas.n_searches(served) - price
-        if break_even > len(served):
-            wider = replace(atlas, grids=[*atlas.grids, make_grid(gaps, atlas.n_cells)])
-            if wider.n_searches(served) < break_even:
-                atlas = wider
+    """Add a grid for each pattern of nulls, however rare, whose visits it halves.
+
+    Patterns with few nulls come first, since their grids can serve those with more.
+    """
+    reach = atlas.measure_reach(probes)[0] / atlas.slack
+    patterns, pattern_no = np.unique(np.isnan(probes), axis=0, return_inverse=True)
+    n_tried = 1
+    for number in np.argsort(patterns.sum(axis=1), kind="stable"):
+        served = probes[pattern_no == number], reach[pattern_no == number]
+        visits = atlas.grids[atlas.choose_grids(patterns[[number]])[0]].mean_visits(*served)
+        if visits > FEW_VISITS and n_tried < MAX_GRIDS:
+            grid, n_tried = make_grid(patterns[number], atlas.n_cells), n_tried + 1
+            if grid.mean_visits(*served) <= visits / 2:
+                atlas = replace(atlas, grids=[*atlas.grids, grid])
     return atlas
 
 
+def _lay_out(atlas: Atlas, cell_donors: np.ndarray, cell_visits: np.ndarray, cores: int) -> Layout:
+    """Split cells into tasks of bounded size, and into enough to occupy the cores."""
+    per_task = np.clip(cell_visits.sum() / cores, MIN_TASK_RECIPIENTS, TASK_RECIPIENTS)
+    shards, salts = cell_donors // TASK_DONORS + 1, np.ceil(cell_visits / per_task)
+    return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64))
+
+
 def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarray]:
     """Draw donors, those with a rare column more often, and say how many each stands for."""
     width = len(donors.n_present)
     size = min(SAMPLE_PER_CELL * max(n_cells, 1), DONOR_SAMPLE_VALUES / width)
-    rates = np.clip(size / width / np.array(donors.n_present), size / donors.n_rows, 1.0)
+    rates = np.clip(size / width / np.maximum(donors.n_present, 1), size / donors.n_rows, 1.0)
     is_drawn = " OR ".join(
         f"(point[{slot}] IS NOT NULL AND draw < {rate:.17e})" for slot, rate in enumerate(rates)
     )
@@ -227,10 +309,12 @@ def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarr
     return sample, 1 / np.where(np.isnan(sample), 0.0, rates).max(axis=1)
 
 
-def _probe(recipients: Points, n_probes: float) -> np.ndarray:
-    """Draw some recipients, to see where the rest will go."""
-    rate = float(min(n_probes, MAX_PROBES) / recipients.n_rows)
-    return _matrix(recipients.rows.where(draw("id") < rate).select("point").toArrow())
+def _probe(recipients: Points) -> np.ndarray:
+    """Draw a few recipients of every pattern of nulls, to see how far the rest would travel."""
+    pattern = "xxhash64(transform(point, value -> value IS NULL))"
+    turn = f"row_number() OVER (PARTITION BY {pattern} ORDER BY id) AS turn"
+    drawn = recipients.rows.selectExpr("*", turn).where(f"turn <= {PROBES_PER_PATTERN}")
+    return _matrix(drawn.orderBy("turn", "id").limit(MAX_PROBES).toArrow())
 
 
 def _grid(
@@ -253,16 +337,23 @@ def _route_donors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"task": task, **_take(batch, rows[sent])})
 
 
-def _route_recipients(
-    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+def _place_recipients(
+    atlas: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each recipient to every shard of the cells in its reach, with one salt."""
+    """Pair each recipient with the cells in its reach."""
+    for batch in filter(len, batches):
+        rows, cells, reach = atlas.value.place_recipients(_matrix(batch))
+        yield pa.record_batch({"cell": cells, **_take(batch, rows), "reach": reach})
+
+
+def _route_visits(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each visit to every shard of its cell, with one salt."""
     layout = shared.value
     for batch in filter(len, batches):
-        rows, cells, reach = layout.atlas.place_recipients(_matrix(batch))
+        cells, hashes = batch["cell"].to_numpy(), batch["hash"].to_numpy()
         for shard, sent in _copies(layout.shards[cells]):
-            task = layout.task(cells[sent], shard, batch["hash"].to_numpy()[rows[sent]])
-            yield pa.record_batch({"task": task, **_take(batch, rows[sent]), "reach": reach[sent]})
+            task, reach = layout.task(cells[sent], shard, hashes[sent]), batch["reach"].take(sent)
+            yield pa.record_batch({"task": task, **_take(batch, sent), "reach": reach})
 
 
 def _search_cell(recipients: pa.Table, donors: pa.Table, k: int, slack: float) -> pa.Table:

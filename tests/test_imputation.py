@@ -1,5 +1,7 @@
 """The neighbour join against comparing every pair."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -119,6 +121,47 @@ def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tol
             assert distances[np.isin(ranked, donor_ids)].max() <= tolerance**2 * distances[:5].max()
 
 
+def test_cells_visited_stay_few_as_donors_grow_also_for_rare_patterns():
+    def worst_visits(n_donors):
+        rng = np.random.default_rng(5)
+        scales, n_cells = [1e5, 3e4, 1e3, 300, 10, 3, 0.1, 0.03], n_donors // 200_000
+        sample = rng.random((neighbours.SAMPLE_PER_CELL * n_cells, 8)) * scales
+        patterns = [np.arange(8) == k for k in range(8)] + [np.arange(8) < k for k in range(2, 8)]
+        asked = [np.where(gaps, np.nan, rng.random((216, 8)) * scales) for gaps in patterns]
+        make_grid = partial(neighbours._grid, sample, np.ones(len(sample)), n_cells)
+        atlas = neighbours.Atlas(5, 1.0, sample, [make_grid(np.zeros(8, bool), 0)])
+        probes = np.vstack([points[:16] for points in asked])
+        return [
+            max(len(used.place_recipients(points[16:])[0]) / 200 for points in asked)
+            for used in (atlas, neighbours._with_pattern_grids(atlas, make_grid, probes))
+        ]
+
+    with_one_grid, with_pattern_grids = zip(worst_visits(10**7), worst_visits(10**8))
+    assert with_one_grid == (50, 500) and max(with_pattern_grids) < 6
+
+
+def test_too_many_donors_for_one_sample_are_cut_into_regions_not_shards(spark, monkeypatch):
+    for name, limit in {"MIN_CELL_DONORS": 50, "TASK_DONORS": 200, "MAX_CELLS": 4}.items():
+        monkeypatch.setattr(neighbours, name, limit)
+    layouts, lay_out = [], neighbours._lay_out
+
+    def recording_lay_out(*arguments):
+        layouts.append(layout := lay_out(*arguments))
+        return layout
+
+    monkeypatch.setattr(neighbours, "_lay_out", recording_lay_out)
+    points = np.random.default_rng(6).random((1700, 3)) * [100, 100, 1]
+    points[::9, 2] = np.nan
+    frame = pd.DataFrame(points, columns=list("abc")).reset_index()
+    table = nan_to_null(spark.createDataFrame(frame))
+    cells = NeighbourImputer.fit(table, "index", list("abc")).explain(table, "index").collect()
+
+    assert len(layouts) == 4 and np.median(np.hstack([layout.shards for layout in layouts])) == 1
+    assert len(cells) == np.isnan(points).sum()
+    for row, _, donor_ids, _ in cells:
+        assert donor_ids == sorted(ranked_candidates(points[row], 2, points)[0][:5])
+
+
 def test_few_donors_no_shared_number_and_empty_columns(spark):
     schema = "id int, age int, income double, unused double, point string"
     rows = [(1, 20, 100.0, None, "a"), (2, 30, 300.0, None, "b"), (3, 70, 800.0, None, "c")]
