@@ -5,18 +5,20 @@ half a change, and a stopped job resumes from the last whole one. Old versions a
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanlens.runtime import broadcast_if_small
+from loanlens.runtime import pin
 from loanlens.sources.storage import exists, list_names, read_json, write_json
 
 NOTE = "_complete.json"
-MAX_CHANGE_SETS = 16
+
+# Each layer of a keyed table has taken in over this many times as many rows as the one above it.
+LAYER_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -79,32 +81,34 @@ def read_current(spark: SparkSession, root: str, before: float = float("inf")) -
 class KeyedTable:
     """A table with one row per key, which is too large to rewrite for every change.
 
-    A version holds only its changes, and `merge` reduces a key's rows to one on reading. `merge`
-    must not depend on their order or repeats. Every so often a version holds the whole table again.
+    The table is a stack of layers, and `merge` reduces a key's rows to one on reading. `merge` must
+    not depend on their order or repeats. A version adds a layer with its changes, and takes in the
+    top layers as long as they aren't much larger than it. So a small change never touches a large
+    layer, there are few layers, and a row is rewritten a logarithmic number of times.
     """
 
     spark: SparkSession
     root: str
-    key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    max_change_sets: int = MAX_CHANGE_SETS
 
-    def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame | None:
-        """Read the table, or the rows of some `keys`, as it was `before` a version or is now."""
+    def read(self, before: float = float("inf")) -> DataFrame | None:
+        """Read the table as it was `before` a version, or is now."""
         stored = read_current(self.spark, self.root, before)
-        if stored is None:
-            return None
-        if keys is not None:
-            wanted = broadcast_if_small(keys.select(*self.key))
-            stored = stored.join(wanted, list(self.key), "left_semi")
-        return self.merge(stored)
+        return None if stored is None else self.merge(stored)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert new keys and update known ones."""
         versions = Versions(self.spark, self.root)
-        previous = versions.latest(before=version)
-        builds_on = [] if previous is None else [*versions.note(previous)["builds_on"], previous]
-        if len(builds_on) >= self.max_change_sets:
-            changes = changes.unionByName(read_current(self.spark, self.root, before=version))
-            builds_on = []
-        publish(self.merge(changes), self.root, version, builds_on=builds_on)
+        layers, sizes = [], []
+        if (previous := versions.latest(before=version)) is not None:
+            note = versions.note(previous)
+            layers, sizes = [*note["builds_on"], previous], note["sizes"]
+
+        rows = pin(self.merge(changes))
+        size, absorbed = rows.count(), []
+        while sizes and sizes[-1] <= LAYER_RATIO * size:
+            absorbed.append(versions.folder(layers.pop()))
+            size += sizes.pop()
+        if absorbed:
+            rows = self.merge(rows.union(self.spark.read.schema(rows.schema).parquet(*absorbed)))
+        publish(rows, self.root, version, builds_on=layers, sizes=[*sizes, size])

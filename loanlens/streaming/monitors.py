@@ -19,6 +19,12 @@ from loanlens.streaming.runner import first_arrivals, start, stateful
 
 WEEK = "week_start"
 
+DRIFT_SCHEMA = "week_start date, feature string, n_current bigint, psi double, status string"
+ISSUE_SCHEMA = (
+    "week_start date, issue_type string, column_name string, severity string, "
+    "n_affected bigint, n_rows bigint"
+)
+
 
 def track_weekly_drift(
     training: DataFrame,

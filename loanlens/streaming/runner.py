@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.runtime import ship_with_tasks
-from loanlens.sources.storage import claim_table
+from loanlens.runtime import ship_with_tasks, small_table
+from loanlens.sources.storage import claim_table, exists
 
 ship_with_tasks(__name__)
 
@@ -69,10 +69,20 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def append_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
+def append_batch(
+    rows: DataFrame, folder: str, name: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Add a micro-batch's rows to a table as its own partition, which a replay replaces."""
     table = claim_table(rows.sparkSession, folder, name)
-    rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Read these columns of what `append_batch` wrote. Before the first batch there are no rows."""
+    nothing = small_table(spark, [], schema)
+    if not exists(spark, table):
+        return nothing
+    return spark.read.schema(schema).parquet(table).select(nothing.columns)
 
 
 def stateful(handle: Handler) -> Handler:

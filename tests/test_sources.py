@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.jobs.scoring import decide_requests
+from loanlens.models.scorecard import Scorecard
 from loanlens.sources import storage
 from loanlens.sources.csv import read_csv
 from loanlens.sources.extract import read_lines
@@ -25,6 +27,29 @@ def test_csv_types_are_inferred_despite_missing_tokens(spark, tmp_path):
     ]
 
 
+def test_quoted_line_breaks_stay_inside_their_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,note,m\n1,"first,\n\n ""second""",2\n3,x,4\n')
+    table = read_csv(spark, str(tmp_path))
+    assert tuples(table) == [(1, 'first,\n\n "second"', 2), (3, "x", 4)]
+    with pytest.raises(ValueError, match="header's 3 fields"):
+        read_csv(spark, str(tmp_path), multi_line=False)
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [
+        ("4,y,6,7,8", "3 fields, such as '4,y,6,7,8'"),
+        ("4,y", "3 fields"),
+        ('4,"y\nz",6,7', "3 fields"),
+        ('4,y,"6', "never closed"),
+    ],
+)
+def test_overlong_and_broken_records_are_errors(spark, tmp_path, record, complaint):
+    (tmp_path / "a.csv").write_text(f"a,b,c\n1,x,3\n{record}\n7,z,9\n")
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
 def test_lines_are_numbered_in_order_when_files_are_split(spark, tmp_path, many_partitions):
     files = {"a.csv": [f"a{n}" * (n % 7) for n in range(1, 3000)], "b b.csv": ["b1", "", "b3"]}
     for name, lines in files.items():
@@ -47,6 +72,21 @@ def test_json_lines_are_single_or_batch_requests(spark, tmp_path):
     ]
 
 
+def test_parsing_is_exact_and_leaves_the_session_as_it_was(spark):
+    body = '{"age": 1, "age": 9007199254740992.5, "duration": "0.99999999999999999"}'
+    requests = spark.createDataFrame([("single", body)], "endpoint string, body string")
+    errors = parse_entries(requests).first().errors
+    assert errors == ["duration:type", "credit_amount:missing", "age:type"]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
+
+
+def test_a_flood_of_one_rejected_request_is_merged_before_any_join(spark):
+    flood = spark.range(50_000).selectExpr("7L request_id", "'single' endpoint", "'{' body")
+    _, rejected = decide_requests(Scorecard(0.0, ()), flood)
+    assert [row.request_id for row in rejected.collect()] == [7]
+    assert "Aggregate" not in rejected._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No loan_book table"):
         read_table(spark, str(tmp_path), "loan_book")
@@ -86,14 +126,24 @@ def test_readers_never_see_a_half_written_version(spark, tmp_path):
     assert read_current(spark, root, before=1).count() == 2
 
 
-def test_a_keyed_table_merges_changes_and_compacts_them(spark, tmp_path):
+def test_small_changes_neither_read_nor_rewrite_a_large_keyed_table(spark, tmp_path):
     def newest(rows):
         return rows.groupBy("id").agg(F.max("seen").alias("seen"))
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], newest, max_change_sets=3)
-    for version in range(5):
+    table, versions = KeyedTable(spark, str(tmp_path), newest), Versions(spark, str(tmp_path))
+    table.upsert(spark.range(1000).withColumn("seen", F.lit(0)), 0)
+    # The large layer is corrupted on purpose for a while, so that reading it would fail.
+    contents = {file: file.read_bytes() for file in tmp_path.glob("v00000000/*.parquet")}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    for version in range(1, 21):
         table.upsert(spark.range(version, version + 2).withColumn("seen", F.lit(version)), version)
-
-    assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert tuples(table.read(before=2, keys=spark.range(2, 9))) == [(2, 1)]
-    assert Versions(spark, str(tmp_path)).note(4)["builds_on"] == [3]
+        assert len(versions.note(version)["builds_on"]) <= 4
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    expected = [(n, min(n, 20) if n <= 21 else 0) for n in range(1000)]
+    assert tuples(table.read()) == expected
+    assert tuples(table.read(before=2).where("seen > 0")) == [(1, 1), (2, 1)]
+    table.upsert(spark.range(600).withColumn("seen", F.lit(-1)), 21)
+    assert tuples(table.read()) == expected and versions.note(21)["builds_on"] == []
