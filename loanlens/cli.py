@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.jobs import monitoring, scoring, stages, study
+from loanlens.jobs import monitoring, own_columns, scoring, stages, study
 from loanlens.models.trained import load_model
 from loanlens.operators.cleaning import nan_to_null
 from loanlens.plans.catalog import all_queries
 from loanlens.runtime import get_session
-from loanlens.schema import FIELDS
+from loanlens.schema import FIELDS, LABEL
 from loanlens.settings import Settings, load_settings
 from loanlens.sources.csv import read_csv
 from loanlens.sources.requests import read_requests
@@ -29,6 +29,12 @@ def run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Da
     return stages.run_stages(spark, args.input, args.output, settings, args.until)
 
 
+def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Train and evaluate on any labelled table, with its own columns."""
+    table = _read_any(spark, args.input)
+    return own_columns.train_on_table(table, args.label, args.output, settings).report["comparison"]
+
+
 def run_study(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Compare both models on an export as it is, with payment features."""
     return study.run_study(spark, args.input, args.output, settings)
@@ -46,12 +52,7 @@ def score(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Write the drift and data quality report of one table against another."""
-    baseline, current = (
-        nan_to_null(spark.read.parquet(require(spark, path, "table")))
-        if is_parquet(path)
-        else read_csv(spark, path)
-        for path in (args.baseline, args.current)
-    )
+    baseline, current = (_read_any(spark, path) for path in (args.baseline, args.current))
     is_form = set(FIELDS) <= set(current.columns)
     checked = FIELDS if is_form else current.columns
     return monitoring.monitor(baseline, current, args.output, checked)["drift"]
@@ -68,6 +69,12 @@ def query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return write_table(result, args.output, "result")
 
 
+def _read_any(spark: SparkSession, path: str) -> DataFrame:
+    if is_parquet(path):
+        return nan_to_null(spark.read.parquet(require(spark, path, "table")))
+    return read_csv(spark, path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands and their arguments."""
     parser = argparse.ArgumentParser(prog="loanlens", description="Loan-default analytics on Spark")
@@ -86,6 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--input", required=True, help=export)
     options.add_argument("--until", choices=stages.STAGES, default="evaluate", help="last stage")
 
+    options = add("train", train)
+    options.add_argument("--input", required=True, help="labelled table, as .parquet or CSV")
+    options.add_argument("--label", default=LABEL, help="column that says who defaulted")
+
     add("study", run_study).add_argument("--input", required=True, help=export)
 
     options = add("score", score)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from loanlens import cli
-from loanlens.jobs import evaluation, monitoring, preparation, stages
+from loanlens.jobs import evaluation, monitoring, own_columns, preparation, stages
 from loanlens.operators import drift, metrics, quality
 from loanlens.plans import export, scoring
 from loanlens.plans.catalog import all_queries
@@ -251,6 +251,40 @@ def test_every_query_is_documented():
         assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
 
 
+def test_any_labelled_csv_trains_on_its_own_columns(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    header = "Income,Debt,Balance,CreditLimit,Note,target,Went bad"
+    lines = [header, "8,2,3,4,,7,1", "1,1,1,1,,1,NA"]
+    for income, debt, balance in rng.integers(10, 1000, (200, 3)):
+        lines.append(f'{income},{debt},{balance},1000,"a,\nb",{debt % 2},{int(balance > 600)}')
+    (tmp_path / "own.csv").write_text("\n".join(lines + lines[1:2]))
+    (tmp_path / "quick.toml").write_text("[training]\ntrees = 2\nfolds = 2")
+    arguments = ["--input", f"{tmp_path}/own.csv", "--settings", f"{tmp_path}/quick.toml"]
+    assert cli.main(["train", *arguments, "--label", "Went bad", "--output", str(tmp_path)]) == 0
+
+    def table(name):
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    roles = {row.column_name: (row.stored_as, row.role) for row in table("clean/roles").collect()}
+    assert roles["CreditLimit"] == ("credit_limit", "number") and roles["Note"][1] == "category"
+    assert roles["target"] == ("target_6", "number") and roles["Went bad"] == ("target", "label")
+    loans = table("features/loans")
+    assert tuples(loans.select("record_id")) == [(number,) for number in range(201)]
+    ratios = loans.where("income = 8").select("dti_ratio", "utilization_ratio")
+    assert tuples(ratios) == [(0.25, 0.75)]
+    assert table("clean/unlabelled").count() == 1
+    scored = table("evaluate/predictions").toPandas()
+    assert roc_auc(scored["target"], scored["probability"]) > 0.99
+    best = table("evaluate/top_features").where("rank_no = 1").first().feature
+    assert best in ("num__balance", "num__utilization_ratio")
+
+
+@pytest.mark.parametrize(("label", "complaint"), [("gone", "no label column"), ("id", "0 or 1")])
+def test_an_absent_or_unfit_label_is_an_error(spark, tmp_path, label, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        own_columns.train_on_table(spark.range(3), label, str(tmp_path))
+
+
 def test_the_command_line_fails_with_a_status_and_a_reason(spark, tmp_path, capsys):
     arguments = ["run", "--input", f"{tmp_path}/in.csv", "--output", f"{tmp_path}/out"]
     assert cli.main(arguments) == 1
