@@ -39,7 +39,7 @@ SET_OVERHEAD = 256
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of `width`-word shingles have a Jaccard index of `threshold` or more.
+    """Texts link if the Jaccard index of their `width`-word shingles is `threshold` or more.
 
     Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words
     than `width` has one shingle, and one without words has none.
@@ -101,18 +101,16 @@ def similarity_classes(
     )
     members = _block_members(sets, similarity)
     outcomes = _link_within_chunks(members, similarity, chunk_shingles)
-    links = outcomes.select("id", "label")
+    firsts = broadcast_if_small(sets.select("fingerprint", F.col("id").alias("label")))
+    links = outcomes.select("id", "label").union(
+        sketches.join(firsts, "fingerprint").select("id", "label")
+    )
     if outcomes.where("was_cut AND NOT with_hub").count():
         links = links.union(_link_across_chunks(members, outcomes, similarity, chunk_shingles))
 
     components = connected_components(links).withColumnRenamed("node", "id")
-    classes = sets.join(components, "id", "left").select(
-        "fingerprint", F.coalesce("parent", "id").alias("component_id")
-    )
-    return sketches.join(broadcast_if_small(classes), "fingerprint", "left").selectExpr(
-        "id AS doc_id",
-        "size AS n_shingles",
-        "IF(id IS NULL, NULL, coalesce(component_id, id)) AS component_id",
+    return sketches.join(components, "id", "left").selectExpr(
+        "id AS doc_id", "size AS n_shingles", "coalesce(parent, id) AS component_id"
     )
 
 
@@ -203,7 +201,7 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings.join(shared.hint("merge"), "shingle")
         .groupBy("set_no", "id", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("n_holders", "shingle", "block"))).alias("by_rarity"),
+            F.expr("sort_array(collect_list(struct(n_holders, shingle, block))) AS by_rarity"),
             F.sum("n_holders").alias("n_shared"),
         )
         .where(n_rarest > 0)
@@ -225,7 +223,9 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _link_within_chunks(members: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+def _link_within_chunks(
+    members: DataFrame, similarity: Similarity, chunk_shingles: int
+) -> DataFrame:
     """Give each member the `label` of its class in its chunk, and say if that is the hub's."""
     blocks = members.groupBy("block").agg(
         F.count("*").alias("n_sets"),
@@ -289,21 +289,26 @@ def _link_across_chunks(
     meetings = (
         branches.alias("a")
         .join(branches.alias("b"), "block")
-        .where("a.branch <= b.branch AND NOT (a.with_hub AND b.with_hub) AND a.slack + b.slack >= 0")
-        .where(f"{over + under} * least(a.reach, b.reach) >= {over} * (a.least_size + b.least_size)")
+        .where("a.branch <= b.branch AND NOT (a.with_hub AND b.with_hub)")
+        .where("a.slack + b.slack >= 0")
+        .where(f"{over + under} * {overlap} >= {over} * (a.least_size + b.least_size)")
         .selectExpr(
             "block",
             "a.branch AS left_branch",
             "b.branch AS right_branch",
-            "stack(2, true, a.branch, a.n_chunks, b.n_chunks, false, b.branch, b.n_chunks, a.n_chunks)"
-            " AS (is_left, branch, n_own, n_other)",
+            """stack(2,
+                true, a.branch, a.n_chunks, b.n_chunks,
+                false, b.branch, b.n_chunks, a.n_chunks
+            ) AS (is_left, branch, n_own, n_other)""",
         )
     )
     tile = ["block", "left_branch", "right_branch", "left_chunk", "right_chunk"]
     tiled = (
         sorted_members.join(broadcast_if_small(meetings), ["block", "branch"])
-        .selectExpr("*", "pmod(xxhash64(id), n_own) AS own", "explode(sequence(0L, n_other - 1)) AS other")
-        .selectExpr("*", "IF(is_left, own, other) AS left_chunk", "IF(is_left, other, own) AS right_chunk")
+        .selectExpr("*", "pmod(xxhash64(id), n_own) AS own")
+        .selectExpr("*", "explode(sequence(0L, n_other - 1)) AS other")
+        .selectExpr("*", "IF(is_left, own, other) AS left_chunk")
+        .selectExpr("*", "IF(is_left, other, own) AS right_chunk")
         .where("left_branch != right_branch OR left_chunk <= right_chunk")
         .select(*tile, "is_left", "label", "size", "shingles")
     )
@@ -317,7 +322,7 @@ def _link_across_chunks(
             linker.traverse(*map(linker.build, sides))
         linked = list(linker.parents)
         classes = [linker.class_of(label) for label in linked]
-        return pa.table({"id": pa.array(linked, pa.int64()), "label": pa.array(classes, pa.int64())})
+        return pa.table([pa.array(ids, pa.int64()) for ids in (linked, classes)], ["id", "label"])
 
     return tiled.groupBy(*tile).applyInArrow(link, "id long, label long")
 
