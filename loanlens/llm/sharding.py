@@ -76,9 +76,9 @@ class SlotMap:
     def rebalanced(self, loads: SlotLoads, n_shards: int, tolerance: float = 0.002) -> Self:
         """The next version, with few slots moved, or this one if nothing has to move.
 
-        Slots of dropped shards go to the lightest shard. Then the lightest shard takes the slot
-        that best closes its gap to a heavier one, until all are within `tolerance` of the mean of
-        each other or no move narrows a gap.
+        Slots of dropped shards go to the lightest shard. Then the lightest shard takes a slot from
+        the heaviest that can spare one, until no two differ by over `tolerance` times the mean or
+        no move narrows a gap.
         """
         if not 1 <= n_shards <= len(self.shard_of_slot):
             raise ValueError("There must be at least one shard, and a slot for each")
@@ -88,7 +88,8 @@ class SlotMap:
             if self.shard_of_slot[slot] < n_shards:
                 shards.add(self.shard_of_slot[slot], size, slot)
         shards.adopt([entry for entry in sized if self.shard_of_slot[entry[1]] >= n_shards])
-        while shards.narrow_gap(tolerance * sum(shards.n_bytes) / n_shards):
+        mean = sum(shards.n_bytes) / n_shards
+        while shards.narrow_gap(mean, tolerance * mean):
             pass
         assignment = shards.assignment()
         if (n_shards, assignment) == (self.n_shards, self.shard_of_slot):
@@ -189,17 +190,19 @@ class _Shards:
             self.add(shard, size, slot)
             heapq.heapreplace(lightest, (self.n_bytes[shard], shard))
 
-    def narrow_gap(self, allowed_gap: float) -> bool:
+    def narrow_gap(self, mean: float, allowed_gap: float) -> bool:
         """Move one slot into the lightest shard, and tell whether that was possible."""
         lightest, *heavier = sorted(range(len(self.slots)), key=self.n_bytes.__getitem__)
         for donor in reversed(heavier):
             gap = self.n_bytes[donor] - self.n_bytes[lightest]
             if gap <= allowed_gap:
                 return False
-            middle = bisect_left(self.slots[donor], (gap / 2, 0))
+            # Taking either shard past the mean would only call for another move.
+            ideal = max(min(self.n_bytes[donor] - mean, mean - self.n_bytes[lightest]), 1)
+            middle = bisect_left(self.slots[donor], (ideal, 0))
             nearest = self.slots[donor][max(middle - 1, 0) : middle + 1]
             if useful := [entry for entry in nearest if 0 < entry[0] < gap]:
-                size, slot = min(useful, key=lambda entry: abs(gap - 2 * entry[0]))
+                size, slot = min(useful, key=lambda entry: abs(entry[0] - ideal))
                 self.slots[donor].remove((size, slot))
                 self.n_bytes[donor] -= size
                 self.add(lightest, size, slot)
