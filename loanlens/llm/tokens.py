@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.frames import carrying, with_carried
 from loanlens.runtime import share_with_tasks, ship_with_tasks
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below the worst piece an unknown character scores.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -46,6 +46,7 @@ class UnigramCounter:
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         # If no piece reaches into the next word, every path passes through the start of each word.
         reaches_on = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        reaches_on |= SPACE not in self.scores and not byte_fallback
         self.segment = re.compile("(?s).+" if reaches_on else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
     @classmethod
