@@ -1,10 +1,9 @@
-"""A page as a tree of block elements with runs of text as leaves, and the clues that each node has.
+"""A page as a tree of block elements, with runs of text as its leaves.
 
 Reading is forgiving, as a browser's is: end tags may be missing or stray, and a page may break off
 anywhere. Nothing here is recursive, so any depth of nesting will do.
 """
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -93,6 +92,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as `has-sidebar` or `tag-social` describe an element's surroundings or topic.
+MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
 @dataclass(slots=True)
@@ -130,113 +131,6 @@ def parse(html: str | None) -> list[Node]:
     return reader.finish()
 
 
-def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
-    """The yes-or-no features of each node, other than its kind.
-
-    Many relate a node to two landmarks: the page's title, and its `body`, the element that directly
-    holds the most running text soon after the title. The model learns how far to trust them.
-    """
-    is_furniture = [bool(n.hints >= Hint.FURNITURE or n.kind >= Kind.MARGIN) for n in nodes]
-    is_header = [bool(n.hints & Hint.HEADER.value or n.kind == Kind.HEADER) for n in nodes]
-    in_article = _inherited(nodes, [node.kind == Kind.ARTICLE for node in nodes])
-    title, body = _landmarks(nodes, is_furniture, is_header, in_article)
-    holds_title = [i <= title <= node.last for i, node in enumerate(nodes)]
-    holds_body = [i <= body <= node.last for i, node in enumerate(nodes)]
-    frame = max(i for i, holds in enumerate(holds_body) if holds and (holds_title[i] or title < 0))
-    aside = [
-        not holds_body[i] and not holds_title[i] and (is_furniture[i] or is_header[i])
-        for i in range(len(nodes))
-    ]
-    in_aside = _inherited(nodes, aside)
-    like_body = [(n.depth, n.style) == (nodes[body].depth, nodes[body].style) for n in nodes]
-    in_like_body = _inherited(nodes, like_body)
-    styles: Counter[str] = Counter()
-    for node in nodes[body + 1 : nodes[body].last + 1]:
-        styles[node.style] += (node.n_chars - node.n_linked) * (node.parent == body)
-    usual = max(styles, key=styles.get, default=None)
-    in_usual = _inherited(nodes, [n.parent == body and n.style == usual for n in nodes])
-    in_box = _inherited(nodes, [i > body and n.kind == Kind.BOX for i, n in enumerate(nodes)])
-
-    rows = []
-    for i, node in enumerate(nodes):
-        in_body = body <= i <= nodes[body].last
-        in_frame = frame <= i <= nodes[frame].last
-        rows.append(
-            (
-                bool(node.hints & Hint.CONTENT.value),
-                is_furniture[i],
-                aside[i],
-                in_aside[i],
-                in_article[i],
-                in_article[i] and not in_aside[i],
-                in_article[body] and not in_article[i],
-                holds_title[i] or node.parent == title,
-                holds_body[i],
-                in_body,
-                in_body and not in_aside[i] and not in_box[i],
-                in_usual[i],
-                in_frame,
-                in_frame and frame > 0 and not in_aside[i],
-                in_like_body[i] and in_frame,
-                node.last < title,
-                title < i < body and not holds_body[i],
-                i > nodes[body].last,
-                4 * node.n_linked > node.n_chars,
-                2 * node.n_linked > node.n_chars,
-                10 * node.n_linked > 9 * node.n_chars,
-                node.n_chars == 0,
-                node.n_chars < 25,
-                node.n_chars < 80,
-                node.n_chars < 250,
-                node.has_input and not holds_body[i],
-                "©" in node.text,
-            )
-        )
-    return rows
-
-
-def _inherited(nodes: list[Node], flags: list[bool]) -> list[bool]:
-    """Whether each node or one of its ancestors is flagged."""
-    flags = list(flags)
-    for i in range(1, len(nodes)):
-        flags[i] = flags[i] or flags[nodes[i].parent]
-    return flags
-
-
-def _landmarks(
-    nodes: list[Node], is_furniture: list[bool], is_header: list[bool], in_article: list[bool]
-) -> tuple[int, int]:
-    """The places of the likeliest title, or -1, and of the likeliest body."""
-    trust = [1.0] * len(nodes)
-    for i, node in enumerate(nodes[1:], 1):
-        named = node.kind == Kind.ARTICLE or node.hints == Hint.CONTENT
-        own = 0.02 if is_furniture[i] else 0.3 if is_header[i] else 2.0 if named else 1.0
-        trust[i] = min(trust[node.parent] * own, 4.0)
-
-    def promise_as_title(i: int) -> tuple:
-        return in_article[i] and trust[i] > 0.1, nodes[i].n_linked == 0, trust[i]
-
-    titles = [i for i, node in enumerate(nodes) if node.kind == Kind.TITLE and node.n_chars]
-    title = max(titles, key=promise_as_title, default=-1)
-
-    held: Counter[int] = Counter()
-    for node in nodes:
-        if node.text:
-            holder = nodes[node.parent]
-            in_block = Kind.TITLE <= holder.kind <= Kind.PARAGRAPH
-            length = (node.n_chars - node.n_linked) * trust[node.parent] ** 2
-            held[max(holder.parent, 0)] += length if in_block else length / 3
-            held[node.parent] += 0 if in_block else length / 2
-
-    def promise_as_body(i: int) -> float:
-        if title < 0:
-            return math.sqrt(held[i])
-        gap = max(nodes[i].offset - nodes[title].offset - nodes[title].n_chars, 0)
-        return math.sqrt(held[i]) / (4 if nodes[i].last < title else 1 + gap / 150)
-
-    return title, max(held, key=promise_as_body, default=0)
-
-
 class _Reader:
     """Builds the nodes of one page from its tags and texts."""
 
@@ -326,7 +220,7 @@ def _describe(attributes: str) -> tuple[str, int]:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     hints = 0
     for name in ("class", "id", "role", "itemprop"):
-        for word in NAME_PART.findall(values.get(name, "")):
+        for word in NAME_PART.findall(MODIFIER.sub("", values.get(name, ""))):
             hints |= HINTS.get(word.lower(), 0)
     undisplayed = "display:none" in values.get("style", "").replace(" ", "").lower()
     if undisplayed or "hidden" in values or values.get("aria-hidden") == "true":

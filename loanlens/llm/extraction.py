@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
-from loanlens.llm import dom, tree_model
+from loanlens.llm import dom, page_clues, tree_model
 from loanlens.llm.dom import Kind, Node
 from loanlens.llm.frames import carrying, with_carried
 from loanlens.llm.tree_model import Forest, TreeModel
@@ -31,7 +31,7 @@ def sample_pages(pages: DataFrame, max_pages: int, max_chars: int = 200_000) ->
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Give the `html` and main `text` of those pages whose markup leaves no doubt.
 
-    They have one article element, which holds a title and nothing but plain headings and paragraphs.
+    They have one article element, with a title and nothing but plain headings and paragraphs.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,8 @@ def main_texts(model: TreeModel, pages: Iterable[str | None]) -> list[str]:
     texts = []
     for trees in _groves(map(dom.parse, pages)):
         is_on = iter((model.marginals(_forest(trees))[0] > 0.5).tolist())
-        texts += [" ".join(n.text for n, on in zip(nodes, is_on) if on and n.text) for nodes in trees]
+        for nodes in trees:
+            texts.append(" ".join(node.text for node, on in zip(nodes, is_on) if on and node.text))
     return texts
 
 
@@ -103,12 +104,14 @@ def _groves(trees: Iterable[list[Node]]) -> Iterator[list[list[Node]]]:
 
 
 def _forest(trees: Sequence[list[Node]]) -> Forest:
-    """An edge's kind is its parent's, and a node's features are its kind and its clues."""
+    """An edge's kind is its parent's. Texts and elements each weigh the clues in their own way."""
     sizes = [len(nodes) for nodes in trees]
     parents, depths, kinds = np.array([(n.parent, n.depth, n.kind) for t in trees for n in t]).T
     parents = np.where(parents < 0, -1, parents + np.repeat(np.cumsum(sizes) - sizes, sizes))
-    clues = b"".join(bytes(row) for nodes in trees for row in dom.clues(nodes))
-    features = [np.eye(len(Kind))[kinds], np.frombuffer(clues, np.uint8).reshape(len(kinds), -1)]
+    clues = b"".join(bytes(row) for nodes in trees for row in page_clues.clues(nodes))
+    clues = np.frombuffer(clues, bool).reshape(len(kinds), -1)
+    is_text = (kinds == Kind.TEXT)[:, None]
+    features = [np.eye(len(Kind))[kinds], clues & is_text, clues & ~is_text]
     return Forest(parents, depths, kinds[parents], np.hstack(features))
 
 
@@ -149,4 +152,4 @@ def _plain_article(nodes: list[Node]) -> str | None:
     return " ".join(node.text for node in inside if node.text)
 
 
-ship_with_tasks(__name__, dom.__name__, tree_model.__name__)
+ship_with_tasks(__name__, dom.__name__, page_clues.__name__, tree_model.__name__)

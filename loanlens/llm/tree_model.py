@@ -30,7 +30,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """`couplings` has a row per kind of edge: the potentials under an off and under an on parent."""
+    """`couplings` has a row per kind of edge: the potentials under an off and an on parent."""
 
     weights: np.ndarray
     couplings: np.ndarray
