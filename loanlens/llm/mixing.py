@@ -125,8 +125,9 @@ def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
     guess overstates the words per unit of weight, and one of them is right, so the largest is.
     """
     runs_out = F.try_divide("source_size", "weight").asc_nulls_first()
-    supplies = sources.withColumn("supply", F.expr(f"IF(weight > 0, source_size * {max_epochs}, 0)"))
-    ordered = running_totals(supplies, [], [runs_out, "source"], ["source_size", "supply", "weight"])
+    supplies = sources.selectExpr("*", f"IF(weight > 0, source_size * {max_epochs}, 0) AS supply")
+    summed = ["source_size", "supply", "weight"]
+    ordered = running_totals(supplies, [], [runs_out, "source"], summed)
     left = F.expr(f"{budget}D * source_size_total - (supply_so_far - supply)")
     sharing = F.expr("weight_total - weight_so_far + weight")
     ordered, found = pin_and_measure(ordered, rate=F.max(F.try_divide(left, sharing)))

@@ -68,7 +68,8 @@ def pack_documents(
         .withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "text"), F.lit(n_lanes)))
         .drop("piece_text", "n_words")
     )
-    return pieces.groupBy("lane").applyInArrow(lambda lane: _pack_lane(lane, rules), PLACEMENT_SCHEMA)
+    lanes = pieces.groupBy("lane")
+    return lanes.applyInArrow(lambda lane: _pack_lane(lane, rules), PLACEMENT_SCHEMA)
 
 
 def join_sequences(placements: DataFrame, separator: str = "\n\n") -> DataFrame:

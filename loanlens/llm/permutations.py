@@ -72,7 +72,7 @@ class SearchPlan:
     def calibrate(
         cls, sample: np.ndarray, pivots: np.ndarray, depth: int, k: int, n_rows: int, recall: float
     ) -> Self:
-        """Search the sample by brute force, and let each of the two cuts lose half of what may be."""
+        """Search the sample by brute force. Each of the two cuts may lose half of 1 - recall."""
         orders = nearest_pivots(sample, pivots)
         posted = InvertedFile(orders[:, :depth], np.linalg.norm(sample, axis=1), len(pivots))
         n_true = max(math.ceil(k * len(sample) / n_rows), min(k, 4))

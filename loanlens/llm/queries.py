@@ -75,8 +75,8 @@ def shard_layout(spark: SparkSession, data_dir: str, map_folder: str | None = No
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir), MIX)
-    first = F.get("draws", 0)
-    return plan.withColumns({"n_draws": F.size("draws"), "first_shard": first["shard"]}).drop("draws")
+    shards = F.col("draws.shard").alias("shards")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", shards)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

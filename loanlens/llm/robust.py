@@ -80,7 +80,10 @@ class MinimumCovariance:
                 "*", f"2 * sum(n) OVER ({axis} ORDER BY value) >= sum(n) OVER ({axis}) AS upper"
             )
             .groupBy("cohort", "axis")
-            .agg(F.expr("sum(value * n) / sum(n) AS mean"), F.expr("min(IF(upper, value, NULL)) AS median"))
+            .agg(
+                F.expr("sum(value * n) / sum(n) AS mean"),
+                F.expr("min(IF(upper, value, NULL)) AS median"),
+            )
             .groupBy("cohort")
             .agg(F.expr("sort_array(collect_list(struct(axis, mean, median))) AS axes"))
         )

@@ -17,7 +17,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import permutations
@@ -52,7 +52,7 @@ class IndexSettings:
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= min(self.n_pivots, MAX_DEPTH) or self.n_pivots >= 1 << 15:
-            raise ValueError(f"The depth must be at most {MAX_DEPTH}, among fewer than 32,768 pivots")
+            raise ValueError(f"The depth is at most {MAX_DEPTH}, among fewer than 32,768 pivots")
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,8 @@ class PermutationIndex:
         n_rows = int(self.cell_sizes.sum())
         if not n_rows:
             return small_table(queries.sparkSession, [], RESULT_SCHEMA)
-        plan = SearchPlan.calibrate(self.sample, self.pivots, self.settings.depth, k, n_rows, recall)
+        depth = self.settings.depth
+        plan = SearchPlan.calibrate(self.sample, self.pivots, depth, k, n_rows, recall)
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
         visits = pin(self._route(usable, plan)).withColumn("shard", F.explode("shards"))
 
@@ -128,7 +129,7 @@ class PermutationIndex:
                 "query_id long, vec_id long, score double",
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
     @property
@@ -174,7 +175,7 @@ class PermutationIndex:
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     return (
-        embeddings.selectExpr("CAST(vec_id AS LONG) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+        embeddings.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
         .where("id IS NOT NULL AND exists(vector, x -> x != 0)")
         .where("forall(vector, x -> abs(x) < double('inf'))")
         .groupBy("id")
@@ -183,7 +184,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _search_shard(shard: pa.Table, lane: pa.Table, n_pivots: int, k: int) -> pa.Table:
-    """Each query's best `k` of a shard. It reranks at least that many, however little they promise."""
+    """Each query's best `k` of a shard. That many are reranked, however little they promise."""
     query_ids, vec_ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     if len(shard) and len(lane):
         ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"])
