@@ -88,7 +88,7 @@ def vocabulary(training: DataFrame, columns: Sequence[str], min_rows: int = 1) -
         .where(F.col("n_loans") >= min_rows)
         .withColumn("feature_no", F.array_position(text_array(columns), F.col("feature")))
     )
-    numbered = row_numbers(counts, [], ["feature_no", F.asc_nulls_last("category")], "slot")
+    numbered = row_numbers(counts, [], ["feature_no", F.isnull("category"), "category"], "slot")
     return numbered.select(
         F.col("slot").cast("int"),
         "feature",

@@ -8,9 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loanlens.functions.text import quoted
-from loanlens.runtime import pin
+from loanlens.runtime import SHUFFLE_PARTITIONS, pin
+
+# Ranges are hashed to partitions, so it takes several for each to even them out.
+RANGES_PER_PARTITION, MIN_RANGE_ROWS, MAX_RANGES = 4, 256, 1 << 15
+SAMPLE_PER_RANGE = 16
 
 
 def running_totals(
@@ -18,11 +23,11 @@ def running_totals(
 ) -> DataFrame:
     """Add `<count>_so_far`, this row included, and `<count>_total` within each group of `keys`.
 
-    `order` must be unique within a group. Each range is summed on its own, starting from a seed
-    row that carries the sum of the ranges before it. The ranges are pinned, because a retry would
-    sample other boundaries.
+    `order` lists values that ascend, nulls first, and must be unique within a group. Rows are
+    shuffled once, by range. Each range is summed on its own, starting from a seed row that carries
+    the sum of the ranges before it.
     """
-    ranged = pin(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = _with_ranges(pin(df), [*map(quoted, keys), *order])
     sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
     group = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
     seeds = (
@@ -98,3 +103,22 @@ def with_position(df: DataFrame, name: str, value: str, edges: str, max_edges: i
         step = f"IF(get({edges}, {further} - 1) <= {value}, {further}, {name})"
         df = df.withColumn(name, F.expr(step))
     return df
+
+
+def _with_ranges(pinned: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add `_range`, from sampled boundaries that become constants, so that retries agree."""
+    n_rows = pinned.count()
+    wanted = RANGES_PER_PARTITION * int(pinned.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_ranges = min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES)
+    if n_ranges < 2:
+        return pinned.withColumn("_range", F.lit(0))
+    fields = (F.col(value) if isinstance(value, str) else value for value in order)
+    place = F.struct(*(value.alias(f"field_{k}") for k, value in enumerate(fields)))
+    placed = pinned.withColumn("_place", place)
+    sample = placed.select("_place").sample(SAMPLE_PER_RANGE * n_ranges / n_rows, seed=0)
+    ordered = F.sort_array(F.collect_list("_place"))
+    thinned = F.filter(ordered, lambda _, k: (k + 1) % SAMPLE_PER_RANGE == 0)
+    boundaries, n_edges = sample.agg(F.to_json(thinned), F.size(thinned)).first()
+    edges = F.from_json(F.lit(boundaries), ArrayType(placed.schema["_place"].dataType))
+    placed = placed.withColumn("_edges", edges)
+    return with_position(placed, "_range", "_place", "_edges", n_edges).drop("_place", "_edges")
