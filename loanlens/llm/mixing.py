@@ -124,7 +124,7 @@ def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
     they run out, suppose that all before one are capped and the rest share what is left. No such
     guess overstates the words per unit of weight, and one of them is right, so the largest is.
     """
-    runs_out = F.try_divide("source_size", "weight").asc_nulls_first()
+    runs_out = F.try_divide("source_size", "weight")
     supplies = sources.selectExpr("*", f"IF(weight > 0, source_size * {max_epochs}, 0) AS supply")
     summed = ["source_size", "supply", "weight"]
     ordered = running_totals(supplies, [], [runs_out, "source"], summed)
@@ -171,7 +171,7 @@ def sainte_lague(parties: DataFrame, houses: Sequence[int]) -> DataFrame:
         "IF(seat = sure, sure, 1) AS n",
         "IF(seat = sure, double('inf'), votes / (2 * seat - 1)) AS quotient",
     )
-    ranked = running_totals(bids, ["house"], [F.desc("quotient"), "party"], ["n"])
+    ranked = running_totals(bids, ["house"], [-F.col("quotient"), "party"], ["n"])
     won = F.sum(F.when(F.col("n_so_far") <= F.col("house_size"), F.col("n")).otherwise(0))
     by_house = F.sort_array(F.collect_list(F.struct("house", "seats")))
     return (
