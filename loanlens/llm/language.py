@@ -6,14 +6,15 @@ language that lacks a word or an n-gram gives it a fixed, very low frequency.
 """
 
 import math
-from collections import Counter
+import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,79 +29,73 @@ LONGEST_WORD = 40
 # The `order` of whole words. That of an n-gram is its length.
 WHOLE_WORD = 0
 
-CACHED_TOKENS = 1 << 18
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 
-LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
+@dataclass(frozen=True)
+class Level:
+    """The words, or the n-grams of one length, as a sparse matrix of gains by language.
 
-class LanguageModel:
-    """Log frequencies of words and n-grams by language, as gains over that of the unseen.
-
-    `languages` are in order of precedence. `entries` has a row for each `order`, `feature` and
-    `lang`, with its `gain`.
+    A gain is a log frequency less that of the unseen. Feature k has rows `starts[k]` to the next.
     """
 
-    def __init__(self, languages: Sequence[str], entries: pa.Table) -> None:
-        self.languages = list(languages)
-        self.entries = entries
+    features: pa.Array
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def from_entries(cls, entries: pa.Table, languages: Sequence[str]) -> Self:
+        """Index rows of `feature`, `lang` and `gain`."""
+        entries = entries.sort_by("feature")
+        features, sizes = pc.value_counts(entries["feature"]).flatten()
+        numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+        return cls(features, np.append(0, np.cumsum(sizes)), numbers, entries["gain"].to_numpy())
+
+    def sum_gains(
+        self, owners: np.ndarray, features: pa.Array, shape: tuple[int, int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sum the gains of features by language and owner, and count each owner's known ones."""
+        places = pc.index_in(features, self.features).fill_null(-1).to_numpy()
+        owners, places = owners[places >= 0], places[places >= 0]
+        sizes = np.diff(self.starts)[places]
+        rows = np.repeat(self.starts[places + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        sums = np.zeros(shape)
+        np.add.at(sums, (self.languages[rows], np.repeat(owners, sizes)), self.gains[rows])
+        return sums, np.bincount(owners, minlength=shape[1])
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The `languages` in order of precedence, and a level for each order of feature."""
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self.languages, self.entries)
+    languages: list[str]
+    levels: list[Level]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and its share of the likelihood."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        owners, codes, tokens = _tokenize(texts)
-        scorers = (self._cached_scores, self._token_scores)
-        scores = [scorers[len(token) > LONGEST_WORD](token) for token in tokens]
-        columns = np.reshape(scores, (len(tokens), len(self.languages) + 1)).T
-        n_words, *totals = (np.bincount(owners, column[codes], len(texts)) for column in columns)
-        totals = np.array(totals)
+        owners, words = _words(texts)
+        encoded = words.dictionary_encode()
+        scores, codes = self.word_scores(encoded.dictionary), encoded.indices.to_numpy()
+        totals = np.array([np.bincount(owners, own[codes], len(texts)) for own in scores])
         shares = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        best = zip(totals.argmax(axis=0), n_words)
-        return [self.languages[k] if n else UNDETERMINED for k, n in best], shares * (n_words > 0)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """A lower-case word's gain in each language, from the first level that knows any of it."""
-        places, starts, languages, gains = self._index
-        scores = np.zeros(len(self.languages))
+        has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        names = np.where(has_letter, np.array(self.languages)[totals.argmax(axis=0)], UNDETERMINED)
+        return names.tolist(), shares * has_letter
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """By language and word, the mean gain at the first level that knows any of the word."""
+        scores = np.zeros((len(self.languages), len(words)))
+        waiting = np.arange(len(words))
         for order in (WHOLE_WORD, *range(LONGEST_GRAM, 0, -1)):
-            known = [p for p in map(places[order].get, _features(word, order)) if p is not None]
-            for place in known:
-                rows = slice(starts[place], starts[place + 1])
-                scores[languages[rows]] += gains[rows]
-            if known:
-                return scores / len(known)
-        return scores
-
-    def _token_scores(self, token: str) -> np.ndarray:
-        """The number of words in a run of non-blanks, and then their summed scores."""
-        scores = np.zeros(len(self.languages) + 1)
-        for word in _words(token):
-            scores[0] += 1
-            scores[1:] += self.word_scores(word)
+            owners, features = _features(words.take(waiting), order)
+            sums, n = self.levels[order].sum_gains(owners, features, (len(scores), len(waiting)))
+            scores[:, waiting] = sums / np.maximum(n, 1)
+            waiting = waiting[n == 0]
         return scores
 
-    @cached_property
-    def _cached_scores(self):
-        return lru_cache(CACHED_TOKENS)(self._token_scores)
-
-    @cached_property
-    def _index(self) -> tuple[list[dict[str, int]], list[int], np.ndarray, np.ndarray]:
-        """The entries as a sparse matrix, with the place of each feature in it by order."""
-        entries = self.entries.sort_by([("order", "ascending"), ("feature", "ascending")])
-        places: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        starts = []
-        keys = zip(entries["order"].to_pylist(), entries["feature"].to_pylist())
-        for row, (order, feature) in enumerate(keys):
-            if feature not in places[order]:
-                places[order][feature] = len(starts)
-                starts.append(row)
-        languages = pc.index_in(entries["lang"], pa.array(self.languages)).to_numpy()
-        return places, [*starts, len(entries)], languages, entries["gain"].to_numpy()
-
 
 def fit_languages(labelled: DataFrame, max_entries: int = 500_000) -> LanguageModel:
     """Count the words and n-grams of every `text` that has a `lang`.
@@ -140,8 +135,10 @@ def fit_languages(labelled: DataFrame, max_entries: int = 500_000) -> LanguageMo
         counts.join(broadcast_if_small(cutoffs), ["lang", "order"])
         .where("n >= least")
         .select("order", "feature", "lang", F.greatest(gain, F.lit(0.0)).alias("gain"))
+        .toArrow()
     )
-    return LanguageModel(languages, entries.toArrow())
+    by_order = [entries.filter(pc.field("order") == order) for order in range(LONGEST_GRAM + 1)]
+    return LanguageModel(languages, [Level.from_entries(own, languages) for own in by_order])
 
 
 def identify_languages(
@@ -168,63 +165,74 @@ def identify_languages(
     return with_carried(predicted, "lang_pred", "score")
 
 
-def _words(token: str) -> list[str]:
-    return LETTERS.findall(token.lower())
-
-
-def _features(word: str, order: int) -> list[str]:
-    """The word itself, or its n-grams. From two characters on, those include its edges."""
-    if order == WHOLE_WORD:
-        return [word] if len(word) <= LONGEST_WORD else []
-    padded = f" {word} " if order > 1 else word
-    return [padded[i : i + order] for i in range(len(padded) - order + 1)]
-
-
 def _slices(texts: pa.Array) -> list[slice]:
     """Cut a batch into runs of whole texts of about `SLICE_BYTES`, to bound working memory."""
     runs = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
-    return [slice(start, end) for start, end in zip(edges, edges[1:])]
+    return [slice(start, end) for start, end in pairwise(edges)]
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of some texts, end to end, and how many each has."""
+    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    return points, pc.utf8_length(texts).to_numpy()
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The runs of letters and their marks, in lower case, each with the number of its text."""
+    points, lengths = _code_points(texts.fill_null(""))
+    folding = np.bincount(points).astype("<u4")
+    for character in map(chr, np.flatnonzero(folding)):
+        is_kept = unicodedata.category(character)[0] in "LM"
+        folding[ord(character)] = ord(character.lower()[0] if is_kept else " ")
+    folded = folding[points].tobytes().decode("utf-32-le")
+    pieces = [folded[start:end] for start, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+    runs = pc.ascii_split_whitespace(pa.array(pieces, pa.string()))
+    is_word = pc.not_equal(runs.flatten(), "")
+    return pc.list_parent_indices(runs).filter(is_word).to_numpy(), runs.flatten().filter(is_word)
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """For each run of non-blanks, its text and its place among the distinct runs; and those."""
-    runs = pc.utf8_split_whitespace(texts)
-    encoded = runs.flatten().dictionary_encode()
-    owners = pc.list_parent_indices(runs).to_numpy()
-    return owners, encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+def _features(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
+    """The words themselves or their n-grams, each with the number of its word.
+
+    From two characters on, n-grams include the blanks at a word's edges.
+    """
+    if order == WHOLE_WORD:
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= LONGEST_WORD)
+        return short, words.take(short)
+    edge = " " if order > 1 else ""
+    points, lengths = _code_points(pc.binary_join_element_wise(edge, words, edge, ""))
+    owners = np.repeat(np.arange(len(words)), lengths)
+    starts = np.flatnonzero(np.arange(len(points)) + order <= np.cumsum(lengths)[owners])
+    grams = np.column_stack([points[starts + k] for k in range(order)]).view(f"<U{order}")
+    return owners[starts], pa.chunked_array(pa.array(grams.ravel(), pa.string()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            tokens, repeats = pc.value_counts(pc.utf8_split_whitespace(texts).flatten()).flatten()
-            counts: Counter[str] = Counter()
-            for token, n in zip(tokens.to_pylist(), repeats.to_pylist()):
-                for word in _words(token):
-                    counts[word] += n
-            yield _counted(counts, "word", lang=lang)
+    for lang, rows in _by_language(batches, "text"):
+        words, counts = pc.value_counts(_words(rows["text"])[1]).flatten()
+        yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "n": counts})
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, rows in _by_language(batches, "word"):
+        for order in range(LONGEST_GRAM + 1):
+            owners, features = _features(rows["word"], order)
+            found = pa.table({"feature": features, "n": rows["n"].take(owners)})
+            sums = found.group_by("feature", use_threads=False).aggregate([("n", "sum")])
+            keys = [pa.repeat(key, len(sums)) for key in (lang, pa.scalar(order, pa.int32()))]
+            counted = pa.table([*keys, *sums.columns], ["lang", "order", "feature", "n"])
+            yield from counted.to_batches()
+
+
+def _by_language(
+    batches: Iterator[pa.RecordBatch], column: str
+) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    """Split batches into parts of one language, with a bounded number of bytes in `column`."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             own = batch.filter(pc.equal(batch["lang"], lang))
-            words = list(zip(own["word"].to_pylist(), own["n"].to_pylist()))
-            for order in range(LONGEST_GRAM + 1):
-                counts: Counter[str] = Counter()
-                for word, n in words:
-                    for feature in _features(word, order):
-                        counts[feature] += n
-                yield _counted(counts, "feature", lang=lang, order=pa.scalar(order, pa.int32()))
-
-
-def _counted(counts: Counter[str], name: str, **constants: pa.Scalar) -> pa.RecordBatch:
-    columns = {key: pa.repeat(value, len(counts)) for key, value in constants.items()}
-    columns[name] = pa.array(list(counts), pa.string())
-    columns["n"] = pa.array(list(counts.values()), pa.int64())
-    return pa.record_batch(columns)
+            yield from ((lang, own[rows]) for rows in _slices(own[column]))
 
 
 ship_with_tasks(__name__)

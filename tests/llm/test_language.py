@@ -15,6 +15,10 @@ def gain(frequency):
     return math.log(frequency / language.UNSEEN_FREQUENCY)
 
 
+def scores(model, word):
+    return model.word_scores(pa.array([word]))[:, 0].tolist()
+
+
 @pytest.fixture(scope="module")
 def tiny(spark):
     rows = [(1, "The cat, the HAT", "en"), (2, "le chat;the", "fr")]
@@ -24,21 +28,21 @@ def tiny(spark):
 
 def test_a_known_word_is_scored_by_its_frequency(tiny):
     assert tiny.languages == ["en", "fr"]
-    assert tiny.word_scores("the") == pytest.approx([gain(2 / 4), gain(1 / 3)])
-    assert tiny.word_scores("chat") == pytest.approx([0, gain(1 / 3)])
+    assert scores(tiny, "the") == pytest.approx([gain(2 / 4), gain(1 / 3)])
+    assert scores(tiny, "chat") == pytest.approx([0, gain(1 / 3)])
 
 
 def test_an_unseen_word_backs_off_to_its_longest_known_grams(tiny):
     # French has three 5-grams, " chat" among them. Of "oco", only the letter c is known.
-    assert tiny.word_scores("chats") == pytest.approx([0, gain(1 / 3)])
-    assert tiny.word_scores("oco") == pytest.approx([gain(1 / 12), gain(1 / 9)])
-    assert tiny.word_scores("zzz").tolist() == [0, 0]
+    assert scores(tiny, "chats") == pytest.approx([0, gain(1 / 3)])
+    assert scores(tiny, "oco") == pytest.approx([gain(1 / 12), gain(1 / 9)])
+    assert scores(tiny, "zzz") == [0, 0]
 
 
 def test_ties_and_texts_without_letters(tiny):
-    names, scores = tiny.predict(pa.array(["the", "漢字", "12 ²_ ́", None, "LE 7chat"]))
+    names, shares = tiny.predict(pa.array(["the", "漢字", "12 ²_ ́", None, "LE 7chat"]))
     assert names == ["en", "en", "und", "und", "fr"]
-    assert scores == pytest.approx([0.6, 0.5, 0, 0, 1])
+    assert shares == pytest.approx([0.6, 0.5, 0, 0, 1])
 
 
 def test_odd_rows(spark, tiny):
@@ -54,7 +58,7 @@ def test_a_small_model_stays_within_its_bound_and_still_knows_unseen_words(spark
     alphabets = {"en": "etaoinsh", "xx": "etaokuvz"}
     rows = [(n, prose(n, 500, alphabets[lang]), lang) for n in range(10) for lang in alphabets]
     model = language.fit_languages(documents(spark, rows), max_entries=400)
-    assert 100 < len(model.entries) <= 400
+    assert 100 < sum(len(level.gains) for level in model.levels) <= 400
     texts = pa.array([prose(99, 20, letters) for letters in alphabets.values()])
     assert model.predict(texts)[0] == list(alphabets)
 
