@@ -1,3 +1,3 @@
 """Loan-default analytics on Spark: clean, profile, train, explain, score and monitor."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
