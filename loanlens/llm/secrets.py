@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
 from loanlens.llm.frames import carrying, with_carried
-from loanlens.runtime import broadcast_if_small, pin
+from loanlens.runtime import broadcast_if_small, pin, small_table
 from loanlens.sources import storage
 
 LEDGER_SCHEMA = "blob binary, rules array<bigint>, rule bigint, start bigint, end bigint"
@@ -46,7 +46,8 @@ class Rule:
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -81,7 +82,7 @@ class BlobLedger:
     def entries(self) -> DataFrame:
         """All receipts and findings."""
         if not storage.exists(self.spark, self.path):
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{LEDGER_SCHEMA}>>")))
+            return small_table(self.spark, [], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
     def update(self, versions: DataFrame, addresses: DataFrame, rules: Sequence[Rule]) -> None:
@@ -105,7 +106,10 @@ class BlobLedger:
             .where(F.size("rules") > 0)
             .drop("seen")
         )
-        unseen = versions.join(broadcast_if_small(pending), ["blob", "holder"])
+        # In a first run every blob is pending, so there is no point in hoping for a small side.
+        is_first = not storage.exists(self.spark, self.path)
+        pending = pending.hint("merge") if is_first else broadcast_if_small(pending)
+        unseen = versions.join(pending, ["blob", "holder"])
         _scan(unseen, rules).write.mode("append").parquet(self.path)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
@@ -164,7 +168,8 @@ def redact_secrets(
     ledger.update(versions, versions.select("blob", "holder"), rules)
     found = versions.join(broadcast_if_small(ledger.findings(rules)), "blob", "left")
     text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(_masked(mask))
-    return with_carried(found.withColumn("text", text), "text").select(*map(quoted, history.columns))
+    redacted = with_carried(found.withColumn("text", text), "text")
+    return redacted.select(*map(quoted, history.columns))
 
 
 def _addressed(history: DataFrame, path: Sequence[str], carry: Sequence[str]) -> DataFrame:
