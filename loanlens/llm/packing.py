@@ -65,10 +65,11 @@ def pack_documents(
         sized.select("*", F.posexplode(_cut(rules.capacity)).alias("piece", "piece_text"))
         .withColumns({"start": start, "text": F.col("piece_text")})
         .withColumn("size", F.least(F.col("n_words") - F.col("start"), F.lit(rules.capacity)))
-        .withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "text"), F.lit(n_lanes)))
+        .withColumn("lane", F.expr(f"int(pmod(xxhash64(doc_id, piece, text), {n_lanes}))"))
         .drop("piece_text", "n_words")
     )
-    lanes = pieces.groupBy("lane")
+    # Lanes are sized already, so each gets a task of its own instead of being hashed together.
+    lanes = pieces.repartitionById(n_lanes, "lane").groupBy("lane")
     return lanes.applyInArrow(lambda lane: _pack_lane(lane, rules), PLACEMENT_SCHEMA)
 
 
