@@ -5,9 +5,14 @@ An Aho-Corasick automaton lists all vocabulary matches in one sweep, and the Vit
 carries a piece count beside each best score, so there is no lattice and no walk back.
 """
 
+import heapq
+import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property, lru_cache
+import string
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import Self
 
@@ -24,7 +29,7 @@ from loanlens.runtime import share_with_tasks, ship_with_tasks
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-CACHED_SEGMENTS = 1 << 19
+CACHED_SEGMENTS = 1 << 20
 LONGEST_CACHED = 48
 
 
@@ -44,10 +49,7 @@ class UnigramCounter:
         self.byte_fallback = byte_fallback
         self.model_proto = model_proto
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        # If no piece reaches into the next word, every path passes through the start of each word.
-        reaches_on = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        reaches_on |= SPACE not in self.scores and not byte_fallback
-        self.segment = re.compile("(?s).+" if reaches_on else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self.characters = {piece for piece in self.scores if len(piece) == 1}
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> Self:
@@ -71,42 +73,53 @@ class UnigramCounter:
         """The number of tokens of a text, without start and end marks."""
         if not text:
             return 0
-        segments = self.segment.findall(self._model.normalize(text) if self.model_proto else text)
-        if max(map(len, segments), default=0) <= LONGEST_CACHED:
-            return sum(map(self._cached_viterbi, segments))
-        return sum(
-            (self._cached_viterbi if len(segment) <= LONGEST_CACHED else self.viterbi)(segment)
-            for segment in segments
-        )
+        segments = self._segment.findall(self._model.normalize(text) if self.model_proto else text)
+        return sum(map(self._known_counts.__getitem__, segments))
 
     def viterbi(self, segment: str) -> int:
-        """The number of pieces on the best path through a normalized text."""
-        best, counts, ends_unknown = [0.0], [0], False
+        """The number of pieces on the best path through a normalized text.
+
+        Matches come by their last character, longest first, and only a better score replaces one.
+        """
         matches = self._automaton.iter(segment)
-        match = next(matches, None)
-        for last, character in enumerate(segment):
-            winner = None
-            while match and match[0] == last:
-                length, score = match[1]
-                path = (best[-length] + score, length)
-                if winner is None or path > winner:
-                    winner = path
-                match = next(matches, None)
-            unknown = best[-1] + self.unknown_score
-            if winner and (character in self.scores or winner[0] >= unknown):
-                best.append(winner[0])
-                counts.append(counts[-winner[1]] + 1)
-                ends_unknown = False
-            else:
-                added = len(character.encode()) if self.byte_fallback else int(not ends_unknown)
-                best.append(unknown)
-                counts.append(counts[-1] + added)
-                ends_unknown = True
-        return counts[-1]
+        if not self.characters.issuperset(segment):
+            unknown = (
+                (last, (1, self.unknown_score, len(character.encode()) * self.byte_fallback))
+                for last, character in enumerate(segment)
+                if character not in self.characters
+            )
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
+        # Place -1 stands for the empty prefix.
+        best = [-math.inf] * len(segment) + [0.0]
+        counts, in_unknown_run = [0] * len(best), [False] * len(best)
+        for last, (length, score, n_pieces) in matches:
+            if (total := best[last - length] + score) > best[last]:
+                best[last] = total
+                counts[last] = counts[last - length] + (n_pieces or not in_unknown_run[last - 1])
+                in_unknown_run[last] = not n_pieces
+        return counts[len(segment) - 1]
+
+    @cached_property
+    def _segment(self) -> re.Pattern:
+        """Cuts a text where no piece can reach across, so that every path passes through the cut.
+
+        If the vocabulary allows, that is before a word's space and after its letters.
+        """
+        neighbours = {pair for piece in self.scores for pair in pairwise(piece)}
+        letters = set(string.ascii_letters)
+        while more := {second for first, second in neighbours if first in letters} - letters:
+            letters |= more
+        spans_words = any(first != SPACE == second for first, second in neighbours)
+        if spans_words or not (self.byte_fallback or SPACE in self.characters):
+            return re.compile("(?s).+")
+        if not (self.byte_fallback or letters <= self.characters):
+            return re.compile(f"{SPACE}*+[^{SPACE}]*+")
+        inner = re.escape("".join(sorted(letters)))
+        return re.compile(f"{SPACE}*+[^{SPACE}{inner}]*+[{inner}]*+")
 
     @cached_property
-    def _cached_viterbi(self):
-        return lru_cache(CACHED_SEGMENTS)(self.viterbi)
+    def _known_counts(self) -> Mapping[str, int]:
+        return _Memo(self.viterbi)
 
     @cached_property
     def _model(self) -> sentencepiece.SentencePieceProcessor:
@@ -116,11 +129,25 @@ class UnigramCounter:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, score in self.scores.items():
-            automaton.add_word(piece, (len(piece), score))
+            automaton.add_word(piece, (len(piece), score, 1))
         automaton.make_automaton()
         return automaton
 
 
+class _Memo(dict):
+    """The counts of short segments seen lately. It starts afresh when it is full."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self.count = count
+
+    def __missing__(self, segment: str) -> int:
+        if len(segment) > LONGEST_CACHED:
+            return self.count(segment)
+        if len(self) >= CACHED_SEGMENTS:
+            self.clear()
+        return self.setdefault(segment, self.count(segment))
+
+
 def count_tokens(
     docs: DataFrame, counter: UnigramCounter, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -38,12 +38,12 @@ def library_counter(counter):
 @settings(max_examples=500, deadline=None, database=None)
 @given(
     st.dictionaries(
-        st.text(f"abé{SPACE}", min_size=1, max_size=4),
+        st.text(f"abé.{SPACE}", min_size=1, max_size=4),
         st.integers(-4, -1).map(float),
         min_size=1,
         max_size=25,
     ),
-    st.text(f"abéx{SPACE}", max_size=30),
+    st.text(f"abé.x{SPACE}", max_size=30),
     st.booleans(),
 )
 def test_ties_and_unknown_characters(scores, text, byte_fallback):
