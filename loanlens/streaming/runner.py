@@ -4,9 +4,11 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.runtime import ship_with_tasks, small_table
@@ -59,14 +61,14 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Let each key through once, however late its copies come. So there is no watermark.
 
     Spark's streaming deduplication has no partial step, and would send all copies of a key to one
-    task. So they are thinned out before the shuffle.
+    task. So they are thinned out before the shuffle. Only the key leaves the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+    @F.arrow_udf("boolean")
+    def is_first_of_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), pa.array(np.arange(len(keys))))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(is_first_of_batch(key)).dropDuplicates([key])
 
 
 def append_batch(
