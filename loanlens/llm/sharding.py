@@ -162,12 +162,10 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, n_shards: int, folder: str) -> DataFrame:
-    """Write a corpus to `folder`/shards, one subfolder per shard, and return the stored rows."""
-    placed = assign_shards(docs, n_shards, f"{folder}/slot_map", carry=docs.columns)
-    path = storage.claim_table(docs.sparkSession, folder, "shards")
-    ordered = placed.sortWithinPartitions("shard", "position")
-    ordered.write.mode("overwrite").partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, n_shards: int, map_folder: str, path: str) -> DataFrame:
+    """Write a corpus to a new `path`, one subfolder per shard, and return the stored rows."""
+    placed = assign_shards(docs, n_shards, map_folder, carry=docs.columns)
+    placed.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 

@@ -48,7 +48,7 @@ def test_versions_are_kept_and_copies_spread(spark, tmp_path, many_partitions):
 
 def test_odd_rows_survive_being_written(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    stored = sharding.write_shards(docs, 3, str(tmp_path))
+    stored = sharding.write_shards(docs, 3, f"{tmp_path}/map", f"{tmp_path}/shards")
     assert tuples(stored.select(docs.columns[:4])) == tuples(docs.select(docs.columns[:4]))
     for row in stored.collect():
         content = (row.text or "").encode()
@@ -65,4 +65,5 @@ def test_the_sample_corpus(spark):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert sharding.write_shards(documents(spark, []), 3, str(tmp_path)).collect() == []
+    stored = sharding.write_shards(documents(spark, []), 3, f"{tmp_path}/map", f"{tmp_path}/shards")
+    assert stored.collect() == []
