@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import jaccard, language, mixing, packing, quality, secrets, sharding, tokens
 from loanlens.llm.vector_search import PermutationIndex
-from loanlens.runtime import scratch_folder, spread
+from loanlens.runtime import scratch_folder
 from loanlens.sources.tables import table_path
 
 N_SHARDS = 40
@@ -20,8 +20,12 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table of the data folder, in enough splits to occupy every core."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read a table of the data folder. One with too few splits for the cores is dealt out."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    splits = table.select(F.spark_partition_id()).distinct()
+    is_lumped = len(table.inputFiles()) < cores and splits.count() < cores
+    return table.repartition(cores) if is_lumped else table
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from loanlens.llm.queries import read_corpus_table
 from tests.llm.support import as_data_dir, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -21,7 +22,7 @@ def test_planted_cases_through_all_stages(spark, tmp_path):
     docs = with_clashing_columns(docs.selectExpr("*", "bigint(length(text)) AS n_chars"))
     output = f"{tmp_path}/out"
     packed = corpus_pipeline.run(spark, as_data_dir(docs, tmp_path), output).collect()
-    tables = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [read_corpus_table(spark, output, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     screened, distinct, redacted, mixed = (table.collect() for table in tables)
 
