@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import jaccard, mixing, packing, quality, secrets
 from loanlens.llm.queries import MIX, read_corpus_table
-from loanlens.runtime import scratch_folder, spread
-from loanlens.sources.storage import write_table
+from loanlens.runtime import scratch_folder
+from loanlens.sources.tables import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +51,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, store each one's table in `output`, and return the last.
 
-    An empty table passes through every stage and gives no rows.
+    Tables that are already there are an error. An empty corpus gives no rows.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir)
+    folder, table = sf_dir, "documents"
     for name, stage in STAGES:
-        docs = write_table(stage(spark, spread(docs), sf_dir), output, name)
-    return docs
+        docs = read_corpus_table(spark, folder, table)
+        folder, table = output, name
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, table))
+    return spark.read.parquet(table_path(folder, table))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
