@@ -82,7 +82,8 @@ def screen_quality(
     points = distinct.select(F.explode(_widenings(F.col("group"))).alias("cohort"), "x")
 
     estimator = MinimumCovariance([RESOLUTION * s for s in STATISTICS.values()], rules.support)
-    estimates = _judging_cohorts(distinct, rules.min_cohort).join(estimator.fit(points), "cohort")
+    judging = pin(_judging_cohorts(distinct, rules.min_cohort))
+    estimates = judging.join(estimator.fit(points, judging), "cohort")
     limit = chi_square_quantile(1 - rules.false_alarm_rate, len(STATISTICS))
     judged = estimator.with_distance(measured.join(broadcast_if_small(estimates), "group", "left"))
     verdicts = judged.selectExpr(

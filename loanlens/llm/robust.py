@@ -36,13 +36,13 @@ class MinimumCovariance:
     tolerance: float = 0.01
     max_steps: int = 20
 
-    def fit(self, points: DataFrame) -> DataFrame:
-        """Give each `cohort` its `center`, the Cholesky `factor` of its scatter, and `log_det`.
+    def fit(self, points: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Give each `wanted` cohort a `center`, and its scatter's Cholesky `factor` and `log_det`.
 
         Two starts, the mean and the median, are concentrated side by side, and the one that ends
         with the lesser determinant wins. `points` is read many times, so it should be pinned.
         """
-        estimates = broadcast_if_small(self._starts(points))
+        estimates = broadcast_if_small(self._starts(points).join(wanted, "cohort", "left_semi"))
         for _ in range(self.max_steps):
             estimates = broadcast_if_small(self._concentrate(points, estimates))
             gain = F.coalesce(F.col("log_det_before") - F.col("log_det"), F.lit(math.inf))
@@ -88,9 +88,11 @@ class MinimumCovariance:
             .agg(F.expr("sort_array(collect_list(struct(axis, mean, median))) AS axes"))
         )
         diagonal = ", ".join(f"{self.floors[i] * (i == j)}D" for i, j in self._triangle)
-        return middles.selectExpr(
+        starts = "posexplode(array(axes.mean, axes.median)) AS (start, center)"
+        return middles.selectExpr("cohort", starts).selectExpr(
             "cohort",
-            "posexplode(array(axes.mean, axes.median)) AS (start, center)",
+            "struct(cohort, start) AS trial",
+            "center",
             f"array({diagonal}) AS factor",
             "CAST(NULL AS DOUBLE) AS log_det",
         )
@@ -99,18 +101,19 @@ class MinimumCovariance:
         moments = {f"s{i}": f"x[{i}]" for i in self._axes}
         moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self._triangle}
         ring = F.floor(F.log2(F.col("squared_distance") + 0.01) * RINGS_PER_DOUBLING)
+        # Grouping by `trial`, not by the join key, leaves Spark free to split a hot cohort's join.
         rings = (
             self.with_distance(points.join(estimates, "cohort"))
-            .groupBy("cohort", "start", "log_det", ring.alias("ring"))
+            .groupBy("trial", "log_det", ring.alias("ring"))
             .agg(F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {s}") for s, x in moments.items()))
         )
-        estimate = "PARTITION BY cohort, start"
+        estimate = "PARTITION BY trial"
         wanted = f"ceil({self.support}D * sum(n) OVER ({estimate}))"
         inside = f"sum(n) OVER ({estimate} ORDER BY ring) - n"
         means = (
             rings.selectExpr("*", f"least(1D, ({wanted} - ({inside})) / n) AS share")
             .where("share > 0")
-            .groupBy("cohort", "start", F.col("log_det").alias("log_det_before"))
+            .groupBy("trial", F.col("log_det").alias("log_det_before"))
             .agg(*(F.expr(f"sum(share * {s}) / sum(share * n) AS {s}") for s in moments))
         )
         return self._factorize(means)
@@ -126,8 +129,8 @@ class MinimumCovariance:
             cell = f"sqrt({rest} + {self.floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
             means = means.selectExpr("*", f"{cell} AS l{i}_{j}")
         return means.selectExpr(
-            "cohort",
-            "start",
+            "trial.cohort",
+            "trial",
             f"array({', '.join(f's{i}' for i in self._axes)}) AS center",
             f"array({', '.join(f'l{i}_{j}' for i, j in self._triangle)}) AS factor",
             f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in self._axes)}) AS log_det",

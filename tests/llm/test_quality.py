@@ -70,7 +70,7 @@ def test_the_estimate_is_a_fixed_point_that_ignores_a_third_of_outliers(spark, m
     points = np.rint(np.vstack([sound, rng.normal([3000, -3000], 50, (1000, 2))]))
     table = small_table(spark, [(0, x) for x in points.tolist()], "cohort int, x array<double>")
     estimator = MinimumCovariance(floors=[1, 1], support=0.6)
-    estimates = pin(estimator.fit(pin(table.repartition(3))))
+    estimates = pin(estimator.fit(pin(table.repartition(3)), wanted=table))
     _, log_det, center, (a, b, c) = estimates.first()
     scatter = np.array([[a * a, a * b], [a * b, b * b + c * c]])
 
