@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given. Stages meet as Parquet tables on shared storage,
-so losing an executor never costs more than the stage at hand.
+but the last return the columns they were given, extra ones of any name included. Every stage reads
+texts whole, however long, and gives no rows for an empty table. Stages meet as Parquet tables on
+shared storage, so losing an executor never costs more than the stage at hand.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,44 @@ from loanlens.sources.tables import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is null, too short, too repetitive, or an outlier of its language and source."""
+    """Drop texts that are too short, too repetitive, or outliers of their language and source.
+
+    Null and empty texts go. A null id, language or source is no reason to. Repeated rows share
+    their verdict.
+    """
     return quality.drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id, once, of documents linked by 0.8 similarity on five-word shingles."""
+    """Keep the least id of documents linked by a similarity of 0.8 or more on five-word shingles.
+
+    A repeated row stays once. Rows without an id or without words link with nothing, and stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. All rows stay, and those without a secret stay unchanged."""
+    """Mask every secret. Overlapping ones get one mask.
+
+    All rows stay, repeated ones too, and a text without a secret, or a null one, stays as it is.
+    """
     return _recounted(secrets.redact_secrets(docs, scratch_folder(spark, "secret-ledger")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a document as often as the mix draws it. A source's last draw may be cut short."""
+    """Give a document as often as the mix draws it: never, once or twice.
+
+    A source's last draw may be cut short. A null source is a source, texts without words are never
+    drawn, and repeated rows are separate documents.
+    """
     return _recounted(mixing.mix(docs, MIX).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every draw in a sequence. Draws of one document never share one."""
+    """Place every piece of every draw in a sequence. Draws of one document never share one.
+
+    A null id or source conflicts with nothing, and a text without words has no pieces.
+    """
     return packing.pack_documents(docs, cluster=F.col("doc_id"))
 
 
