@@ -1,4 +1,7 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
+Operators read only the columns that they name, so a table may have any others. Those that take
+`carry` return these columns beside their results, and a result replaces one of the same name.
+
 Nothing else in the library depends on this package.
 """

@@ -68,7 +68,7 @@ def extract_main_text(
     The text is the blocks whose marginal is above one half, in page order and joined by a space,
     with references decoded and white space collapsed. A null or empty page gives an empty text.
     Pages are read whole, however long, deep or broken. Repeated rows get the same result, and an
-    empty table gives no rows. Nothing is shuffled.
+    empty table gives no rows. A result replaces a carried column of its name. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")

@@ -149,7 +149,8 @@ def identify_languages(
     The score is the winner's share of the likelihood. A text that is null or has no letter is
     `und` with score 0, and so is every text if the model has learned nothing. Ties, as for a script
     that no language has, go to the language with the most training text. Texts are read whole.
-    Repeated rows get the same result, and an empty table gives no rows.
+    Repeated rows get the same result, and an empty table gives no rows. A result replaces a carried
+    column of its name.
     """
     shared = share_with_tasks(docs.sparkSession, model)
 

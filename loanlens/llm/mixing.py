@@ -54,7 +54,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_id",)
     `epoch`, how many leading `words` it takes, and the `block` and `shard` where it starts. `taken`
     is the sum of those words. A null or empty text has size 0 and no draws. A null source is a
     source. Repeated rows are separate documents. Equal quotients favour the earlier source. An
-    empty table gives no rows. The result depends on the seed, not on partitioning.
+    empty table gives no rows. The plan depends on the seed, not on partitioning. A result replaces
+    a carried column of its name.
     """
     order = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     rows = carrying(

@@ -47,7 +47,8 @@ def pack_documents(
 
     A text without words, null included, has no pieces. A null source or cluster conflicts with
     nothing, and a null id is passed on. Repeated rows are packed apart. Ties go to the smaller id
-    and the older sequence. An empty table gives no rows. Sequence ids have gaps.
+    and the older sequence. An empty table gives no rows. Other columns are left out. Sequence ids
+    have gaps.
     """
     cluster = F.col("text") if cluster is None else cluster
     sized = docs.select(

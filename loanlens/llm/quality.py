@@ -67,7 +67,7 @@ def screen_quality(
     estimate, and null where the base rules fail. A null or empty text has no words and fails them.
     A null language or source is a cohort of its own. Copies count once in the fit, so that a flood
     of one text can't become the norm, and each gets the same verdict. Texts are measured whole, in
-    n log n time. An empty table gives no rows.
+    n log n time. An empty table gives no rows. A result replaces a carried column of its name.
     """
     keys = [F.col(quoted(name)).cast("string") for name in rules.cohorts]
     inputs = carrying(docs, carry, text=F.col("text"), group=F.array(*keys).cast("array<string>"))

@@ -141,7 +141,7 @@ def find_secrets(
     A row is one version of a text, and `path` names it, for example by file and revision.
     Positions count code points from 0, with the end excluded. A null text counts as empty and has
     no findings. Rows with null or repeated paths each get those of their own text. Texts are
-    scanned whole, in linear time. An empty table gives no rows.
+    scanned whole, in linear time. An empty table gives no rows. Other columns are left out.
     """
     versions = _addressed(history, path, path)
     addresses = pin(versions.drop("text"))

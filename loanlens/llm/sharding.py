@@ -128,7 +128,7 @@ def assign_shards(
 
     A null text counts as empty. Repeated rows share a slot and get adjacent positions. No record
     is split, so one that outweighs a shard's due leaves the shards uneven. An empty table gives no
-    rows.
+    rows. A result replaces a carried column of its name.
     """
     spark = docs.sparkSession
     stored = SlotMap.load(spark, map_folder)

@@ -154,7 +154,7 @@ def count_tokens(
     """Give each row its `carry` columns and the `n_tokens` of its whole text, without a shuffle.
 
     A null or empty text has 0. Repeated rows are counted each, and an empty table gives no rows.
-    Time and memory are linear in the length of a text.
+    Time and memory are linear in the length of a text. A carried `n_tokens` is replaced.
     """
     shared = share_with_tasks(docs.sparkSession, counter)
 
