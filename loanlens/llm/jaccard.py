@@ -286,6 +286,7 @@ def _link_across_chunks(
         F.max("slack").alias("slack"),
         _n_chunks(chunk_shingles),
     )
+    overlap = "least(a.reach, b.reach)"
     meetings = (
         branches.alias("a")
         .join(branches.alias("b"), "block")
