@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanlens.llm import signature_tree
@@ -260,7 +260,7 @@ def _link_within_chunks(
         )
 
     schema = "block long, set_no long, id long, was_cut boolean, label long, with_hub boolean"
-    return pin_and_release(chunked.groupBy("block", "chunk").applyInArrow(link, schema))
+    return pin_and_release(_dealt_by(chunked, "block", "chunk").applyInArrow(link, schema))
 
 
 def _link_across_chunks(
@@ -325,7 +325,12 @@ def _link_across_chunks(
         classes = [linker.class_of(label) for label in linked]
         return pa.table([pa.array(ids, pa.int64()) for ids in (linked, classes)], ["id", "label"])
 
-    return tiled.groupBy(*tile).applyInArrow(link, "id long, label long")
+    return _dealt_by(tiled, *tile).applyInArrow(link, "id long, label long")
+
+
+def _dealt_by(df: DataFrame, *keys: str) -> GroupedData:
+    """Group with a shuffle on all keys. Left alone, Spark would keep a joined block in one task."""
+    return df.repartition(*keys).groupBy(*keys)
 
 
 def _n_chunks(chunk_shingles: int) -> Column:
