@@ -20,6 +20,7 @@ from loanlens.llm.tree_model import Forest, TreeModel
 from loanlens.runtime import ship_with_tasks
 
 FOREST_NODES = 50_000
+LEAST_MARGINAL = 0.15
 
 
 def sample_pages(pages: DataFrame, max_pages: int, max_chars: int = 200_000) -> DataFrame:
@@ -65,10 +66,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Give each row its `carry` columns, the main `text` of its `html`, and its `n_chars`.
 
-    The text is the blocks whose marginal is above one half, in page order and joined by a space,
-    with references decoded and white space collapsed. A null or empty page gives an empty text.
-    Pages are read whole, however long, deep or broken. Repeated rows get the same result, and an
-    empty table gives no rows. A result replaces a carried column of its name. Nothing is shuffled.
+    The text is the blocks whose marginal is above `LEAST_MARGINAL` and above half of the page's
+    highest. They are joined by a space in page order, with references decoded and white space
+    collapsed. A null or empty page gives an empty text. Pages are read whole, however long, deep or
+    broken. Repeated rows get the same result, and an empty table gives no rows. A result replaces a
+    carried column of its name. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -84,9 +86,11 @@ def main_texts(model: TreeModel, pages: Iterable[str | None]) -> list[str]:
     """The main text of each page of a batch."""
     texts = []
     for trees in _groves(map(dom.parse, pages)):
-        is_on = iter((model.marginals(_forest(trees))[0] > 0.5).tolist())
+        marginals = iter(model.marginals(_forest(trees))[0].tolist())
         for nodes in trees:
-            texts.append(" ".join(node.text for node, on in zip(nodes, is_on) if on and node.text))
+            blocks = [(chance, node.text) for node, chance in zip(nodes, marginals) if node.text]
+            bar = max(max(blocks, default=(0,))[0] / 2, LEAST_MARGINAL)
+            texts.append(" ".join(text for chance, text in blocks if chance > bar))
     return texts
 
 
@@ -104,15 +108,19 @@ def _groves(trees: Iterable[list[Node]]) -> Iterator[list[list[Node]]]:
 
 
 def _forest(trees: Sequence[list[Node]]) -> Forest:
-    """An edge's kind is its parent's. Texts and elements each weigh the clues in their own way."""
+    """An edge's kind is its parent's.
+
+    A clue means different things for a text and for an element, and in pages that do and don't
+    mark their content, so it is four features.
+    """
     sizes = [len(nodes) for nodes in trees]
     parents, depths, kinds = np.array([(n.parent, n.depth, n.kind) for t in trees for n in t]).T
     parents = np.where(parents < 0, -1, parents + np.repeat(np.cumsum(sizes) - sizes, sizes))
     clues = b"".join(bytes(row) for nodes in trees for row in page_clues.clues(nodes))
     clues = np.frombuffer(clues, bool).reshape(len(kinds), -1)
-    is_text = (kinds == Kind.TEXT)[:, None]
-    features = [np.eye(len(Kind))[kinds], clues & is_text, clues & ~is_text]
-    return Forest(parents, depths, kinds[parents], np.hstack(features))
+    cases = 2 * (kinds == Kind.TEXT)[:, None] + clues[:, :1]
+    features = [np.eye(len(Kind), dtype=bool)[kinds], *(clues & (cases == k) for k in range(4))]
+    return Forest(parents, depths, kinds[parents], np.hstack(features).astype(np.float32))
 
 
 def _states(nodes: list[Node], main_text: str) -> list[bool] | None:

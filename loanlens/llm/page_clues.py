@@ -18,11 +18,12 @@ class Layout:
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes = nodes
         titles = [i for i, node in enumerate(nodes) if node.kind == Kind.TITLE and node.n_chars]
+        articles = [i for i, node in enumerate(nodes) if node.kind == Kind.ARTICLE]
         # Sites wrap whole pages in a form, or in an element that is named after the sidebar.
-        self.over_any_title = self.ancestors(titles)
+        self.over_start = self.ancestors(titles or articles[:1])
         wrappers = {
             i
-            for i in self.over_any_title
+            for i in self.over_start
             if nodes[i].kind != Kind.MARGIN and 2 * nodes[i].n_chars > nodes[0].n_chars
         }
         self.is_furniture = [
@@ -32,9 +33,11 @@ class Layout:
         self.is_content = [n.kind == Kind.ARTICLE or n.hints == Hint.CONTENT for n in nodes]
         self.in_article = self.below(node.kind == Kind.ARTICLE for node in nodes)
         self.in_content = self.below(self.is_content)
+        over_article = self.ancestors(articles)
         self.is_masthead = [
-            (node.hints == Hint.HEADER or node.kind == Kind.HEADER) and not in_content
-            for node, in_content in zip(nodes, self.in_content)
+            (node.hints == Hint.HEADER or node.kind == Kind.HEADER)
+            and not (self.in_content[i] or i in over_article)
+            for i, node in enumerate(nodes)
         ]
         self.trust = self._trust()
         trusted = [i for i in titles if self.trust[i] >= 1]
@@ -98,7 +101,7 @@ class Layout:
 
 
 def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
-    """The features of each node, other than its kind."""
+    """Each node's features, other than its kind. The first says if the page marks its content."""
     layout = Layout(nodes)
     title, body = layout.title, layout.body
     over_title, over_body = layout.ancestors([title]), layout.ancestors([body])
@@ -107,12 +110,13 @@ def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
     named_frame = max((i for i in over_body if layout.is_content[i]), default=body)
 
     # An element whose end tag is missing holds the rest of the page, whatever it was meant for.
-    unclosed = over_body & layout.over_any_title - {body}
+    unclosed = over_body & layout.over_start - {body}
     is_aside = [
-        (layout.is_furniture[i] or layout.is_masthead[i]) and i not in unclosed
+        (layout.is_furniture[i] and i not in unclosed) or layout.is_masthead[i]
         for i in range(len(nodes))
     ]
     in_aside = layout.below(is_aside)
+    all_aside = all(aside for aside, node in zip(in_aside, nodes) if len(node.text) > node.n_linked)
     in_masthead = layout.below(layout.is_masthead)
     in_margin = layout.below(node.kind == Kind.MARGIN for node in nodes)
     looks = nodes[body].depth, nodes[body].style
@@ -122,36 +126,41 @@ def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
         styles[node.style] += (node.n_chars - node.n_linked) * (node.parent == body)
     usual = max(styles, key=styles.get, default=None)
     in_usual = layout.below(node.parent == body and node.style == usual for node in nodes)
-    in_box = layout.below(i > body and node.kind == Kind.BOX for i, node in enumerate(nodes))
+    in_inset = layout.below(
+        i > body and node.kind == Kind.BOX and not in_usual[i] for i, node in enumerate(nodes)
+    )
     n_children = Counter(node.parent for node in nodes if node.n_chars)
 
     rows = []
     for i, node in enumerate(nodes):
-        in_body = body <= i <= nodes[body].last
-        in_frame = frame <= i <= nodes[frame].last
         is_plain = not in_aside[i]
+        in_body = is_plain and body <= i <= nodes[body].last
+        in_frame = is_plain and frame <= i <= nodes[frame].last
         rows.append(
             (
+                layout.in_content[body],
                 layout.is_content[i],
                 layout.is_furniture[i],
                 is_aside[i],
                 in_aside[i],
+                all_aside,
                 in_masthead[i],
                 in_margin[i],
                 0 < article <= i <= nodes[article].last and is_plain,
                 i > nodes[article].last,
                 layout.in_content[i] and is_plain,
-                layout.in_content[body] and not layout.in_content[i],
+                not layout.in_content[i],
                 i in over_title or node.parent == title,
                 i in over_body,
+                i in over_body and layout.trust[body] >= 1 and body > 0,
                 in_body,
-                in_body and is_plain and not in_box[i],
+                in_body and not in_inset[i],
                 in_usual[i] and is_plain,
                 in_frame,
-                in_frame and frame > 0 and is_plain,
+                in_frame and frame > 0,
                 named_frame <= i <= nodes[named_frame].last and is_plain,
                 in_twin[i] and in_frame,
-                in_twin[i] and looks[1] != "div." and is_plain,
+                in_twin[i] and looks[1] not in ("div.", "td.") and is_plain,
                 node.last < title,
                 title < i < body and i not in over_body,
                 i < body and is_plain and 0 <= nodes[body].offset - node.offset < 120,

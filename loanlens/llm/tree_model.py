@@ -53,7 +53,8 @@ class TreeModel:
                 np.bincount(forest.edge_kinds, share * has_parent, n_edge_kinds)
                 for share in (on - on_under_on, on_under_on)
             ]
-            return np.concatenate([on @ forest.features, np.column_stack(edges).ravel()])
+            features = on.astype(forest.features.dtype) @ forest.features
+            return np.concatenate([features, np.column_stack(edges).ravel()])
 
         def model(parameters: np.ndarray) -> Self:
             return cls(parameters[:n_features], parameters[n_features:].reshape(-1, 2))
@@ -76,7 +77,7 @@ class TreeModel:
 
         Messages and beliefs are kept as log odds.
         """
-        below = forest.features @ self.weights
+        below = (forest.features @ self.weights.astype(forest.features.dtype)).astype(float)
         under_off, under_on = self.couplings[forest.edge_kinds].T
         upward = np.zeros(len(below))
         for level in reversed(forest.levels):
