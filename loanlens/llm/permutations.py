@@ -8,11 +8,13 @@ to a query is summed from the query's own posting lists (Amato and Savino, 2008)
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 from typing import Self
 
 import numpy as np
 
-QUERY_BLOCK = 128
+# So many vectors and queries are summed at a time, which keeps the sums in the processor's cache.
+SEGMENT_ROWS, QUERY_BLOCK = 1024, 512
 TRIAL_QUERIES = 512
 
 
@@ -22,15 +24,18 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 class InvertedFile:
-    """For each pivot, the vectors that have it among their nearest, and how near."""
+    """For each pivot, the vectors that have it among their nearest, and how near, by segment."""
 
     def __init__(self, permutations: np.ndarray, norms: np.ndarray, n_pivots: int) -> None:
         self.depth = permutations.shape[1]
         self.norms = norms
-        postings = np.argsort(permutations.ravel(), kind="stable").astype(np.int32)
+        self.n_pivots = n_pivots
+        segments = np.arange(len(norms)) // SEGMENT_ROWS
+        lists = (segments[:, None] * n_pivots + permutations).ravel()
+        postings = np.argsort(lists, kind="stable").astype(np.int32)
         self.rows = postings // self.depth
         self.weights = (self.depth - postings % self.depth).astype(np.int16)
-        self.starts = np.searchsorted(permutations.ravel()[postings], np.arange(n_pivots + 1))
+        self.starts = [0, *np.cumsum(np.bincount(lists)).tolist()]
 
     def footrules(self, queries: np.ndarray) -> np.ndarray:
         """The footrule from each query permutation to each vector's.
@@ -39,12 +44,11 @@ class InvertedFile:
         nothing in common are depth * (depth + 1) apart, and each common pivot saves twice the
         lesser of its two distances from that last place.
         """
-        asked = np.zeros((len(self.starts) - 1, len(queries)), np.int16)
+        asked = np.zeros((self.n_pivots, len(queries)), np.int16)
         asked[queries, np.arange(len(queries))[:, None]] = np.arange(self.depth, 0, -1)
         saved = np.zeros((len(self.norms), len(queries)), np.int16)
-        for pivot in np.unique(queries):
-            posted = slice(self.starts[pivot], self.starts[pivot + 1])
-            saved[self.rows[posted]] += np.minimum(self.weights[posted, None], asked[pivot])
+        for weights, (start, end) in zip(cycle(asked), pairwise(self.starts)):
+            saved[self.rows[start:end]] += np.minimum(self.weights[start:end, None], weights)
         return self.depth * (self.depth + 1) - 2 * saved.T.astype(np.int32, order="C")
 
     def promises(self, queries: np.ndarray) -> Iterator[np.ndarray]:

@@ -197,8 +197,10 @@ def _search_shard(shard: pa.Table, lane: pa.Table, n_pivots: int, k: int) -> pa.
             lane["cutoff"].to_numpy(),
             posted.promises(_matrix(lane["permutation"])),
         ):
-            cutoff = min(cutoff, np.partition(promise, -enough)[-enough])
-            rows = np.flatnonzero((promise >= cutoff) & (ids != query_id))
+            rows = np.flatnonzero(promise >= cutoff)
+            if len(rows) < enough:
+                rows = np.flatnonzero(promise >= np.partition(promise, -enough)[-enough])
+            rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this rounds equal vectors equally wherever they lie.
             products = (vectors[rows] * query).sum(axis=1)
             best = np.lexsort((ids[rows], -products))[:k]
