@@ -3,142 +3,82 @@
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the mean log frequency of its longest n-grams that any language knows (Jauhiainen et al., 2016). A
 language that lacks a word or an n-gram gives it a fixed, very low frequency.
+
+A vocabulary grows with its corpus, so the model is a table. The commonest words, which make up
+nearly all of any text, are also held in each task's memory. Only the others are joined to the table.
 """
 
 import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import Self
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.frames import carrying, with_carried
-from loanlens.runtime import broadcast_if_small, pin, share_with_tasks, ship_with_tasks
+from loanlens.llm.frames import carrying, pin_and_release, with_carried
+from loanlens.runtime import collect_at_most, pin, share_with_tasks, ship_with_tasks, small_table
 
 UNDETERMINED = "und"
 UNSEEN_FREQUENCY = 1e-8
 LONGEST_GRAM = 5
-# Longer words enter the model by their n-grams alone, which bounds its size in bytes.
-LONGEST_WORD = 40
 # The `order` of whole words. That of an n-gram is its length.
 WHOLE_WORD = 0
+# Gains are whole multiples of this, so their sums are exact in whatever order they are taken.
+GAIN_STEP = 2.0**-24
 
+MAX_LANGUAGES = 10_000
+CACHED_GAINS, LONGEST_CACHED = 500_000, 40
 SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
-class Level:
-    """The words, or the n-grams of one length, as a sparse matrix of gains by language.
+class LanguageModel:
+    """The `languages` in order of precedence, and a table of all `features`.
 
-    A gain is a log frequency less that of the unseen. Feature k has rows `starts[k]` to the next.
+    A row has the `order` and text of a `feature`, its count `n`, and its `gains`: for each
+    `language` that has it, by number, its log frequency less that of the unseen.
     """
 
-    features: pa.Array
-    starts: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-
-    @classmethod
-    def from_entries(cls, entries: pa.Table, languages: Sequence[str]) -> Self:
-        """Index rows of `feature`, `lang` and `gain`."""
-        entries = entries.sort_by("feature")
-        features, sizes = pc.value_counts(entries["feature"]).flatten()
-        numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-        return cls(features, np.append(0, np.cumsum(sizes)), numbers, entries["gain"].to_numpy())
-
-    def sum_gains(
-        self, owners: np.ndarray, features: pa.Array, shape: tuple[int, int]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Sum the gains of features by language and owner, and count each owner's known ones."""
-        places = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        owners, places = owners[places >= 0], places[places >= 0]
-        sizes = np.diff(self.starts)[places]
-        rows = np.repeat(self.starts[places + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        sums = np.zeros(shape)
-        np.add.at(sums, (self.languages[rows], np.repeat(owners, sizes)), self.gains[rows])
-        return sums, np.bincount(owners, minlength=shape[1])
+    languages: list[str]
+    features: DataFrame
 
+    def of_orders(self, *orders: int) -> DataFrame:
+        """The words, or the n-grams of some lengths."""
+        return self.features.where(F.col("order").isin(*orders))
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The `languages` in order of precedence, and a level for each order of feature."""
 
-    languages: list[str]
-    levels: list[Level]
-
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text, and its share of the likelihood."""
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        owners, words = _words(texts)
-        encoded = words.dictionary_encode()
-        scores, codes = self.word_scores(encoded.dictionary), encoded.indices.to_numpy()
-        totals = np.array([np.bincount(owners, own[codes], len(texts)) for own in scores])
-        shares = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        names = np.where(has_letter, np.array(self.languages)[totals.argmax(axis=0)], UNDETERMINED)
-        return names.tolist(), shares * has_letter
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """By language and word, the mean gain at the first level that knows any of the word."""
-        scores = np.zeros((len(self.languages), len(words)))
-        waiting = np.arange(len(words))
-        for order in (WHOLE_WORD, *range(LONGEST_GRAM, 0, -1)):
-            owners, features = _features(words.take(waiting), order)
-            sums, n = self.levels[order].sum_gains(owners, features, (len(scores), len(waiting)))
-            scores[:, waiting] = sums / np.maximum(n, 1)
-            waiting = waiting[n == 0]
-        return scores
-
-
-def fit_languages(labelled: DataFrame, max_entries: int = 500_000) -> LanguageModel:
-    """Count the words and n-grams of every `text` that has a `lang`.
-
-    The model keeps the most frequent ones, `max_entries` at most, split evenly among languages:
-    half for words and half for n-grams. That bounds what is collected and broadcast. Features that
-    tie at the limit are all left out, so the model doesn't depend on partitioning.
-    """
+def fit_languages(labelled: DataFrame) -> LanguageModel:
+    """Count the words and n-grams of every `text` that has a `lang`, and keep them all."""
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     words = texts.mapInArrow(_count_words, "lang string, word string, n long")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    features = words.mapInArrow(_count_features, "lang string, order int, feature string, n long")
-    counts = pin(features.groupBy("lang", "order", "feature").agg(F.sum("n").alias("n")))
-
-    sizes = counts.where("order = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    most = max_entries // (2 * LONGEST_GRAM)
-    languages = [row["lang"] for row in sizes.orderBy(F.desc("n"), "lang").take(most + 1)]
-    if len(languages) > most:
-        raise ValueError(f"A model of {max_entries:,} entries has no room for so many languages")
-
-    room = max_entries // (2 * max(len(languages), 1))
-    level = "PARTITION BY lang, order"
-    cutoffs = (
-        counts.groupBy("lang", "order", "n")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({level} ORDER BY n DESC) AS rank",
-            f"sum(count * n) OVER ({level}) AS total",
-        )
-        .where(f"rank <= IF(order = {WHOLE_WORD}, {room}, {room // LONGEST_GRAM})")
-        .groupBy("lang", "order", "total")
-        .agg(F.min("n").alias("least"))
+    words = pin_and_release(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+
+    per_word = ["1", "length(word)"]
+    per_word += [f"greatest(length(word) + 3 - {k}, 0)" for k in range(2, LONGEST_GRAM + 1)]
+    totals = F.array(*(F.expr(f"sum(n * {count})") for count in per_word)).alias("totals")
+    sizes = collect_at_most(words.groupBy("lang").agg(totals), MAX_LANGUAGES, "languages")
+    sizes.sort(key=lambda row: (-row["totals"][1], row["lang"]))
+    numbered = [(number, *row) for number, row in enumerate(sizes)]
+    schema = "language int, lang string, totals array<long>"
+    languages = F.broadcast(small_table(labelled.sparkSession, numbered, schema))
+
+    gain = F.log(F.col("n") / F.get("totals", "order")) - math.log(UNSEEN_FREQUENCY)
+    entry = F.struct("language", _stepped(F.greatest(gain, F.lit(0.0))).alias("gain"))
+    features = (
+        words.mapInArrow(_count_features, "lang string, order int, feature string, n long")
+        .groupBy("lang", "order", "feature")
+        .agg(F.sum("n").alias("n"))
+        .join(languages, "lang")
+        .groupBy("order", "feature")
+        .agg(F.sum("n").alias("n"), F.collect_list(entry).alias("gains"))
     )
-    gain = F.log(F.col("n") / F.col("total")) - math.log(UNSEEN_FREQUENCY)
-    entries = (
-        counts.join(broadcast_if_small(cutoffs), ["lang", "order"])
-        .where("n >= least")
-        .select("order", "feature", "lang", F.greatest(gain, F.lit(0.0)).alias("gain"))
-        .toArrow()
-    )
-    by_order = [entries.filter(pc.field("order") == order) for order in range(LONGEST_GRAM + 1)]
-    return LanguageModel(languages, [Level.from_entries(own, languages) for own in by_order])
+    return LanguageModel([row["lang"] for row in sizes], pin_and_release(features))
 
 
 def identify_languages(
@@ -152,18 +92,120 @@ def identify_languages(
     Repeated rows get the same result, and an empty table gives no rows. A result replaces a carried
     column of its name.
     """
-    shared = share_with_tasks(docs.sparkSession, model)
+    scored = language_gains(carrying(docs, carry, text=F.col("text")), model, ["carried"])
+    names = F.lit(model.languages).cast("array<string>")
+    winner = F.get(names, F.expr("int(array_position(gains, best)) - 1"))
+    share = "try_divide(1, aggregate(gains, 0D, (total, gain) -> total + exp(gain - best)))"
+    predicted = scored.withColumn("best", F.array_max("gains")).select(
+        "carried",
+        F.coalesce(winner, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(F.expr(share), F.lit(0.0)).alias("score"),
+    )
+    return with_carried(predicted, "lang_pred", "score")
+
+
+def language_gains(
+    docs: DataFrame,
+    model: LanguageModel,
+    carry: Sequence[str] = ("doc_id",),
+    cached_gains: int = CACHED_GAINS,
+) -> DataFrame:
+    """Give each row its `carry` columns and `gains`: the sum over its words, for each language.
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    That is null for a text without a letter. `cached_gains` bounds the part of the model that is
+    collected and broadcast. It has no effect on the result.
+    """
+    shared = share_with_tasks(docs.sparkSession, _commonest_words(model, cached_gains))
+    n_languages = len(model.languages)
+
+    @F.arrow_udf("common array<double>, others array<string>")
+    def sum_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shared.value.predict(batch[rows]) for rows in _slices(batch)]
-            names = pa.array([name for names, _ in parts for name in names], pa.string())
-            scores = pa.array(np.concatenate([scores for _, scores in parts]))
-            yield pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+            parts = [_sum_common(batch[rows], shared.value, n_languages) for rows in _slices(batch)]
+            yield pa.concat_arrays(parts)
+
+    rows = carrying(docs, carry, summed=sum_common("text")).select("carried", "summed.*")
+    rows = pin(rows.withColumn("row", F.monotonically_increasing_id()))
+    tallies = pin_and_release(
+        rows.select("row", F.explode("others").alias("feature"))
+        .join(model.of_orders(WHOLE_WORD).hint("merge"), "feature", "left")
+        .selectExpr("row", "IF(gains IS NULL, feature, NULL) AS word", "inline_outer(gains)")
+        .groupBy("row", "word", "language")
+        .agg(F.sum("gain").alias("gain"), F.count("*").alias("times"))
+    )
+    unseen = tallies.where("word IS NOT NULL").withColumn("key", F.xxhash64("word"))
+    backed_off = (
+        unseen.select("row", "key", "times")
+        .join(_back_off(unseen.select("key", "word").distinct(), model).hint("merge"), "key")
+        .selectExpr("row", "language", "times * gain AS gain")
+    )
+    rest = (
+        backed_off.union(tallies.where("word IS NULL").select("row", "language", "gain"))
+        .groupBy("row", "language")
+        .agg(F.sum("gain").alias("gain"))
+        .groupBy("row")
+        .agg(F.expr("map_from_entries(collect_list(struct(language, gain))) AS rest"))
+    )
+    gains = F.expr("transform(common, (gain, k) -> gain + coalesce(try_element_at(rest, k), 0))")
+    return with_carried(rows.join(rest, "row", "left").withColumn("gains", gains), "gains")
+
+
+def _commonest_words(model: LanguageModel, n_gains: int) -> pa.Table:
+    """The most frequent short words, as many as have `n_gains` gains between them."""
+    words = model.of_orders(WHOLE_WORD).where(F.length("feature") <= LONGEST_CACHED)
+    by_count = words.groupBy("n").agg(F.sum(F.size("gains")).alias("n_gains"))
+    fitting = by_count.selectExpr("n", f"sum(n_gains) OVER (ORDER BY n DESC) <= {n_gains} AS fits")
+    least = fitting.where("fits").agg(F.min("n")).first()[0]
+    return words.where(F.col("n") >= least).select("feature", "gains").toArrow().combine_chunks()
+
+
+def _sum_common(texts: pa.Array, common: pa.Table, n_languages: int) -> pa.Array:
+    """Sum the gains of each text's `common` words by language, and list its other words."""
+    owners, words = _words(texts)
+    encoded = words.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    gains = common["gains"].take(pc.index_in(encoded.dictionary, common["feature"]))
+    languages, values = (field.to_numpy() for field in pc.list_flatten(gains).flatten())
+    scores = np.zeros((n_languages, len(gains)))
+    scores[languages, pc.list_parent_indices(gains).to_numpy()] = values
+    sums = np.array([np.bincount(owners, own[codes], len(texts)) for own in scores], float)
+
+    edges = np.arange(len(texts) + 1)
+    no_letter = pc.invert(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+    is_other = gains.is_null().to_numpy()[codes]
+    totals = pa.ListArray.from_arrays(edges * n_languages, sums.T.ravel(), mask=no_letter)
+    others = pa.ListArray.from_arrays(owners[is_other].searchsorted(edges), words.filter(is_other))
+    return pa.StructArray.from_arrays([totals, others], ["common", "others"])
+
+
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Give the `key` of each `word` a mean `gain` by `language`, from its longest known n-grams.
+
+    The longest n-grams settle most words, so shorter ones are made only for the few that are left.
+    """
+    words = pin_and_release(words)
+    settled = pin_and_release(_mean_gains(words, model, [LONGEST_GRAM]))
+    waiting = words.join(settled, "key", "left_anti")
+    return settled.union(_mean_gains(waiting, model, range(1, LONGEST_GRAM)))
+
+
+def _mean_gains(words: DataFrame, model: LanguageModel, orders: Sequence[int]) -> DataFrame:
+    """Score each word at the highest of these orders at which any of its n-grams is known."""
+    mean = F.col("gain") / F.expr("sum(n_known) OVER (PARTITION BY key)")
+    return (
+        words.mapInArrow(partial(_list_grams, orders=orders), "key long, order int, feature string")
+        .join(model.of_orders(*orders).hint("merge"), ["order", "feature"])
+        .selectExpr("key", "order", "posexplode(gains) AS (place, entry)")
+        .groupBy("key", "order", "entry.language")
+        .agg(F.sum("entry.gain").alias("gain"), F.expr("count_if(place = 0) AS n_known"))
+        .selectExpr("*", "order = max(order) OVER (PARTITION BY key) AS is_highest")
+        .where("is_highest")
+        .select("key", "language", _stepped(mean).alias("gain"))
+    )
 
-    predicted = carrying(docs, carry, prediction=predict("text")).select("carried", "prediction.*")
-    return with_carried(predicted, "lang_pred", "score")
+
+def _stepped(gain: Column) -> Column:
+    return F.rint(gain / GAIN_STEP) * GAIN_STEP
 
 
 def _slices(texts: pa.Array) -> list[slice]:
@@ -199,8 +241,7 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
     From two characters on, n-grams include the blanks at a word's edges.
     """
     if order == WHOLE_WORD:
-        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= LONGEST_WORD)
-        return short, words.take(short)
+        return np.arange(len(words)), words
     edge = " " if order > 1 else ""
     points, lengths = _code_points(pc.binary_join_element_wise(edge, words, edge, ""))
     owners = np.repeat(np.arange(len(words)), lengths)
@@ -209,6 +250,16 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
     return owners[starts], pa.chunked_array(pa.array(grams.ravel(), pa.string()))
 
 
+def _list_grams(
+    batches: Iterator[pa.RecordBatch], orders: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, order in product(_slices(batch["word"]), orders):
+            owners, grams = _features(batch["word"][rows], order)
+            columns = [batch["key"][rows].take(owners), np.full(len(grams), order, np.int32), grams]
+            yield from pa.table(columns, ["key", "order", "feature"]).to_batches()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, rows in _by_language(batches, "text"):
         words, counts = pc.value_counts(_words(rows["text"])[1]).flatten()

@@ -1,9 +1,10 @@
 """Language scores against their definition, and accuracy on held-out documents."""
 
 import math
+import re
 import zlib
+from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
 from loanlens.llm import language, queries
@@ -12,11 +13,37 @@ from tests.support import sample_dir, sample_table
 
 
 def gain(frequency):
-    return math.log(frequency / language.UNSEEN_FREQUENCY)
+    return math.log(frequency / language.UNSEEN_FREQUENCY) if frequency else 0
 
 
-def scores(model, word):
-    return model.word_scores(pa.array([word]))[:, 0].tolist()
+def scores(spark, model, *texts, **options):
+    scored = language.language_gains(documents(spark, enumerate(texts)), model, **options)
+    return [row.gains for row in sorted(scored.collect())]
+
+
+def features(word, order):
+    padded = f" {word} " if order > 1 else word
+    return [padded[k : k + order] for k in range(len(padded) - order + 1)] if order else [word]
+
+
+def word_by_word(rows, languages, texts):
+    counts = defaultdict(Counter)
+    for _, text, lang in rows:
+        for word in re.findall("[a-z]+", text.lower()):
+            for order in range(6):
+                counts[lang, order].update(features(word, order))
+    totals = {key: found.total() for key, found in counts.items()}
+
+    def score(word, lang):
+        for order in (0, 5, 4, 3, 2, 1):
+            own = features(word, order)
+            if known := [f for f in own if any(counts[other, order][f] for other in languages)]:
+                shares = [counts[lang, order][f] / totals[lang, order] for f in known]
+                return sum(map(gain, shares)) / len(known)
+        return 0
+
+    split = [re.findall("[a-z]+", text.lower()) for text in texts]
+    return [[sum(score(word, lang) for word in own) for lang in languages] for own in split]
 
 
 @pytest.fixture(scope="module")
@@ -26,41 +53,50 @@ def tiny(spark):
     return language.fit_languages(with_clashing_columns(documents(spark, rows)))
 
 
-def test_a_known_word_is_scored_by_its_frequency(tiny):
+def test_a_known_word_is_scored_by_its_frequency(spark, tiny):
     assert tiny.languages == ["en", "fr"]
-    assert scores(tiny, "the") == pytest.approx([gain(2 / 4), gain(1 / 3)])
-    assert scores(tiny, "chat") == pytest.approx([0, gain(1 / 3)])
+    the, chat = scores(spark, tiny, "the", "chat")
+    assert the == pytest.approx([gain(2 / 4), gain(1 / 3)])
+    assert chat == pytest.approx([0, gain(1 / 3)])
 
 
-def test_an_unseen_word_backs_off_to_its_longest_known_grams(tiny):
+def test_an_unseen_word_backs_off_to_its_longest_known_grams(spark, tiny):
     # French has three 5-grams, " chat" among them. Of "oco", only the letter c is known.
-    assert scores(tiny, "chats") == pytest.approx([0, gain(1 / 3)])
-    assert scores(tiny, "oco") == pytest.approx([gain(1 / 12), gain(1 / 9)])
-    assert scores(tiny, "zzz") == [0, 0]
+    chats, oco, zzz = scores(spark, tiny, "chats", "oco", "zzz")
+    assert chats == pytest.approx([0, gain(1 / 3)])
+    assert oco == pytest.approx([gain(1 / 12), gain(1 / 9)])
+    assert zzz == [0, 0]
 
 
-def test_ties_and_texts_without_letters(tiny):
-    names, shares = tiny.predict(pa.array(["the", "漢字", "12 ²_ ́", None, "LE 7chat"]))
-    assert names == ["en", "en", "und", "und", "fr"]
+def test_ties_and_texts_without_letters(spark, tiny):
+    docs = documents(spark, enumerate(["the", "漢字", "12 ²_ \u0301", None, "LE 7chat"]))
+    _, names, shares = zip(*sorted(language.identify_languages(docs, tiny).collect()))
+    assert names == ("en", "en", "und", "und", "fr")
     assert shares == pytest.approx([0.6, 0.5, 0, 0, 1])
 
 
 def test_odd_rows(spark, tiny):
-    docs = with_clashing_columns(documents(spark, odd_rows()))
+    rows = [*odd_rows(), (1, "chat" * 100_000)]
+    docs = with_clashing_columns(documents(spark, rows))
     found = language.identify_languages(docs, tiny, carry=docs.columns).collect()
-    assert len(found) == len(odd_rows())
+    assert len(found) == len(rows)
     for row in found:
         assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or ""))
         assert 0 <= row.score <= 1
 
 
-def test_a_small_model_stays_within_its_bound_and_still_knows_unseen_words(spark):
+def test_every_word_counts_however_few_are_held_in_memory(spark, many_partitions):
     alphabets = {"en": "etaoinsh", "xx": "etaokuvz"}
     rows = [(n, prose(n, 500, alphabets[lang]), lang) for n in range(10) for lang in alphabets]
-    model = language.fit_languages(documents(spark, rows), max_entries=400)
-    assert 100 < sum(len(level.gains) for level in model.levels) <= 400
-    texts = pa.array([prose(99, 20, letters) for letters in alphabets.values()])
-    assert model.predict(texts)[0] == list(alphabets)
+    rows.append((10, "tao" * 30, "xx"))
+    texts = [prose(99, 20, letters) for letters in alphabets.values()]
+    texts += [rows[0][1], rows[-1][1], "qhq qhq qq"]
+    model = language.fit_languages(documents(spark, rows))
+
+    found, *others = (scores(spark, model, *texts, cached_gains=n) for n in (0, 400, 10**6))
+    assert others == [found, found]
+    assert found == [pytest.approx(own) for own in word_by_word(rows, model.languages, texts)]
+    assert [model.languages[own.index(max(own))] for own in found[:2]] == list(alphabets)
 
 
 def test_held_out_accuracy(spark):
