@@ -23,6 +23,7 @@ PLACEMENT_SCHEMA = (
     "piece int, start long, size long, text string"
 )
 LANE_BITS = 32
+TASKS_PER_CORE, TASK_BYTES = 8, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ def pack_documents(
     )
     # A word and its blank take two bytes or more, which bounds the pieces without counting words.
     at_most = F.sum(F.ceil((F.octet_length("text") + 1) / (2 * rules.capacity)))
-    n_lanes = math.ceil((docs.agg(at_most).first()[0] or 1) / rules.lane_pieces)
+    n_pieces, n_bytes = docs.agg(at_most, F.sum(F.octet_length("text"))).first()
+    n_lanes = math.ceil((n_pieces or 1) / rules.lane_pieces)
     start = F.col("piece").cast("long") * rules.capacity
     pieces = (
         sized.select("*", F.posexplode(_cut(rules.capacity)).alias("piece", "piece_text"))
@@ -69,8 +71,10 @@ def pack_documents(
         .withColumn("lane", F.expr(f"int(pmod(xxhash64(doc_id, piece, text), {n_lanes}))"))
         .drop("piece_text", "n_words")
     )
-    # Lanes are sized already, so each gets a task of its own instead of being hashed together.
-    lanes = pieces.repartitionById(n_lanes, "lane").groupBy("lane")
+    # Lanes are alike in size, so dealing them out in turn fills tasks more evenly than hashing.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_lanes, max(TASKS_PER_CORE * cores, math.ceil((n_bytes or 0) / TASK_BYTES)))
+    lanes = pieces.repartitionById(n_tasks, "lane").groupBy("lane")
     return lanes.applyInArrow(lambda lane: _pack_lane(lane, rules), PLACEMENT_SCHEMA)
 
 

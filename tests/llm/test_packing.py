@@ -69,6 +69,18 @@ def test_odd_rows_and_a_flood_of_copies(spark, many_partitions):
     assert tuples(packing.pack_documents(docs.repartition(5), rules)) == tuples(result)
 
 
+def test_lanes_that_share_a_task_are_packed_as_if_alone(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 1 + n % 9), "en", f"s{n % 4}") for n in range(200)])
+    rules = PackingRules(64, 2, lane_pieces=25)
+    apart = tuples(packing.pack_documents(docs, rules))
+    monkeypatch.setattr(packing, "TASKS_PER_CORE", 0)
+    monkeypatch.setattr(packing, "TASK_BYTES", 2500)
+    together = packing.pack_documents(docs, rules)
+    assert together.select(F.spark_partition_id()).distinct().count() == 3
+    assert len({row[0] >> packing.LANE_BITS for row in apart}) == 8
+    assert tuples(together) == apart
+
+
 def test_sequences_join_their_pieces_in_order(spark):
     docs = documents(spark, [(1, "a"), (2, "b c d e f"), (3, "g h")])
     joined = packing.join_sequences(packing.pack_documents(docs, PackingRules(4)), "|")
