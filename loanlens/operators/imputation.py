@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import number_array, steady_mean
 from loanlens.functions.text import quoted, text_array
+from loanlens.operators.donor_index import DonorIndex
 from loanlens.operators.neighbours import Points, nearest_donors
 from loanlens.runtime import broadcast_if_small, pin_and_measure, small_table
-from loanlens.sources.storage import write_table
 
 _DONOR_SCHEMA = "id bigint, point array<double>"
 _FILL_SCHEMA = "_key binary, slot int, donor_ids array<bigint>, mean double"
@@ -23,11 +23,15 @@ class NeighbourImputer:
 
     Rows are near by the mean squared difference of the unscaled numbers that both have. The mean
     fills a null for which no donor shares a number. Columns without training values are left out.
+
+    A freshly fitted imputer joins all donors to the rows at hand. A loaded one has an `index`, and
+    reads only the donors that may be near them, so load it to fill many small batches.
     """
 
     means: Mapping[str, float]
     donors: Points
     k: int
+    index: DonorIndex | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, id_column: str, columns: Sequence[str], k: int = 5) -> Self:
@@ -52,14 +56,16 @@ class NeighbourImputer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: Mapping) -> Self:
         """Rebuild an imputer from its folder and what `save` returned."""
-        rows = spark.read.schema(_DONOR_SCHEMA).parquet(f"{folder}/donors")
-        return cls(state["means"], Points(rows, state["n_rows"], state["n_present"]), state["k"])
+        if not state["means"]:
+            return cls({}, Points(small_table(spark, [], _DONOR_SCHEMA), 0), state["k"])
+        index = DonorIndex.open(spark, folder)
+        return cls(state["means"], index.donors, state["k"], index)
 
     def save(self, folder: str) -> dict:
-        """Write the donors into a folder, and return the rest as plain data."""
-        write_table(self.donors.rows, folder, "donors")
-        sizes = {"n_rows": self.donors.n_rows, "n_present": self.donors.n_present}
-        return {"means": self.means, "k": self.k, **sizes}
+        """Write the donors into a folder as an index, and return the rest as plain data."""
+        if self.means:
+            DonorIndex.write(self.donors, self.k, folder)
+        return {"means": self.means, "k": self.k}
 
     @property
     def columns(self) -> list[str]:
@@ -117,7 +123,11 @@ class NeighbourImputer:
         )
         if not size.n_rows:
             return small_table(df.sparkSession, [], _FILL_SCHEMA)
-        found = nearest_donors(Points(rows, size.n_rows), self.donors, self.k, tolerance)
+        recipients = Points(rows, size.n_rows)
+        if self.index:
+            found = self.index.nearest(recipients, tolerance)
+        else:
+            found = nearest_donors(recipients, self.donors, self.k, tolerance)
         return found.withColumnRenamed("id", "_key")
 
 

@@ -137,25 +137,32 @@ class Atlas:
 class Layout:
     """An atlas, and each cell's numbers of shards and salts. A task has one shard and one salt.
 
-    A cell that nobody visits has no salt, and so no task.
+    A cell that nobody visits has no salt, and so no task. Small tasks take turns in a partition.
     """
 
     atlas: Atlas
     shards: np.ndarray
     salts: np.ndarray
+    n_partitions: int
 
-    @property
-    def n_tasks(self) -> int:
-        return int(self.shards @ self.salts)
+    def deal_donors(self, donors: DataFrame) -> DataFrame:
+        """Send each donor of a visited `cell` to the `task` of one shard, with every salt."""
+        first = "first_task + int(pmod(xxhash64(id), n_shards)) * n_salts"
+        return self._deal(donors, f"sequence({first}, {first} + n_salts - 1)")
+
+    def deal_visits(self, visits: DataFrame) -> DataFrame:
+        """Send each visit to the `task` of every shard of its `cell`, with one salt."""
+        first = "first_task + int(pmod(xxhash64(id), n_salts))"
+        return self._deal(visits, f"sequence({first}, {first} + (n_shards - 1) * n_salts, n_salts)")
 
-    def task(
-        self, cells: np.ndarray, shard: np.ndarray | int, salt: np.ndarray | int
-    ) -> np.ndarray:
-        """Number the tasks of these cells. Shards and salts may be given as hashes."""
+    def _deal(self, rows: DataFrame, tasks: str) -> DataFrame:
         sizes = self.shards * self.salts
-        first = (np.cumsum(sizes) - sizes)[cells]
-        offset = shard % self.shards[cells] * self.salts[cells] + salt % self.salts[cells]
-        return (first + offset).astype(np.int32)
+        first_tasks = np.cumsum(sizes) - sizes
+        plan = np.column_stack([np.arange(len(sizes)), first_tasks, self.shards, self.salts])
+        schema = "cell bigint, first_task int, n_shards int, n_salts int"
+        cells = small_table(rows.sparkSession, plan[sizes > 0].tolist(), schema)
+        dealt = rows.join(F.broadcast(cells), "cell")
+        return dealt.selectExpr(f"explode({tasks}) AS task", *rows.drop("cell").columns)
 
 
 def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float = 1.0) -> DataFrame:
@@ -165,7 +172,11 @@ def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float
     saves work: no donor is then more than that many times as far, in Euclidean terms, as the true
     k-th nearest. Donor ids are integers and recipient ids binary.
     """
-    candidates = _candidates(recipients, donors, k, tolerance**2)
+    return keep_nearest(_candidates(recipients, donors, k, tolerance**2), k)
+
+
+def keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """Reduce what the cells found to each null's `k` nearest `donor_ids` and their `mean`."""
     rank = "row_number() OVER (PARTITION BY id, slot ORDER BY distance, donor_id) AS rank"
     return (
         candidates.selectExpr("*", rank)
@@ -178,67 +189,134 @@ def nearest_donors(recipients: Points, donors: Points, k: int, tolerance: float
     )
 
 
-def _candidates(
-    recipients: Points, donors: Points, k: int, slack: float, may_split: bool = True
-) -> DataFrame:
-    """Give each null of each recipient the k best donors of every cell that it visits."""
-    spark = donors.rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    n_cells = donors.n_rows / np.clip(donors.n_rows / cores, MIN_CELL_DONORS, TASK_DONORS / 2)
-    most_cells = min(MAX_CELLS, DONOR_SAMPLE_VALUES / len(donors.n_present) / MIN_SAMPLE_PER_CELL)
-    in_regions = may_split and n_cells > 4 * most_cells
-    n_cells = min(n_cells / most_cells if in_regions else n_cells, most_cells)
-    atlas, cell_donors = _draw_atlas(recipients, donors, n_cells, k, slack)
+def most_cells(donors: Points) -> float:
+    """How many cells the largest sample of these donors can make."""
+    return min(MAX_CELLS, DONOR_SAMPLE_VALUES / len(donors.n_present) / MIN_SAMPLE_PER_CELL)
+
+
+def needs_regions(donors: Points) -> bool:
+    """Tell whether the cells of one sample would be much larger than is good for a task."""
+    return _wanted_cells(donors) > 4 * most_cells(donors)
+
+
+def sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarray]:
+    """Draw donors, those with a rare column more often, and say how many each stands for."""
+    width = len(donors.n_present)
+    size = min(SAMPLE_PER_CELL * max(n_cells, 1), DONOR_SAMPLE_VALUES / width)
+    rates = np.clip(size / width / np.maximum(donors.n_present, 1), size / donors.n_rows, 1.0)
+    is_drawn = " OR ".join(
+        f"(point[{slot}] IS NOT NULL AND draw < {rate:.17e})" for slot, rate in enumerate(rates)
+    )
+    drawn = donors.rows.withColumn("draw", draw("id")).where(is_drawn)
+    sample = _matrix(drawn.select("id", "point").toArrow().sort_by("id"), width)
+    return sample, 1 / np.where(np.isnan(sample), 0.0, rates).max(axis=1)
+
 
+def chart(
+    sample: np.ndarray,
+    weights: np.ndarray,
+    probes: np.ndarray,
+    n_cells: float,
+    k: int,
+    slack: float = 1.0,
+    most_grids: int = MAX_GRIDS,
+) -> tuple[Atlas, np.ndarray]:
+    """Choose grids for recipients like `probes`. Also estimates each cell's number of donors."""
+    n_cells = max(min(n_cells, len(sample) / MIN_SAMPLE_PER_CELL), 1)
+    make_grid = partial(_grid, sample, weights, n_cells)
+    atlas = Atlas(k, slack, sample, [make_grid(np.zeros(sample.shape[1], bool), 0)])
+    atlas = _with_pattern_grids(atlas, make_grid, probes, most_grids)
+    rows, cells = atlas.place_donors(sample)
+    return atlas, np.bincount(cells, weights[rows], atlas.n_cells)
+
+
+def plan_visits(
+    recipients: Points, atlas: Atlas, shared_atlas: Broadcast, slack: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Pair each recipient with every `cell` in its `reach`, and count each cell's visits."""
+    cores = recipients.rows.sparkSession.sparkContext.defaultParallelism
     # Placing a recipient takes a search of the sample, far more work than its bytes suggest.
     routers = min(cores, recipients.n_rows // MIN_TASK_RECIPIENTS + 1)
     waiting = recipients.rows.repartition(routers + recipients.n_rows // TASK_RECIPIENTS, "id")
-    place = partial(_place_recipients, share_with_tasks(spark, atlas))
     schema = "cell bigint, id binary, point array<double>, reach double"
-    visits = pin(waiting.mapInArrow(place, schema))
-    tally = visits.groupBy("cell").count().toArrow()
-    cell_visits = np.bincount(tally["cell"].to_numpy(), tally["count"].to_numpy(), atlas.n_cells)
-    if in_regions:
-        return _search_regions(atlas, visits, cell_visits.astype(np.int64), donors)
-    return _search_cells(_lay_out(atlas, cell_donors, cell_visits, cores), visits, donors)
+    visits = pin(waiting.mapInArrow(partial(_place_recipients, shared_atlas, slack), schema))
+    cells, counts = (part.to_numpy() for part in visits.groupBy("cell").count().toArrow().columns)
+    return visits, np.bincount(cells, counts, atlas.n_cells)
 
 
-def _search_cells(layout: Layout, visits: DataFrame, donors: Points) -> DataFrame:
-    shared = share_with_tasks(visits.sparkSession, layout)
-    k, slack = layout.atlas.k, layout.atlas.slack
-    asking = visits.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_visits, shared), "task int, id binary, point array<double>, reach double"
-    )
+def by_cell(donors: Points, atlas: Atlas, is_wanted: np.ndarray | None = None) -> DataFrame:
+    """Give each donor a row for its `cell` in every grid, or in just the wanted cells."""
+    is_wanted = np.ones(atlas.n_cells, bool) if is_wanted is None else is_wanted
+    grids = replace(atlas, sample=atlas.sample[:0])
+    shared = share_with_tasks(donors.rows.sparkSession, (grids, is_wanted))
+    schema = "cell bigint, id bigint, point array<double>"
+    return donors.rows.mapInArrow(partial(_place_donors, shared), schema)
+
+
+def lay_out(atlas: Atlas, cell_donors: np.ndarray, cell_visits: np.ndarray, cores: int) -> Layout:
+    """Split cells into tasks of bounded size, and into enough to occupy the cores."""
+    per_task = np.clip(cell_visits.sum() / cores, MIN_TASK_RECIPIENTS, TASK_RECIPIENTS)
+    shards, salts = cell_donors // TASK_DONORS + 1, np.ceil(cell_visits / per_task)
+    n_full = cell_donors @ salts / (TASK_DONORS / 2) + cell_visits @ shards / per_task
+    n_partitions = max(int(min(shards @ salts, cores + n_full)), 1)
+    return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64), n_partitions)
+
+
+def search_cells(layout: Layout, visits: DataFrame, offering: DataFrame, slack: float) -> DataFrame:
+    """Give each null of each visit the k best of the donors that were dealt to its tasks."""
+    k = layout.atlas.k
 
     def search(task_recipients: pa.Table, task_donors: pa.Table) -> pa.Table:
         return _search_cell(task_recipients, task_donors, k, slack)
 
     # The tasks are sized already, so they are neither hashed together nor merged by their bytes.
     asking, offering = (
-        side.repartitionById(layout.n_tasks, "task").groupBy("task")
-        for side in (asking, _offered(shared, donors))
+        side.repartitionById(layout.n_partitions, "task").groupBy("task")
+        for side in (layout.deal_visits(visits), offering)
     )
     return asking.cogroup(offering).applyInArrow(search, _CANDIDATE_SCHEMA)
 
 
+def _wanted_cells(donors: Points) -> float:
+    cores = donors.rows.sparkSession.sparkContext.defaultParallelism
+    return donors.n_rows / np.clip(donors.n_rows / cores, MIN_CELL_DONORS, TASK_DONORS / 2)
+
+
+def _candidates(
+    recipients: Points, donors: Points, k: int, slack: float, may_split: bool = True
+) -> DataFrame:
+    """Give each null of each recipient the k best donors of every cell that it visits."""
+    spark = donors.rows.sparkSession
+    in_regions = may_split and needs_regions(donors)
+    n_cells, most = _wanted_cells(donors), most_cells(donors)
+    n_cells = min(n_cells / most if in_regions else n_cells, most)
+    (sample, weights), probes = concurrently(
+        spark, [partial(sample_donors, donors, n_cells), partial(_probe, recipients)]
+    )
+    atlas, cell_donors = chart(sample, weights, probes, n_cells, k, slack)
+    visits, cell_visits = plan_visits(recipients, atlas, share_with_tasks(spark, atlas), slack)
+    offered = by_cell(donors, atlas, cell_visits > 0)
+    if in_regions:
+        return _search_regions(atlas, visits, cell_visits, offered, donors)
+    layout = lay_out(atlas, cell_donors, cell_visits, spark.sparkContext.defaultParallelism)
+    return search_cells(layout, visits, layout.deal_donors(offered), slack)
+
+
 def _search_regions(
-    atlas: Atlas, visits: DataFrame, n_visits: np.ndarray, donors: Points
+    atlas: Atlas, visits: DataFrame, n_visits: np.ndarray, offered: DataFrame, donors: Points
 ) -> DataFrame:
     """Store both sides by cell, and treat each visited cell as a join of its own."""
     spark = visits.sparkSession
     folder = scratch_folder(spark, "regions")
-    layout = Layout(atlas, np.ones_like(n_visits), np.sign(n_visits))
-    offered = _offered(share_with_tasks(spark, layout), donors)
-    offered.write.partitionBy("task").parquet(f"{folder}/donors")
+    offered.write.partitionBy("cell").parquet(f"{folder}/donors")
     visits.drop("reach").write.partitionBy("cell").parquet(f"{folder}/visits")
     present = F.array(*(F.count(F.col("point")[slot]) for slot in range(len(donors.n_present))))
     stored = spark.read.schema(offered.schema).parquet(f"{folder}/donors")
-    sizes = stored.groupBy("task").agg(F.count("*"), present).collect()
+    sizes = stored.groupBy("cell").agg(F.count("*"), present).collect()
 
-    def search(task: int, n_donors: int, n_present: list[int]) -> DataFrame:
-        cell = np.flatnonzero(n_visits)[task]
+    def search(cell: int, n_donors: int, n_present: list[int]) -> DataFrame:
         asking = Points(spark.read.parquet(f"{folder}/visits/cell={cell}"), int(n_visits[cell]))
-        offering = Points(spark.read.parquet(f"{folder}/donors/task={task}"), n_donors, n_present)
+        offering = Points(spark.read.parquet(f"{folder}/donors/cell={cell}"), n_donors, n_present)
         # Donors that no cut can part are left to shards.
         has_shrunk = n_donors < 0.75 * donors.n_rows
         return pin(_candidates(asking, offering, atlas.k, atlas.slack, has_shrunk))
@@ -247,68 +325,31 @@ def _search_regions(
     return reduce(DataFrame.union, found, small_table(spark, [], _CANDIDATE_SCHEMA))
 
 
-def _offered(layout: Broadcast, donors: Points) -> DataFrame:
-    return donors.rows.withColumn("hash", F.xxhash64("id")).mapInArrow(
-        partial(_route_donors, layout), "task int, id bigint, point array<double>"
-    )
-
-
-def _draw_atlas(
-    recipients: Points, donors: Points, n_cells: float, k: int, slack: float
-) -> tuple[Atlas, np.ndarray]:
-    """Choose grids from samples of both sides. Also estimates each cell's number of donors."""
-    (sample, weights), probes = concurrently(
-        donors.rows.sparkSession,
-        [partial(_sample_donors, donors, n_cells), partial(_probe, recipients)],
-    )
-    n_cells = max(min(n_cells, len(sample) / MIN_SAMPLE_PER_CELL), 1)
-    make_grid = partial(_grid, sample, weights, n_cells)
-    atlas = Atlas(k, slack, sample, [make_grid(np.zeros(sample.shape[1], bool), 0)])
-    atlas = _with_pattern_grids(atlas, make_grid, probes)
-    rows, cells = atlas.place_donors(sample)
-    return atlas, np.bincount(cells, weights[rows], atlas.n_cells)
-
-
 def _with_pattern_grids(
-    atlas: Atlas, make_grid: Callable[[np.ndarray, int], Grid], probes: np.ndarray
+    atlas: Atlas,
+    make_grid: Callable[[np.ndarray, int], Grid],
+    probes: np.ndarray,
+    most_grids: int = MAX_GRIDS,
 ) -> Atlas:
     """Add a grid for each pattern of nulls, however rare, whose visits it halves.
 
     Patterns with few nulls come first, since their grids can serve those with more.
     """
+    if not len(probes):
+        return atlas
     reach = atlas.measure_reach(probes)[0] / atlas.slack
     patterns, pattern_no = np.unique(np.isnan(probes), axis=0, return_inverse=True)
     n_tried = 1
     for number in np.argsort(patterns.sum(axis=1), kind="stable"):
         served = probes[pattern_no == number], reach[pattern_no == number]
         visits = atlas.grids[atlas.choose_grids(patterns[[number]])[0]].mean_visits(*served)
-        if visits > FEW_VISITS and n_tried < MAX_GRIDS:
+        if visits > FEW_VISITS and n_tried < MAX_GRIDS and len(atlas.grids) < most_grids:
             grid, n_tried = make_grid(patterns[number], atlas.n_cells), n_tried + 1
             if grid.mean_visits(*served) <= visits / 2:
                 atlas = replace(atlas, grids=[*atlas.grids, grid])
     return atlas
 
 
-def _lay_out(atlas: Atlas, cell_donors: np.ndarray, cell_visits: np.ndarray, cores: int) -> Layout:
-    """Split cells into tasks of bounded size, and into enough to occupy the cores."""
-    per_task = np.clip(cell_visits.sum() / cores, MIN_TASK_RECIPIENTS, TASK_RECIPIENTS)
-    shards, salts = cell_donors // TASK_DONORS + 1, np.ceil(cell_visits / per_task)
-    return Layout(atlas, shards.astype(np.int64), salts.astype(np.int64))
-
-
-def _sample_donors(donors: Points, n_cells: float) -> tuple[np.ndarray, np.ndarray]:
-    """Draw donors, those with a rare column more often, and say how many each stands for."""
-    width = len(donors.n_present)
-    size = min(SAMPLE_PER_CELL * max(n_cells, 1), DONOR_SAMPLE_VALUES / width)
-    rates = np.clip(size / width / np.maximum(donors.n_present, 1), size / donors.n_rows, 1.0)
-    is_drawn = " OR ".join(
-        f"(point[{slot}] IS NOT NULL AND draw < {rate:.17e})" for slot, rate in enumerate(rates)
-    )
-    drawn = donors.rows.withColumn("draw", draw("id")).where(is_drawn)
-    sample = _matrix(drawn.select("id", "point").toArrow().sort_by("id"), width)
-    return sample, 1 / np.where(np.isnan(sample), 0.0, rates).max(axis=1)
-
-
 def _probe(recipients: Points) -> np.ndarray:
     """Draw a few recipients of every pattern of nulls, to see how far the rest would travel."""
     pattern = "xxhash64(transform(point, value -> value IS NULL))"
@@ -327,35 +368,25 @@ def _grid(
     return Grid(ignored, tree, first_cell + (share_before * np.ceil(n_cells)).astype(np.int64))
 
 
-def _route_donors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each donor to one shard of its cell, with every salt."""
-    layout = shared.value
+def _place_donors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each donor with those of its cells that are wanted."""
+    atlas, is_wanted = shared.value
     for batch in filter(len, batches):
-        rows, cells = layout.atlas.place_donors(_matrix(batch))
-        for salt, sent in _copies(layout.salts[cells]):
-            task = layout.task(cells[sent], batch["hash"].to_numpy()[rows[sent]], salt)
-            yield pa.record_batch({"task": task, **_take(batch, rows[sent])})
+        rows, cells = atlas.place_donors(_matrix(batch))
+        sent = is_wanted[cells]
+        yield pa.record_batch({"cell": cells[sent], **_take(batch, rows[sent])})
 
 
 def _place_recipients(
-    atlas: Broadcast, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, slack: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pair each recipient with the cells in its reach."""
+    atlas = replace(shared.value, slack=slack)
     for batch in filter(len, batches):
-        rows, cells, reach = atlas.value.place_recipients(_matrix(batch))
+        rows, cells, reach = atlas.place_recipients(_matrix(batch))
         yield pa.record_batch({"cell": cells, **_take(batch, rows), "reach": reach})
 
 
-def _route_visits(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each visit to every shard of its cell, with one salt."""
-    layout = shared.value
-    for batch in filter(len, batches):
-        cells, hashes = batch["cell"].to_numpy(), batch["hash"].to_numpy()
-        for shard, sent in _copies(layout.shards[cells]):
-            task, reach = layout.task(cells[sent], shard, hashes[sent]), batch["reach"].take(sent)
-            yield pa.record_batch({"task": task, **_take(batch, sent), "reach": reach})
-
-
 def _search_cell(recipients: pa.Table, donors: pa.Table, k: int, slack: float) -> pa.Table:
     """Find, for each null of each recipient, the cell's k best donors within its reach."""
     width = len((recipients if len(recipients) else donors)["point"][0])
@@ -374,11 +405,6 @@ def _search_cell(recipients: pa.Table, donors: pa.Table, k: int, slack: float) -
     )
 
 
-def _copies(n_copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each copy number, give the positions that need that copy."""
-    return ((copy, np.flatnonzero(n_copies > copy)) for copy in range(n_copies.max()))
-
-
 def _take(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     return {name: batch[name].take(rows) for name in ("id", "point")}
 

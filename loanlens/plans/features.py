@@ -74,6 +74,14 @@ def knn_impute_applications_approx(spark: SparkSession, data_dir: str) -> DataFr
     return imputer.explain(applications, "application_id", DONOR_TOLERANCE)
 
 
+def indexed_application_fills(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Store the loans as a spatial index, and fill production's missing numbers from it exactly."""
+    output = output or scratch_folder(spark, "donors")
+    fitted = NeighbourImputer.fit(read_table(spark, data_dir, "loan_book"), "loan_id", NUMBERS)
+    indexed = NeighbourImputer.load(spark, output, fitted.save(output))
+    return indexed.explain(read_once(spark, data_dir, "applications", *NUMBERS), "application_id")
+
+
 def standardize_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale production's numbers with the loan book's means and deviations."""
     scaler = Scaler.fit(read_table(spark, data_dir, "loan_book"), NUMBERS)

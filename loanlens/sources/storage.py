@@ -48,14 +48,14 @@ def signature(spark: SparkSession, path: str) -> list:
     return list(summary.first())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. It takes its name only when complete, so no reader sees a part."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     files, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = files.create(draft, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if not files.rename(draft, location):
@@ -65,19 +65,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         context.rename(draft, location, options)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read what `write_bytes` stored."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store fitted state or a progress note."""
-    write_text(spark, path, json.dumps(value, indent=1))
+    write_bytes(spark, path, json.dumps(value, indent=1).encode("utf-8"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read what `write_json` stored."""
-    files, location = _locate(spark, path)
-    stream = files.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def claim_table(spark: SparkSession, folder: str, name: str) -> str:

@@ -93,13 +93,13 @@ def test_the_join_holds_with_many_cells_shards_and_salts(spark, monkeypatch, tol
     for name, limit in limits.items():
         monkeypatch.setattr(neighbours, name, limit)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    layouts, lay_out = [], neighbours._lay_out
+    layouts, lay_out = [], neighbours.lay_out
 
     def recording_lay_out(*arguments):
         layouts.append(lay_out(*arguments))
         return layouts[-1]
 
-    monkeypatch.setattr(neighbours, "_lay_out", recording_lay_out)
+    monkeypatch.setattr(neighbours, "lay_out", recording_lay_out)
 
     points = make_points(np.random.default_rng(3), 1500, 0.15)
     frame = pd.DataFrame(points, columns=list("abcde")).reset_index()
@@ -143,13 +143,13 @@ def test_cells_visited_stay_few_as_donors_grow_also_for_rare_patterns():
 def test_too_many_donors_for_one_sample_are_cut_into_regions_not_shards(spark, monkeypatch):
     for name, limit in {"MIN_CELL_DONORS": 50, "TASK_DONORS": 200, "MAX_CELLS": 4}.items():
         monkeypatch.setattr(neighbours, name, limit)
-    layouts, lay_out = [], neighbours._lay_out
+    layouts, lay_out = [], neighbours.lay_out
 
     def recording_lay_out(*arguments):
         layouts.append(layout := lay_out(*arguments))
         return layout
 
-    monkeypatch.setattr(neighbours, "_lay_out", recording_lay_out)
+    monkeypatch.setattr(neighbours, "lay_out", recording_lay_out)
     points = np.random.default_rng(6).random((1700, 3)) * [100, 100, 1]
     points[::9, 2] = np.nan
     frame = pd.DataFrame(points, columns=list("abc")).reset_index()
