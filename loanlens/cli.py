@@ -19,7 +19,9 @@ from loanlens.settings import Settings, load_settings
 from loanlens.sources.csv import read_csv
 from loanlens.sources.requests import read_requests
 from loanlens.sources.storage import is_parquet, require, write_table
-from loanlens.sources.tables import read_parquet
+from loanlens.sources.tables import read_parquet, stream_table
+from loanlens.streaming.audit import audit_requests, read_trail
+from loanlens.streaming.runner import await_all
 
 Command = Callable[[SparkSession, argparse.Namespace, Settings], DataFrame]
 
@@ -50,6 +52,13 @@ def score(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return scoring.score_applications(model, applications, args.output, settings.threshold)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Log, for arriving requests, what a stored logistic model made of each field."""
+    requests = stream_table(spark, args.data, "scoring_requests")
+    await_all(audit_requests(args.model, requests, args.output, args.interval))
+    return read_trail(spark, args.output)
+
+
 def monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Write the drift and data quality report of one table against another."""
     baseline, current = (_read_any(spark, path) for path in (args.baseline, args.current))
@@ -105,6 +114,11 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--requests", help="JSON bodies, one per line or in a .parquet table")
     source.add_argument("--applications", help="Parquet table of typed applications")
 
+    options = add("audit", audit)
+    options.add_argument("--model", required=True, help="model store")
+    options.add_argument("--data", required=True, help="folder in which scoring_requests arrive")
+    options.add_argument("--interval", help="keep the stream running, such as '1 minute'")
+
     options = add("monitor", monitor)
     options.add_argument("--baseline", required=True, help="training data, as .parquet or CSV")
     options.add_argument("--current", required=True, help="production data, as .parquet or CSV")

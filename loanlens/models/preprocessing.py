@@ -27,12 +27,14 @@ class Preprocessor:
     """All that is fitted before a classifier. Numbers take the first slots, indicators the rest.
 
     Donors and vocabulary grow with the training data, so both stay distributed tables.
+    `empty_numbers` had no value in training, and so have no slot.
     """
 
     imputer: NeighbourImputer
     scaler: Scaler
     encoder: OneHotEncoder
     neighbour_tolerance: float = 1.0
+    empty_numbers: Sequence[str] = ()
 
     @classmethod
     def fit_and_fill(
@@ -61,7 +63,8 @@ class Preprocessor:
 
         fit_texts = partial(OneHotEncoder.fit, training, texts, settings.min_category_rows)
         (imputer, scaler, filled), encoder = concurrently(df.sparkSession, [fit_numbers, fit_texts])
-        return cls(imputer, scaler, encoder, settings.neighbour_tolerance), filled
+        empty = [name for name in numbers if name not in imputer.means]
+        return cls(imputer, scaler, encoder, settings.neighbour_tolerance, empty), filled
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -72,6 +75,7 @@ class Preprocessor:
             Scaler(state["moments"]),
             OneHotEncoder.load(spark, folder, state["encoder"]),
             state["neighbour_tolerance"],
+            state["empty_numbers"],
         )
 
     def save(self, folder: str) -> None:
@@ -83,6 +87,7 @@ class Preprocessor:
             "number_slot_names": self._number_names,
             "imputer": imputer,
             "neighbour_tolerance": self.neighbour_tolerance,
+            "empty_numbers": self.empty_numbers,
             "moments": self.scaler.moments,
             "encoder": encoder,
         }

@@ -29,11 +29,15 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Derived features, if any, then preprocessing, then a classifier."""
+    """Derived features, if any, then preprocessing, then a classifier.
+
+    `class_rows` counts the repaid and the defaulted loans that it learnt from.
+    """
 
     name: str
     preprocessor: Preprocessor
     classifier: Classifier
+    class_rows: Sequence[int]
     features: FeatureModel | None = None
 
     @classmethod
@@ -45,7 +49,8 @@ class TrainedModel:
         features: FeatureModel | None = None,
     ) -> Self:
         """Fit a candidate. `features` is the stage that the design's rows went through."""
-        return cls(name, design.preprocessor, CANDIDATES[name](design, settings), features)
+        classifier = CANDIDATES[name](design, settings)
+        return cls(name, design.preprocessor, classifier, design.class_rows, features)
 
     @classmethod
     def load(cls, spark: SparkSession, store: str, version: int | None = None) -> Self:
@@ -59,6 +64,7 @@ class TrainedModel:
             note["name"],
             Preprocessor.load(spark, folder),
             CLASSIFIER_TYPES[note["name"]].load(f"{folder}/classifier"),
+            note["class_rows"],
             note["features"] and FeatureModel.from_state(note["features"]),
         )
 
@@ -74,7 +80,8 @@ class TrainedModel:
                 lambda: self.classifier.save(f"{folder}/classifier"),
             ],
         )
-        versions.complete(version, name=self.name, features=self.features and self.features.state())
+        features = self.features and self.features.state()
+        versions.complete(version, name=self.name, class_rows=self.class_rows, features=features)
         return version
 
     def derive(self, applications: DataFrame) -> DataFrame:
