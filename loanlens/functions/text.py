@@ -74,6 +74,11 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def parse_boolean(field: Column) -> Column:
+    """Read `True` or `False` in any case. Anything else, even `yes` or `1`, is null."""
+    return F.when(field.rlike(r"\A(?i:true|false)\z"), field.cast("boolean"))
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
