@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.jobs import monitoring, own_columns, scoring, stages, study
 from loanlens.models.trained import load_model
+from loanlens.models.training import CANDIDATES
 from loanlens.operators.cleaning import nan_to_null
 from loanlens.plans.catalog import all_queries
 from loanlens.runtime import get_session
@@ -33,8 +34,11 @@ def run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Da
 
 def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Train and evaluate on any labelled table, with its own columns."""
-    table = _read_any(spark, args.input)
-    return own_columns.train_on_table(table, args.label, args.output, settings).report["comparison"]
+    job = (_read_any(spark, args.input), args.label, args.output, settings, args.unused)
+    if args.only:
+        own_columns.train_as_given(args.only, *job)
+        return spark.read.parquet(f"{args.output}/clean/roles")
+    return own_columns.train_on_table(*job).report["comparison"]
 
 
 def run_study(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -43,7 +47,9 @@ def run_study(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 
 def score(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Decide JSON requests or typed applications with a stored model."""
+    """Decide JSON requests, typed applications or CSV records with a stored model."""
+    if args.csv:
+        return scoring.score_csv(spark, args.model, args.csv, args.output, settings.threshold)
     model = load_model(spark, args.model)
     if args.requests:
         requests = read_requests(spark, args.requests)
@@ -105,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("train", train)
     options.add_argument("--input", required=True, help="labelled table, as .parquet or CSV")
     options.add_argument("--label", default=LABEL, help="column that says who defaulted")
+    options.add_argument("--unused", nargs="+", default=(), help="columns not to learn from")
+    options.add_argument("--only", choices=CANDIDATES, help="fit this model on the rows as given")
 
     add("study", run_study).add_argument("--input", required=True, help=export)
 
@@ -113,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--requests", help="JSON bodies, one per line or in a .parquet table")
     source.add_argument("--applications", help="Parquet table of typed applications")
+    source.add_argument("--csv", help="CSV files with the columns that `train` was given")
 
     options = add("audit", audit)
     options.add_argument("--model", required=True, help="model store")

@@ -11,6 +11,7 @@ from loanlens.functions.numbers import denoise
 from loanlens.jobs.preparation import input_columns
 from loanlens.models import validation
 from loanlens.models.preprocessing import Preprocessor
+from loanlens.models.roles import ColumnRoles
 from loanlens.models.trained import TrainedModel
 from loanlens.models.training import Design, predict
 from loanlens.operators.features import FeatureModel
@@ -70,10 +71,11 @@ def train_model(
     id_column: str,
     output: str,
     settings: TrainingSettings = TrainingSettings(),
+    roles: ColumnRoles | None = None,
 ) -> Trained:
     """Fit one candidate on all rows, and store it with its preprocessing."""
     design = Design.build(loans, id_column, input_columns(loans, id_column), settings)
-    return _store(TrainedModel.fit(name, design, settings), design, output)
+    return _store(TrainedModel.fit(name, design, settings, roles=roles), design, output)
 
 
 def cross_validate(
@@ -98,10 +100,11 @@ def train_best_model(
     output: str,
     settings: TrainingSettings = TrainingSettings(),
     features: FeatureModel | None = None,
+    roles: ColumnRoles | None = None,
 ) -> tuple[Validation, Trained]:
     """Cross-validate the candidates, then refit the winner on all rows and store it.
 
-    `features` is the stage that `loans` went through. It is stored too, to be applied in scoring.
+    `roles` and `features` are what `loans` went through. They are stored too, for scoring.
     """
     inputs = input_columns(loans, id_column)
     results, design = concurrently(
@@ -112,7 +115,8 @@ def train_best_model(
         ],
     )
     winner = results.comparison.where(F.col("is_best")).first().model_name
-    return results, _store(TrainedModel.fit(winner, design, settings, features), design, output)
+    model = TrainedModel.fit(winner, design, settings, features, roles)
+    return results, _store(model, design, output)
 
 
 def reload_checked(trained: Trained, loans: DataFrame, id_column: str) -> TrainedModel:

@@ -8,7 +8,9 @@ from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.text import quoted
 from loanlens.models.preprocessing import Preprocessor
+from loanlens.models.roles import ColumnRoles
 from loanlens.models.scorecard import Scorecard
 from loanlens.models.training import BOOSTED, CANDIDATES, LOGISTIC, Classifier, Design, predict
 from loanlens.operators.features import FeatureModel
@@ -31,7 +33,8 @@ class Model(Protocol):
 class TrainedModel:
     """Derived features, if any, then preprocessing, then a classifier.
 
-    `class_rows` counts the repaid and the defaulted loans that it learnt from.
+    `class_rows` counts the repaid and the defaulted loans that it learnt from. A model with `roles`
+    takes tables with the names and types of the one that it was trained on.
     """
 
     name: str
@@ -39,6 +42,7 @@ class TrainedModel:
     classifier: Classifier
     class_rows: Sequence[int]
     features: FeatureModel | None = None
+    roles: ColumnRoles | None = None
 
     @classmethod
     def fit(
@@ -47,10 +51,11 @@ class TrainedModel:
         design: Design,
         settings: TrainingSettings = TrainingSettings(),
         features: FeatureModel | None = None,
+        roles: ColumnRoles | None = None,
     ) -> Self:
         """Fit a candidate. `features` is the stage that the design's rows went through."""
         classifier = CANDIDATES[name](design, settings)
-        return cls(name, design.preprocessor, classifier, design.class_rows, features)
+        return cls(name, design.preprocessor, classifier, design.class_rows, features, roles)
 
     @classmethod
     def load(cls, spark: SparkSession, store: str, version: int | None = None) -> Self:
@@ -66,6 +71,7 @@ class TrainedModel:
             CLASSIFIER_TYPES[note["name"]].load(f"{folder}/classifier"),
             note["class_rows"],
             note["features"] and FeatureModel.from_state(note["features"]),
+            note["roles"] and ColumnRoles.from_state(note["roles"]),
         )
 
     def save(self, spark: SparkSession, store: str, version: int | None = None) -> int:
@@ -80,23 +86,29 @@ class TrainedModel:
                 lambda: self.classifier.save(f"{folder}/classifier"),
             ],
         )
-        features = self.features and self.features.state()
-        versions.complete(version, name=self.name, class_rows=self.class_rows, features=features)
+        versions.complete(
+            version,
+            name=self.name,
+            class_rows=self.class_rows,
+            features=self.features and self.features.state(),
+            roles=self.roles and self.roles.columns,
+        )
         return version
 
     def derive(self, applications: DataFrame) -> DataFrame:
-        """Add the derived features that the model was trained with."""
+        """Give rows the columns that the model was trained on, derived features included."""
+        if self.roles:
+            applications = applications.withColumns(self.roles.inputs(applications))
         return self.features.transform(applications) if self.features else applications
 
     def encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Give rows their `features` vector, beside the kept columns as they came in."""
-        kept = pin(applications).withColumn("_kept", F.struct(*keep))
-        return self.preprocessor.transform(self.derive(kept)).select("_kept.*", "features")
+        return self._encode(applications, keep).select("_kept.*", "features")
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add each row's `probability` of default. It doesn't depend on the other rows."""
-        scored = predict(self.classifier, self.encode(applications, applications.columns))
-        return scored.select(*applications.columns, "probability")
+        encoded = self._encode(applications, applications.drop("probability").columns)
+        return predict(self.classifier, encoded).select("_kept.*", "probability")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """List a logistic model's coefficient per slot, and its intercept as slot -1."""
@@ -106,6 +118,10 @@ class TrainedModel:
             "slot", "IF(slot < 0, 'intercept', slot_name) AS slot_name", "coefficient"
         )
 
+    def _encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
+        kept = pin(applications).withColumn("_kept", F.struct(*map(quoted, keep)))
+        return self.preprocessor.transform(self.derive(kept)).select("_kept", "features")
+
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a scorecard from a `.parquet` table, or else the latest model of a store."""
