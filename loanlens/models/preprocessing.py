@@ -2,17 +2,16 @@
 
 from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 from typing import Self
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanlens.functions.text import quoted, text_array
+from loanlens.models.vectors import VectorLayout
 from loanlens.operators.encoding import OneHotEncoder
 from loanlens.operators.imputation import NeighbourImputer
 from loanlens.operators.reshape import numeric_columns, text_columns
@@ -35,6 +34,7 @@ class Preprocessor:
     encoder: OneHotEncoder
     neighbour_tolerance: float = 1.0
     empty_numbers: Sequence[str] = ()
+    bundle_size: int = 1
 
     @classmethod
     def fit_and_fill(
@@ -64,7 +64,8 @@ class Preprocessor:
         fit_texts = partial(OneHotEncoder.fit, training, texts, settings.min_category_rows)
         (imputer, scaler, filled), encoder = concurrently(df.sparkSession, [fit_numbers, fit_texts])
         empty = [name for name in numbers if name not in imputer.means]
-        return cls(imputer, scaler, encoder, settings.neighbour_tolerance, empty), filled
+        tolerance = settings.neighbour_tolerance
+        return cls(imputer, scaler, encoder, tolerance, empty, settings.bundle_size), filled
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -76,6 +77,7 @@ class Preprocessor:
             OneHotEncoder.load(spark, folder, state["encoder"]),
             state["neighbour_tolerance"],
             state["empty_numbers"],
+            state["bundle_size"],
         )
 
     def save(self, folder: str) -> None:
@@ -88,6 +90,7 @@ class Preprocessor:
             "imputer": imputer,
             "neighbour_tolerance": self.neighbour_tolerance,
             "empty_numbers": self.empty_numbers,
+            "bundle_size": self.bundle_size,
             "moments": self.scaler.moments,
             "encoder": encoder,
         }
@@ -99,9 +102,16 @@ class Preprocessor:
         return len(self.imputer.columns)
 
     @property
-    def n_slots(self) -> int:
-        """The length of the feature vector."""
-        return self.n_numbers + sum(self.encoder.widths.values())
+    def vectors(self) -> dict[str, VectorLayout]:
+        """The columns that `encode` adds: the one-hot `features`, and the trees' if they differ."""
+        one_hot = VectorLayout(self.n_numbers, list(self.encoder.widths.values()))
+        bundled = replace(one_hot, bundle_size=self.bundle_size)
+        return {"features": one_hot, self.tree_input: bundled}
+
+    @property
+    def tree_input(self) -> str:
+        """Which of the `vectors` trees take."""
+        return "features" if self.bundle_size == 1 else "_bundles"
 
     def slot_names(self) -> DataFrame:
         """Give each `slot` of the feature vector its `slot_name`."""
@@ -116,7 +126,7 @@ class Preprocessor:
         return list(widths)[bisect_right(list(accumulate(widths.values())), slot)]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Fill new rows' numbers, and add their `features` vector."""
+        """Fill new rows' numbers, and add their `vectors`."""
         return self.encode(self.fill(df))
 
     def fill(self, df: DataFrame) -> DataFrame:
@@ -124,15 +134,10 @@ class Preprocessor:
         return self.imputer.transform(df, self.neighbour_tolerance)
 
     def encode(self, filled: DataFrame) -> DataFrame:
-        """Add the `features` vector to rows whose numbers are filled."""
-        indicators = F.transform(F.array_compact("_slots"), lambda slot: slot + self.n_numbers)
-        vector = _sparse_vector(
-            self.n_slots,
-            F.concat(F.lit(list(range(self.n_numbers))).cast("array<int>"), "_slots"),
-            F.concat(self._z_scores(), F.array_repeat(F.lit(1.0), F.size("_slots"))),
-        )
-        coded = self.encoder.with_slots(filled, "_slots").withColumn("_slots", indicators)
-        return coded.withColumn("features", vector).drop("_slots")
+        """Add the `vectors` to rows whose numbers are filled."""
+        scores, slots = self._z_scores(), F.col("_slots")
+        vectors = {name: layout.vector(scores, slots) for name, layout in self.vectors.items()}
+        return self.encoder.with_slots(filled, "_slots").withColumns(vectors).drop("_slots")
 
     def cells(self, filled: DataFrame, id_column: str) -> DataFrame:
         """Show what `encode` gives, with a row per id and input column, the `feature`.
@@ -165,15 +170,3 @@ class Preprocessor:
 
     def _z_scores(self) -> Column:
         return F.array(*map(self.scaler.z_score, self.imputer.columns)).cast("array<double>")
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Build an MLlib vector from its parts.
-
-    MLlib's own encoders want every category in memory or in the schema. No cast leads from a struct
-    to a vector either, but the JSON reader accepts one, and doubles survive it exactly.
-    """
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]

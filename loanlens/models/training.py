@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import (
@@ -27,13 +27,14 @@ LOGISTIC, BOOSTED = "LogisticRegression", "GradientBoosting"
 
 # Fits make hundreds of passes, so a partition must be worth a task yet fit a core's memory.
 TASK_OVERHEAD_ROWS, MAX_PARTITION_ROWS = 2_000, 500_000
+MIN_BINS = 32
 
 
 @dataclass(frozen=True)
 class Design:
     """A fitted preprocessor, and its output as pinned `rows`.
 
-    The rows have the id, `target`, `features` and `is_training`. `class_rows` counts the repaid
+    The rows have the id, `target`, the vectors and `is_training`. `class_rows` counts the repaid
     and the defaulted training rows.
     """
 
@@ -52,22 +53,21 @@ class Design:
     ) -> Self:
         """Fit preprocessing on the rows that aren't `held_out`, and apply it to all rows."""
         is_training = F.lit(True) if held_out is None else ~held_out
-        balance = class_balance(df.where(is_training)).select(LABEL, "class_rows")
-        sizes = dict(balance.collect())
-        if len(sizes) < 2:
-            raise ValueError("Training needs both repaid and defaulted loans")
+        class_rows = count_classes(df.where(is_training))
+        n_rows = sum(class_rows)
+        # MLlib allows a feature no more categories than there are rows, and 0 is one of them.
+        settings = replace(settings, bundle_size=min(settings.bundle_size, n_rows - 1))
         preprocessor, filled = Preprocessor.fit_and_fill(
             df, id_column, inputs, settings, is_training
         )
         rows = preprocessor.encode(filled).select(
-            id_column, LABEL, "features", is_training.alias("is_training")
+            id_column, LABEL, *preprocessor.vectors, is_training.alias("is_training")
         )
         # Boosting subsamples rows by position. So the layout depends on the rows alone, and a seed
         # gives the same model on any cluster.
-        n_rows = sum(sizes.values())
         n_parts = max(math.isqrt(n_rows // TASK_OVERHEAD_ROWS), n_rows // MAX_PARTITION_ROWS) + 1
         ordered = rows.repartition(n_parts, id_column).sortWithinPartitions(id_column)
-        return cls(preprocessor, pin(ordered), (sizes[0], sizes[1]))
+        return cls(preprocessor, pin(ordered), class_rows)
 
     @property
     def training(self) -> DataFrame:
@@ -78,15 +78,32 @@ class Design:
         return self.rows.where(~F.col("is_training"))
 
 
+def count_classes(rows: DataFrame) -> tuple[int, int]:
+    """Count the repaid and the defaulted loans. Training needs both, and no other label."""
+    sizes = dict(class_balance(rows).select(LABEL, "class_rows").head(3))
+    if strays := sizes.keys() - {0, 1}:
+        raise ValueError(f"A label must be 0 or 1, but one is {strays.pop()!r}")
+    if len(sizes) < 2:
+        raise ValueError("Training needs both repaid and defaulted loans")
+    return sizes[0], sizes[1]
+
+
 def fit_logistic(
     design: Design, settings: TrainingSettings = TrainingSettings()
+) -> LogisticRegressionModel:
+    """Fit the logistic model on a design's training rows."""
+    return fit_weighted_logistic(design.training, design.class_rows, settings)
+
+
+def fit_weighted_logistic(
+    rows: DataFrame, class_rows: tuple[int, int], settings: TrainingSettings
 ) -> LogisticRegressionModel:
     """Minimize half the squared coefficients plus C times the weighted sum of log-losses.
 
     MLlib averages the loss over the weights, which sum to n, so its penalty is 1 / (C * n).
     """
-    n_rows = sum(design.class_rows)
-    weights = [n_rows / (2 * n) if settings.balance_classes else 1.0 for n in design.class_rows]
+    n_rows = sum(class_rows)
+    weights = [n_rows / (2 * n) if settings.balance_classes else 1.0 for n in class_rows]
     learner = LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",
@@ -95,31 +112,31 @@ def fit_logistic(
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    return learner.fit(design.training.withColumn("weight", F.get(F.lit(weights), LABEL)))
+    return learner.fit(rows.withColumn("weight", F.get(F.lit(weights), LABEL)))
 
 
-def fit_boosted(
-    design: Design, settings: TrainingSettings = TrainingSettings()
-) -> GBTClassificationModel:
-    """Fit gradient-boosted trees on log-loss, without class weights, on every slot.
-
-    MLlib looks for the splits of a number in a sample, which would miss rare indicators. Declared
-    as binary, each is a candidate however few rows set it.
-    """
-    preprocessor = design.preprocessor
-    slots = [{"idx": slot} for slot in range(preprocessor.n_slots)]
-    kinds = {"numeric": slots[: preprocessor.n_numbers], "binary": slots[preprocessor.n_numbers :]}
-    attributes = {kind: members for kind, members in kinds.items() if members}
-    declared = {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}}
-    learner = GBTClassifier(
+def boosted_trees(settings: TrainingSettings = TrainingSettings()) -> GBTClassifier:
+    """The learner of gradient-boosted trees on log-loss, without class weights."""
+    return GBTClassifier(
         labelCol=LABEL,
         maxIter=settings.trees,
         maxDepth=settings.depth,
+        maxBins=max(MIN_BINS, settings.bundle_size + 1),
+        minInstancesPerNode=settings.min_leaf_rows,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.subsample,
         seed=settings.seed,
     )
-    return learner.fit(design.training.withMetadata("features", declared))
+
+
+def fit_boosted(
+    design: Design, settings: TrainingSettings = TrainingSettings()
+) -> GBTClassificationModel:
+    """Fit the trees on every slot of a design, in bundles if it has them."""
+    name = design.preprocessor.tree_input
+    layout = design.preprocessor.vectors[name]
+    learner = boosted_trees(replace(settings, bundle_size=layout.bundle_size)).setFeaturesCol(name)
+    return learner.fit(design.training.withMetadata(name, layout.metadata()))
 
 
 # In order of preference: the simpler model wins a tie.

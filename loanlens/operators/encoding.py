@@ -17,8 +17,8 @@ from loanlens.sources.storage import write_table
 
 _VOCABULARY_SCHEMA = "slot int, feature string, category string, slot_name string, n_loans bigint"
 
-# The size of a lookup row, a digest and a slot, however long the value is.
-LOOKUP_ROW_BYTES = 64
+# The size of a lookup row, a key and a slot, however long the value is.
+LOOKUP_ROW_BYTES, DIGEST_BYTES = 64, 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class OneHotEncoder:
         found = df
         for number, column in enumerate(self.widths):
             lookup = shared if column in narrow else self._lookup([column]).hint("merge")
-            key = _digest(F.lit(column), F.col(quoted(column)).cast("string"))
+            key = _key(F.lit(number + 1), F.col(quoted(column)).cast("string"))
             lookup = lookup.toDF(f"_key{number}", f"_slot{number}")
             found = found.join(lookup, key == F.col(f"_key{number}"), "left")
         slots = F.array(*(f"_slot{number}" for number in range(len(self.widths))))
@@ -70,7 +70,8 @@ class OneHotEncoder:
 
     def _lookup(self, columns: Sequence[str]) -> DataFrame:
         own = self.slots.where(F.col("feature").isin(*columns))
-        return own.select(_digest(F.col("feature"), F.col("category")).alias("key"), "slot")
+        position = F.array_position(text_array(self.widths), F.col("feature"))
+        return own.select(_key(position, F.col("category")).alias("key"), "slot")
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,6 +146,8 @@ def unseen_categories(training: DataFrame, current: DataFrame, columns: Sequence
     )
 
 
-def _digest(feature: Column, category: Column) -> Column:
-    """A key of fixed size for one value of one column."""
-    return F.unhex(F.sha2(F.concat_ws(":", F.length(feature), feature, category), 256))
+def _key(column_no: Column, category: Column) -> Column:
+    """A key of bounded size for one value of one column: the text if short, else its digest."""
+    text = F.concat_ws(":", column_no, category)
+    digest = F.unhex(F.sha2(text, 8 * DIGEST_BYTES))
+    return F.when(F.octet_length(text) < DIGEST_BYTES, text.cast("binary")).otherwise(digest)

@@ -57,6 +57,11 @@ class TrainingSettings:
     A `neighbour_tolerance` above 1 lets imputation take donors up to that many times as far as the
     true nearest, which is faster, but a row's fill may then depend on its batch. A category value
     with fewer than `min_category_rows` training rows gets no indicator.
+
+    For boosting on a category with very many values, set `bundle_size` to 255 or so. That many
+    indicators then share one categorical feature, which divides the trees' memory by as much and
+    drops no value. Numbers get as many bins. A split may send any subset of a bundle one way, so
+    raise `min_leaf_rows` as well, or the trees learn the rows of rare values by heart.
     """
 
     neighbours: int = 5
@@ -72,6 +77,8 @@ class TrainingSettings:
     depth: int = 4
     learning_rate: float = 0.1
     subsample: float = 0.8
+    min_leaf_rows: int = 1
+    bundle_size: int = 1
 
 
 @dataclass(frozen=True)
