@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
+from loanlens.ml.chains import CHAIN, FittedChain
 from loanlens.models.preprocessing import Preprocessor
 from loanlens.models.roles import ColumnRoles
 from loanlens.models.scorecard import Scorecard
@@ -102,8 +103,8 @@ class TrainedModel:
         return self.features.transform(applications) if self.features else applications
 
     def encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Give rows their `features` vector, beside the kept columns as they came in."""
-        return self._encode(applications, keep).select("_kept.*", "features")
+        """Give rows the preprocessor's vectors, beside the kept columns as they came in."""
+        return self._encode(applications, keep).select("_kept.*", *self.preprocessor.vectors)
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add each row's `probability` of default. It doesn't depend on the other rows."""
@@ -120,11 +121,15 @@ class TrainedModel:
 
     def _encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         kept = pin(applications).withColumn("_kept", F.struct(*map(quoted, keep)))
-        return self.preprocessor.transform(self.derive(kept)).select("_kept", "features")
+        encoded = self.preprocessor.transform(self.derive(kept))
+        return encoded.select("_kept", *self.preprocessor.vectors)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a scorecard from a `.parquet` table, or else the latest model of a store."""
+    """Load a scorecard from a `.parquet` table, or else the latest model or chain of a store."""
     if is_parquet(path):
         return Scorecard.load(spark, path)
-    return TrainedModel.load(spark, path)
+    versions = Versions(spark, path)
+    latest = versions.latest()
+    is_chain = latest is not None and versions.note(latest)["name"] == CHAIN
+    return (FittedChain if is_chain else TrainedModel).load(spark, path)

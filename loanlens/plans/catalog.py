@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from loanlens.plans import (
+    chains,
     evaluation,
     export,
     features,
@@ -16,7 +17,7 @@ from loanlens.plans import (
     training,
 )
 
-MODULES = (export, profiles, features, training, evaluation, scoring, monitoring, streams)
+MODULES = (export, profiles, features, training, chains, evaluation, scoring, monitoring, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
