@@ -6,10 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanlens.models.explanation import estimate_importance, mean_magnitude
+from loanlens.models import long_paths, trees
+from loanlens.models.explanation import boosted_attributions, estimate_importance, mean_magnitude
+from loanlens.models.paths import Split
 from loanlens.models.scorecard import Scorecard, load_scorecard
-from loanlens.models.trees import Leaf, Split, TreeEnsemble
+from loanlens.models.trained import TrainedModel
+from loanlens.models.training import BOOSTED, Design
+from loanlens.models.trees import Leaf, TreeEnsemble
 from loanlens.plans import scoring
+from loanlens.settings import TrainingSettings
 from loanlens.sources.tables import read_once, read_table
 from tests.odd_tables import TREES
 from tests.support import sample_dir
@@ -58,7 +63,11 @@ def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, many_partiti
         np.testing.assert_allclose(result["base_value"], base_value)
 
 
-def test_long_paths_have_exact_shapley_values_too(spark):
+@pytest.mark.parametrize("n_collected", [trees.COLLECTED_OUTCOMES, 10])
+def test_long_paths_have_exact_shapley_values_too(spark, monkeypatch, n_collected):
+    monkeypatch.setattr(trees, "COLLECTED_OUTCOMES", n_collected)
+    monkeypatch.setattr(long_paths, "BOOK_OUTCOMES", 50)
+    monkeypatch.setattr(long_paths, "BLOCK_INPUTS", 150)
     rng = np.random.default_rng(0)
     values = pd.DataFrame(rng.random((40, 4)), columns=list("abcd"))
     tree, leaves, splits = {}, [], ()
@@ -72,6 +81,7 @@ def test_long_paths_have_exact_shapley_values_too(spark):
     numbered = enumerate(values.to_numpy().tolist())
     rows = spark.createDataFrame(numbered, "id int, inputs array<double>")
     explainer = TreeEnsemble.from_leaves(leaves).explainer(rows, dict(enumerate("abcd")))
+    assert (explainer.long_paths is None) == (n_collected > 10)
     result = explainer.attributions(rows, ["id"], "term").toPandas()
     for number, found in result.pivot(index="id", columns="term", values="attribution").iterrows():
         expected, base_value = shapley_by_orderings(values.loc[number], values, [tree])
@@ -79,6 +89,28 @@ def test_long_paths_have_exact_shapley_values_too(spark):
         assert explainer.base_value == pytest.approx(base_value)
 
 
+def test_trees_of_depth_sixteen_are_explained_without_collecting_outcomes(spark, monkeypatch):
+    loans = read_table(spark, sample_dir("sf0.01"), "loan_book").dropna().limit(2500)
+    design = Design.build(loans, "loan_id", ["age", "income", "duration", "balance", "job"])
+    model = TrainedModel.fit(BOOSTED, design, TrainingSettings(trees=1, depth=16))
+    explainers, prepare = [], TreeEnsemble.explainer
+
+    def recording_explainer(*arguments):
+        explainers.append(prepare(*arguments))
+        return explainers[-1]
+
+    monkeypatch.setattr(TreeEnsemble, "explainer", recording_explainer)
+    by_column = design.preprocessor.column_of
+    result = boosted_attributions(model, design.rows, ["loan_id"], by_column).toPandas()
+    [explainer] = explainers
+    assert max(map(len, explainer.long_paths.paths)) == 16
+    assert sum(2 ** len(path) for path in explainer.games) <= trees.COLLECTED_OUTCOMES
+    by_loan = result.groupby("loan_id")
+    log_odds = by_loan["log_odds"].first()
+    assert explainer.base_value == pytest.approx(log_odds.mean())
+    np.testing.assert_allclose(by_loan["attribution"].sum() + log_odds.mean(), log_odds, atol=1e-9)
+
+
 def test_attributions_add_up_to_the_log_odds(spark):
     data_dir = sample_dir("sf0.01")
     exact = scoring.tree_attributions(spark, data_dir).toArrow().to_pandas()
@@ -101,8 +133,8 @@ def test_sampled_importance_is_within_its_allowed_error(spark):
 
 def test_the_sample_grows_as_the_allowed_error_shrinks(spark):
     rows = spark.range(200_000).selectExpr("id", "array(double(id % 10)) AS inputs")
-    trees = TreeEnsemble.from_leaves([Leaf((Split(0, 8.5),), (True,), 1.0)])
-    explainer = trees.explainer(rows, {0: "x"})
+    stump = TreeEnsemble.from_leaves([Leaf((Split(0, 8.5),), (True,), 1.0)])
+    explainer = stump.explainer(rows, {0: "x"})
     sizes = []
     for error in (0.05, 0.005, 1e-6):
         _, importance, n_explained = estimate_importance(explainer, rows, "id", 0, error).first()
