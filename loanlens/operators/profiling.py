@@ -1,13 +1,13 @@
 """Descriptions of a table. The number of scans never depends on the number of columns."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.lending import age_group
 from loanlens.functions.text import quoted
+from loanlens.operators import comoments
 from loanlens.operators.ordering import exact_quantiles, value_counts
 from loanlens.operators.reshape import long_form, numeric_columns, text_columns, with_null_row
 from loanlens.schema import LABEL
@@ -131,30 +131,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     `column_a` is the later of the two in `columns`. A constant column has a null correlation.
     """
-    width = len(columns)
-    pairs = [later * width + earlier for earlier, later in combinations(range(width), 2)]
-    cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    paired = df.selectExpr(f"array({cells}) AS cells").selectExpr(
-        "cells", f"explode(CAST(array({', '.join(map(str, pairs))}) AS array<int>)) AS pair"
-    )
-    first, second = F.expr(f"int(pair DIV {width})"), F.col("pair") % width
-    a, b = F.col("cells")[first], F.col("cells")[second]
-    shared = paired.select(
-        "pair", F.when(b.isNotNull(), a).alias("a"), F.when(a.isNotNull(), b).alias("b")
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    names = F.lit(list(columns))
-    return (
-        shared.groupBy("pair")
-        .agg(F.count("a").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))
-        .select(
-            names[first].alias("column_a"),
-            names[second].alias("column_b"),
-            "n_pairs",
-            "correlation",
-        )
-    )
+    return comoments.correlations(comoments.summarize(with_null_row(df), columns))
 
 
 def segment_default_rates(

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.calendar import utc_week
-from loanlens.operators import cleaning, profiling
+from loanlens.functions.calendar import utc_day, utc_week
+from loanlens.operators import cleaning, comoments, profiling
+from loanlens.runtime import scratch_folder
 from loanlens.schema import CATEGORIES, LABEL, LOAN_NUMBERS, NUMBERS
+from loanlens.sources.storage import write_table
 from loanlens.sources.tables import read_once, read_table
 
 
@@ -69,6 +71,17 @@ def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_pairs(loans, loans.columns)
 
 
+def rolled_up_correlations(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Store the feed's co-moments per day, and merge them to weekly and quarterly correlations."""
+    applications = read_once(spark, data_dir, "applications", "received_at", *NUMBERS)
+    dated = applications.withColumn("day", utc_day("received_at"))
+    output = output or scratch_folder(spark, "comoments")
+    daily = write_table(comoments.summarize(dated, NUMBERS, ["day"]), output, "daily_comoments")
+    spans = daily.withColumn("span", F.explode(F.lit(["week", "quarter"])))
+    merged = comoments.merge(spans.selectExpr("*", "trunc(day, span) AS since"), ["span", "since"])
+    return comoments.correlations(merged, ["span", "since"])
+
+
 def segment_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten values of each category whose loans default most often."""
     return profiling.segment_default_rates(read_table(spark, data_dir, "loan_book"), CATEGORIES)
