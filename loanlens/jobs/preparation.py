@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import profiling
-from loanlens.operators.cleaning import merge_copies, missing_value_audit, tidy_table
+from loanlens.operators.cleaning import merge_copies, tidy_table
 from loanlens.operators.features import FeatureModel
 from loanlens.operators.reshape import numeric_columns, text_columns
+from loanlens.operators.watching import Watch
 from loanlens.runtime import pin, small_table
 from loanlens.schema import LABEL
 from loanlens.settings import ExtractSettings, FeatureSettings
@@ -46,14 +47,15 @@ def clean_export(
     merged = pin(merge_copies(either, LINE_ID))
     records = merged.where("record IS NOT NULL").select(LINE_ID, "n_rows", "record.*")
     counted = tidy_table(records, settings)
+    loans = counted.drop("n_rows")
+    watch = Watch(loans, input_columns(loans, LINE_ID))
     tables = write_tables(
         output,
-        loans=counted.drop("n_rows"),
+        loans=watch.rows,
         repeats=counted.where("n_rows > 1").selectExpr(LINE_ID, "n_rows - 1 AS n_dropped"),
         quarantine=merged.where("refusal IS NOT NULL").select("refusal.*"),
     )
-    audit = missing_value_audit(tables["loans"], input_columns(tables["loans"], LINE_ID))
-    return tables | {"missing_values": write_table(audit, output, "missing_values")}
+    return tables | write_tables(output, missing_values=watch.missing_value_audit())
 
 
 def profile_table(loans: DataFrame, output: str) -> dict[str, DataFrame]:

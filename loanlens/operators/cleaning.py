@@ -103,19 +103,20 @@ def missing_value_audit(df: DataFrame, columns: Sequence[str], label: str = LABE
     flags = df.selectExpr(*labels, *tests)
     by_column = long_form(flags, columns, labels, "column_name", "boolean").groupBy("column_name")
     is_missing = F.col("value")
-    counts = [
-        F.count_if(is_missing).alias("n_missing"),
-        (100 * F.count_if(is_missing) / F.count("*")).alias("missing_pct"),
-    ]
-    if not labels:
-        untested = F.lit("MCAR (no target to test)").alias("pattern")
-        return by_column.agg(*counts, untested).where(F.col("n_missing") > 0)
-
-    rates = by_column.agg(
-        *counts,
-        F.avg(F.when(is_missing, F.col(label))).alias("rate_missing"),
-        F.avg(F.when(~is_missing, F.col(label))).alias("rate_present"),
-    )
+    counts = [F.count("*").alias("n_rows"), F.count_if(is_missing).alias("n_missing")]
+    if labels:
+        counts.append(F.avg(F.when(is_missing, F.col(label))).alias("rate_missing"))
+        counts.append(F.avg(F.when(~is_missing, F.col(label))).alias("rate_present"))
+    return judge_missing(by_column.agg(*counts))
+
+
+def judge_missing(counts: DataFrame) -> DataFrame:
+    """Make the audit from each `column_name`'s `n_missing` of `n_rows`, and any default rates."""
+    listed = ["column_name", "n_missing", F.expr("100 * n_missing / n_rows").alias("missing_pct")]
+    incomplete = counts.where(F.col("n_missing") > 0)
+    if "rate_missing" not in counts.columns:
+        return incomplete.select(*listed, F.lit("MCAR (no target to test)").alias("pattern"))
     gap = F.abs(F.col("rate_missing") - F.col("rate_present"))
     pattern = F.when(gap > INFORMATIVE_GAP, "MNAR").otherwise("MCAR")
-    return rates.where(F.col("n_missing") > 0).withColumns({"rate_gap": gap, "pattern": pattern})
+    rates = ["rate_missing", "rate_present", gap.alias("rate_gap")]
+    return incomplete.select(*listed, *rates, pattern.alias("pattern"))

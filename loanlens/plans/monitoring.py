@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.calendar import utc_month, utc_week
 from loanlens.jobs import monitoring
+from loanlens.jobs.publishing import publish_if_sound
 from loanlens.operators import drift, encoding, quality
 from loanlens.operators.reshape import long_form
 from loanlens.runtime import scratch_folder
@@ -107,6 +108,21 @@ def daily_quality_gate(spark: SparkSession, data_dir: str, output: str = "") ->
     return monitoring.gate_deliveries(applications, output).drop("issues")
 
 
+def publish_feed_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Write the feed, publish it only if the tallies of that write pass, and give its issues."""
+    applications = read_table(spark, data_dir, "applications")
+    release = publish_if_sound(applications, output or scratch_folder(spark, "feed"), FIELDS)
+    judged = release.verdict.withColumn("is_published", F.lit(release.is_published))
+    return quality.list_issues(judged, ["is_published"])
+
+
+def publish_loan_book_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Write the loan book through the same gate, and give the missing values seen on the way."""
+    loans = read_table(spark, data_dir, "loan_book")
+    output = output or scratch_folder(spark, "loan-book")
+    return publish_if_sound(loans, output, LOAN_NUMBERS + CATEGORIES).missing_values
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the feed's category values that training never saw, and that models thus ignore."""
     loans = read_table(spark, data_dir, "loan_book")

@@ -13,7 +13,7 @@ from loanlens.models.training import BOOSTED, Design, fit_boosted, predict
 from loanlens.models.vectors import VectorLayout
 from loanlens.plans import training
 from loanlens.runtime import small_table
-from loanlens.settings import Settings, TrainingSettings
+from loanlens.settings import TrainingSettings
 from loanlens.sources.tables import read_table
 from tests.support import roc_auc, sample_dir
 
@@ -76,8 +76,7 @@ def test_large_leaves_keep_bundles_from_learning_rows_by_heart(spark):
 
 
 def test_trees_with_every_branch_rank_held_out_outcomes(spark):
-    few_trees = Settings(training=replace(training.BUNDLED.training, trees=10))
-    scores = training.train_boosted_bundled(spark, sample_dir("sf0.01"), "", few_trees).toPandas()
+    scores = training.train_boosted_bundled(spark, sample_dir("sf0.01")).toPandas()
     held_out = scores[scores["held_out"]].dropna()
     assert scores["application_id"].is_unique and scores["probability"].between(0, 1).all()
     assert scores["n_indicators"][0] > 5 * scores["n_tree_features"][0]
