@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
-from loanlens.runtime import pin, session_setting
+from loanlens.runtime import pin, scratch_folder, session_setting
+from loanlens.sources.storage import write_table
 
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
@@ -58,3 +59,8 @@ def pin_and_release(df: DataFrame) -> DataFrame:
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with session_setting(df.sparkSession, cleanup, "true"):
         return pin(df.select("*"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a table once onto shared storage, as Parquet, for readers of just some columns."""
+    return write_table(df, scratch_folder(df.sparkSession, "corpus"), "table")
