@@ -1,22 +1,43 @@
 """Ready-made corpus queries, each a function of a session and a data folder.
 
-The folder holds `documents` (doc_id, text, lang, source) and `embeddings` (vec_id, embedding).
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `embeddings`
+(vec_id, embedding) and `pages` (page_id, url, html).
 """
 
 import os
 from fractions import Fraction
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import jaccard, language, mixing, packing, quality, secrets, sharding, tokens
+from loanlens.llm import (
+    classifier,
+    divergence,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    tokens,
+    whitening,
+)
+from loanlens.llm.frames import stored
 from loanlens.llm.vector_search import PermutationIndex
-from loanlens.runtime import scratch_folder
+from loanlens.runtime import scratch_folder, small_table
 from loanlens.sources.tables import table_path
 
 N_SHARDS = 40
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 VOCABULARY_FILE = "piece_bpe_32k.model"
+IS_HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 <=> 1"
+
+# Embeddings are whitened on a grid of whole numbers, with this many steps to 1 and this origin.
+GRID_STEPS, GRID_ORIGIN, N_COMPONENTS = 64, 1_000_000, 16
+
+SOURCE_DIVERGENCES_SQL = (files(__package__) / "source_divergences.sql").read_text(encoding="utf-8")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -85,9 +106,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third that is `held_out`."""
-    held_out = F.expr("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 <=> 1")
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
-    docs = docs.withColumn("held_out", held_out)
+    docs = docs.withColumn("held_out", F.expr(IS_HELD_OUT))
     model = language.fit_languages(docs.where("NOT held_out"))
     return language.identify_languages(docs, model, carry=["doc_id", "held_out"])
 
@@ -113,3 +133,62 @@ def secret_findings(
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms lie from each other's in its language, and its ten oddest."""
+    return divergence.audit_sources(read_corpus_table(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, fitted on the distinct points of a grid.
+
+    `n` counts those points. `deviation` is n^2 times the squared distance from their mean, exactly,
+    or null if that exceeds 64 bits. A vector with an entry too large for the grid is left out, like
+    one with an infinite entry.
+    """
+    scaled = F.transform("embedding", lambda entry: GRID_STEPS * entry.cast("double"))
+    on_grid = F.transform(scaled, lambda entry: F.floor(entry) + GRID_ORIGIN)
+    points = (
+        read_corpus_table(spark, data_dir, "embeddings")
+        .where(F.forall(scaled, lambda entry: F.abs(entry) < 2.0**61))
+        .select("vec_id", on_grid.alias("embedding"))
+    )
+    distinct = stored(points.select("embedding").distinct())
+    spaces = whitening.fit_whitening(distinct, N_COMPONENTS)
+    error = max(whitening.identity_errors(distinct, spaces).values(), default=0.0)
+
+    described = [
+        (length, space.centre.n, space.centre.totals, space.explained.tolist())
+        for length, space in spaces.items()
+    ]
+    schema = "length int, n long, totals array<decimal(38, 0)>, shares array<double>"
+    fits = F.broadcast(small_table(spark, described, schema))
+    gap = "try_cast(CAST(n AS DECIMAL(17, 0)) * x - total AS BIGINT)"
+    gaps = f"zip_with(embedding, totals, (x, total) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    return (
+        whitening.whiten(points, spaces, points.columns)
+        .join(fits, F.size("embedding") == F.col("length"))
+        .withColumn("deviation", F.expr(deviation))
+        .selectExpr("*", "posexplode(whitened) AS (place, value)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            "n",
+            "deviation",
+            "value AS whitened",
+            "shares[place] AS explained",
+            f"{error!r}D AS identity_error",
+        )
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being sound, learned without the labels of the `held_out` third."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(f"NOT ({IS_HELD_OUT})")
+    model = classifier.fit_classifier(docs, labels.selectExpr("doc_id", "quality AS label"))
+    return classifier.score_documents(docs, model).selectExpr(
+        "doc_id", f"{IS_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
