@@ -7,12 +7,12 @@ estimate that a large minority of junk can't shift. Everything runs as SQL expre
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
 from loanlens.llm.frames import WORD, carrying, positions, with_carried, words
-from loanlens.llm.robust import MinimumCovariance, chi_square_quantile
+from loanlens.llm.robust import MinimumCovariance, quartiles
 from loanlens.runtime import broadcast_if_small, pin
 
 COUNTS = (
@@ -21,22 +21,27 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
+    "n_short_words",
     "n_letters",
-    "n_capitals",
+    "n_marks",
+    "n_capital_runs",
 )
 
-# The statistics, each with the spread that counts as normal even in a cohort that shows none.
-# Logs and roots make their distributions about symmetric.
-STATISTICS = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.035,
-    "sqrt(1 - n_letters / word_chars)": 0.07,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
-}
+# Logs and roots make the statistics' distributions about symmetric. Most sound documents have no
+# symbol, repeated line or repeated word at all, so those counts have no spread to fit. Symbols
+# count among the marks instead, and repeats are left to the base rules.
+STATISTICS = (
+    "ln((n_letters + 0.5D) / n_words)",
+    "sqrt((n_short_words + 0.5D) / n_words)",
+    "sqrt((n_marks + 0.5D) / word_chars)",
+    "sqrt((n_capital_runs + 0.5D) / n_words)",
+)
 RESOLUTION = 1000
+SHORT_WORD_CHARS = 3
+
+# The interquartile range of a standard normal, and the share of the corpus's spread that keeps
+# every cohort's scatter regular.
+NORMAL_IQR, FLOOR_SHARE = 1.349, 0.05
 
 
 @dataclass(frozen=True)
@@ -44,18 +49,20 @@ class QualityRules:
     """The limits of the screen.
 
     A document fails the base rules with fewer than `min_words`, or with more than
-    `max_repeat_percent` of its words in repeated three-word windows. The others are rejected if a
-    normal document would lie that far out with a chance below `false_alarm_rate`. `support` is the
-    share of a cohort that is trusted to be sound. A cohort with fewer than `min_cohort` distinct
-    documents is judged with the next wider one: without the last of `cohorts`, and so on.
+    `max_repeat_percent` of its words in repeated three-word windows. The others are rejected beyond
+    `max_distance`. That is well above any normal quantile, since short texts stray further than
+    long ones. `support` is the share of a cohort that is trusted to be sound.
+
+    Every cohort is fitted, and then shrunk towards its family: the cohorts that differ from it only
+    in the last of `cohorts`. The family's scatter weighs as much as `prior_documents` of its own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     cohorts: Sequence[str] = ("lang", "source")
-    min_cohort: int = 30
     support: float = 0.6
-    false_alarm_rate: float = 1e-6
+    prior_documents: int = 30
+    max_distance: float = 12.0
 
 
 def screen_quality(
@@ -64,13 +71,14 @@ def screen_quality(
     """Give each row its `carry` columns, the `COUNTS`, `base_failed`, `kept` and `distance`.
 
     `distance` is the Mahalanobis distance from the cohort's minimum covariance determinant
-    estimate, and null where the base rules fail. A null or empty text has no words and fails them.
-    A null language or source is a cohort of its own. Copies count once in the fit, so that a flood
-    of one text can't become the norm, and each gets the same verdict. Texts are measured whole, in
-    n log n time. An empty table gives no rows. A result replaces a carried column of its name.
+    estimate, and null where the base rules fail. A document right at any limit is kept. A null or
+    empty text has no words and fails. A null language or source is a cohort of its own. Copies
+    count once in the fit, so that a flood of one text can't become the norm, and each gets the same
+    verdict. Texts are measured whole, in n log n time. An empty table gives no rows. A result
+    replaces a carried column of its name.
     """
     keys = [F.col(quoted(name)).cast("string") for name in rules.cohorts]
-    inputs = carrying(docs, carry, text=F.col("text"), group=F.array(*keys).cast("array<string>"))
+    inputs = carrying(docs, carry, text=F.col("text"), cohort=F.array(*keys).cast("array<string>"))
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     vector = ", ".join(f"rint({RESOLUTION} * {statistic})" for statistic in STATISTICS)
     measured = pin(
@@ -78,18 +86,22 @@ def screen_quality(
         .selectExpr("*", f"n_words < {max(rules.min_words, 1)} OR {too_repetitive} AS base_failed")
         .selectExpr("*", f"IF(base_failed, NULL, array({vector})) AS x")
     )
-    distinct = pin(measured.where("NOT base_failed").select("group", "x").distinct())
-    points = distinct.select(F.explode(_widenings(F.col("group"))).alias("cohort"), "x")
-
-    estimator = MinimumCovariance([RESOLUTION * s for s in STATISTICS.values()], rules.support)
-    judging = pin(_judging_cohorts(distinct, rules.min_cohort))
-    estimates = judging.join(estimator.fit(points, judging), "cohort")
-    limit = chi_square_quantile(1 - rules.false_alarm_rate, len(STATISTICS))
-    judged = estimator.with_distance(measured.join(broadcast_if_small(estimates), "group", "left"))
-    verdicts = judged.selectExpr(
-        "*",
-        f"NOT base_failed AND squared_distance <= {limit}D AS kept",
-        "sqrt(squared_distance) AS distance",
+    points = pin(measured.where("NOT base_failed").select("cohort", "x").distinct())
+    family = F.slice("cohort", 1, max(len(keys) - 1, 0))
+    # The null cohort stands for the whole corpus.
+    wider = pin(quartiles(points.withColumn("cohort", F.explode(F.array(family, F.lit(None))))))
+    spreads = _spreads(wider.where("cohort IS NULL").first())
+    estimator = MinimumCovariance([FLOOR_SHARE * spread for spread in spreads], rules.support)
+
+    usual = wider.selectExpr("cohort AS family", "median AS usual")
+    starts = quartiles(points).withColumn("family", family).join(usual, "family")
+    starts = starts.selectExpr("cohort", "posexplode(array(usual, median)) AS (start, center)")
+    fitted = estimator.fit(points, starts).withColumn("family", family).join(usual, "family")
+    estimates = broadcast_if_small(_shrunk(fitted, estimator, spreads, rules.prior_documents))
+    verdicts = (
+        estimator.with_distance(measured.join(estimates, "cohort", "left"))
+        .withColumn("distance", F.sqrt("squared_distance"))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= rules.max_distance))
     )
     return with_carried(verdicts, *COUNTS, "base_failed", "kept", "distance")
 
@@ -139,30 +151,51 @@ def _with_counts(inputs: DataFrame) -> DataFrame:
         "n_symbols": n_chars_in(r"[#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(F.flatten(F.transform(twins, covered)))),
-        "n_lines": F.size("lines"),
+        "n_short_words": F.size(F.filter("words", lambda w: F.length(w) <= SHORT_WORD_CHARS)),
         "n_letters": n_chars_in(r"[\p{L}\p{M}]+"),
-        "n_capitals": n_chars_in(r"\p{Lu}+"),
+        "n_marks": n_chars_in(r"[\p{P}\p{S}]+"),
+        "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}+")),
     }
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (
         inputs.withColumns({"words": words(text), "lines": lines, "n_chars": F.length(text)})
         .withColumn("windows", windows)
-        .select("carried", "group", *(counts[name].cast("long").alias(name) for name in COUNTS))
+        .select("carried", "cohort", *(counts[name].cast("long").alias(name) for name in COUNTS))
     )
 
 
-def _widenings(group: Column) -> Column:
-    """A group's cohorts: every prefix of its keys, down to the empty one for the whole corpus."""
-    return F.transform(positions(F.size(group) + 1), lambda length: F.slice(group, 1, length))
+def _spreads(corpus: Row | None) -> list[float]:
+    """Each statistic's standard deviation as its quartiles suggest it, but one unit at least."""
+    if corpus is None:
+        return [1.0] * len(STATISTICS)
+    return [max((high - low) / NORMAL_IQR, 1.0) for low, high in zip(corpus.lower, corpus.upper)]
 
 
-def _judging_cohorts(distinct: DataFrame, min_cohort: int) -> DataFrame:
-    """Give each `group` its narrowest `cohort` that is large enough, or else the whole corpus."""
-    members = distinct.groupBy("group").count()
-    members = members.withColumn("cohort", F.explode(_widenings(F.col("group"))))
-    sizes = members.groupBy("cohort").agg(F.sum("count").alias("n"))
-    return (
-        members.join(sizes.where(f"n >= {min_cohort} OR size(cohort) = 0"), "cohort")
-        .groupBy("group")
-        .agg(F.max_by("cohort", F.size("cohort")).alias("cohort"))
+def _shrunk(
+    fitted: DataFrame, estimator: MinimumCovariance, spreads: Sequence[float], prior: int
+) -> DataFrame:
+    """Draw each cohort's estimate towards its `family`, smoothly and the less the larger it is.
+
+    A few documents may all be junk, so the family's `usual` centre has a weight that halves with
+    each of them. The scatter that a family lends is pooled from within its cohorts, so differences
+    between them don't widen it. While it rests on few documents, the corpus's spreads stand in.
+    """
+    freedom = f"({estimator.n_trusted('n')} - 1)"
+    stand_in = f"pow(0.5D, sum({freedom}) / {2 * len(spreads)})"
+    pooled = (
+        f"(1 - {stand_in}) * sum({freedom} * scatter[{cell}]) / greatest(sum({freedom}), 1)"
+        f" + {stand_in} * {spreads[i] ** 2 * (i == j)}D"
+        for cell, (i, j) in enumerate(estimator.triangle)
+    )
+    lent = fitted.groupBy("family").agg(F.expr(f"array({', '.join(pooled)}) AS lent"))
+
+    def blend(own: str, other: str, weight: str) -> str:
+        return f"zip_with({own}, {other}, (a, b) -> a + {weight} * (b - a)) AS {own}"
+
+    return estimator.with_factor(
+        fitted.join(lent, "family").selectExpr(
+            "cohort",
+            blend("center", "usual", "pow(0.5D, n)"),
+            blend("scatter", "lent", f"{prior} / ({prior} + n)"),
+        )
     )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.runtime import broadcast_if_small
+from loanlens.runtime import BROADCAST_BYTES, pin_and_measure
 
 RINGS_PER_DOUBLING = 16
 
@@ -36,20 +36,47 @@ class MinimumCovariance:
     tolerance: float = 0.01
     max_steps: int = 20
 
-    def fit(self, points: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Give each `wanted` cohort a `center`, and its scatter's Cholesky `factor` and `log_det`.
+    def fit(self, points: DataFrame, starts: DataFrame) -> DataFrame:
+        """Give each cohort its `n` points' `center`, and `scatter` as a lower triangle, row by row.
 
-        Two starts, the mean and the median, are concentrated side by side, and the one that ends
-        with the lesser determinant wins. `points` is read many times, so it should be pinned.
+        `starts` has a `center` for each cohort and numbered `start`. They are concentrated side by
+        side, and the one that ends with the least `log_det` wins, the earlier on a tie. `points`
+        is read many times, so it should be pinned.
         """
-        estimates = broadcast_if_small(self._starts(points).join(wanted, "cohort", "left_semi"))
+        diagonal = ", ".join(f"{self.floors[i] * (i == j)}D" for i, j in self.triangle)
+        estimates, _ = _settled(
+            starts.selectExpr(
+                "cohort",
+                "struct(cohort, start) AS trial",
+                "center",
+                f"array({diagonal}) AS factor",
+                "CAST(NULL AS DOUBLE) AS log_det",
+                "CAST(NULL AS DOUBLE) AS log_det_before",
+            )
+        )
         for _ in range(self.max_steps):
-            estimates = broadcast_if_small(self._concentrate(points, estimates))
-            gain = F.coalesce(F.col("log_det_before") - F.col("log_det"), F.lit(math.inf))
-            if (estimates.agg(F.max(gain)).first()[0] or 0) <= self.tolerance:
+            estimates, gain = _settled(self._concentrate(points, estimates))
+            if gain <= self.tolerance:
                 break
-        best = F.min(F.struct("log_det", "center", "factor")).alias("best")
-        return estimates.groupBy("cohort").agg(best).select("cohort", "best.*")
+        best = F.min(F.struct("log_det", "trial.start", "n", "center", "scatter")).alias("best")
+        return estimates.groupBy("cohort").agg(best).select("cohort", "best.*").drop("start")
+
+    def n_trusted(self, n: str) -> str:
+        """SQL for how many of `n` points an estimate rests on."""
+        return f"greatest(round({self.support}D * {n}), 1)"
+
+    def with_factor(self, estimates: DataFrame) -> DataFrame:
+        """Add the Cholesky `factor` of each row's `scatter`, and its `log_det`."""
+        solved = estimates
+        for i, j in self.triangle:
+            rest = f"scatter[{_cell(i, j)}]" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            cell = f"sqrt({rest})" if i == j else f"({rest}) / l{j}_{j}"
+            solved = solved.selectExpr("*", f"{cell} AS l{i}_{j}")
+        return solved.selectExpr(
+            *estimates.columns,
+            f"array({', '.join(f'l{i}_{j}' for i, j in self.triangle)}) AS factor",
+            f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in self._axes)}) AS log_det",
+        )
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
         """Add the Mahalanobis `squared_distance` of `x` from the estimate in the same row."""
@@ -67,75 +94,69 @@ class MinimumCovariance:
         return range(len(self.floors))
 
     @property
-    def _triangle(self) -> list[tuple[int, int]]:
+    def triangle(self) -> list[tuple[int, int]]:
+        """The row and column of each cell of a scatter or a factor."""
         return [(i, j) for i in self._axes for j in range(i + 1)]
 
-    def _starts(self, points: DataFrame) -> DataFrame:
-        axis = "PARTITION BY cohort, axis"
-        middles = (
-            points.selectExpr("cohort", "posexplode(x) AS (axis, value)")
-            .groupBy("cohort", "axis", F.round("value").alias("value"))
-            .agg(F.count("*").alias("n"))
-            .selectExpr(
-                "*", f"2 * sum(n) OVER ({axis} ORDER BY value) >= sum(n) OVER ({axis}) AS upper"
-            )
-            .groupBy("cohort", "axis")
-            .agg(
-                F.expr("sum(value * n) / sum(n) AS mean"),
-                F.expr("min(IF(upper, value, NULL)) AS median"),
-            )
-            .groupBy("cohort")
-            .agg(F.expr("sort_array(collect_list(struct(axis, mean, median))) AS axes"))
-        )
-        diagonal = ", ".join(f"{self.floors[i] * (i == j)}D" for i, j in self._triangle)
-        starts = "posexplode(array(axes.mean, axes.median)) AS (start, center)"
-        return middles.selectExpr("cohort", starts).selectExpr(
-            "cohort",
-            "struct(cohort, start) AS trial",
-            "center",
-            f"array({diagonal}) AS factor",
-            "CAST(NULL AS DOUBLE) AS log_det",
-        )
-
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
+        """Estimate again from the nearest points, scaled to be consistent for normal ones."""
         moments = {f"s{i}": f"x[{i}]" for i in self._axes}
-        moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self._triangle}
+        moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self.triangle}
         ring = F.floor(F.log2(F.col("squared_distance") + 0.01) * RINGS_PER_DOUBLING)
         # Grouping by `trial`, not by the join key, leaves Spark free to split a hot cohort's join.
         rings = (
             self.with_distance(points.join(estimates, "cohort"))
             .groupBy("trial", "log_det", ring.alias("ring"))
-            .agg(F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {s}") for s, x in moments.items()))
+            .agg(F.count("*").alias("m"), *(F.expr(f"sum({x}) AS {s}") for s, x in moments.items()))
+            .selectExpr("*", "sum(m) OVER (PARTITION BY trial) AS n")
         )
-        estimate = "PARTITION BY trial"
-        wanted = f"ceil({self.support}D * sum(n) OVER ({estimate}))"
-        inside = f"sum(n) OVER ({estimate} ORDER BY ring) - n"
-        means = (
-            rings.selectExpr("*", f"least(1D, ({wanted} - ({inside})) / n) AS share")
+        inside = "sum(m) OVER (PARTITION BY trial ORDER BY ring) - m"
+        size = len(self.floors)
+        scale = self.support / chi_square_cdf(chi_square_quantile(self.support, size), size + 2)
+        scatter = (
+            f"(s{i}_{j} - s{i} * s{j}) * {scale}D + {self.floors[i] ** 2 * (i == j)}D"
+            for i, j in self.triangle
+        )
+        return self.with_factor(
+            rings.selectExpr("*", f"least(1D, ({self.n_trusted('n')} - ({inside})) / m) AS share")
             .where("share > 0")
-            .groupBy("trial", F.col("log_det").alias("log_det_before"))
-            .agg(*(F.expr(f"sum(share * {s}) / sum(share * n) AS {s}") for s in moments))
+            .groupBy("trial", "n", F.col("log_det").alias("log_det_before"))
+            .agg(*(F.expr(f"sum(share * {s}) / sum(share * m) AS {s}") for s in moments))
+            .selectExpr(
+                "trial.cohort",
+                "trial",
+                "n",
+                "log_det_before",
+                f"array({', '.join(f's{i}' for i in self._axes)}) AS center",
+                f"array({', '.join(scatter)}) AS scatter",
+            )
         )
-        return self._factorize(means)
 
-    def _factorize(self, means: DataFrame) -> DataFrame:
-        """Turn mean moments into estimates, scaled to be consistent for normal points."""
-        size = len(self.floors)
-        edge = chi_square_quantile(self.support, size)
-        consistency = self.support / chi_square_cdf(edge, size + 2)
-        for i, j in self._triangle:
-            rest = f"(s{i}_{j} - s{i} * s{j}) * {consistency}D"
-            rest += "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            cell = f"sqrt({rest} + {self.floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
-            means = means.selectExpr("*", f"{cell} AS l{i}_{j}")
-        return means.selectExpr(
-            "trial.cohort",
-            "trial",
-            f"array({', '.join(f's{i}' for i in self._axes)}) AS center",
-            f"array({', '.join(f'l{i}_{j}' for i, j in self._triangle)}) AS factor",
-            f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in self._axes)}) AS log_det",
-            "log_det_before",
-        )
+
+def quartiles(points: DataFrame) -> DataFrame:
+    """Give each `cohort` the `lower`, `median` and `upper` quartiles of its whole numbers `x`."""
+    axis = "PARTITION BY cohort, axis"
+    shares = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+    in_order = F.sort_array(F.collect_list(F.struct("axis", *shares)))
+    return (
+        points.selectExpr("cohort", "posexplode(x) AS (axis, value)")
+        .groupBy("cohort", "axis", "value")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", f"sum(n) OVER ({axis} ORDER BY value) / sum(n) OVER ({axis}) AS share")
+        .groupBy("cohort", "axis")
+        .agg(*(F.expr(f"min(IF(share >= {p}, value, NULL)) AS {q}") for q, p in shares.items()))
+        .groupBy("cohort")
+        .agg(*(in_order[name].alias(name) for name in shares))
+    )
+
+
+def _settled(estimates: DataFrame) -> tuple[DataFrame, float]:
+    """Pin estimates for joining, by broadcast if they are small, and give their greatest gain."""
+    gain = F.coalesce(F.col("log_det_before") - F.col("log_det"), F.lit(math.inf))
+    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    pinned, found = pin_and_measure(estimates, gain=F.max(gain), n_bytes=n_bytes)
+    is_small = (found["n_bytes"] or 0) <= BROADCAST_BYTES
+    return pinned.hint("broadcast" if is_small else "merge"), found["gain"] or 0.0
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:

@@ -1,12 +1,16 @@
 """Document statistics against brute force, and the robust estimate against NumPy."""
 
+import random
+import re
+import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from loanlens.llm import quality, queries
-from loanlens.llm.robust import MinimumCovariance, chi_square_cdf, chi_square_quantile
+from loanlens.llm.robust import MinimumCovariance, chi_square_cdf, chi_square_quantile, quartiles
 from loanlens.runtime import pin, small_table
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import sample_dir, sample_table, tuples
@@ -56,6 +60,71 @@ def test_each_source_has_its_own_norm_and_copies_cannot_move_it(spark):
     assert Counter(row[:4] for row in kept.collect()) == Counter(rows)
 
 
+def test_cohorts_of_like_size_get_like_verdicts_and_correlations_count(spark):
+    def sentences(seed, n_capitals, n_stops):
+        rng, made = random.Random(seed), re.findall("[a-z]+", prose(seed, 400).lower())
+        for change, times in [(str.capitalize, n_capitals), ("{}.".format, n_stops)]:
+            for place in rng.sample(range(400), times):
+                made[place] = change(made[place])
+        return " ".join(made)
+
+    rows = [(n, sentences(n, 15 + n % 80, 15 + n % 80), "en", "books") for n in range(240)]
+    rows.append((-1, sentences(999, 85, 20), "en", "books"))
+    for size in (10, 29, 30):
+        seeds = range(1000 * size, 1001 * size)
+        rows += [(n, " | ".join(words(prose(n, 200))), "en", f"tables {size}") for n in seeds]
+    verdicts = quality.screen_quality(documents(spark, rows)).toPandas().set_index("doc_id")
+    assert verdicts.index[~verdicts["kept"]].tolist() == [-1]
+    books, odd = verdicts.loc[range(240)], verdicts.loc[-1]
+    assert all(books[name].min() < odd[name] < books[name].max() for name in quality.COUNTS[5:])
+
+
+def test_small_cohorts_are_judged_as_by_trying_every_subset(spark):
+    def point(text):
+        found, kinds = words(text), Counter(unicodedata.category(c)[0] for c in text)
+        tops = [kinds["L"], sum(len(w) <= 3 for w in found), kinds["P"] + kinds["S"]]
+        tops.append(len(re.findall("[A-Z]+", text)))
+        shares = (np.array(tops) + 0.5) / [len(found), len(found), len("".join(found)), len(found)]
+        return np.rint(1000 * np.append(np.log(shares[0]), np.sqrt(shares[1:])))
+
+    def cohort(first, n_sound):
+        junk = [prose(first, 200).upper(), "$$$ ".join(words(prose(first + 1, 200)))]
+        return junk + [prose(first + 2 + n, 200) for n in range(n_sound)]
+
+    texts = [cohort(0, 10), cohort(100, 8)]
+    cohorts = [np.array([point(text) for text in own]) for own in texts]
+    low, usual, high = np.quantile(np.vstack(cohorts), [0.25, 0.5, 0.75], 0, method="inverted_cdf")
+    spread = np.diag(np.maximum((high - low) / 1.349, 1) ** 2)
+    scale = 0.6 / chi_square_cdf(chi_square_quantile(0.6, 4), 6)
+
+    def scatter(subset):
+        return scale * np.cov(np.transpose(subset), ddof=0) + 0.05**2 * spread
+
+    subsets = [
+        min(combinations(own, round(0.6 * len(own))), key=lambda s: np.linalg.det(scatter(s)))
+        for own in cohorts
+    ]
+    freedoms = [len(subset) - 1 for subset in subsets]
+    lent = np.average(list(map(scatter, subsets)), 0, freedoms)
+    lent += 0.5 ** (sum(freedoms) / 8) * (spread - lent)
+    expected = []
+    for own, subset in zip(cohorts, subsets):
+        gaps = own - np.average([np.mean(subset, 0), usual], 0, [2 ** len(own) - 1, 1])
+        inverse = np.linalg.inv(np.average([scatter(subset), lent], 0, [len(own), 30]))
+        expected += np.sqrt(np.einsum("ij,jk,ik->i", gaps, inverse, gaps)).tolist()
+
+    rows = [(100 * s + n, text, "en", str(s)) for s in (0, 1) for n, text in enumerate(texts[s])]
+    found = quality.screen_quality(documents(spark, rows)).orderBy("doc_id").toPandas()
+    assert found["kept"].tolist() == [distance <= 12 for distance in expected]
+    assert found["doc_id"][~found["kept"]].tolist() == [0, 1, 100, 101]
+
+
+def test_a_document_right_at_the_distance_limit_is_kept(spark):
+    alone = documents(spark, [(1, prose(1, 80))])
+    verdict = quality.screen_quality(alone, quality.QualityRules(max_distance=0)).first()
+    assert verdict.distance == 0 and verdict.kept
+
+
 def test_labelled_junk_goes_and_sound_documents_stay(spark):
     verdicts = queries.quality_verdicts(spark, sample_dir("sf0.01"))
     assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
@@ -70,8 +139,10 @@ def test_the_estimate_is_a_fixed_point_that_ignores_a_third_of_outliers(spark, m
     points = np.rint(np.vstack([sound, rng.normal([3000, -3000], 50, (1000, 2))]))
     table = small_table(spark, [(0, x) for x in points.tolist()], "cohort int, x array<double>")
     estimator = MinimumCovariance(floors=[1, 1], support=0.6)
-    estimates = pin(estimator.fit(pin(table.repartition(3)), wanted=table))
-    _, log_det, center, (a, b, c) = estimates.first()
+    starts = quartiles(table).selectExpr("cohort", "0 AS start", "median AS center")
+    fitted = estimator.fit(pin(table.repartition(3)), starts)
+    estimates = pin(estimator.with_factor(fitted.drop("log_det")))
+    log_det, center, (a, b, c) = estimates.select("log_det", "center", "factor").first()
     scatter = np.array([[a * a, a * b], [a * b, b * b + c * c]])
 
     distances = np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(scatter), points - center)
