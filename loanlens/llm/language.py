@@ -2,13 +2,12 @@
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the mean log frequency of its longest n-grams that any language knows (Jauhiainen et al., 2016). A
-language that lacks a word or an n-gram gives it a fixed, very low frequency.
+language that lacks a word or an n-gram gives it a frequency well below any that was measured.
 
 A vocabulary grows with its corpus, so the model is a table. The commonest words, which make up
 nearly all of any text, are also held in each task's memory. Only the others are joined to the table.
 """
 
-import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.numbers import number_array
 from loanlens.llm.frames import carrying, pin_and_release, with_carried
 from loanlens.runtime import collect_at_most, pin, share_with_tasks, ship_with_tasks, small_table
 
 UNDETERMINED = "und"
-UNSEEN_FREQUENCY = 1e-8
+# What is unseen counts as this much of one occurrence in the language with the most text.
+UNSEEN_COUNT = 0.01
 LONGEST_GRAM = 5
 # The `order` of whole words. That of an n-gram is its length.
 WHOLE_WORD = 0
@@ -56,8 +57,12 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count the words and n-grams of every `text` that has a `lang`, and keep them all."""
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    words = texts.mapInArrow(_count_words, "lang string, word string, n long")
-    words = pin_and_release(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    return fit_word_counts(texts.mapInArrow(_count_words, "lang string, word string, n long"))
+
+
+def fit_word_counts(counts: DataFrame) -> LanguageModel:
+    """Make the model from a word list: each `lang`'s lower-case `word`s, `n` times each."""
+    words = pin_and_release(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
     per_word = ["1", "length(word)"]
     per_word += [f"greatest(length(word) + 3 - {k}, 0)" for k in range(2, LONGEST_GRAM + 1)]
@@ -66,10 +71,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     sizes.sort(key=lambda row: (-row["totals"][1], row["lang"]))
     numbered = [(number, *row) for number, row in enumerate(sizes)]
     schema = "language int, lang string, totals array<long>"
-    languages = F.broadcast(small_table(labelled.sparkSession, numbered, schema))
+    languages = F.broadcast(small_table(counts.sparkSession, numbered, schema))
 
-    gain = F.log(F.col("n") / F.get("totals", "order")) - math.log(UNSEEN_FREQUENCY)
-    entry = F.struct("language", _stepped(F.greatest(gain, F.lit(0.0))).alias("gain"))
+    largest = number_array(map(max, zip(*(row["totals"] for row in sizes))))
+    unseen = UNSEEN_COUNT / F.get(largest, "order")
+    gain = F.log(F.col("n") / F.get("totals", "order") / unseen)
+    entry = F.struct("language", _stepped(gain).alias("gain"))
     features = (
         words.mapInArrow(_count_features, "lang string, order int, feature string, n long")
         .groupBy("lang", "order", "feature")

@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from loanlens.llm import language, queries
+from loanlens.runtime import small_table
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import sample_dir, sample_table
 
 
-def gain(frequency):
-    return math.log(frequency / language.UNSEEN_FREQUENCY) if frequency else 0
+def gain(frequency, largest_total):
+    return math.log(frequency * largest_total / language.UNSEEN_COUNT) if frequency else 0
 
 
 def scores(spark, model, *texts, **options):
@@ -39,7 +40,8 @@ def word_by_word(rows, languages, texts):
             own = features(word, order)
             if known := [f for f in own if any(counts[other, order][f] for other in languages)]:
                 shares = [counts[lang, order][f] / totals[lang, order] for f in known]
-                return sum(map(gain, shares)) / len(known)
+                largest = max(totals[other, order] for other in languages)
+                return sum(gain(share, largest) for share in shares) / len(known)
         return 0
 
     split = [re.findall("[a-z]+", text.lower()) for text in texts]
@@ -56,23 +58,30 @@ def tiny(spark):
 def test_a_known_word_is_scored_by_its_frequency(spark, tiny):
     assert tiny.languages == ["en", "fr"]
     the, chat = scores(spark, tiny, "the", "chat")
-    assert the == pytest.approx([gain(2 / 4), gain(1 / 3)])
-    assert chat == pytest.approx([0, gain(1 / 3)])
+    assert the == pytest.approx([gain(2 / 4, 4), gain(1 / 3, 4)])
+    assert chat == pytest.approx([0, gain(1 / 3, 4)])
 
 
 def test_an_unseen_word_backs_off_to_its_longest_known_grams(spark, tiny):
     # French has three 5-grams, " chat" among them. Of "oco", only the letter c is known.
     chats, oco, zzz = scores(spark, tiny, "chats", "oco", "zzz")
-    assert chats == pytest.approx([0, gain(1 / 3)])
-    assert oco == pytest.approx([gain(1 / 12), gain(1 / 9)])
+    assert chats == pytest.approx([0, gain(1 / 3, 4)])
+    assert oco == pytest.approx([gain(1 / 12, 12), gain(1 / 9, 12)])
     assert zzz == [0, 0]
 
 
+def test_a_word_seen_once_in_a_trillion_still_counts(spark):
+    rows = [("en", "the", 10**12), ("fr", "le", 10**12), ("fr", "once", 1), ("fr", "twice", 2)]
+    model = language.fit_word_counts(small_table(spark, rows, "lang string, word string, n long"))
+    once, twice = scores(spark, model, "once", "twice")
+    assert once == pytest.approx([0, math.log(100)]) and twice == pytest.approx([0, math.log(200)])
+
+
 def test_ties_and_texts_without_letters(spark, tiny):
     docs = documents(spark, enumerate(["the", "漢字", "12 ²_ \u0301", None, "LE 7chat"]))
     _, names, shares = zip(*sorted(language.identify_languages(docs, tiny).collect()))
     assert names == ("en", "en", "und", "und", "fr")
-    assert shares == pytest.approx([0.6, 0.5, 0, 0, 1])
+    assert shares == pytest.approx([0.6, 0.5, 0, 0, 1 / (1 + math.exp(-2 * gain(1 / 3, 4)))])
 
 
 def test_odd_rows(spark, tiny):
