@@ -2,29 +2,35 @@
 
 Every vector is described by the order of its nearest pivots. Vectors with the same nearest pivot
 form a cell, and the cells, end to end, are cut into shards of equal size, so a crowded cell spans
-many. A query visits the shards of its nearest cells. There it ranks the vectors by footrule through
-pivot inverted files, and reranks the promising ones by their exact inner product.
+many. The shards are stored once. Queries are sent past them in blocks of bounded size, so no vector
+is ever shuffled again. In the shards of its nearest cells, a query ranks the vectors by footrule
+through pivot inverted files, and reranks the promising ones by their exact inner product.
 
 How many cells and how many vectors is calibrated for a wanted recall. Clustered embeddings need few
 of both; evenly spread ones need most cells, as they do with any index.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import permutations
+from loanlens.llm.batches import lists, matrix
+from loanlens.llm.frames import pin_and_release
 from loanlens.llm.permutations import InvertedFile, SearchPlan, nearest_pivots
 from loanlens.runtime import (
-    broadcast_if_small,
+    collect_at_most,
     pin,
+    scratch_folder,
     share_with_tasks,
     ship_with_tasks,
     small_table,
@@ -33,6 +39,7 @@ from loanlens.runtime import (
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 # Footrule sums are 16-bit integers.
 MAX_DEPTH = 255
+MAX_LENGTHS = 64
 
 
 @dataclass(frozen=True)
@@ -40,14 +47,14 @@ class IndexSettings:
     """A vector is posted under its `depth` nearest of `n_pivots`.
 
     Pivots and search effort are fitted on `sample_rows` vectors at most. A task holds a shard of
-    about `shard_rows` vectors and about `lane_queries` of the queries that visit it.
+    about `shard_rows` vectors, and a broadcast block of queries of about `block_bytes`.
     """
 
     n_pivots: int = 512
     depth: int = 128
     sample_rows: int = 4096
-    shard_rows: int = 16_384
-    lane_queries: int = 2048
+    shard_rows: int = 8192
+    block_bytes: int = 32 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -56,121 +63,102 @@ class IndexSettings:
 
 
 @dataclass(frozen=True)
-class PermutationIndex:
-    """`rows` holds each vector's `id`, `vector` and `permutation`, pinned on shared storage."""
+class Space:
+    """The index of one length. `rows` holds each `id`, `vector` and `permutation`, by `shard`."""
 
     rows: DataFrame
+    n_rows: int
     pivots: np.ndarray
     sample: np.ndarray
-    cell_sizes: np.ndarray
     settings: IndexSettings
 
     @classmethod
-    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
-        """Index every usable row of `vec_id` and `embedding`.
-
-        A row is unusable if its id or vector is null, or if the vector is zero, holds a null or
-        non-finite number, or has another length than most. Of rows that share an id, the one with
-        the least vector counts.
-        """
-        vectors = pin(_usable(embeddings))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
-            return cls(vectors, np.empty((0, 0)), np.empty((0, 0)), np.zeros(1, int), settings)
-        vectors = vectors.where(F.size("vector") == commonest["length"])
-
+    def build(cls, vectors: DataFrame, settings: IndexSettings) -> Self:
+        """Index at least one vector."""
         drawn = vectors.orderBy(F.xxhash64("id", F.lit(settings.seed))).limit(settings.sample_rows)
         random = np.random.default_rng(settings.seed)
-        sample = random.permutation(np.unique(_matrix(drawn.toArrow()["vector"]), axis=0))
+        sample = random.permutation(np.unique(matrix(drawn.toArrow()["vector"]), axis=0))
         spare = random.normal(size=(settings.n_pivots, sample.shape[1]))
         pivots = np.vstack([sample[: len(sample) // 2], spare])[: settings.n_pivots]
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
+        @F.arrow_udf("int")
+        def cell(batch: pa.Array) -> pa.Array:
+            return pa.array(np.argmax(matrix(batch) @ pivots.T, axis=1), pa.int32())
+
         @F.arrow_udf("array<smallint>")
         def permutation(batch: pa.Array) -> pa.Array:
-            return _lists(nearest_pivots(_matrix(batch), pivots)[:, : settings.depth])
+            return lists(nearest_pivots(matrix(batch), pivots)[:, : settings.depth])
+
+        sharded, n_rows = _sharded(vectors.withColumn("cell", cell("vector")), settings.shard_rows)
+        rows = pin_and_release(sharded.withColumn("permutation", permutation("vector")))
+        return cls(rows, n_rows, pivots, sample, settings)
+
+    def search(self, queries: DataFrame, k: int, recall: float, folder: str) -> None:
+        """Add the results of some queries of this length to a Parquet table, block by block."""
+        spark, depth = queries.sparkSession, self.settings.depth
+        plan = SearchPlan.calibrate(self.sample, self.pivots, depth, k, self.n_rows, recall)
+        routed = pin(self._route(queries, plan))
+        query_bytes = 8 * self.pivots.shape[1] + 2 * len(self.pivots) + 16 * k
+        n_blocks = math.ceil(routed.count() * query_bytes / self.settings.block_bytes)
+        # A task keeps each query's best over all its shards, so few tasks mean few candidates.
+        shards = self.rows.coalesce(spark.sparkContext.defaultParallelism)
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+        for number in range(n_blocks):
+            block = routed.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == number).toArrow()
+            shared = share_with_tasks(spark, block.combine_chunks())
+            task = partial(_search_shards, shared, len(self.pivots), plan.n_probes, k)
+            found = shards.mapInArrow(task, "query_id long, vec_id long, score double")
+            best = found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+            best.write.mode("append").parquet(folder)
+            shared.destroy()
+
+    def _route(self, queries: DataFrame, plan: SearchPlan) -> DataFrame:
+        """Add each query's `order` of all pivots, and its `cutoff`."""
+        pivots, shared = self.pivots, share_with_tasks(queries.sparkSession, plan)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                orders = nearest_pivots(matrix(batch["vector"]), pivots)
+                cutoffs = pa.array(shared.value.cutoffs(orders))
+                yield batch.append_column("order", lists(orders)).append_column("cutoff", cutoffs)
+
+        added = "order array<smallint>, cutoff double"
+        return queries.mapInArrow(route, f"id long, vector array<double>, {added}")
+
+
+@dataclass(frozen=True)
+class PermutationIndex:
+    """A `Space` for each length of vector, since only vectors of one length have a product."""
 
-        rows = pin(vectors.withColumn("permutation", permutation("vector")))
-        cell_sizes = np.zeros(settings.n_pivots, np.int64)
-        for cell, size in rows.groupBy(F.col("permutation")[0]).count().collect():
-            cell_sizes[cell] = size
-        return cls(rows, pivots, sample, cell_sizes, settings)
+    spaces: Sequence[Space]
+
+    @classmethod
+    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
+        """Index every usable row of `vec_id` and `embedding`. Any other columns are ignored.
+
+        A row is unusable if its id or vector is null, or if the vector is zero or holds a null or
+        non-finite number. Of rows that share an id, the one with the least vector counts. More than
+        `MAX_LENGTHS` different lengths are an error.
+        """
+        vectors = pin_and_release(_usable(embeddings))
+        lengths = vectors.select(F.size("vector")).distinct()
+        lengths = collect_at_most(lengths, MAX_LENGTHS, "different lengths of vector")
+        return cls([Space.build(_of_length(vectors, n), settings) for (n,) in sorted(lengths)])
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """Give each usable query its `k` best found: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the inner product in double precision, and ties go to the smaller id. A query
-        never finds its own id. If fewer than `k` others are indexed, it gets them all. An empty
-        index or no queries give no rows.
+        never finds its own id. If fewer than `k` others of its length are indexed, it gets them
+        all. An empty index or no queries give no rows.
         """
-        n_rows = int(self.cell_sizes.sum())
-        if not n_rows:
-            return small_table(queries.sparkSession, [], RESULT_SCHEMA)
-        depth = self.settings.depth
-        plan = SearchPlan.calibrate(self.sample, self.pivots, depth, k, n_rows, recall)
-        usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
-        visits = pin(self._route(usable, plan)).withColumn("shard", F.explode("shards"))
-
-        n_lanes = F.ceil(F.count("*") / self.settings.lane_queries).alias("n_lanes")
-        lanes = broadcast_if_small(visits.groupBy("shard").agg(n_lanes))
-        asking = visits.join(lanes, "shard").selectExpr(
-            "shard", "pmod(xxhash64(id), n_lanes) AS lane", "id", "vector", "permutation", "cutoff"
-        )
-        posted = self._sharded().join(lanes, "shard").selectExpr(
-            "shard", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", "vector", "permutation"
-        )
-        n_pivots = len(self.pivots)
-        found = (
-            posted.groupBy("shard", "lane")
-            .cogroup(asking.groupBy("shard", "lane"))
-            .applyInArrow(
-                lambda shard, lane: _search_shard(shard, lane, n_pivots, k),
-                "query_id long, vec_id long, score double",
-            )
-        )
-        rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
-
-    @property
-    def _rows_per_shard(self) -> int:
-        n_rows = int(self.cell_sizes.sum())
-        return math.ceil(n_rows / math.ceil(n_rows / self.settings.shard_rows))
-
-    def _sharded(self) -> DataFrame:
-        """The rows with their `shard`, by a hashed place within their cell."""
-        starts = np.cumsum(self.cell_sizes) - self.cell_sizes
-        layout = list(zip(range(len(starts)), starts.tolist(), self.cell_sizes.tolist()))
-        cells = small_table(self.rows.sparkSession, layout, "cell int, start long, size long")
-        shard = F.expr(f"(start + pmod(xxhash64(id), size)) DIV {self._rows_per_shard}")
-        placed = self.rows.join(F.broadcast(cells), F.col("permutation")[0] == F.col("cell"))
-        return placed.withColumn("shard", shard)
-
-    def _route(self, queries: DataFrame, plan: SearchPlan) -> DataFrame:
-        """Add each query's `permutation`, its `cutoff` and the `shards` that it visits."""
-        pivots, depth = self.pivots, self.settings.depth
-        ends = np.cumsum(self.cell_sizes)
-        first = np.minimum(ends - self.cell_sizes, ends[-1] - 1) // self._rows_per_shard
-        last = np.maximum((ends - 1) // self._rows_per_shard, first)
-        shared = share_with_tasks(queries.sparkSession, plan)
-
-        def shards(cells: np.ndarray) -> np.ndarray:
-            opened = np.bincount(first[cells], minlength=last[-1] + 2)
-            closed = np.bincount(last[cells] + 1, minlength=last[-1] + 2)
-            return np.flatnonzero(np.cumsum(opened - closed))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                orders = nearest_pivots(_matrix(batch["vector"]), pivots)
-                visited = [shards(cells) for cells in orders[:, : shared.value.n_probes]]
-                yield (
-                    batch.append_column("permutation", _lists(orders[:, :depth]))
-                    .append_column("cutoff", pa.array(shared.value.cutoffs(orders)))
-                    .append_column("shards", pa.array(visited, pa.list_(pa.int64())))
-                )
-
-        added = "permutation array<smallint>, cutoff double, shards array<long>"
-        return queries.mapInArrow(route, f"id long, vector array<double>, {added}")
+        spark = queries.sparkSession
+        folder = scratch_folder(spark, "neighbours")
+        small_table(spark, [], RESULT_SCHEMA).write.parquet(folder)
+        for space in self.spaces:
+            space.search(_of_length(_usable(queries), space.pivots.shape[1]), k, recall, folder)
+        return spark.read.schema(RESULT_SCHEMA).parquet(folder)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -183,41 +171,69 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(shard: pa.Table, lane: pa.Table, n_pivots: int, k: int) -> pa.Table:
-    """Each query's best `k` of a shard. That many are reranked, however little they promise."""
-    query_ids, vec_ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-    if len(shard) and len(lane):
-        ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"])
-        norms = np.linalg.norm(vectors, axis=1)
-        posted = InvertedFile(_matrix(shard["permutation"]), norms, n_pivots)
+def _of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("vector") == length)
+
+
+def _sharded(rows: DataFrame, shard_rows: int) -> tuple[DataFrame, int]:
+    """Give each `shard` a partition, by a row's hashed place in its `cell`. Also counts rows."""
+    layout, n_rows = [], 0
+    for cell, size in sorted(rows.groupBy("cell").count().collect()):
+        layout.append((cell, n_rows, size))
+        n_rows += size
+    n_shards = math.ceil(n_rows / shard_rows)
+    cells = F.broadcast(small_table(rows.sparkSession, layout, "cell int, start long, size long"))
+    # A vector between two pivots may be rounded into a cell that wasn't counted.
+    place = "nvl(start + pmod(xxhash64(id), size), 0)"
+    shard = f"int({place} DIV {math.ceil(n_rows / n_shards)}) AS shard"
+    placed = rows.join(cells, "cell", "left").selectExpr(shard, "id", "vector")
+    return placed.repartitionById(n_shards, "shard"), n_rows
+
+
+def _search_shards(
+    shared: Broadcast, n_pivots: int, n_probes: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each query of a block its best `k` in all of one task's shards.
+
+    In each shard that it visits it reranks that many at least, however little they promise.
+    """
+    if not len(block := shared.value):
+        return
+    query_ids, cutoffs = block["id"].to_numpy(), block["cutoff"].to_numpy()
+    queries, orders = matrix(block["vector"]), matrix(block["order"])
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(block)
+    for shard in _whole_shards(batches):
+        ids, vectors = shard["id"].to_numpy(), matrix(shard["vector"])
+        posted = matrix(shard["permutation"])
+        files = InvertedFile(posted, np.linalg.norm(vectors, axis=1), n_pivots)
+        has_cell = np.bincount(posted[:, 0], minlength=n_pivots) > 0
+        visitors = np.flatnonzero(has_cell[orders[:, :n_probes]].any(axis=1))
         enough = min(k + 1, len(ids))
-        for query_id, query, cutoff, promise in zip(
-            lane["id"].to_numpy(),
-            _matrix(lane["vector"]),
-            lane["cutoff"].to_numpy(),
-            posted.promises(_matrix(lane["permutation"])),
-        ):
-            rows = np.flatnonzero(promise >= cutoff)
+        for query, promise in zip(visitors, files.promises(orders[visitors])):
+            rows = np.flatnonzero(promise >= cutoffs[query])
             if len(rows) < enough:
                 rows = np.flatnonzero(promise >= np.partition(promise, -enough)[-enough])
-            rows = rows[ids[rows] != query_id]
+            rows = rows[ids[rows] != query_ids[query]]
             # Unlike a matrix product, this rounds equal vectors equally wherever they lie.
-            products = (vectors[rows] * query).sum(axis=1)
-            best = np.lexsort((ids[rows], -products))[:k]
-            query_ids.append(np.full(len(best), query_id))
-            vec_ids.append(ids[rows[best]])
-            scores.append(products[best])
-    columns = {"query_id": query_ids, "vec_id": vec_ids, "score": scores}
-    return pa.table({name: np.concatenate(parts) for name, parts in columns.items()})
+            products = (vectors[rows] * queries[query]).sum(axis=1)
+            found, scores = map(np.concatenate, zip(best[query], (ids[rows], products)))
+            kept = np.lexsort((found, -scores))[:k]
+            best[query] = found[kept], scores[kept]
+    owners = np.repeat(query_ids, [len(found) for found, _ in best])
+    found, scores = map(np.concatenate, zip(*best))
+    yield pa.record_batch({"query_id": owners, "vec_id": found, "score": scores})
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows, which come shard after shard, into one table per shard."""
 
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    for _, parts in groupby(runs(), key=lambda run: run["shard"][0]):
+        yield pa.Table.from_batches(list(parts))
 
 
 ship_with_tasks(__name__, permutations.__name__)

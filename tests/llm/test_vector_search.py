@@ -52,14 +52,14 @@ def test_recall_on_the_sample_embeddings(spark):
 
 
 @pytest.mark.parametrize("shape", ["clusters", "lengths and copies"])
-def test_recall_over_many_shards_and_lanes(spark, many_partitions, shape):
+def test_recall_over_many_shards_and_blocks(spark, many_partitions, shape):
     rng = np.random.default_rng(1)
     vectors = clustered(rng, 6000)
     if shape != "clusters":
         vectors = rng.normal(size=(6000, 32)) * rng.lognormal(0, 0.7, (6000, 1))
         vectors[::3] = vectors[1]
     table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    settings = IndexSettings(sample_rows=2000, shard_rows=500, lane_queries=100)
+    settings = IndexSettings(sample_rows=2000, shard_rows=500, block_bytes=150_000)
     found = PermutationIndex.build(table, settings).search(table.where("vec_id % 20 = 0"), 10)
     assert recall(found, vectors, 10) >= 0.93
 
@@ -74,10 +74,11 @@ def test_clustered_vectors_need_few_cells_and_few_reranks():
 def test_unusable_rows_ties_and_fewer_candidates_than_asked(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [2, 1]), (3, [2, -1]), (4, [-1, 0]), (4, [5, 5])]
     rows += [(None, [9, 9]), (5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, 1, 1])]
-    rows += [(10, [1, math.nan]), (11, [1, -math.inf])]
+    rows += [(10, [1, math.nan]), (11, [1, -math.inf]), (12, [0, 0, 3])]
     table = with_clashing_columns(small_table(spark, rows, SCHEMA))
     found = PermutationIndex.build(table).search(table.where("vec_id = 1 OR vec_id > 4"), k=20)
-    assert tuples(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
+    of_a_rarer_length = [(9, 1, 12, 3.0), (12, 1, 9, 3.0)]
+    assert tuples(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0), *of_a_rarer_length]
 
 
 def test_nothing_to_find_or_to_ask(spark):
