@@ -8,8 +8,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum, IntFlag, auto
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
+from operator import or_
 
 
 class Kind(IntEnum):
@@ -54,6 +55,7 @@ BLOCK_TAGS = {
     Kind.FORM: "form fieldset legend label button select option",
 }
 KINDS = {tag: kind for kind, tags in BLOCK_TAGS.items() for tag in tags.split()}
+ANCHOR_TAGS = frozenset("section span h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -71,16 +73,30 @@ HINT_WORDS = {
     Hint.CONTENT: "article body content entry main post prose story text",
     Hint.HEADER: "header masthead topbar",
     Hint.FURNITURE: """
-        ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-        breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie
-        cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login menu meta
-        modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended
-        related replies reply respond search share sharing side sidebar signup social sponsor
-        sponsored subscribe tags toolbar trending widget
+        ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs byline comment
+        commentlist comments contentinfo cookie cookies disqus footer gdpr login modal nav navbar
+        newsletter pager pagination popup promo sidebar signup sponsored subscribe toolbar widget
     """,
 }
 HINTS = {word: int(hint) for hint, words in HINT_WORDS.items() for word in words.split()}
 
+# Ordinary words that name furniture only alone or with layout words: `related-posts` is a box of
+# links, but `related-work` may well be part of an article.
+AMBIGUOUS_WORDS = frozenset(
+    """
+    advertising alert aside complementary consent copyright dialog disclaimer discussion foot legal
+    menu meta navigation notice rail recommended related replies reply respond search share sharing
+    side social sponsor tags trending
+    """.split()
+)
+LAYOUT_WORDS = frozenset(
+    """
+    area articles bar block bottom box button buttons col column container form global icons inner
+    item items js left link links list mobile outer page panel posts primary right secondary section
+    site stories thread tools top wrap wrapper
+    """.split()
+)
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -100,7 +116,8 @@ MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 class Node:
     """Nodes are listed in page order. `parent` and `last`, the last descendant, are places there.
 
-    Lengths are those of the whole subtree, and `offset` is the unlinked text before it.
+    Lengths are those of the whole subtree, and `offset` is the unlinked text before it. A node
+    `is_doubtful` if its name might mean furniture, but might as well be about its topic.
     """
 
     parent: int
@@ -108,6 +125,7 @@ class Node:
     kind: Kind
     style: str = ""
     hints: int = 0
+    is_doubtful: bool = False
     text: str = ""
     n_chars: int = 0
     n_linked: int = 0
@@ -143,8 +161,15 @@ class _Reader:
         self.link_depth = 0
         self.offset = 0
         self.describe = lru_cache(256)(_describe)
+        # The hints in force inside each open span, and those that all of the run's text has had.
+        self.spans = [0]
+        self.run_hints = -1
 
     def add_text(self, text: str) -> None:
+        if self.spans[-1] & Hint.HIDDEN.value:
+            return
+        if not text.isspace():
+            self.run_hints &= self.spans[-1]
         self.run.append(unescape(text))
         if self.link_depth:
             self.run_linked += len(text)
@@ -162,14 +187,14 @@ class _Reader:
             while self.open[-1][0] in ended or self.open[-1][0] == "p" and KINDS[tag] != Kind.FORM:
                 self._close()
             self._open(tag, KINDS[tag], attributes)
-        elif tag == "span" and (self.n_open[tag] or self.describe(attributes)[1] >= Hint.FURNITURE):
-            if not self.n_open["pre"]:
-                self._end_run()
-                self._open(tag, Kind.BOX, attributes)
+        elif tag == "span" and not attributes.endswith("/"):
+            self.spans.append(self.spans[-1] | self.describe(tag, attributes)[1])
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
+        elif tag == "span" and len(self.spans) > 1:
+            self.spans.pop()
         elif self.n_open[tag]:
             self._end_run()
             while self._close() != tag:
@@ -190,8 +215,7 @@ class _Reader:
         return self.nodes
 
     def _open(self, tag: str, kind: Kind, attributes: str) -> None:
-        classes, hints = self.describe(attributes) if attributes else ("", 0)
-        node = Node(self.open[-1][1], len(self.open), kind, f"{tag}.{classes}", hints)
+        node = Node(self.open[-1][1], len(self.open), kind, *self.describe(tag, attributes))
         node.offset, node.has_input = self.offset, kind == Kind.FORM
         self.open.append((tag, len(self.nodes)))
         self.n_open[tag] += 1
@@ -205,24 +229,40 @@ class _Reader:
         return tag
 
     def _end_run(self) -> None:
-        if not self.run:
-            return
+        """Spans never part a run. Only one that stands alone in a box becomes a box itself."""
         if text := " ".join("".join(self.run).split()):
+            in_box = self.nodes[self.open[-1][1]].kind in (Kind.PAGE, Kind.BOX, Kind.ARTICLE)
+            if stands_alone := in_box and self.run_hints & Hint.FURNITURE.value:
+                self._open("span", Kind.BOX, "")
+                self.nodes[-1].hints = self.run_hints
             node = Node(self.open[-1][1], len(self.open), Kind.TEXT, text=text, n_chars=len(text))
             node.offset, node.n_linked = self.offset, min(self.run_linked, len(text))
             self.offset += node.n_chars - node.n_linked
             self.nodes.append(node)
-        self.run, self.run_linked = [], 0
+            if stands_alone:
+                self._close()
+        self.run, self.run_linked, self.run_hints, self.spans = [], 0, -1, [0]
 
 
-def _describe(attributes: str) -> tuple[str, int]:
-    """An element's classes and its hints."""
+def _describe(tag: str, attributes: str) -> tuple[str, int, bool]:
+    """An element's style, its hints, and whether it is doubtful."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    hints = 0
-    for name in ("class", "id", "role", "itemprop"):
-        for word in NAME_PART.findall(MODIFIER.sub("", values.get(name, ""))):
-            hints |= HINTS.get(word.lower(), 0)
+    hints, is_doubtful = 0, False
+    for attribute in ("class", "id", "role", "itemprop"):
+        # The id of a heading or a section is often made from the heading's words.
+        is_anchor = attribute == "id" and tag in ANCHOR_TAGS
+        for name in MODIFIER.sub("", values.get(attribute, "")).split():
+            words = {word.lower() for word in NAME_PART.findall(name)}
+            own = reduce(or_, (HINTS.get(word, 0) for word in words), 0)
+            if own >= Hint.FURNITURE or words & AMBIGUOUS_WORDS:
+                is_pure = not words - HINTS.keys() - AMBIGUOUS_WORDS - LAYOUT_WORDS
+                is_telling = own >= Hint.FURNITURE
+                is_certain = (is_pure and is_telling) if is_anchor else (is_pure or is_telling)
+                own = (own | Hint.FURNITURE.value) if is_certain else 0
+                is_doubtful |= not is_certain
+            hints |= own
     undisplayed = "display:none" in values.get("style", "").replace(" ", "").lower()
-    if undisplayed or "hidden" in values or values.get("aria-hidden") == "true":
+    is_decoration = values.get("aria-hidden") == "true" and tag != "span"
+    if undisplayed or is_decoration or "hidden" in values:
         hints |= Hint.HIDDEN.value
-    return values.get("class", ""), hints
+    return f"{tag}.{values.get('class', '')}", hints, is_doubtful and hints < Hint.FURNITURE

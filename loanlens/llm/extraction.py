@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quoted
-from loanlens.llm import dom, page_clues, tree_model
+from loanlens.llm import dom, layouts, page_clues, tree_model
 from loanlens.llm.dom import Kind, Node
 from loanlens.llm.frames import carrying, with_carried
 from loanlens.llm.tree_model import Forest, TreeModel
@@ -43,6 +43,13 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return pages.select("html").mapInArrow(label, "html string, text string")
 
 
+def fit_default_extractor(pages: DataFrame, n_own: int = 200, n_dressed: int = 1300) -> TreeModel:
+    """Train without hand labels: on up to `n_own` self-labelled pages and `n_dressed` layouts."""
+    own = label_by_markup(sample_pages(pages.select("page_id", "html"), n_own))
+    labelled = own.union(layouts.dressed_pages(pages.sparkSession, 0, n_dressed))
+    return fit_extractor(labelled, max_pages=n_own + n_dressed)
+
+
 def fit_extractor(labelled: DataFrame, max_pages: int = 1500, max_nodes: int = 2000) -> TreeModel:
     """Train on a sample of at most `max_pages` rows of `html` and its main `text`.
 
@@ -67,10 +74,10 @@ def extract_main_text(
     """Give each row its `carry` columns, the main `text` of its `html`, and its `n_chars`.
 
     The text is the blocks whose marginal is above `LEAST_MARGINAL` and above half of the page's
-    highest. They are joined by a space in page order, with references decoded and white space
-    collapsed. A null or empty page gives an empty text. Pages are read whole, however long, deep or
-    broken. Repeated rows get the same result, and an empty table gives no rows. A result replaces a
-    carried column of its name. Nothing is shuffled.
+    highest, so blocks that tie stay or go together. They are joined by a space in page order, with
+    references decoded and white space collapsed. A null or empty page gives an empty text. Pages
+    are read whole, however long, deep or broken. Repeated rows get the same result, and an empty
+    table gives no rows. A result replaces a carried column of its name. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")

@@ -129,6 +129,8 @@ def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
     in_inset = layout.below(
         i > body and node.kind == Kind.BOX and not in_usual[i] for i, node in enumerate(nodes)
     )
+    in_doubt = layout.below(node.is_doubtful and node.kind == Kind.BOX for node in nodes)
+    in_outline = _outline(nodes, is_aside, over_title | over_body)
     n_children = Counter(node.parent for node in nodes if node.n_chars)
 
     rows = []
@@ -177,6 +179,18 @@ def clues(nodes: list[Node]) -> list[tuple[bool, ...]]:
                 node.n_chars < 250,
                 node.has_input and i not in over_body,
                 "©" in node.text and not in_usual[i],
+                in_doubt[i] and not in_outline[i],
+                in_outline[i] and 2 * node.n_linked <= node.n_chars,
             )
         )
     return rows
+
+
+def _outline(nodes: list[Node], is_aside: list[bool], landmarks: set[int]) -> list[bool]:
+    """Whether a node lies in the page's own article with no box but sections in between."""
+    is_inside = [False] * len(nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        is_part = node.kind not in (Kind.BOX, Kind.ARTICLE) or node.style.startswith("section.")
+        is_start = i in landmarks and (node.style.startswith("article.") or is_inside[node.parent])
+        is_inside[i] = not is_aside[i] and (is_start or is_part and is_inside[node.parent])
+    return is_inside
