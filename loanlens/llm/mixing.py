@@ -1,4 +1,4 @@
-"""Mix sources to target weights, in whole blocks of equal length.
+"""Mix sources to target weights, in blocks of equal length.
 
 Each source is a ring of words: its documents in a seeded order, end to end. The mix is a number of
 blocks, which Sainte-Laguë apportionment gives to the sources by highest quotients. The method never
@@ -6,24 +6,29 @@ takes a block back as the total grows, so stopping after each shard's worth of b
 quotas per shard whose rounding errors don't add up. A source's blocks are cut one after another
 from its ring, and a seeded permutation picks which of them fill each shard's quota.
 
-No document is therefore taken again before its whole source has been, and at most one per source
-is cut short.
+A source's last block is only as long as its target needs. So no document is taken again before its
+whole source has been, and at most one per source is cut short.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.frames import carrying, positions, with_carried, word_count, word_span
+from loanlens.llm.frames import (
+    carrying,
+    positions,
+    spaced_words,
+    with_carried,
+    word_count,
+    word_span,
+)
 from loanlens.operators.ordering import row_numbers, running_totals
 from loanlens.runtime import broadcast_if_small, pin, pin_and_measure
 
 # A source's ring is summed in this many arcs, so that no task sees more than an arc of it.
 ARC_BITS = 16
-MIN_BLOCKS_PER_SOURCE = 512
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -35,15 +40,14 @@ class Recipe:
     `weights` maps sources to weights, with none for the rest. A plain sequence is instead dealt out
     again and again to the sources in code point order, null last. The mix has `budget` times the
     words of the corpus. No source is read more than `max_epochs` times; what it can't supply is
-    shared among the others by weight. Blocks have `max_block_words`, or fewer if the smallest
-    target would otherwise be too coarse.
+    shared among the others by weight. Shards get equal numbers of blocks of `block_words`.
     """
 
     weights: Weights
     budget: float = 1.0
     max_epochs: int = 1
     n_shards: int = 16
-    max_block_words: int = 2048
+    block_words: int = 2048
     seed: int = 0
 
 
@@ -51,11 +55,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_id",)
     """Give each row its `carry` columns, `size`, `source_size`, `target`, `taken` and `draws`.
 
     Sizes are in words, and `target` is the source's. A draw is one use of the document: its
-    `epoch`, how many leading `words` it takes, and the `block` and `shard` where it starts. `taken`
-    is the sum of those words. A null or empty text has size 0 and no draws. A null source is a
-    source. Repeated rows are separate documents. Equal quotients favour the earlier source. An
-    empty table gives no rows. The plan depends on the seed, not on partitioning. A result replaces
-    a carried column of its name.
+    `epoch`, how many leading `words` it takes, and its `parts` between the edges of blocks, each
+    with its `start` in the document, `words`, `block` and `shard`. `taken` is the sum of the words.
+
+    A null or empty text has size 0 and no draws, and a long one as many parts as it needs. A null
+    source is a source. Repeated rows are separate documents. Equal quotients favour the earlier
+    source. An empty table gives no rows. The plan depends on the seed, not on partitioning. A
+    result replaces a carried column of its name.
     """
     order = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     rows = carrying(
@@ -68,20 +74,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_id",)
     )
     arcs = pin(rows.groupBy("source", "arc").agg(F.sum("size").alias("words")))
     sources = arcs.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets, totals = pin_and_measure(
-        capped_targets(_with_weights(sources, recipe.weights), recipe.budget, recipe.max_epochs),
-        words=F.sum(F.col("target").cast("decimal(38, 6)")),
-        least=F.min(F.when(F.col("target") > 0, F.col("target"))),
-    )
-    block_words = int((totals["least"] or 0) / MIN_BLOCKS_PER_SOURCE)
-    block_words = min(max(block_words, 1), recipe.max_block_words)
-    n_blocks = math.floor((totals["words"] or 0) / block_words)
-
-    parties = targets.selectExpr(
-        "source AS party",
-        "target AS votes",
-        f"(source_size * {recipe.max_epochs} + {block_words - 1}) DIV {block_words} AS max_seats",
-    )
+    weighted = _with_weights(sources, recipe.weights)
+    targets = capped_targets(weighted, recipe.budget, recipe.max_epochs)
+    targets = targets.withColumn("due", F.round("target").cast("long"))
+    needed = f"(due + {recipe.block_words - 1}) DIV {recipe.block_words}"
+    n_blocks = targets.selectExpr(f"sum({needed})").first()[0] or 0
+
+    parties = targets.selectExpr("source AS party", f"{needed} AS votes", f"{needed} AS max_seats")
     houses = [n_blocks * (shard + 1) // recipe.n_shards for shard in range(recipe.n_shards)]
     quotas = sainte_lague(parties, houses).selectExpr("party AS source", "seats AS blocks_so_far")
     plans = broadcast_if_small(targets.join(quotas, "source"))
@@ -98,7 +97,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[str] = ("doc_id",)
         rows.join(arc_starts, ["source", "arc"])
         .withColumn("start", F.col("arc_start") + F.sum("size").over(in_arc) - F.col("size"))
         .join(plans, "source")
-        .withColumn("draws", _draws(recipe, block_words))
+        .withColumn("draws", _draws(recipe))
         .withColumn("taken", F.expr("aggregate(draws.words, 0L, (total, n) -> total + n)"))
     )
     return with_carried(planned, "size", "source_size", "target", "taken", "draws")
@@ -118,6 +117,21 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return drawn.withColumn("document", document).drop("size")
 
 
+def shard_texts(drawn: DataFrame) -> DataFrame:
+    """Cut the rows of `mix` into their parts, each with its own `text`, to be written by `shard`.
+
+    Of the document, a part keeps `doc_id` and `source`.
+    """
+
+    def with_text(part: Column) -> Column:
+        own = F.slice("spaced", part["start"].cast("int") + 1, part["words"].cast("int"))
+        return part.withField("text", F.array_join(own, ""))
+
+    spaced = spaced_words(F.col("document.text")).alias("spaced")
+    flat = drawn.select("document.doc_id", "document.source", "epoch", "parts", spaced)
+    return flat.select("doc_id", "source", "epoch", F.inline(F.transform("parts", with_text)))
+
+
 def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Give each `source`, of a `source_size` and a `weight`, its `target`.
 
@@ -200,23 +214,30 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     return ranked.withColumn("weight", F.lit([float(w) for w in weights])[turn]).drop("rank")
 
 
-def _draws(recipe: Recipe, block_words: int) -> Column:
+def _draws(recipe: Recipe) -> Column:
     """The uses of a document that lies at `start` on the ring of its source."""
-    n_blocks = F.element_at("blocks_so_far", -1)
+    n_blocks, length = F.element_at("blocks_so_far", -1), F.lit(recipe.block_words)
 
     def place(epoch: Column) -> Column:
         return epoch * F.col("source_size") + F.col("start")
 
     def taken(epoch: Column) -> Column:
-        return F.least("size", n_blocks * block_words - place(epoch))
+        return F.least("size", F.col("due") - place(epoch))
 
-    def draw(epoch: Column) -> Column:
-        block = F.call_function("div", place(epoch), F.lit(block_words))
+    def part(epoch: Column, block: Column) -> Column:
+        start = F.greatest(block * length - place(epoch), F.lit(0))
+        end = F.least((block + 1) * length - place(epoch), taken(epoch))
         pick = _permuted(block, n_blocks, F.xxhash64(F.lit(recipe.seed), "source"))
         shard = F.size(F.filter("blocks_so_far", lambda filled: filled <= pick))
-        fields = {"epoch": epoch, "words": taken(epoch), "block": block, "shard": shard}
+        fields = {"start": start, "words": end - start, "block": block, "shard": shard}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def draw(epoch: Column) -> Column:
+        ends = (place(epoch), place(epoch) + taken(epoch) - 1)
+        blocks = F.sequence(*(F.call_function("div", end, length) for end in ends))
+        parts = F.transform(blocks, lambda block: part(epoch, block))
+        return F.struct(epoch.alias("epoch"), taken(epoch).alias("words"), parts.alias("parts"))
+
     epochs = F.filter(positions(F.lit(recipe.max_epochs)), lambda epoch: taken(epoch) > 0)
     return F.transform(epochs, draw)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.llm import (
     classifier,
     divergence,
+    extraction,
     jaccard,
     language,
     mixing,
@@ -68,13 +69,27 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_classes(read_corpus_table(spark, data_dir), similarity)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, placed in a sequence that holds no copy of it."""
-    return packing.pack_documents(read_corpus_table(spark, data_dir))
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    classes: DataFrame | None = None,
+    rules: packing.PackingRules = packing.PackingRules(),
+) -> DataFrame:
+    """Every piece of every document, placed in a sequence that holds no copy of it.
+
+    Given the `classes` of `near_duplicate_classes`, no sequence holds two documents of one class.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", "text")
+    if classes is None:
+        return packing.pack_documents(docs, rules)
+    classed = docs.join(classes.select("doc_id", "component_id").distinct(), "doc_id", "left")
+    return packing.pack_documents(classed, rules, cluster=F.col("component_id"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of unigram tokens, by default for a vocabulary in TOKENIZER_DIR."""
+    if not (model_path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass model_path, or set TOKENIZER_DIR to where {VOCABULARY_FILE} is")
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     counter = tokens.UnigramCounter.from_sentencepiece(model_path)
     return tokens.count_tokens(read_corpus_table(spark, data_dir), counter)
@@ -100,8 +115,15 @@ def shard_layout(spark: SparkSession, data_dir: str, map_folder: str | None = No
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir), MIX)
-    shards = F.col("draws.shard").alias("shards")
-    return plan.select("doc_id", "size", "source_size", "target", "taken", shards)
+    parts = F.flatten("draws.parts")
+    placed = [parts["shard"].alias("shards"), parts["words"].alias("shard_words")]
+    return plan.select("doc_id", "size", "source_size", "target", "taken", *placed)
+
+
+def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by the default extractor."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extraction.extract_main_text(pages, extraction.fit_default_extractor(pages))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -10,12 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanlens.llm import dom, extraction
-from loanlens.llm.queries import read_corpus_table
+from loanlens.llm import dom, extraction, layouts
+from loanlens.llm.queries import main_page_texts, read_corpus_table
 from loanlens.llm.tree_model import Forest, TreeModel
 from loanlens.runtime import small_table
-from tests.llm.support import prose, with_clashing_columns
-from tests.support import sample_dir, tuples
+from tests.llm.support import as_data_dir, prose, with_clashing_columns
+from tests.support import sample_dir, sample_table, tuples
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 SOUP = "< </ > <p> <h1> <div> </div> <nav> <li> <td> <a\thref> = ' x & !--".split(" ")
@@ -77,6 +78,7 @@ def test_marginals_are_those_of_all_states_enumerated(seed):
         ("<P>un<b>cut</b><br>line\n &amp;&#32;&lt;p&gt;<p>next", ["uncut line & <p>", "next"]),
         ("<script>'</p>'</script>a<!-- <p>b -->c<style>d", ["ac"]),
         ("<p title='a > b' class=\"x'y\">1 < 2</span></div><li>a<li>b", ["1 < 2", "a", "b"]),
+        ("<p>a<span class=ad>b<span hidden>c</span></span>d<span hidden>e<p>f", ["abd", "f"]),
         ("<svg/>a<svg><title>b</title></svg> c <a href='", ["a c"]),
     ],
 )
@@ -119,3 +121,50 @@ def test_sample_pages_can_label_themselves(spark):
 def test_training_needs_a_labelled_page(spark):
     with pytest.raises(ValueError, match="no labelled page"):
         extraction.fit_extractor(small_table(spark, [], "html string, text string"))
+
+
+def test_held_out_layouts(spark):
+    model = extraction.fit_default_extractor(small_table(spark, [], PAGE_SCHEMA))
+    scores = defaultdict(list)
+    for seed in range(5000, 6000):
+        tailor = layouts.Tailor(seed)
+        page, text = tailor.page()
+        wanted, found = text.split(), extraction.main_texts(model, [page])[0].split()
+        common = (Counter(wanted) & Counter(found)).total()
+        scores[tailor.naming].append((2 * common + 1) / (len(wanted) + len(found) + 1))
+    floors = {"tags": 0.95, "classes": 0.95, "mixed": 0.9, "none": 0.8}
+    assert all(np.mean(scores[naming]) >= floor for naming, floor in floors.items())
+
+
+def test_the_query_keeps_parts_with_misleading_names_and_drops_furniture(spark, tmp_path):
+    line = "The council met on Monday, and talked at some length about the old harbour road."
+    parts = [
+        '<p>It closed at <span class="share-price">$41.20</span> on Friday.</p>',
+        '<p>All the <span class="search-highlight">bridge</span>s were shut.</p>',
+        '<p>They applied <span class="legal-term">habeas corpus</span> to the case.</p>',
+        f'<h2 id="side-effects">Side effects</h2><p>{line}</p>',
+        '<h2><span id="Social_life">Social life</span></h2>',
+        f'<section id="related-work"><h2>Related work</h2><p>{line}</p></section>',
+        f'<section id="social-impact"><p>{line}</p><ul><li>Jobs</li></ul></section>',
+        f'<section id="banner-years"><h2>Banner years</h2><p>{line}</p></section>',
+        '<table class="share-prices"><tr><td>ACME</td><td>12</td></tr></table>',
+    ]
+    furniture = [
+        '<div class="ad-slot"><p>Buy two kettles today and get a third one free.</p></div>',
+        '<span class="advert">Advertisement</span>',
+        '<div class="related-posts"><h3>More</h3><a href="/a">Another story</a></div>',
+        f'<section id="comments"><h2>Comments</h2><p>{line}</p><p>Me too!</p></section>',
+    ]
+    frame = "<nav><a href=/>Home</a></nav><article>{}</article><footer>All rights</footer>"
+    articles = [f"<h1>Harbour</h1><p>{line}</p>{part}<p>{line}</p>" for part in parts]
+    cases = [(frame.format(own + extra), own) for own in articles for extra in ["", *furniture]]
+    samples = sample_table("sf0.01", "pages")["html"].to_pylist()
+    cases += [(page, re.search("(?s)<article>(.*)</article>", page)[1]) for page in samples]
+    cases += [(None, ""), ("", "")]
+
+    pages = small_table(spark, [(n, None, page) for n, (page, _) in enumerate(cases)], PAGE_SCHEMA)
+    found = tuples(main_page_texts(spark, as_data_dir(pages, tmp_path / "some", "pages")))
+    for (_, _, text, n_chars), (_, article) in zip(found, cases, strict=True):
+        plain = re.sub("<[^>]*>", " ", re.sub("</?span[^>]*>", "", article))
+        assert text == " ".join(html.unescape(plain).split()) and n_chars == len(text)
+    assert main_page_texts(spark, as_data_dir(pages.limit(0), tmp_path, "pages")).collect() == []

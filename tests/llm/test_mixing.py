@@ -72,18 +72,35 @@ def test_odd_rows_and_a_hot_source(spark, many_partitions):
 
 def test_every_shard_gets_its_quota_of_blocks(spark):
     rows = [(n, f"w{n}", "en", ["a", "b", "unwanted", None][n % 4]) for n in range(400)]
-    recipe = Recipe({"a": 5, "b": 2, None: 1}, budget=0.5, max_epochs=2, n_shards=4)
-    drawn = mixing.mix(documents(spark, rows), recipe).collect()
-    quotas = Counter((row.document.source, row.shard) for row in drawn)
+    recipe = Recipe({"a": 5, "b": 2, None: 1}, budget=0.5, max_epochs=2, n_shards=4, block_words=1)
+    drawn = mixing.shard_texts(mixing.mix(documents(spark, rows), recipe)).collect()
+    quotas = Counter((row.source, row.shard) for row in drawn)
     for shard in range(4):
         before, after = (seat_by_seat([5, 2, 1], [200] * 3, 50 * n) for n in (shard, shard + 1))
         assert [quotas[source, shard] for source in ("a", "b", None)] == [
             late - early for early, late in zip(before, after)
         ]
-    uses = Counter(row.document.doc_id for row in drawn if row.document.source == "a")
+    uses = Counter(row.doc_id for row in drawn if row.source == "a")
     assert len(drawn) == 200 and Counter(uses.values()) == {1: 75, 2: 25}
 
 
+def test_long_documents_are_split_so_that_shards_hold_their_quotas(spark):
+    sizes = {"a": [2500, 1333, 167], "b": [1700, 1], "tiny": [10]}
+    rows = [(n, prose(n, n), "en", source) for source, own in sizes.items() for n in own]
+    totals = {source: sum(own) for source, own in sizes.items()}
+    recipe = Recipe(totals, n_shards=3, block_words=100)
+    parts = mixing.shard_texts(mixing.mix(documents(spark, rows), recipe)).toPandas()
+
+    blocks = parts.groupby(["source", "block", "shard"])["words"].sum()
+    assert blocks.tolist() == [100] * 40 + [100] * 17 + [1] + [10]
+    held = blocks.groupby(["source", "shard"]).size().unstack(fill_value=0).cumsum(axis=1)
+    expected = [seat_by_seat([40, 18, 1], [99] * 3, 59 * n // 3) for n in (1, 2, 3)]
+    assert held.T.to_numpy().tolist() == expected
+    assert parts["text"].map(words).map(len).equals(parts["words"])
+    rejoined = parts.sort_values("start").groupby("doc_id")["text"].agg("".join)
+    assert rejoined.to_dict() == {row[0]: row[1] for row in rows}
+
+
 def test_the_last_draw_is_cut_at_a_word(spark):
     docs = with_clashing_columns(documents(spark, [(1, " one\ttwo\nthree four")]))
     drawn = mixing.mix(docs, queries.MIX).select("document.*")
