@@ -6,6 +6,8 @@ texts whole, however long, and gives no rows for an empty table. Stages meet as
 shared storage, so losing an executor never costs more than the stage at hand.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return jaccard.drop_near_duplicates(docs)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None
+) -> DataFrame:
     """Mask every secret. Overlapping ones get one mask.
 
     All rows stay, repeated ones too, and a text without a secret, or a null one, stays as it is.
+    Texts that the `ledger` folder knows from earlier runs aren't scanned again.
     """
-    return _recounted(secrets.redact_secrets(docs, scratch_folder(spark, "secret-ledger")))
+    ledger = ledger or scratch_folder(spark, "secret-ledger")
+    return _recounted(secrets.redact_secrets(docs, ledger))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give a document as often as the mix draws it: never, once or twice.
 
     A source's last draw may be cut short. A null source is a source, texts without words are never
-    drawn, and repeated rows are separate documents.
+    drawn, and repeated rows are separate documents. Draws stay whole here, for packing to cut;
+    `mixing.shard_texts` cuts them into the mix's own shards instead.
     """
     return _recounted(mixing.mix(docs, MIX).select("document.*"))
 
@@ -52,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every draw in a sequence. Draws of one document never share one.
 
-    A null id or source conflicts with nothing, and a text without words has no pieces.
+    A null id or source conflicts with nothing, and a text without words has no pieces. Repeated
+    rows are packed apart. Ties go to the smaller id and the older sequence.
     """
     return packing.pack_documents(docs, cluster=F.col("doc_id"))
 
@@ -66,17 +74,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, ledger: str | None = None
+) -> DataFrame:
     """Apply the stages to `documents`, store each one's table in `output`, and return the last.
 
-    Tables that are already there are an error. An empty corpus gives no rows.
+    Tables that are already there are an error. An empty corpus gives no rows. Runs that share a
+    `ledger` folder scan each text for secrets only once between them.
     """
     output = output or scratch_folder(spark, "corpus")
     folder, table = sf_dir, "documents"
     for name, stage in STAGES:
         docs = read_corpus_table(spark, folder, table)
         folder, table = output, name
-        stage(spark, docs, sf_dir).write.parquet(table_path(folder, table))
+        apply = partial(stage, ledger=ledger) if stage is redact_secrets else stage
+        apply(spark, docs, sf_dir).write.parquet(table_path(folder, table))
     return spark.read.parquet(table_path(folder, table))
 
 
