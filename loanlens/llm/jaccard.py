@@ -87,7 +87,7 @@ def similarity_classes(
     A null or wordless text links with nothing. A row with a null id links with nothing either, and
     its component is null. Rows that share an id are one node, with the links of all their texts. A
     similarity right at the threshold links. Texts are read whole. An empty table gives no rows.
-    A task holds two chunks of about `chunk_shingles` at a time.
+    Other columns are ignored. A task holds two chunks of about `chunk_shingles` at a time.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = pin(_shingled(texts, similarity, whole=False))

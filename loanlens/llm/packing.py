@@ -30,6 +30,9 @@ TASKS_PER_CORE, TASK_BYTES = 8, 128 << 20
 class PackingRules:
     """A sequence holds `capacity` words, at most `max_per_source` pieces of one source (None for
     any number), and at most one piece of a duplicate cluster. A lane has about `lane_pieces`.
+
+    The limit per source suits a varied corpus. With one source and texts of about 400 words, it
+    leaves sequences two thirds full.
     """
 
     capacity: int = 2048

@@ -127,8 +127,9 @@ def assign_shards(
     is the unit of sorting and of moving, so choose enough to keep one at a few gigabytes.
 
     A null text counts as empty. Repeated rows share a slot and get adjacent positions. No record
-    is split, so one that outweighs a shard's due leaves the shards uneven. An empty table gives no
-    rows. A result replaces a carried column of its name.
+    is split, so one that outweighs a shard's due leaves the shards uneven. Of equally light shards
+    the lowest is filled first, and rows that tie on their id are ordered by checksum. An empty
+    table gives no rows. A result replaces a carried column of its name.
     """
     spark = docs.sparkSession
     stored = SlotMap.load(spark, map_folder)

@@ -97,3 +97,23 @@ def test_the_sample_corpus_is_packed_tightly(spark):
 
 def test_an_empty_table(spark):
     assert packing.pack_documents(documents(spark, [])).collect() == []
+
+
+def test_the_whole_query_with_near_duplicate_classes_in_plain_python(spark):
+    data_dir = sample_dir("sf0.01")
+    classes = queries.near_duplicate_classes(spark, data_dir).checkpoint()
+    class_of = dict(classes.select("doc_id", "component_id").collect())
+    pieces = [
+        (-min(2048, n_words - start), doc["doc_id"], start, doc["source"])
+        for doc in sample_table("sf0.01", "documents").to_pylist()
+        for n_words in [len(words(doc["text"]))]
+        for start in range(0, n_words, 2048)
+    ]
+    pieces.sort()
+    items = [(-size, source, f"class {class_of[doc]}") for size, doc, _, source in pieces]
+    places = try_every_bin(items, PackingRules())
+
+    placed = queries.packed_sequences(spark, data_dir, classes)
+    expected = sorted((*piece[1:3], *place) for piece, place in zip(pieces, places))
+    assert tuples(placed.select("doc_id", "start", "sequence_id", "offset")) == expected
+    assert len({(class_of[row[0]], row[2]) for row in expected}) == len(expected)

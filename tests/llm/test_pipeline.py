@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from loanlens.llm.queries import read_corpus_table
+from loanlens.llm.secrets import BlobLedger
 from tests.llm.support import as_data_dir, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -20,8 +21,8 @@ def test_planted_cases_through_all_stages(spark, tmp_path):
     ]
     docs = documents(spark, sound + planted + odd_rows())
     docs = with_clashing_columns(docs.selectExpr("*", "bigint(length(text)) AS n_chars"))
-    output = f"{tmp_path}/out"
-    packed = corpus_pipeline.run(spark, as_data_dir(docs, tmp_path), output).collect()
+    output, ledger = f"{tmp_path}/out", f"{tmp_path}/ledger"
+    packed = corpus_pipeline.run(spark, as_data_dir(docs, tmp_path), output, ledger).collect()
     tables = [read_corpus_table(spark, output, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     screened, distinct, redacted, mixed = (table.collect() for table in tables)
@@ -42,6 +43,11 @@ def test_planted_cases_through_all_stages(spark, tmp_path):
     places = [(row.sequence_id, row.doc_id) for row in packed if row.doc_id is not None]
     assert len(set(places)) == len(places)
 
+    n_entries = BlobLedger(spark, ledger).entries().count()
+    again = corpus_pipeline.redact_secrets(spark, tables[1], str(tmp_path), ledger).collect()
+    assert Counter(again) == Counter(redacted)
+    assert BlobLedger(spark, ledger).entries().count() == n_entries > 0
+
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, as_data_dir(documents(spark, []), tmp_path)).collect() == []

@@ -1,15 +1,16 @@
 """Shards are even, positions gapless, and a rebalanced map moves little."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from loanlens.llm import queries, sharding
 from loanlens.llm.sharding import SlotLoads, SlotMap
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import sample_dir, tuples
+from tests.support import sample_dir, sample_table, tuples
 
 
 def assert_gapless(shards, positions):
@@ -67,3 +68,37 @@ def test_the_sample_corpus(spark):
 def test_an_empty_table(spark, tmp_path):
     stored = sharding.write_shards(documents(spark, []), 3, f"{tmp_path}/map", f"{tmp_path}/shards")
     assert stored.collect() == []
+
+
+def test_the_whole_query_in_plain_python(spark):
+    members = defaultdict(list)
+    for doc in sample_table("sf0.01", "documents").to_pylist():
+        text, slot = doc["text"].encode(), xxh64_intdigest(b"%d" % doc["doc_id"], 42) % 8192
+        members[slot].append((doc["doc_id"], len(text) + 16, zlib.crc32(text)))
+    load = {slot: sum(row[1] for row in rows) for slot, rows in members.items()}
+    shards, mean = [{s for s in load if s % 40 == k} for k in range(40)], sum(load.values()) / 40
+
+    def move_a_slot():
+        sizes = [sum(map(load.get, shard)) for shard in shards]
+        lightest, *heavier = sorted(range(40), key=sizes.__getitem__)
+        for donor in reversed(heavier):
+            gap = sizes[donor] - sizes[lightest]
+            ideal = max(min(sizes[donor] - mean, mean - sizes[lightest]), 1)
+            if gap > 0.002 * mean and (movable := [s for s in shards[donor] if load[s] < gap]):
+                *_, slot = min(
+                    (abs(load[s] - ideal), load[s], s if load[s] >= ideal else -s, s)
+                    for s in movable
+                )
+                shards[donor].remove(slot)
+                shards[lightest].add(slot)
+                return True
+
+    while move_a_slot():
+        pass
+    expected = [
+        (*row, "bytes", shard, position, None)
+        for shard, slots in enumerate(shards)
+        for position, row in enumerate(row for s in sorted(slots) for row in sorted(members[s]))
+    ]
+    found = tuples(queries.shard_layout(spark, sample_dir("sf0.01")))
+    assert [row[:7] for row in found] == sorted(expected)
