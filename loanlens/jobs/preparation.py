@@ -1,5 +1,7 @@
 """From the CSV export to a cleaned table, its profile and its features."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from loanlens.operators import profiling
 from loanlens.operators.cleaning import merge_copies, tidy_table
 from loanlens.operators.features import FeatureModel
 from loanlens.operators.reshape import numeric_columns, text_columns
-from loanlens.operators.watching import Watch
-from loanlens.runtime import pin, small_table
+from loanlens.operators.watching import write_watched
+from loanlens.runtime import concurrently, pin, small_table
 from loanlens.schema import LABEL
 from loanlens.settings import ExtractSettings, FeatureSettings
 from loanlens.sources import extract
-from loanlens.sources.storage import read_json, write_json, write_table, write_tables
+from loanlens.sources.storage import claim_table, read_json, write_json, write_table, write_tables
 
 LINE_ID = "line_id"
 
@@ -47,15 +49,18 @@ def clean_export(
     merged = pin(merge_copies(either, LINE_ID))
     records = merged.where("record IS NOT NULL").select(LINE_ID, "n_rows", "record.*")
     counted = tidy_table(records, settings)
-    loans = counted.drop("n_rows")
-    watch = Watch(loans, input_columns(loans, LINE_ID))
-    tables = write_tables(
+    loans, path = counted.drop("n_rows"), claim_table(spark, output, "loans")
+    audited = input_columns(loans, LINE_ID)
+    write_loans = partial(write_watched, loans, path, audited, mode="overwrite")
+    write_others = partial(
+        write_tables,
         output,
-        loans=watch.rows,
         repeats=counted.where("n_rows > 1").selectExpr(LINE_ID, "n_rows - 1 AS n_dropped"),
         quarantine=merged.where("refusal IS NOT NULL").select("refusal.*"),
     )
-    return tables | write_tables(output, missing_values=watch.missing_value_audit())
+    written, others = concurrently(spark, [write_loans, write_others])
+    audit = write_table(written.missing_value_audit(), output, "missing_values")
+    return {"loans": written.rows, **others, "missing_values": audit}
 
 
 def profile_table(loans: DataFrame, output: str) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loanlens.functions.text import quoted
-from loanlens.operators.watching import Watch
+from loanlens.operators.watching import write_watched
 from loanlens.sources.storage import write_tables
 from loanlens.sources.versions import Versions
 
@@ -32,16 +32,14 @@ def publish_if_sound(
     `count_repeats` can waive. Each version's findings are kept under `audits`.
     """
     spark = df.sparkSession
-    versions, watch = Versions(spark, f"{output}/table"), Watch(df, columns)
+    versions = Versions(spark, f"{output}/table")
     version = versions.unused()
-    watch.rows.write.parquet(versions.folder(version))
-
-    stored = spark.read.schema(df.schema).parquet(versions.folder(version))
-    n_distinct = stored.select(*map(quoted, columns)).distinct().count() if count_repeats else None
+    written = write_watched(df, versions.folder(version), columns)
+    distinct = written.rows.select(*map(quoted, columns)).distinct()
     findings = write_tables(
         Versions(spark, f"{output}/audits").folder(version),
-        verdict=watch.verdict(n_distinct),
-        missing_values=watch.missing_value_audit(),
+        verdict=written.verdict(distinct.count() if count_repeats else None),
+        missing_values=written.missing_value_audit(),
     )
     if passed := findings["verdict"].first().passed:
         versions.complete(version, schema=df.schema.jsonValue())

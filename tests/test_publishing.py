@@ -1,12 +1,15 @@
 """Tallies taken while a table is written, and the gate that acts on them."""
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlens.jobs.publishing import publish_if_sound
 from loanlens.operators import cleaning, quality
+from loanlens.operators.watching import write_watched
 from loanlens.sources.versions import read_current
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, configured, tuples
 
 COLUMNS = ["age", "the income"]
 
@@ -54,3 +57,15 @@ def test_a_table_that_turns_out_empty_passes(spark, tmp_path):
     for empty in (loans.limit(0), loans.where("age > 99").distinct()):
         release = publish_if_sound(empty, str(tmp_path), COLUMNS)
         assert release.is_published and release.missing_values.isEmpty()
+
+
+def test_the_session_keeps_its_cache_and_can_still_fit_and_score(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id % 2 AS label", "hour(timestamp_seconds(id)) AS hour")
+    with configured(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        stored = write_watched(rows.cache(), f"{tmp_path}/rows", ["hour"]).rows
+    assert rows.storageLevel.useMemory and tuples(stored) == tuples(rows.unpersist())
+    assert all(name.endswith(".gz.parquet") for name in stored.inputFiles())
+
+    vectors = stored.withColumn("features", array_to_vector(F.array("label")))
+    scored = LogisticRegression(maxIter=2).fit(vectors).transform(vectors)
+    assert scored.where("prediction = label").count() == 4
