@@ -36,8 +36,11 @@ class AuditRules:
 
     def frequency(self, n: str, total: str) -> Column:
         """The scaled frequency, 1 at least, of a term that makes up `n` of `total` occurrences."""
-        scaled = f"CAST({n} + {self.smoothing} AS DECIMAL(20, 0)) * {SCALE}"
-        return F.expr(f"1 + ({scaled}) DIV greatest({total} + {self.smoothing} * n_terms, 1)")
+        own = f"bigint({n} + {self.smoothing})"
+        scaled = f"* {SCALE} DIV greatest({total} + {self.smoothing} * n_terms, 1)"
+        # Decimals are slow, so they take only the products that would exceed 64 bits.
+        wide = f"CAST({own} AS DECIMAL(20, 0)) {scaled}"
+        return F.expr(f"1 + IF({own} < {2**63 // SCALE}, {own} {scaled}, {wide})")
 
 
 def audit_sources(docs: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
@@ -55,13 +58,15 @@ def audit_sources(docs: DataFrame, rules: AuditRules = AuditRules()) -> DataFram
     """
     names = ("lang", "source", "text")
     docs = docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in names))
-    kept = frequent_terms(tally_terms(docs), rules.min_documents)
+    tallies = tally_terms(docs)
+    vocabulary = broadcast_if_small(frequent_terms(tallies, rules.min_documents))
     # A term's tallies are shuffled once, and meet in one task. There is a row per batch at most.
     cells = stored(
-        kept.repartition("lang", "term")
-        .select("lang", "term", F.inline("uses"))
+        tallies.join(vocabulary, ["lang", "term"], "left_semi")
+        .repartition("lang", "term")
+        .selectExpr("lang", "term", "times", "posexplode(sources) AS (place, source)")
         .groupBy("lang", "term", "source")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.expr("sum(times[place]) AS n"))
         .selectExpr(
             "*",
             "sum(n) OVER (PARTITION BY lang, term) AS n_in_lang",

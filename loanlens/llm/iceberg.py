@@ -28,7 +28,7 @@ SLICE_BYTES = 16 << 20
 
 TALLY_SCHEMA = (
     "lang string, term binary, n_docs int, n_shadowed array<int>, "
-    "uses array<struct<source: string, n: int>>"
+    "sources array<string>, times array<int>"
 )
 # Terms are runs of ASCII letters and of all that is not ASCII. Any other byte becomes 0.
 _FOLDING = bytes(b if b >= 0x80 or chr(b).isalpha() else 0 for b in range(256)).lower()
@@ -37,7 +37,7 @@ _FOLDING = bytes(b if b >= 0x80 or chr(b).isalpha() else 0 for b in range(256)).
 def tally_terms(docs: DataFrame) -> DataFrame:
     """Read the non-null `lang`, `source` and `text` once, and store a row per batch and `term`.
 
-    `n_docs` of the batch's documents have the term, and `uses` counts its occurrences by source.
+    `n_docs` of the batch's documents have the term, which its `sources` use so many `times`.
     For each level, `n_shadowed` says in how many of them an earlier term has the same prefix.
     """
     texts = docs.select("lang", "source", F.concat("text", F.lit(" ")).alias("text"))
@@ -45,20 +45,22 @@ def tally_terms(docs: DataFrame) -> DataFrame:
 
 
 def frequent_terms(tallies: DataFrame, min_documents: int) -> DataFrame:
-    """Keep the `lang`, `term` and `uses` of terms in `min_documents` or more of their language."""
-    complete, candidates = [], tallies
+    """Give each `lang` and `term` that is in `min_documents` or more of the language."""
+    complete, candidates = [], tallies.select("lang", "term", "n_docs", "n_shadowed")
     for level in count():
         n_bytes = min(FIRST_PREFIX_BYTES << level, 2**31 - 1)
         prefixed = candidates.withColumn("prefix", F.substring("term", 1, n_bytes))
-        frequent = count_prefixes(prefixed, level).where(F.col("n_docs") >= min_documents)
-        surviving = broadcast_if_small(frequent.drop("n_docs"))
-        survivors = stored(prefixed.join(surviving, ["lang", "prefix"], "left_semi").drop("prefix"))
-
-        is_complete = F.length("term") < n_bytes
-        complete.append(survivors.where(is_complete).select("lang", "term", "uses"))
-        candidates = survivors.where(~is_complete)
-        if candidates.isEmpty():
+        counted = count_prefixes(prefixed, level)
+        frequent = stored(counted.where(F.col("n_docs") >= min_documents).drop("n_docs"))
+
+        is_complete = F.length("prefix") < n_bytes
+        complete.append(frequent.where(is_complete).withColumnRenamed("prefix", "term"))
+        if frequent.where(~is_complete).isEmpty():
             return reduce(DataFrame.union, complete)
+        to_extend = broadcast_if_small(frequent.where(~is_complete))
+        surviving = prefixed.where(~is_complete).join(to_extend, ["lang", "prefix"], "left_semi")
+        # The first level discards little, so its survivors are found again rather than stored.
+        candidates = stored(surviving.drop("prefix")) if level else surviving
 
 
 def count_prefixes(prefixed: DataFrame, level: int) -> DataFrame:
@@ -79,7 +81,7 @@ def _tally_batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                             "lang": pa.repeat(lang, len(terms)),
                             "term": terms,
                             **_count_documents(owners, ranks, terms),
-                            "uses": _count_uses(own["source"][rows], owners, ranks),
+                            **_count_uses(own["source"][rows], owners, ranks),
                         }
                     )
 
@@ -118,13 +120,16 @@ def _count_documents(owners: np.ndarray, ranks: np.ndarray, terms: pa.Array) ->
     }
 
 
-def _count_uses(sources: pa.Array, owners: np.ndarray, ranks: np.ndarray) -> pa.Array:
+def _count_uses(sources: pa.Array, owners: np.ndarray, ranks: np.ndarray) -> dict[str, pa.Array]:
     encoded = sources.dictionary_encode()
     names, codes = encoded.dictionary, encoded.indices.to_numpy()
     cells, times = _runs(ranks * len(names) + codes[owners])
     ranks, codes = np.divmod(cells, len(names))
-    uses = pa.StructArray.from_arrays([names.take(codes), times.astype(np.int32)], ["source", "n"])
-    return pa.ListArray.from_arrays(ranks.searchsorted(np.arange(ranks[-1] + 2)), uses)
+    offsets = ranks.searchsorted(np.arange(ranks[-1] + 2))
+    return {
+        "sources": pa.ListArray.from_arrays(offsets, names.take(codes)),
+        "times": pa.ListArray.from_arrays(offsets, times.astype(np.int32)),
+    }
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
