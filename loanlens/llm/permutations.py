@@ -8,13 +8,12 @@ to a query is summed from the query's own posting lists (Amato and Savino, 2008)
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import cycle, pairwise
 from typing import Self
 
 import numpy as np
 
-# So many vectors and queries are summed at a time, which keeps the sums in the processor's cache.
-SEGMENT_ROWS, QUERY_BLOCK = 1024, 512
+# So many vectors are summed at a time, which keeps a query's lists in the processor's cache.
+SEGMENT_ROWS = 2048
 TRIAL_QUERIES = 512
 
 
@@ -24,41 +23,44 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 class InvertedFile:
-    """For each pivot, the vectors that have it among their nearest, and how near, by segment."""
+    """For each pivot, the vectors that have it among their nearest, and how near, by segment.
+
+    A list holds a good part of all vectors, so it is kept as a byte per vector instead of as ids:
+    how far before the end of the vector's permutation the pivot stands, and 0 if it isn't there.
+    """
 
     def __init__(self, permutations: np.ndarray, norms: np.ndarray, n_pivots: int) -> None:
         self.depth = permutations.shape[1]
         self.norms = norms
-        self.n_pivots = n_pivots
-        segments = np.arange(len(norms)) // SEGMENT_ROWS
-        lists = (segments[:, None] * n_pivots + permutations).ravel()
-        postings = np.argsort(lists, kind="stable").astype(np.int32)
-        self.rows = postings // self.depth
-        self.weights = (self.depth - postings % self.depth).astype(np.int16)
-        self.starts = [0, *np.cumsum(np.bincount(lists)).tolist()]
+        weights = np.arange(self.depth, 0, -1, dtype=np.uint8)
+        self.asked = np.repeat(weights[:, None], SEGMENT_ROWS, axis=1)
+        segments, columns = np.divmod(np.arange(len(norms))[:, None], SEGMENT_ROWS)
+        self.lists = np.zeros((segments.max() + 1, n_pivots, SEGMENT_ROWS), np.uint8)
+        self.lists[segments, permutations, columns] = weights
 
     def footrules(self, queries: np.ndarray) -> np.ndarray:
-        """The footrule from each query permutation to each vector's.
+        """The footrule from each query permutation to each vector's, from the query's own lists.
 
         A pivot that a permutation lacks has the place just behind its last. Two permutations with
         nothing in common are depth * (depth + 1) apart, and each common pivot saves twice the
         lesser of its two distances from that last place.
         """
-        asked = np.zeros((self.n_pivots, len(queries)), np.int16)
-        asked[queries, np.arange(len(queries))[:, None]] = np.arange(self.depth, 0, -1)
-        saved = np.zeros((len(self.norms), len(queries)), np.int16)
-        for weights, (start, end) in zip(cycle(asked), pairwise(self.starts)):
-            saved[self.rows[start:end]] += np.minimum(self.weights[start:end, None], weights)
-        return self.depth * (self.depth + 1) - 2 * saved.T.astype(np.int32, order="C")
+        saved = np.empty((len(queries), len(self.lists), SEGMENT_ROWS), np.uint16)
+        for pivots, sums in zip(queries, saved):
+            for lists, own_sums in zip(self.lists, sums):
+                read = lists.take(pivots, axis=0)
+                np.minimum(read, self.asked, out=read).sum(axis=0, dtype=np.uint16, out=own_sums)
+        saved = saved.reshape(len(queries), -1)[:, : len(self.norms)]
+        return self.depth * (self.depth + 1) - 2 * saved
 
     def promises(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, a score of every vector: footrule agreement times the vector's length.
 
         Permutations know only directions. The length makes the ranking one for inner products.
         """
-        for start in range(0, len(queries), QUERY_BLOCK):
-            for footrules in self.footrules(queries[start : start + QUERY_BLOCK, : self.depth]):
-                yield (1 - footrules / (self.depth * (self.depth + 1))) * self.norms
+        for query in queries:
+            [footrules] = self.footrules(query[None, : self.depth])
+            yield (1 - footrules / (self.depth * (self.depth + 1))) * self.norms
 
 
 @dataclass(frozen=True)

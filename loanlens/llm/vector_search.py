@@ -215,8 +215,11 @@ def _search_shards(
                 rows = np.flatnonzero(promise >= np.partition(promise, -enough)[-enough])
             rows = rows[ids[rows] != query_ids[query]]
             # Unlike a matrix product, this rounds equal vectors equally wherever they lie.
-            products = (vectors[rows] * queries[query]).sum(axis=1)
+            products = np.einsum("ij,j->i", vectors.take(rows, axis=0), queries[query])
             found, scores = map(np.concatenate, zip(best[query], (ids[rows], products)))
+            if len(scores) > k:
+                is_beaten = scores < np.partition(scores, -k)[-k]
+                found, scores = found[~is_beaten], scores[~is_beaten]
             kept = np.lexsort((found, -scores))[:k]
             best[query] = found[kept], scores[kept]
     owners = np.repeat(query_ids, [len(found) for found, _ in best])
