@@ -1,4 +1,4 @@
--- What `source_divergences` returns, for DuckDB: every term counted, and every two sources compared.
+-- What `source_divergences` returns, for DuckDB: all terms counted, all sources compared.
 WITH docs AS (
     SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -31,7 +31,8 @@ WITH docs AS (
     LEFT JOIN distances USING (lang, source, item)
     WHERE item != source
     UNION ALL
-    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 2 AND p > q
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 2 AND p > q
 )
 SELECT lang, source, part, item, value::BIGINT AS value,
     (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank

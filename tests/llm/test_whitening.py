@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from loanlens.llm import queries, spectral, whitening
 from loanlens.runtime import small_table
 from tests.llm.support import as_data_dir, with_clashing_columns
-from tests.support import sample_dir, sample_table, tuples
+from tests.support import sample_table, tuples
 
 SCHEMA = "vec_id long, embedding array<double>"
 EIGENVALUES = st.one_of(st.sampled_from([0, 1e-9, 1, 1 + 1e-13, 2, 1e6]), st.integers(-5, 5))
