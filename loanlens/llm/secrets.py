@@ -8,6 +8,7 @@ expressions.
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -239,12 +240,15 @@ def _masked(mask: str) -> Column:
         lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size("findings")),
     )
 
-    def pieces(characters: Column) -> Column:
+    def pieces(encoded: Column) -> Column:
         def piece(gap: Column) -> Column:
-            start, end = gap["start"].cast("int"), gap["end"].cast("int")
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            start, end = ((4 * gap[edge]).cast("int") for edge in ("start", "end"))
+            # Decoding swallows one leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(BOM_UTF32_BE), encoded.substr(start + 1, end - start))
+            return F.decode(marked, "UTF-32")
 
         return F.array_join(F.transform(gaps, piece), mask)
 
-    # Passing the characters through a one-element array splits the text once, not once per gap.
-    return F.transform(F.array(F.split("text", "")), pieces)[0]
+    # A substring of UTF-8 is found by walking from the start, but one of UTF-32 lies at a known
+    # byte. Passing the bytes through a one-element array encodes the text once, not once per gap.
+    return F.transform(F.array(F.encode("text", "UTF-32")), pieces)[0]
