@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loanlens.jobs.training import model_store
 from loanlens.models import long_paths, trees
 from loanlens.models.explanation import boosted_attributions, estimate_importance, mean_magnitude
 from loanlens.models.paths import Split
@@ -13,11 +14,12 @@ from loanlens.models.scorecard import Scorecard, load_scorecard
 from loanlens.models.trained import TrainedModel
 from loanlens.models.training import BOOSTED, Design
 from loanlens.models.trees import Leaf, TreeEnsemble
-from loanlens.plans import scoring
+from loanlens.plans import scoring, sql, training
+from loanlens.schema import FIELDS
 from loanlens.settings import TrainingSettings
 from loanlens.sources.tables import read_once, read_table
 from tests.odd_tables import TREES
-from tests.support import sample_dir
+from tests.support import assert_same_rows, run_sql, sample_dir
 
 
 def walk(tree, values, path=""):
@@ -63,8 +65,15 @@ def test_tree_attributions_are_exact_shapley_values(spark, odd_dir, many_partiti
         np.testing.assert_allclose(result["base_value"], base_value)
 
 
+def test_outcomes_kept_as_a_table_match_the_statement(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(trees, "COLLECTED_OUTCOMES", 1)
+    expected = run_sql(sql.statement("tree_attributions"), odd_dir)
+    assert_same_rows(scoring.tree_attributions(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("n_background", [40, 7])
 @pytest.mark.parametrize("n_collected", [trees.COLLECTED_OUTCOMES, 10])
-def test_long_paths_have_exact_shapley_values_too(spark, monkeypatch, n_collected):
+def test_long_paths_have_exact_shapley_values_too(spark, monkeypatch, n_collected, n_background):
     monkeypatch.setattr(trees, "COLLECTED_OUTCOMES", n_collected)
     monkeypatch.setattr(long_paths, "BOOK_OUTCOMES", 50)
     monkeypatch.setattr(long_paths, "BLOCK_INPUTS", 150)
@@ -80,11 +89,13 @@ def test_long_paths_have_exact_shapley_values_too(spark, monkeypatch, n_collecte
 
     numbered = enumerate(values.to_numpy().tolist())
     rows = spark.createDataFrame(numbered, "id int, inputs array<double>")
-    explainer = TreeEnsemble.from_leaves(leaves).explainer(rows, dict(enumerate("abcd")))
+    background = rows.where(rows["id"] < n_background)
+    explainer = TreeEnsemble.from_leaves(leaves).explainer(background, dict(enumerate("abcd")))
     assert (explainer.long_paths is None) == (n_collected > 10)
     result = explainer.attributions(rows, ["id"], "term").toPandas()
     for number, found in result.pivot(index="id", columns="term", values="attribution").iterrows():
-        expected, base_value = shapley_by_orderings(values.loc[number], values, [tree])
+        row = values.loc[number]
+        expected, base_value = shapley_by_orderings(row, values[:n_background], [tree])
         np.testing.assert_allclose(found, expected[found.index], atol=1e-12)
         assert explainer.base_value == pytest.approx(base_value)
 
@@ -111,6 +122,26 @@ def test_trees_of_depth_sixteen_are_explained_without_collecting_outcomes(spark,
     np.testing.assert_allclose(by_loan["attribution"].sum() + log_odds.mean(), log_odds, atol=1e-9)
 
 
+def test_deep_trees_explain_every_application_against_the_loan_book(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    result = training.explain_deep_trees(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    model = TrainedModel.load(spark, model_store(str(tmp_path)))
+    assert max(tree.depth for tree in model.classifier.trees) == 16
+
+    def log_odds(rows, id_column):
+        scores = model.score(rows).select(id_column, "probability").toArrow().to_pandas()
+        probability = scores.set_index(id_column)["probability"].sort_index()
+        return np.log(probability / (1 - probability))
+
+    expected = log_odds(read_once(spark, data_dir, "applications", *FIELDS), "application_id")
+    base_value = log_odds(read_table(spark, data_dir, "loan_book"), "loan_id").mean()
+    found = result.pivot(index="application_id", columns="feature", values="attribution")
+    assert found.index.equals(expected.index) and sorted(found.columns) == sorted(FIELDS)
+    np.testing.assert_allclose(result["base_value"], base_value)
+    np.testing.assert_allclose(result["log_odds"], expected[result["application_id"]], atol=1e-9)
+    np.testing.assert_allclose(found.to_numpy().sum(axis=1) + base_value, expected, atol=1e-9)
+
+
 def test_attributions_add_up_to_the_log_odds(spark):
     data_dir = sample_dir("sf0.01")
     exact = scoring.tree_attributions(spark, data_dir).toArrow().to_pandas()
