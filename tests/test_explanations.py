@@ -16,7 +16,7 @@ from loanlens.models.training import BOOSTED, Design
 from loanlens.models.trees import Leaf, TreeEnsemble
 from loanlens.plans import scoring, sql, training
 from loanlens.schema import FIELDS
-from loanlens.settings import TrainingSettings
+from loanlens.settings import Settings, TrainingSettings
 from loanlens.sources.tables import read_once, read_table
 from tests.odd_tables import TREES
 from tests.support import assert_same_rows, run_sql, sample_dir
@@ -142,6 +142,17 @@ def test_deep_trees_explain_every_application_against_the_loan_book(spark, tmp_p
     np.testing.assert_allclose(found.to_numpy().sum(axis=1) + base_value, expected, atol=1e-9)
 
 
+def test_odd_applications_are_each_explained_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(trees, "COLLECTED_OUTCOMES", 1)
+    settings = Settings(training=TrainingSettings(trees=1, depth=16))
+    result = training.explain_deep_trees(spark, odd_dir, settings=settings).toPandas()
+    found = result.pivot(index="application_id", columns="feature", values="attribution")
+    assert found.shape == (read_once(spark, odd_dir, "applications").count(), len(FIELDS))
+    ends = result.groupby("application_id").first()
+    gaps = ends["log_odds"] - ends["base_value"]
+    np.testing.assert_allclose(found.to_numpy().sum(axis=1), gaps, atol=1e-9, equal_nan=False)
+
+
 def test_attributions_add_up_to_the_log_odds(spark):
     data_dir = sample_dir("sf0.01")
     exact = scoring.tree_attributions(spark, data_dir).toArrow().to_pandas()
