@@ -17,7 +17,7 @@ from loanlens.plans.catalog import all_queries
 from loanlens.runtime import get_session
 from loanlens.schema import FIELDS, LABEL
 from loanlens.settings import Settings, load_settings
-from loanlens.sources.csv import read_csv
+from loanlens.sources.csv import Leniency, read_csv
 from loanlens.sources.requests import read_requests
 from loanlens.sources.storage import is_parquet, require, write_table
 from loanlens.sources.tables import read_parquet, stream_table
@@ -34,7 +34,7 @@ def run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Da
 
 def train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Train and evaluate on any labelled table, with its own columns."""
-    job = (_read_any(spark, args.input), args.label, args.output, settings, args.unused)
+    job = (_read_any(spark, args, "input"), args.label, args.output, settings, args.unused)
     if args.only:
         own_columns.train_as_given(args.only, *job)
         return spark.read.parquet(f"{args.output}/clean/roles")
@@ -49,7 +49,8 @@ def run_study(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def score(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Decide JSON requests, typed applications or CSV records with a stored model."""
     if args.csv:
-        return scoring.score_csv(spark, args.model, args.csv, args.output, settings.threshold)
+        rules = settings.threshold, _leniency(args, "csv")
+        return scoring.score_csv(spark, args.model, args.csv, args.output, *rules)
     model = load_model(spark, args.model)
     if args.requests:
         requests = read_requests(spark, args.requests)
@@ -67,7 +68,7 @@ def audit(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Write the drift and data quality report of one table against another."""
-    baseline, current = (_read_any(spark, path) for path in (args.baseline, args.current))
+    baseline, current = (_read_any(spark, args, name) for name in ("baseline", "current"))
     is_form = set(FIELDS) <= set(current.columns)
     checked = FIELDS if is_form else current.columns
     return monitoring.monitor(baseline, current, args.output, checked)["drift"]
@@ -84,10 +85,25 @@ def query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return write_table(result, args.output, "result")
 
 
-def _read_any(spark: SparkSession, path: str) -> DataFrame:
+def _read_any(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    path = vars(args)[option]
     if is_parquet(path):
         return nan_to_null(spark.read.parquet(require(spark, path, "table")))
-    return read_csv(spark, path)
+    return read_csv(spark, path, leniency=_leniency(args, option))
+
+
+def _leniency(args: argparse.Namespace, option: str) -> Leniency:
+    return Leniency(args.pad_short, f"{args.output}/unread/{option}" if args.skip_broken else None)
+
+
+def _with_csv_options(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    flags = {
+        "--pad-short": "read the fields that a CSV record lacks at its end as missing",
+        "--skip-broken": "set broken CSV records aside under OUTPUT/unread instead of failing",
+    }
+    for flag, purpose in flags.items():
+        options.add_argument(flag, action="store_true", help=purpose)
+    return options
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--input", required=True, help=export)
     options.add_argument("--until", choices=stages.STAGES, default="evaluate", help="last stage")
 
-    options = add("train", train)
+    options = _with_csv_options(add("train", train))
     options.add_argument("--input", required=True, help="labelled table, as .parquet or CSV")
     options.add_argument("--label", default=LABEL, help="column that says who defaulted")
     options.add_argument("--unused", nargs="+", default=(), help="columns not to learn from")
@@ -116,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("study", run_study).add_argument("--input", required=True, help=export)
 
-    options = add("score", score)
+    options = _with_csv_options(add("score", score))
     options.add_argument("--model", required=True, help="model store, or a .parquet scorecard")
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--requests", help="JSON bodies, one per line or in a .parquet table")
@@ -128,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="folder in which scoring_requests arrive")
     options.add_argument("--interval", help="keep the stream running, such as '1 minute'")
 
-    options = add("monitor", monitor)
+    options = _with_csv_options(add("monitor", monitor))
     options.add_argument("--baseline", required=True, help="training data, as .parquet or CSV")
     options.add_argument("--current", required=True, help="production data, as .parquet or CSV")
 

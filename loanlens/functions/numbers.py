@@ -23,6 +23,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < math.inf), value)
 
 
+def is_infinite(name: str) -> Column:
+    """True where a numeric column holds either infinity."""
+    return F.abs(F.col(quoted(name)).cast("double")) == math.inf
+
+
 def parse_whole_number(text: Column) -> Column:
     """Read decimal text with a whole value, such as `24.0`, as a 64-bit integer.
 
