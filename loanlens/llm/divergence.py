@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanlens.llm.frames import stored
@@ -19,7 +19,7 @@ from loanlens.llm.iceberg import frequent_terms, tally_terms
 from loanlens.runtime import broadcast_if_small, ship_with_tasks
 
 SCALE = 1_000_000_000
-# A task compares about this many terms, of all of a language's sources, with this many sources.
+# A task compares about this many terms between two bands of about this many sources each.
 BLOCK_TERMS, BAND_SOURCES = 1024, 256
 
 
@@ -91,7 +91,7 @@ def audit_sources(docs: DataFrame, rules: AuditRules = AuditRules()) -> DataFram
 
 
 def _source_totals(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Give every source its `total` of kept terms, and its language's total and `n_terms`."""
+    """Give every source its `total` of kept terms, and its language's total and sizes."""
     occurring = docs.selectExpr("lang", "source", "0L AS n", "false AS is_first")
     return (
         cells.select(occurring.columns)
@@ -104,54 +104,71 @@ def _source_totals(docs: DataFrame, cells: DataFrame) -> DataFrame:
             "total",
             "sum(total) OVER (PARTITION BY lang) AS lang_total",
             "sum(n_first) OVER (PARTITION BY lang) AS n_terms",
+            "count(*) OVER (PARTITION BY lang) AS n_sources",
         )
     )
 
 
 def _pair_values(shares: DataFrame, sources: DataFrame) -> DataFrame:
-    """Sum the divergence of each source from each other `item`, block of terms by block."""
+    """Sum the divergence of each source from each other `item`, tile by tile.
+
+    A tile is one block of a language's terms and two bands of its sources. So a task's size depends
+    neither on the vocabulary nor on the number of sources.
+    """
     n_blocks = f"(n_terms DIV {BLOCK_TERMS} + 1)"
-    used = shares.selectExpr(
-        "lang", f"pmod(xxhash64(term), {n_blocks}) AS block", "term", "source", "p"
-    )
-    everyone = sources.selectExpr(
-        "lang", f"explode(sequence(0L, {n_blocks} - 1)) AS block", "source", "unused"
-    )
+    used = shares.withColumn("block", F.expr(f"pmod(xxhash64(term), {n_blocks})"))
+    everyone = sources.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks} - 1))"))
     return (
-        used.groupBy("lang", "block")
-        .cogroup(everyone.groupBy("lang", "block"))
-        .applyInArrow(_compare_block, "lang string, source string, item string, value long")
+        _by_tile(used, "term", "p")
+        .cogroup(_by_tile(everyone, "band", "unused", "n_terms"))
+        .applyInArrow(_compare_tile, "lang string, source string, item string, value long")
         .groupBy("lang", "source", "item")
         .agg(F.sum("value").alias("value"))
     )
 
 
-def _compare_block(used: pa.Table, sources: pa.Table) -> pa.Table:
-    """The divergence between each two sources over one block of terms.
+def _by_tile(rows: DataFrame, *values: str) -> GroupedData:
+    """Send a source's rows to wherever its `band` meets another, or itself."""
+    n_bands, tile = f"(n_sources DIV {BAND_SOURCES} + 1)", ["lang", "block", "low", "high"]
+    return (
+        rows.selectExpr("*", f"pmod(xxhash64(source), {n_bands}) AS band")
+        .selectExpr("*", f"explode(sequence(0L, {n_bands} - 1)) AS other")
+        .selectExpr("*", "least(band, other) AS low", "greatest(band, other) AS high")
+        .select(*tile, "source", *values)
+        .groupBy(*tile)
+    )
+
+
+def _compare_tile(used: pa.Table, sources: pa.Table) -> pa.Table:
+    """One block's part of the divergence between each source of a band and each of the other.
 
-    A term that neither of two sources has adds a constant. So only the terms that a source has are
-    compared with the other sources, and the work follows the cells that are in use.
+    A term that neither of two sources has adds a constant, which the first block charges for the
+    whole vocabulary. Only the terms that a source has are then compared and corrected, so the work
+    follows the cells that are in use.
     """
-    names, unused = sources["source"].combine_chunks(), sources["unused"].to_numpy()
+    tile = sources[:1].to_pylist()[0]
+    names = sources["source"].combine_chunks()
+    bands, unused = sources["band"].to_numpy(), sources["unused"].to_numpy()
     terms = used["term"].combine_chunks().dictionary_encode()
     rows, columns = terms.indices.to_numpy(), pc.index_in(used["source"], names).to_numpy()
     p = used["p"].to_numpy()
+    by_term = np.zeros((len(terms.dictionary), len(names)), np.int64)
+    by_term[rows, columns] = p
 
+    is_pair = (bands[:, None] + bands == tile["low"] + tile["high"]) & (np.eye(len(names)) == 0)
     if_neither = _discrimination(unused[:, None], unused)
     added = np.zeros_like(if_neither)
-    for band in _bands(len(names)):
-        in_band = (columns >= band[0]) & (columns <= band[-1])
-        theirs = np.zeros((len(terms.dictionary), len(band)), np.int64)
-        theirs[rows[in_band], columns[in_band] - band[0]] = p[in_band]
-        for own, cells in _cells_by_source(columns):
-            q = theirs[rows[cells]]
-            gaps = _discrimination(p[cells, None], np.where(q > 0, q, unused[band]))
-            # A term that both have is counted from the earlier source alone.
-            counts = (q == 0) | (band > own)
-            added[own, band] = ((gaps - if_neither[own, band]) * counts).sum(axis=0)
-
-    values = len(terms.dictionary) * if_neither + added + added.T
-    one, other = np.nonzero(~np.eye(len(names), dtype=bool))
+    for own, cells in _cells_by_source(columns):
+        others = np.flatnonzero(is_pair[own])
+        q = by_term[np.ix_(rows[cells], others)]
+        gaps = _discrimination(p[cells, None], np.where(q > 0, q, unused[others]))
+        # A term that both have is counted from the earlier source alone.
+        counts = (q == 0) | (others > own)
+        added[own, others] = ((gaps - if_neither[own, others]) * counts).sum(axis=0)
+
+    is_first = tile["block"] == 0
+    values = is_first * tile["n_terms"] * if_neither + added + added.T
+    one, other = np.nonzero(is_pair & (is_first | (values != 0)))
     pairs = {"source": names.take(one), "item": names.take(other), "value": values[one, other]}
     return pa.table({"lang": sources["lang"].take(one), **pairs})
 
@@ -160,10 +177,6 @@ def _discrimination(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _bands(n_sources: int) -> list[np.ndarray]:
-    return np.split(np.arange(n_sources), range(BAND_SOURCES, n_sources, BAND_SOURCES))
-
-
 def _cells_by_source(columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(columns, kind="stable")
     present, starts = np.unique(columns[order], return_index=True)

@@ -67,6 +67,22 @@ def test_odd_rows_long_terms_and_ties(spark, many_partitions, monkeypatch):
     assert ("none", "a", "pair", "b", 0, 1) in found
 
 
+def test_no_task_holds_more_than_two_bands_of_a_languages_sources(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 50)
+    monkeypatch.setattr(divergence, "BAND_SOURCES", 10)
+    compare = divergence._compare_tile
+
+    def bounded_compare(used: pa.Table, sources: pa.Table) -> pa.Table:
+        if len(sources) > 40:
+            raise MemoryError(f"One task got {len(sources)} of the 120 sources")
+        return compare(used, sources)
+
+    monkeypatch.setattr(divergence, "_compare_tile", bounded_compare)
+    rows = [(n, prose(n, n % 40, "ab"), "en", f"host{n % 120}") for n in range(300)]
+    rules = AuditRules(min_documents=3)
+    assert tuples(audit_sources(documents(spark, rows), rules)) == audit_by_hand(rows, rules)
+
+
 def test_a_prefix_counts_each_document_once_and_rare_ones_end_the_search(spark, monkeypatch):
     rng = random.Random(0)
     texts = [" ".join("".join(rng.choices("ab", k=k % 11)) for k in range(40)) for _ in range(30)]
