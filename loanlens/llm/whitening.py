@@ -5,6 +5,7 @@ collected and split into components, and only the whitening matrix is broadcast.
 different lengths come from different models, so each length is a space of its own.
 """
 
+import io
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -12,7 +13,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,6 +21,8 @@ from loanlens.llm import batches
 from loanlens.llm.frames import carrying, with_carried
 from loanlens.llm.spectral import EPSILON, leading_eigenpairs
 from loanlens.runtime import collect_at_most, share_with_tasks, ship_with_tasks
+from loanlens.sources.storage import read_bytes, write_bytes
+from loanlens.sources.versions import Versions
 
 # The covariance matrices of all lengths may together be as large as one of this many dimensions.
 MAX_DIMENSIONS = 4096
@@ -122,6 +125,38 @@ def identity_errors(embeddings: DataFrame, spaces: Mapping[int, Whitening]) -> d
     return errors
 
 
+def save_whitening(spark: SparkSession, spaces: Mapping[int, Whitening], store: str) -> int:
+    """Add a fit to a store as a new version, and give its number.
+
+    Vectors can be compared only if one fit whitened them all, so an index should keep its own.
+    """
+    versions = Versions(spark, store)
+    version, archive = versions.unused(), io.BytesIO()
+    np.savez(archive, **{str(length): space.components for length, space in spaces.items()})
+    write_bytes(spark, f"{versions.folder(version)}/components.npz", archive.getvalue())
+    described = {
+        length: [space.centre.n, space.centre.totals, list(space.variances), space.total_variance]
+        for length, space in spaces.items()
+    }
+    versions.complete(version, spaces=described)
+    return version
+
+
+def load_whitening(
+    spark: SparkSession, store: str, version: int | None = None
+) -> dict[int, Whitening]:
+    """Read a stored fit exactly as it was, by default the latest complete one."""
+    versions = Versions(spark, store)
+    version = versions.latest() if version is None else version
+    if version is None or not versions.is_complete(version):
+        raise FileNotFoundError(f"No such whitening at {store}")
+    matrices = np.load(io.BytesIO(read_bytes(spark, f"{versions.folder(version)}/components.npz")))
+    return {
+        int(length): Whitening(Centre(n, totals), matrices[length], np.array(variances), total)
+        for length, (n, totals, variances, total) in versions.note(version)["spaces"].items()
+    }
+
+
 def _usable(embeddings: DataFrame, carry: Sequence[str]) -> DataFrame:
     kind = "bigint" if _is_whole(embeddings, "embedding") else "double"
     rows = carrying(embeddings, carry, vector=F.col("embedding").cast(f"array<{kind}>"))

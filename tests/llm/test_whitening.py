@@ -86,6 +86,22 @@ def test_flat_directions_equal_variances_and_other_lengths(spark):
     ]
 
 
+def test_a_stored_fit_whitens_exactly_as_the_original(spark, tmp_path):
+    # With this offset the totals fit neither a double nor 64 bits.
+    vectors = (np.random.default_rng(2).integers(-99, 99, (40, 5)) + 2**61).tolist() + [[3, 4]]
+    table = small_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<long>")
+    spaces, store = whitening.fit_whitening(table, n_components=3), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        whitening.load_whitening(spark, store)
+    assert [whitening.save_whitening(spark, fit, store) for fit in (spaces, {})] == [0, 1]
+    assert whitening.load_whitening(spark, store) == {}
+
+    stored = whitening.load_whitening(spark, store, version=0)
+    assert stored[5].explained.tolist() == spaces[5].explained.tolist()
+    assert tuples(whitening.whiten(table, stored)) == tuples(whitening.whiten(table, spaces))
+    assert whitening.identity_errors(table, stored)[5] < 1e-12
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     table = small_table(spark, [(1, [1e12]), (2, [-1e12])], SCHEMA)
     result = queries.whitened_embeddings(spark, as_data_dir(table, tmp_path, "embeddings"))
