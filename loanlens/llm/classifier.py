@@ -11,7 +11,7 @@ from itertools import accumulate, compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import passages
@@ -19,6 +19,7 @@ from loanlens.llm.attention import GatedAttention, Schedule, pool, sigmoid
 from loanlens.llm.frames import carrying, with_carried
 from loanlens.llm.passages import N_FEATURES
 from loanlens.runtime import share_with_tasks, ship_with_tasks, small_table
+from loanlens.sources.versions import Versions
 
 SCORE_DECIMALS = 10
 
@@ -81,8 +82,7 @@ def score_documents(
 
     @F.arrow_udf("score double, attention array<double>")
     def judge(texts: pa.Array) -> pa.Array:
-        read = [(owners, *shared.value.read(rows)) for owners, rows in passages.encode(texts)]
-        owners, logits, alone = map(np.concatenate, zip(*read))
+        owners, logits, alone = _read(shared.value, texts)
         weights, log_odds = pool(logits, alone, np.bincount(owners))
         attention = pa.ListArray.from_arrays(owners.searchsorted(range(len(texts) + 1)), weights)
         # Matrix products round a row's last digits by where it lies in the batch.
@@ -93,4 +93,52 @@ def score_documents(
     return with_carried(judged, "score", "attention")
 
 
+def score_passages(
+    docs: DataFrame, model: GatedAttention, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Show why documents score as they do, with a row for each `passage` and its `passage_no`.
+
+    `log_odds` are those of a document that attends to this passage alone. Weighted by `attention`,
+    they add up to the log-odds of `score_documents`. In order, from 0, the passages join to the
+    whole text, and a null or empty one is one empty passage. Repeated rows get the same passages,
+    and an empty table gives no rows. A result replaces a carried column of its name.
+    """
+    shared = share_with_tasks(docs.sparkSession, model)
+    fields = ["passage", "attention", "log_odds"]
+
+    @F.arrow_udf("array<struct<passage: string, attention: double, log_odds: double>>")
+    def weigh(texts: pa.Array) -> pa.Array:
+        owners, logits, alone = _read(shared.value, texts)
+        weights, _ = pool(logits, alone, np.bincount(owners))
+        weighed = pa.StructArray.from_arrays([passages.split(texts), weights, alone], fields)
+        return pa.ListArray.from_arrays(owners.searchsorted(range(len(texts) + 1)), weighed)
+
+    rows = carrying(docs, carry, weighed=weigh("text"))
+    numbered = rows.select("carried", F.posexplode("weighed").alias("passage_no", "part"))
+    return with_carried(numbered.select("*", "part.*"), "passage_no", *fields)
+
+
+def save_classifier(spark: SparkSession, model: GatedAttention, store: str) -> int:
+    """Add a model to a store as a new version, so that later crawls are scored on one scale."""
+    versions = Versions(spark, store)
+    version = versions.unused()
+    versions.complete(version, **{name: part.tolist() for name, part in model._asdict().items()})
+    return version
+
+
+def load_classifier(spark: SparkSession, store: str, version: int | None = None) -> GatedAttention:
+    """Read a stored model exactly as it was, by default the latest."""
+    versions = Versions(spark, store)
+    version = versions.latest() if version is None else version
+    if version is None or not versions.is_complete(version):
+        raise FileNotFoundError(f"No such classifier at {store}")
+    return GatedAttention(**{name: np.array(part) for name, part in versions.note(version).items()})
+
+
+def _read(model: GatedAttention, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For every passage, the number of its text and what the model reads in it."""
+    read = [(owners, *model.read(rows)) for owners, rows in passages.encode(texts)]
+    return tuple(map(np.concatenate, zip(*read)))
+
+
 ship_with_tasks(__name__)

@@ -49,16 +49,32 @@ def encode(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     A text is cut into the fewest equal passages of `PASSAGE_BYTES` at most, which cover all of it.
     A null or empty text is one empty passage.
     """
+    content, owners, edges = _cut(texts)
+    for first in range(0, len(owners), PASSAGES_AT_A_TIME):
+        own = edges[first : first + PASSAGES_AT_A_TIME + 1]
+        features = _describe(content[own[0] : own[-1]].tobytes(), own - own[0])
+        yield owners[first : first + PASSAGES_AT_A_TIME], features
+
+
+def split(texts: pa.Array) -> pa.Array:
+    """The text of each passage of `encode`. A character goes with its first byte."""
+    content, _, edges = _cut(texts)
+    continues = np.append(content & 0xC0 == 0x80, False)
+    while (is_inside := continues[edges]).any():
+        edges = edges + is_inside
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers)
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, each passage's text, and the edges between all passages."""
     content, text_edges = batches.utf8(texts)
     sizes = np.diff(text_edges)
     counts = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
     owners = np.repeat(np.arange(len(texts)), counts)
     turns = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-    edges = np.append(text_edges[owners] + turns * sizes[owners] // counts[owners], len(content))
-    for first in range(0, len(owners), PASSAGES_AT_A_TIME):
-        own = edges[first : first + PASSAGES_AT_A_TIME + 1]
-        features = _describe(content[own[0] : own[-1]].tobytes(), own - own[0])
-        yield owners[first : first + PASSAGES_AT_A_TIME], features
+    starts = text_edges[owners] + turns * sizes[owners] // counts[owners]
+    return content, owners, np.append(starts, len(content))
 
 
 def _describe(content: bytes, edges: np.ndarray) -> np.ndarray:

@@ -94,6 +94,28 @@ def test_odd_rows(spark, model):
     assert classifier.score_documents(docs.limit(0), model).collect() == []
 
 
+def test_passages_join_to_their_text_and_add_up_to_its_score(spark, model):
+    texts = [haystack(105), "x" + "\U0001f3e0é" * 700, *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    found = classifier.score_passages(docs, model).toPandas().sort_values("passage_no")
+    for number, score, attention in classifier.score_documents(docs, model).collect():
+        own = found[found["doc_id"] == number]
+        assert "".join(own["passage"]) == (texts[number] or "")
+        assert own["attention"].tolist() == pytest.approx(attention)
+        assert 1 / (1 + np.exp(-own["attention"] @ own["log_odds"])) == pytest.approx(score)
+    assert "$$$" in found.query("doc_id == 0 and attention > 0.5")["passage"].item()
+    assert classifier.score_passages(docs.limit(0), model).collect() == []
+
+
+def test_a_stored_model_has_exactly_the_same_weights(spark, model, tmp_path):
+    untrained, store = GatedAttention.initial(passages.N_FEATURES, Schedule()), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        classifier.load_classifier(spark, store)
+    assert [classifier.save_classifier(spark, one, store) for one in (model, untrained)] == [0, 1]
+    assert all(map(np.array_equal, classifier.load_classifier(spark, store), untrained))
+    assert all(map(np.array_equal, classifier.load_classifier(spark, store, version=0), model))
+
+
 def test_the_sample_keeps_its_bounds_and_takes_a_flood_of_copies_once(spark, monkeypatch):
     docs = documents(spark, [(n, f"{max(n, 180):0600}") for n in range(200)] + [(200, "x" * 9000)])
     labels = small_table(spark, [(n, int(n > 0)) for n in range(201)], LABEL_SCHEMA)
