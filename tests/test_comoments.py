@@ -77,3 +77,11 @@ def test_summaries_of_groups_merge_to_that_of_the_whole(spark):
     assert defined == [("ba",), ("db",), ("ea",), ("eb",), ("ed",)]
     assert tuples(profiling.correlation_pairs(table.limit(0), ["a", "b"])) == [("b", "a", 0, None)]
     assert profiling.correlation_pairs(table, ["a"]).isEmpty()
+
+
+def test_an_infinite_value_is_left_out_like_a_null(spark):
+    rows = [(1.0, 2.0), (2.0, 5.0), (np.inf, 1.0), (3.0, -np.inf), (4.0, 6.0)]
+    summaries = comoments.summarize(spark.createDataFrame(rows, "a double, b double"), ["a", "b"])
+    (found,) = comoments.correlations(summaries).collect()
+    assert found.n_pairs == 3
+    assert found.correlation == pytest.approx(np.corrcoef([1, 2, 4], [2, 5, 6])[0, 1])
