@@ -75,7 +75,8 @@ def train_model(
 ) -> Trained:
     """Fit one candidate on all rows, and store it with its preprocessing."""
     design = Design.build(loans, id_column, input_columns(loans, id_column), settings)
-    return _store(TrainedModel.fit(name, design, settings, roles=roles), design, output)
+    store = model_store(output)
+    return Trained(TrainedModel.fit_into(store, name, design, settings, roles=roles), design, store)
 
 
 def cross_validate(
@@ -115,8 +116,9 @@ def train_best_model(
         ],
     )
     winner = results.comparison.where(F.col("is_best")).first().model_name
-    model = TrainedModel.fit(winner, design, settings, features, roles)
-    return results, _store(model, design, output)
+    store = model_store(output)
+    model = TrainedModel.fit_into(store, winner, design, settings, features, roles)
+    return results, Trained(model, design, store)
 
 
 def reload_checked(trained: Trained, loans: DataFrame, id_column: str) -> TrainedModel:
@@ -130,8 +132,3 @@ def reload_checked(trained: Trained, loans: DataFrame, id_column: str) -> Traine
     if n_different := both.where(~agrees.eqNullSafe(True)).count():
         raise RuntimeError(f"The model at {trained.store} scores {n_different:,} rows differently")
     return reloaded
-
-
-def _store(model: TrainedModel, design: Design, output: str) -> Trained:
-    model.save(design.rows.sparkSession, model_store(output))
-    return Trained(model, design, model_store(output))

@@ -135,9 +135,18 @@ class Preprocessor:
 
     def encode(self, filled: DataFrame) -> DataFrame:
         """Add the `vectors` to rows whose numbers are filled."""
-        scores, slots = self._z_scores(), F.col("_slots")
+        return self.assemble(self.condense(filled, *map(quoted, filled.columns)))
+
+    def condense(self, filled: DataFrame, *keep: str | Column) -> DataFrame:
+        """Reduce rows to the kept columns and what `assemble` needs, which is cheap to shuffle."""
+        coded = self.encoder.with_slots(filled, "_slots")
+        return coded.select(*keep, self._z_scores().alias("_z"), "_slots")
+
+    def assemble(self, condensed: DataFrame) -> DataFrame:
+        """Give the rows of `condense` their `vectors`."""
+        scores, slots = F.col("_z"), F.col("_slots")
         vectors = {name: layout.vector(scores, slots) for name, layout in self.vectors.items()}
-        return self.encoder.with_slots(filled, "_slots").withColumns(vectors).drop("_slots")
+        return condensed.withColumns(vectors).drop("_z", "_slots")
 
     def cells(self, filled: DataFrame, id_column: str) -> DataFrame:
         """Show what `encode` gives, with a row per id and input column, the `feature`.
@@ -149,8 +158,7 @@ class Preprocessor:
         indicator = F.get("_slots", F.col("column_no") - self.n_numbers) + self.n_numbers
         columns = text_array([*self.imputer.columns, *self.encoder.widths])
         return (
-            self.encoder.with_slots(filled, "_slots")
-            .select(id_column, "_slots", self._z_scores().alias("_z"))
+            self.condense(filled, id_column)
             .select("*", F.posexplode(columns).alias("column_no", "feature"))
             .select(
                 id_column,

@@ -58,6 +58,30 @@ class TrainedModel:
         classifier = CANDIDATES[name](design, settings)
         return cls(name, design.preprocessor, classifier, design.class_rows, features, roles)
 
+    @classmethod
+    def fit_into(
+        cls,
+        store: str,
+        name: str,
+        design: Design,
+        settings: TrainingSettings = TrainingSettings(),
+        features: FeatureModel | None = None,
+        roles: ColumnRoles | None = None,
+    ) -> Self:
+        """Do what `fit` and `save` do, but write the donor index while the classifier is fitted."""
+        versions = Versions(design.rows.sparkSession, store)
+        version = versions.unused()
+        folder = versions.folder(version)
+
+        def fit() -> Self:
+            model = cls.fit(name, design, settings, features, roles)
+            model.classifier.save(f"{folder}/classifier")
+            return model
+
+        model, _ = concurrently(versions.spark, [fit, lambda: design.preprocessor.save(folder)])
+        model._put_into_use(versions, version)
+        return model
+
     @classmethod
     def load(cls, spark: SparkSession, store: str, version: int | None = None) -> Self:
         """Read a version from a model store, by default the latest complete one."""
@@ -87,13 +111,7 @@ class TrainedModel:
                 lambda: self.classifier.save(f"{folder}/classifier"),
             ],
         )
-        versions.complete(
-            version,
-            name=self.name,
-            class_rows=self.class_rows,
-            features=self.features and self.features.state(),
-            roles=self.roles and self.roles.columns,
-        )
+        self._put_into_use(versions, version)
         return version
 
     def derive(self, applications: DataFrame) -> DataFrame:
@@ -119,6 +137,15 @@ class TrainedModel:
             "slot", "IF(slot < 0, 'intercept', slot_name) AS slot_name", "coefficient"
         )
 
+    def _put_into_use(self, versions: Versions, version: int) -> None:
+        versions.complete(
+            version,
+            name=self.name,
+            class_rows=self.class_rows,
+            features=self.features and self.features.state(),
+            roles=self.roles and self.roles.columns,
+        )
+
     def _encode(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
         kept = pin(applications).withColumn("_kept", F.struct(*map(quoted, keep)))
         encoded = self.preprocessor.transform(self.derive(kept))

@@ -60,14 +60,12 @@ class Design:
         preprocessor, filled = Preprocessor.fit_and_fill(
             df, id_column, inputs, settings, is_training
         )
-        rows = preprocessor.encode(filled).select(
-            id_column, LABEL, *preprocessor.vectors, is_training.alias("is_training")
-        )
+        rows = preprocessor.condense(filled, id_column, LABEL, is_training.alias("is_training"))
         # Boosting subsamples rows by position. So the layout depends on the rows alone, and a seed
         # gives the same model on any cluster.
         n_parts = max(math.isqrt(n_rows // TASK_OVERHEAD_ROWS), n_rows // MAX_PARTITION_ROWS) + 1
         ordered = rows.repartition(n_parts, id_column).sortWithinPartitions(id_column)
-        return cls(preprocessor, pin(ordered), class_rows)
+        return cls(preprocessor, pin(preprocessor.assemble(ordered)), class_rows)
 
     @property
     def training(self) -> DataFrame:

@@ -200,6 +200,18 @@ def test_a_half_written_model_is_not_used_and_a_changed_one_is_noticed(
         jobs.reload_checked(replace(logistic, store=store), odd_loans, "loan_id")
 
 
+def test_a_model_whose_preprocessing_fails_to_save_is_not_used(
+    spark, logistic, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("The disk is full")
+
+    monkeypatch.setattr(Preprocessor, "save", fail)
+    with pytest.raises(OSError, match="disk is full"):
+        TrainedModel.fit_into(str(tmp_path), LOGISTIC, logistic.design)
+    assert Versions(spark, str(tmp_path)).latest() is None
+
+
 def test_logistic_attributions_add_up_also_with_unseen_categories(spark, odd_dir, logistic):
     forms = read_once(spark, odd_dir, "applications")
     cells = explanation.logistic_attributions(logistic.model, forms, "application_id").toPandas()
