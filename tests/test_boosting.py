@@ -1,8 +1,10 @@
 """Boosting from histograms, against MLlib's own learner."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
@@ -54,3 +56,12 @@ def test_deep_trees_do_not_depend_on_tasks_blocks_or_passes(design, monkeypatch)
     monkeypatch.setattr(histograms, "SMALL_TREE_NODES", 2)
     monkeypatch.setattr(boosting, "PASS_CELLS", 1000)
     assert log_odds(fit_boosted(design, deep), design).tolist() == log_odds(whole, design).tolist()
+
+
+def test_a_row_takes_a_few_bytes_however_many_values_a_category_has():
+    rows = {"target": [0, 1], "indices": [[0], [0, 100_000]], "numbers": [[-1.0], [1.0]]}
+    batch = pa.record_batch(rows | {"draws": [[255], [3]]})
+    [packed] = histograms._bin([np.zeros(1)], [100_000], [batch])
+    piece = pickle.loads(packed["piece"][0].as_py())
+    assert [part.tolist() for part in piece] == [[0, 1], [0, 100_000], [-1, 1], [255, 3]]
+    assert sum(part.itemsize for part in piece) == 7
