@@ -65,3 +65,15 @@ def test_a_row_takes_a_few_bytes_however_many_values_a_category_has():
     piece = pickle.loads(packed["piece"][0].as_py())
     assert [part.tolist() for part in piece] == [[0, 1], [0, 100_000], [-1, 1], [255, 3]]
     assert sum(part.itemsize for part in piece) == 7
+
+
+def test_columns_counted_together_get_their_own_histograms():
+    rng, n_codes = np.random.default_rng(0), [32, 32, 1, 5, 70_000, 3, 4]
+    assert histograms._teams(n_codes, 4096) == [[0, 1, 2], [3], [4], [5, 6]]
+    codes = [rng.integers(0, n, 20_000, np.min_scalar_type(n)) for n in n_codes]
+    signs = rng.choice(np.array([-1, 1], np.int8), 20_000)
+    block = [*codes, signs, np.ones(20_000, np.uint8), np.zeros(20_000)]
+    found = histograms._tally([], 0, [], [0], n_codes, 1.0, block)
+    for sums, weights in zip(found[:, 0], (np.abs(signs), signs)):
+        apart = [np.bincount(own, weights, n) for own, n in zip(codes, n_codes)]
+        np.testing.assert_array_equal(sums, np.concatenate([[weights.sum()], *apart]))
