@@ -9,7 +9,7 @@ import pytest
 from loanlens.jobs.training import model_store
 from loanlens.models import long_paths, trees
 from loanlens.models.explanation import boosted_attributions, estimate_importance, mean_magnitude
-from loanlens.models.paths import Split
+from loanlens.models.paths import PathGame, Split
 from loanlens.models.scorecard import Scorecard, load_scorecard
 from loanlens.models.trained import TrainedModel
 from loanlens.models.training import BOOSTED, Design
@@ -100,6 +100,18 @@ def test_long_paths_have_exact_shapley_values_too(spark, monkeypatch, n_collecte
         assert explainer.base_value == pytest.approx(base_value)
 
 
+def test_many_outcomes_are_not_compared_pair_by_pair(monkeypatch):
+    rng = np.random.default_rng(1)
+    splits = [Split(depth % 8, depth) for depth in range(10)]
+    background, shares = rng.permutation(1024)[:700], rng.dirichlet(np.ones(700))
+    game = PathGame(splits, {5: 0.7, 517: -1.3}, background, shares, {no: no for no in range(8)})
+    outcomes = rng.integers(0, 1024, 900).astype(np.uint16)
+    expected = game._work_out(outcomes.astype(np.int64))
+    monkeypatch.setattr(PathGame, "_work_out", None)
+    found = [values for _, values in game.shapley_values(outcomes)]
+    np.testing.assert_allclose(found, expected, atol=1e-14)
+
+
 def test_trees_of_depth_sixteen_are_explained_without_collecting_outcomes(spark, monkeypatch):
     loans = read_table(spark, sample_dir("sf0.01"), "loan_book").dropna().limit(2500)
     design = Design.build(loans, "loan_id", ["age", "income", "duration", "balance", "job"])
