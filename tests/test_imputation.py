@@ -60,6 +60,26 @@ def test_the_search_in_a_task_is_exact(seed, n_points, gap_rate, k):
         assert found.point[found.query == query].tolist() == expected.tolist()
 
 
+def test_queries_that_reach_every_leaf_are_paired_with_few_at_a_time(monkeypatch):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(20_000, 3)) * [1000, 1, 1]
+    queries = rng.normal(size=(300, 3)) * [1000, 1, np.nan] + [0, 1e5, 0]
+    sizes, groups = [], kdtree.groups
+
+    def counting_groups(labels):
+        sizes.append(len(labels))
+        return groups(labels)
+
+    monkeypatch.setattr(kdtree, "groups", counting_groups)
+    monkeypatch.setattr(kdtree, "BLOCK_PAIRS", 2000)
+    monkeypatch.setattr(kdtree, "HELD_VISITS", 2000, raising=False)
+    found = kdtree.nearest(queries, np.full(300, 2), points, 5, np.full(300, np.inf))
+    expected = [ranked_candidates(query, 2, points)[0][:5] for query in queries]
+    assert found.point.tolist() == np.concatenate(expected).tolist()
+    visits = [size for size in sizes if size != len(points)]
+    assert sum(visits) > 30_000 and max(visits) < 4000
+
+
 def test_donors_that_differ_only_in_the_missing_column_are_not_all_compared(monkeypatch):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(30_000, 3)) * [1000, 10, 1]
