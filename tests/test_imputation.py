@@ -80,6 +80,20 @@ def test_queries_that_reach_every_leaf_are_paired_with_few_at_a_time(monkeypatch
     assert sum(visits) > 30_000 and max(visits) < 4000
 
 
+def test_only_donors_that_may_be_copies_are_sorted(monkeypatch):
+    points = np.random.default_rng(3).integers(0, 10**6, (5000, 3)).astype(float)
+    points[100:150, :2] = 7
+    sizes, as_bytes = [], kdtree._as_bytes
+
+    def counting_as_bytes(rows):
+        sizes.append(len(rows))
+        return as_bytes(rows)
+
+    monkeypatch.setattr(kdtree, "_as_bytes", counting_as_bytes)
+    kept = kdtree._first_of_alike(points, np.array([True, True, False]), 5)
+    assert kept.tolist() == [*range(105), *range(150, 5000)] and sum(sizes) < 100
+
+
 def test_donors_that_differ_only_in_the_missing_column_are_not_all_compared(monkeypatch):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(30_000, 3)) * [1000, 10, 1]
