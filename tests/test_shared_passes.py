@@ -7,6 +7,7 @@ import pytest
 from loanlens.jobs.training import train_best_model
 from loanlens.models import boosting, histograms
 from loanlens.models.training import BOOSTED, Design, fit_boosted, fit_each, predict
+from loanlens.runtime import pin
 from loanlens.settings import TrainingSettings
 from tests.support import tuples
 
@@ -58,3 +59,11 @@ def test_models_of_different_shapes_are_the_same_together_and_alone(loans, passe
     passes.clear()
     assert list(map(scores, fit_each(BOOSTED, designs, settings), designs)) == [*alone, alone[1]]
     assert {1, 3} <= set(passes)
+
+
+def test_a_pass_does_not_carry_the_plan_that_binned_the_rows(loans):
+    source = histograms.Source(Design.build(loans, "id", ["job"]).rows, 3000, [], [3])
+    with histograms.BinnedRows([source], SETTINGS) as binned:
+        stored = pin(loans).rdd.coalesce(1).map(len)
+        found, expected = (rdd.toDebugString().count(b"RDD[") for rdd in (binned._blocks, stored))
+    assert found == expected
