@@ -229,3 +229,18 @@ def test_approximate_donors_are_within_the_tolerance(spark):
         assert len(chosen) == len(donor_ids) == min(len(ranked), 5)
         assert imputed == pytest.approx(loans.loc[donor_ids or slice(None), feature].mean())
         assert (chosen <= DONOR_TOLERANCE**2 * distances[:5].max(initial=0)).all()
+
+
+def test_leaves_whose_points_are_all_out_of_reach_are_not_opened(monkeypatch):
+    rng = np.random.default_rng(7)
+    points = rng.random((20_000, 3)) * [100, 100, 1]
+    queries = np.array([[200.0, 50.0, np.nan]])
+    opened, factors = [], kdtree._factors
+
+    def counting_factors(own, leeway):
+        opened.append(len(own))
+        return factors(own, leeway)
+
+    monkeypatch.setattr(kdtree, "_factors", counting_factors)
+    found = kdtree.nearest(queries, np.array([2]), points, 5, np.array([100.0**2 / 2]))
+    assert len(found.point) == 0 and len(opened) == 1
