@@ -77,3 +77,9 @@ def test_columns_counted_together_get_their_own_histograms():
     for sums, weights in zip(found[:, 0], (np.abs(signs), signs)):
         apart = [np.bincount(own, weights, n) for own, n in zip(codes, n_codes)]
         np.testing.assert_array_equal(sums, np.concatenate([[weights.sum()], *apart]))
+
+
+def test_counts_and_residuals_are_summed_exactly_in_one_go():
+    weights = 1 + 1j * np.array([2.0**51, 1, -3, 5])
+    sums = histograms._count(np.array([0, 0, 1, 1]), 2, np.uint8([255, 255, 255, 0]), 256, weights)
+    assert sums[:, [0, 255]].tolist() == [[0, 2 + (2**51 + 1) * 1j], [1 + 5j, 1 - 3j]]
