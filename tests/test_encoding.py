@@ -30,3 +30,11 @@ def test_only_columns_with_long_values_need_a_join(spark):
     assert plan(coded).count("Join") == 1
     expected = [[0, 3, 4], [1, 2, 5], [None, None, None], [0, None, None]]
     assert dict(coded.collect()) == dict(enumerate(expected))
+
+
+def test_short_lists_are_looked_up_without_python(spark):
+    values = ["it's", "a\\b", "${x}", "\0", "?>~ÿ", "?>~ÿ", None]
+    rows = small_table(spark, list(enumerate([*values, "new"])), "id int, kind string")
+    coded = OneHotEncoder.fit(rows.where("id < 7"), ["kind"]).with_slots(rows.repartition(2), "own")
+    assert "Python" not in plan(coded)
+    assert [row.own[0] for row in sorted(coded.collect())] == [4, 3, 1, 0, 2, 2, 5, None]
