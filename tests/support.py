@@ -5,14 +5,15 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanlens.schema import TABLES
 from loanlens.settings import Settings, TrainingSettings
@@ -45,6 +46,34 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+class Action(NamedTuple):
+    """A method that computed a table, its plan, and the limit on generated methods at the time."""
+
+    name: str
+    plan: str
+    method_limit: str | None
+
+
+@contextmanager
+def recorded_actions(spark: SparkSession) -> Iterator[list[Action]]:
+    """Note every table that is collected, pinned or written as Parquet."""
+    actions, frame = [], type(spark.range(0))
+
+    def recording(name: str, act: Any) -> Any:
+        def record(self: Any, *args: Any, **kwargs: Any) -> Any:
+            df = self if isinstance(self, DataFrame) else self._df
+            limit = df.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit", None)
+            actions.append(Action(name, df._jdf.queryExecution().optimizedPlan().toString(), limit))
+            return act(self, *args, **kwargs)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, name in ((frame, "collect"), (frame, "checkpoint"), (DataFrameWriter, "parquet")):
+            patch.setattr(kind, name, recording(name, getattr(kind, name)))
+        yield actions
+
+
 def sample_dir(size: str) -> str:
     """The folder of the sample tables of one size, such as `sf0.01`."""
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
