@@ -4,6 +4,7 @@ import pytest
 
 from loanlens.operators import imputation
 from loanlens.operators.imputation import NeighbourImputer
+from tests.support import recorded_actions
 
 
 @pytest.mark.parametrize(("n_copies", "n_donors"), [(20, 1000), (600, 405)])
@@ -14,3 +15,12 @@ def test_a_large_table_is_sorted_only_if_it_has_many_copies(spark, monkeypatch,
     assert imputer.donors.n_rows == n_donors
     asked = spark.range(1).selectExpr("id", "0 AS x", "double(NULL) AS y")
     assert imputer.explain(asked, "id").first().donor_ids == [0, 1, 2, 3, 4]
+
+
+def test_a_large_table_without_copies_is_counted_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "TASK_DONORS", 100)
+    rows = spark.range(1000).selectExpr("id", "id AS x", "nullif(id % 4, 0) AS y")
+    with recorded_actions(spark) as actions:
+        donors = NeighbourImputer.fit(rows, "id", ["x", "y"]).donors
+    assert (donors.n_rows, donors.n_present) == (1000, [1000, 750])
+    assert [action.name for action in actions] == ["collect", "checkpoint", "collect"]
