@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from loanlens.jobs.training import train_best_model
@@ -67,3 +68,25 @@ def test_a_pass_does_not_carry_the_plan_that_binned_the_rows(loans):
         stored = pin(loans).rdd.coalesce(1).map(len)
         found, expected = (rdd.toDebugString().count(b"RDD[") for rdd in (binned._blocks, stored))
     assert found == expected
+
+
+def test_margins_build_on_earlier_ones_and_are_cached_uncompressed(spark, loans, monkeypatch):
+    n_descents, descend = spark.sparkContext.accumulator(0), histograms._descend
+
+    def counting_descend(forks, codes, n_rows):
+        n_descents.add(len(forks))
+        return descend(forks, codes, n_rows)
+
+    monkeypatch.setattr(histograms, "_descend", counting_descend)
+    source = histograms.Source(Design.build(loans, "id", ["job"]).rows, 3000, [], [3])
+    forks, values = [histograms.Fork(0, 1, 0, codes=(1,))], np.array([0, 1, -2]) / 256
+    with histograms.BinnedRows([source], replace(SETTINGS, trees=121, subsample=1.0)) as binned:
+        for n_trees in range(1, 121):
+            binned.add([(forks, values)])
+            if n_trees % 8 == 0:
+                sums = binned.histograms({0: histograms.Question([], [0])})[0]
+        assert n_descents.value <= 2 * 120
+        assert binned._scored.getStorageLevel().deserialized
+    residual = "(8 * target - 4) / (1 + exp((4 * target - 2) * IF(job = '0', -240, 120) / 256))"
+    expected = loans.selectExpr("count(*)", f"sum({residual})").first()
+    assert sums[:, 0, 0] * [1, source.unit] == pytest.approx(list(expected))
